@@ -8,6 +8,7 @@ whole line and keeps only the wanted fields, without building a string for each
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,12 +35,9 @@ class DelimitedLayout:
 
     def pick(self, line: Column) -> Column:
         """The wanted fields as an array, in line order and still quoted; empty for a bad line."""
-        wanted = self._wanted
-        fields = "".join(
-            f"({self._field})" if position in wanted else self._field
-            for position in range(1, self.width + 1)
-        )
-        kept = "".join(f"${group}" for group in range(1, len(wanted) + 1))
+        gaps = [after - before - 1 for before, after in pairwise([0, *self._wanted, self.width + 1])]
+        fields = f"({self._field})".join(f"(?:{self._field}){{{skipped}}}+" for skipped in gaps)
+        kept = "".join(f"${group}" for group in range(1, len(gaps)))
         narrowed = F.regexp_replace(self._terminated(line), rf"(?s)\A(?:{fields}|.*+)\z", kept)
         each_field = f"({self._content}){re.escape(self.delimiter)}"
         return F.regexp_extract_all(narrowed, F.lit(each_field), 1)
@@ -61,8 +59,9 @@ class DelimitedLayout:
 
     @property
     def _content(self) -> str:
-        """Plain or enclosed text. Nothing backtracks, so time is linear in the line's length."""
-        return rf'(?>(?!")[^{re.escape(self.delimiter)}]*+|(?:"[^"]*+")++)'
+        """Empty, plain or enclosed text. The first character decides, so time stays linear."""
+        delimiter = re.escape(self.delimiter)
+        return rf'(?:|[^"{delimiter}][^{delimiter}]*+|(?:"[^"]*+")++)'
 
     @property
     def _field(self) -> str:

@@ -1,7 +1,7 @@
-"""Strict conversions that give null for anything they cannot take.
+"""Strict readings of delivered text.
 
-Spark's casts are too generous for delivered data: they read ``12d`` and ``NaN`` as numbers and a
-bare date as a time. Each conversion here therefore checks the shape of the text before casting.
+Spark's casts are too generous for it: they take ``12d`` and ``NaN`` for numbers and a bare date
+for a time. The ``is_`` functions tell whether a cast can be trusted, and are null for null.
 """
 
 import re
@@ -16,31 +16,31 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_BIGINT_LIMIT = 2.0**63
 
 
-def parse_integer(text: ColumnOrName) -> Column:
+def is_integer(text: ColumnOrName) -> Column:
     """Optionally signed ASCII digits that fit 64 bits. Surrounding spaces are ignored."""
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return text.rlike(_INTEGER) & _casts_to(text, "bigint")
 
 
-def parse_number(text: ColumnOrName) -> Column:
+def is_number(text: ColumnOrName) -> Column:
     """A finite decimal with optional sign and exponent. Surrounding spaces are ignored."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    return text.rlike(_DECIMAL) & is_finite(text.try_cast("double"))
 
 
-def parse_time(text: ColumnOrName, separator: str = "T") -> Column:
+def is_time(text: ColumnOrName, separator: str = "T") -> Column:
     """A real time written exactly as ``yyyy-MM-dd``, the separator and ``HH:mm:ss``."""
     text = as_column(text)
     shape = rf"\A{_DATE}{re.escape(separator)}{_TIME_OF_DAY}\z"
-    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+    return text.rlike(shape) & _casts_to(text, "timestamp_ntz")
+
+
+def parse_number(text: ColumnOrName) -> Column:
+    """The value of text that :func:`is_number`, else null."""
+    return F.when(is_number(text), as_column(text).try_cast("double"))
 
 
-def nearest_integer(number: ColumnOrName) -> Column:
-    """A number rounded half away from zero, provided that it is finite and fits 64 bits."""
-    number = as_column(number)
-    fits = (number >= -_BIGINT_LIMIT) & (number < _BIGINT_LIMIT)
-    return F.when(fits, F.round(number).try_cast("bigint"))
+def _casts_to(text: Column, kind: str) -> Column:
+    return text.isNull() | text.try_cast(kind).isNotNull()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemarts import schemas
 from lakemarts.functions.clock import day_start, hour_start
-from lakemarts.functions.parsing import parse_number, parse_time
+from lakemarts.functions.parsing import is_time, parse_number
 from lakemarts.functions.weather import fahrenheit, inches, miles_per_hour, precipitation_inches
 from lakemarts.schemas import LOAD_TIME
 
@@ -40,12 +40,11 @@ def all_readings(raw: DataFrame) -> DataFrame:
 
     Text that is not a number becomes null. Repeats and implausible values stay.
     """
-    time = F.col("observation_timestamp")
-    dated = raw.withColumn("observation_timestamp", parse_time("date")).where(time.isNotNull())
-    return dated.select(
+    time = F.col("date").try_cast("timestamp_ntz")
+    return raw.where(is_time("date")).select(
         F.col("station").alias("station_id"),
         "station_name",
-        time,
+        time.alias("observation_timestamp"),
         hour_start(time).alias("observation_hour"),
         fahrenheit(parse_number("temperature")).alias("temperature_f"),
         parse_number("relative_humidity").alias("relative_humidity_pct"),
@@ -87,15 +86,31 @@ def agg_daily_weather(readings: DataFrame) -> DataFrame:
     Unknown precipitation counts as none. If several sky conditions are equally frequent, the
     smallest is the dominant one.
     """
-    days = readings.groupBy(day_start("observation_hour").alias("weather_date"), "station_id")
-    return days.agg(
-        F.avg("temperature_f").alias("avg_temp_f"),
-        F.min("temperature_f").alias("min_temp_f"),
-        F.max("temperature_f").alias("max_temp_f"),
-        F.coalesce(F.sum("precipitation_in"), F.lit(0.0)).alias("total_precip_in"),
-        F.avg("relative_humidity_pct").alias("avg_humidity_pct"),
-        F.avg("wind_speed_mph").alias("avg_wind_mph"),
-        F.mode("sky_conditions", deterministic=True).alias("dominant_sky_condition"),
+    averaged = ("temperature_f", "relative_humidity_pct", "wind_speed_mph")
+    day = day_start("observation_hour").alias("weather_date")
+    # Sky conditions are free text. Subtotals per condition find the most frequent one without
+    # holding all of a day's conditions in memory, which Spark's ``mode`` would do.
+    subtotals = readings.groupBy(day, "station_id", "sky_conditions").agg(
+        F.count("sky_conditions").alias("sky_count"),
+        F.min("temperature_f").alias("lowest"),
+        F.max("temperature_f").alias("highest"),
+        F.sum("precipitation_in").alias("inches"),
+        *(F.sum(name).alias(f"{name}_sum") for name in averaged),
+        *(F.count(name).alias(f"{name}_count") for name in averaged),
+    )
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+
+    most_frequent = F.min(F.struct(-F.col("sky_count"), "sky_conditions"))
+    return subtotals.groupBy("weather_date", "station_id").agg(
+        mean("temperature_f").alias("avg_temp_f"),
+        F.min("lowest").alias("min_temp_f"),
+        F.max("highest").alias("max_temp_f"),
+        F.coalesce(F.sum("inches"), F.lit(0.0)).alias("total_precip_in"),
+        mean("relative_humidity_pct").alias("avg_humidity_pct"),
+        mean("wind_speed_mph").alias("avg_wind_mph"),
+        most_frequent["sky_conditions"].alias("dominant_sky_condition"),
     )
 
 

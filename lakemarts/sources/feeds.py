@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from lakemarts import schemas
 from lakemarts.functions.clock import to_epoch_micros
 from lakemarts.functions.delimited import DelimitedLayout
-from lakemarts.functions.parsing import nearest_integer, parse_integer, parse_number, parse_time
+from lakemarts.functions.parsing import is_integer, is_number, is_time
 from lakemarts.schemas import LOAD_TIME, RAW_DROPOFF, RAW_PICKUP
 
 # A file's status in the load history.
@@ -29,6 +29,7 @@ PARTIALLY_LOADED = "Partially loaded"
 LOAD_FAILED = "Load failed"
 
 FLAG_LENGTH = 1
+BIGINT_LIMIT = 2.0**63
 
 # The hourly station files: the positions of the fields that are kept, and the words for "missing".
 WEATHER_LAYOUT = DelimitedLayout(
@@ -58,27 +59,20 @@ def inspect_trips(landed: DataFrame) -> DataFrame:
     holds something but does not convert.
     """
     delivered = {field.name.lower(): field.dataType for field in landed.schema}
-    absent = [field for field in schemas.TRIP_FIELDS if field.name not in delivered]
-    names = schemas.TRIP_FIELDS.names
-    typed = landed.withColumns(
-        {field.name: F.lit(None).cast(field.dataType) for field in absent}
-    ).withColumns(
-        {
-            f"__{field.name}": _converted(field, delivered.get(field.name, field.dataType))
-            for field in schemas.TRIP_FIELDS
-        }
-    )
-
-    original = {name: F.col(name).cast("string").alias(name) for name in names}
-    failures = [F.when(F.isnotnull(name) & F.isnull(f"__{name}"), name) for name in names]
-    bad_field = F.col("bad_field")
-    bad_value = F.coalesce(*(F.when(bad_field == name, original[name]) for name in names))
-    rejection = F.struct(*original.values(), bad_field, bad_value.alias("bad_value"))
+    converted, originals, failures = {}, [], []
+    for field in schemas.TRIP_FIELDS:
+        value = F.col(field.name) if field.name in delivered else F.lit(None).cast(field.dataType)
+        converts, result = _conversion(value, delivered.get(field.name, field.dataType), field)
+        converted[field.name] = result
+        originals.append(value.cast("string").alias(field.name))
+        failures.append(F.when(~converts, field.name))
+
+    place = F.array_position(F.lit(schemas.TRIP_FIELDS.names), F.col("bad_field")).cast("int")
+    rejection = F.struct(*originals, "bad_field", F.elt(place, *originals).alias("bad_value"))
     return (
-        typed.withColumn("bad_field", F.coalesce(*failures))
-        .withColumn("rejection", F.when(bad_field.isNotNull(), rejection))
-        .drop("bad_field", *names)
-        .withColumnsRenamed({f"__{name}": name for name in names})
+        landed.withColumn("bad_field", F.coalesce(*failures))
+        .withColumns(converted | {"rejection": F.when(F.isnotnull("bad_field"), rejection)})
+        .drop("bad_field")
     )
 
 
@@ -150,17 +144,22 @@ def _is_accepted(inspected: DataFrame) -> Column:
     return passed & ~F.col("ignored") if "ignored" in inspected.columns else passed
 
 
-def _converted(field: StructField, delivered: DataType) -> Column:
-    """A trip field in its raw type, or null if it does not convert."""
-    value, wanted = F.col(field.name), field.dataType
+def _conversion(value: Column, delivered: DataType, field: StructField) -> tuple[Column, Column]:
+    """Whether a delivered value converts to a raw trip field, and what it gives if it does."""
+    wanted = field.dataType
     if wanted == schemas.STRING:
-        return F.when(F.length(value) <= FLAG_LENGTH, value.cast(wanted))
-    if delivered == schemas.STRING:
-        if field.name in (RAW_PICKUP, RAW_DROPOFF):
-            return F.coalesce(parse_integer(value), to_epoch_micros(parse_time(F.trim(value), " ")))
-        return parse_integer(value) if wanted == schemas.BIGINT else parse_number(value)
+        return F.length(value) <= FLAG_LENGTH, value.cast(wanted)
     if isinstance(delivered, TimestampNTZType | TimestampType):
-        return to_epoch_micros(value.cast("timestamp_ntz"))
+        return F.lit(True), to_epoch_micros(value.cast("timestamp_ntz"))
+    if delivered == schemas.STRING and field.name in (RAW_PICKUP, RAW_DROPOFF):
+        written_out = to_epoch_micros(value.try_cast("timestamp_ntz"))
+        micros = F.when(value.contains(":"), written_out).otherwise(value.try_cast(wanted))
+        return is_integer(value) | is_time(F.trim(value), " "), micros
+    if delivered == schemas.STRING:
+        is_valid = is_integer if wanted == schemas.BIGINT else is_number
+        return is_valid(value), value.try_cast(wanted)
     if isinstance(delivered, FractionalType) and wanted == schemas.BIGINT:
-        return nearest_integer(value)
-    return value.try_cast(wanted)
+        # NaN fails too, as Spark orders it above every number. Halves go away from zero.
+        fits = (value >= -BIGINT_LIMIT) & (value < BIGINT_LIMIT)
+        return fits, F.round(value).try_cast(wanted)
+    return F.lit(True), value.cast(wanted)

@@ -7,6 +7,7 @@ import pytest
 
 from lakemarts.session import build_session
 from lakemarts.sources.warehouse import Warehouse
+from tests.awkward_inputs import write_awkward_inputs, write_empty_inputs
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +30,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples():
-    """The folder with the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_sets(tmp_path_factory):
+    """Folders of input tables by name: the three samples, and two that are built here."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    folders = {size: samples / size for size in ("sf0.001", "sf0.01", "sf0.1")}
+    for name, write in {"awkward": write_awkward_inputs, "empty": write_empty_inputs}.items():
+        folders[name] = tmp_path_factory.mktemp(name)
+        write(folders[name])
+    return {name: str(folder) for name, folder in folders.items()}
 
 
 @pytest.fixture

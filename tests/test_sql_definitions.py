@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakemarts.queries.catalog import all_queries, sql_definitions
@@ -7,12 +9,28 @@ from tests.support import assert_same_table, run_sql
 
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
+DATA_SETS = ["sf0.01", "awkward", "empty"]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_sets):
+    """The selected queries' results. They are small, so several are computed at a time."""
+
+    def run(name, data_set):
+        return QUERIES[name](spark, data_sets[data_set]).toArrow()
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data_set"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+@pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, samples, name, size):
-    if not (samples / size).exists():
-        pytest.skip(f"there is no sample called {size}")
-    data_dir = str(samples / size)
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(DEFINITIONS[name], data_dir))
+def test_query_matches_its_definition(results, data_sets, name, data_set):
+    expected = run_sql(DEFINITIONS[name], data_sets[data_set])
+    assert_same_table(results[name, data_set].result(), expected)
