@@ -26,12 +26,14 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4, seed: int = 0) ->
     to another centre. All clusters are used if there are that many different profiles.
     """
     profiles = materialized(hourly_profiles(trips))
-    centres = [[0.0] * HOURS_PER_DAY]
-    if not profiles.isEmpty():
+    # With no more different profiles than clusters, each profile is a centre of its own.
+    centres = sorted(centre for (centre,) in profiles.select("profile").distinct().take(clusters + 1))
+    if len(centres) > clusters:
         learner = KMeans(k=clusters, seed=seed, tol=SETTLED, maxIter=MAX_PASSES)
         model = learner.fit(profiles.select(array_to_vector("profile").alias("features")))
         centres = _settle(profiles, [each.tolist() for each in model.clusterCenters()], clusters)
-    return _assign(profiles, centres).select("zone_id", "trip_count", "cluster", "distance")
+    assigned = _assign(profiles, centres or [[0.0] * HOURS_PER_DAY])
+    return assigned.select("zone_id", "trip_count", "cluster", "distance")
 
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:

@@ -59,10 +59,11 @@ def union_by_pattern(
     """Stack the tables whose names match ``pattern`` but not ``exclude_pattern``.
 
     Patterns are those of SQL's ``LIKE`` and ignore case, so a prefix is written ``prefix%``. Only
-    the matching tables are looked up. ``options`` go to :func:`union_relations`.
+    the matching tables are looked up. They go to :func:`union_relations` in alphabetical order,
+    together with the ``options``.
     """
-    names = sorted(name for name in tables if _is_selected(name, pattern, exclude_pattern))
-    return union_relations({name: tables[name] for name in names}, **options)
+    names = [name for name in tables if _is_selected(name, pattern, exclude_pattern)]
+    return union_relations({name: tables[name] for name in sorted(names, key=str.lower)}, **options)
 
 
 def union_catalog_tables(

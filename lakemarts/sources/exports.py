@@ -45,4 +45,5 @@ def export_chunks(
 
     options = FORMAT_OPTIONS[file_format]
     output.write.save(path, file_format, partitionBy="chunk", **options)
-    return rows.sparkSession.read.load(path, file_format, output.schema, **options)
+    # Given a null marker that text does not hold, the CSV reader tells "" from an absent value.
+    return rows.sparkSession.read.load(path, file_format, output.schema, nullValue="\0", **options)
