@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemarts.functions.clock import from_epoch_micros, wall_clock
+from lakemarts.functions.clock import wall_clock
 from lakemarts.models.derived import with_hourly_weather
-from lakemarts.models.trips import latest_deliveries, pickup_date, stg_trips, valid_trips
+from lakemarts.models.pickups import pickup_date
+from lakemarts.models.trips import latest_deliveries, valid_trips
 from lakemarts.models.weather import newest_reading_first
 from lakemarts.operators.dedupe import deduplicate
-from lakemarts.operators.joins import join_null_safe
+from lakemarts.operators.joins import broadcast_if_small, join_null_safe
 from lakemarts.quality.comparisons import equality
 from lakemarts.schemas import LOAD_TIME, RAW_PICKUP, RAW_TRIP_KEY
 from lakemarts.session import materialized
@@ -33,7 +34,7 @@ def late_trip_audit(raw_trips: DataFrame, run_times: Sequence[datetime]) -> Data
     for seen, limit in zip(seen_by_run, limits):
         if limit is not None:
             missed |= ~seen & (pickup <= limit)
-    days = trips.groupBy(F.to_date(from_epoch_micros(pickup)).alias("trip_date")).agg(
+    days = trips.groupBy(pickup_date(trips)).agg(
         F.count("*").alias("all_trips"),
         F.count_if(missed).alias("missed_trips"),
         F.sum(F.when(missed, F.col("total_amount"))).alias("missed_revenue"),
@@ -50,7 +51,7 @@ def changed_resends(raw_trips: DataFrame, columns: Sequence[str], precision: int
     loads = trips.groupBy(*RAW_TRIP_KEY).agg(
         F.min(LOAD_TIME).alias("first_load"), F.max(LOAD_TIME).alias("latest_load")
     )
-    resent_keys = loads.where(F.col("first_load") < F.col("latest_load"))
+    resent_keys = broadcast_if_small(materialized(loads.where("first_load < latest_load")))
     resent = materialized(join_null_safe(trips, resent_keys, RAW_TRIP_KEY, "inner"))
     return equality(
         resent.where(F.col(LOAD_TIME) == F.col("first_load")),
@@ -66,11 +67,11 @@ def deduplicated_weather_revenue(raw_trips: DataFrame, readings: DataFrame) -> D
     The marts count every delivery of a trip once for every reading of its hour. This keeps the
     latest delivery and the newest of the station's staged ``readings`` instead.
     """
-    trips = stg_trips(latest_deliveries(raw_trips))
+    trips = latest_deliveries(raw_trips)
     newest_first = newest_reading_first("precipitation_in", "temperature_f")
     weather = deduplicate(readings, ["observation_hour"], newest_first)
     return (
-        with_hourly_weather(trips, weather, F.col("pickup_datetime"))
-        .groupBy(pickup_date(), "weather_category")
+        with_hourly_weather(trips, weather)
+        .groupBy(pickup_date(trips), "weather_category")
         .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_revenue"))
     )

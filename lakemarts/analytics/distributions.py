@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions.arithmetic import is_finite, width_bucket
 from lakemarts.functions.geo import haversine_distance
-from lakemarts.models.trips import CARD, ROUTE, pickup_date, pickup_zone
+from lakemarts.models.pickups import pickup_date, pickup_zone
+from lakemarts.models.trips import CARD, ROUTE
 from lakemarts.operators.series import generate_series, with_date_spine
 
 # A sketch of 2**14 buckets has a standard error below 1 percent.
@@ -40,7 +41,7 @@ def fare_histogram(trips: DataFrame, low: float, high: float, buckets: int) -> D
 def zone_day_calendar(trips: DataFrame, zones: DataFrame, start: date, end: date) -> DataFrame:
     """Each known zone's trips on every day from ``start`` up to ``end``; 0 where it had none."""
     calendar = with_date_spine(zones.select("zone_id"), "day", start, end)
-    counts = trips.groupBy(F.to_date("pickup_datetime").alias("date_day"), pickup_zone()).count()
+    counts = trips.groupBy(pickup_date(trips).alias("date_day"), pickup_zone()).count()
     return calendar.join(counts, ["date_day", "zone_id"], "left").select(
         "date_day", "zone_id", F.coalesce("count", F.lit(0)).alias("trip_count")
     )
@@ -71,7 +72,7 @@ def approx_daily_routes(trips: DataFrame) -> DataFrame:
     """
     has_route = F.isnotnull(ROUTE[0]) & F.isnotnull(ROUTE[1])
     sketch = F.hll_sketch_agg(F.when(has_route, F.xxhash64(*ROUTE)), ROUTE_SKETCH_BITS)
-    return trips.groupBy(pickup_date()).agg(
+    return trips.groupBy(pickup_date(trips)).agg(
         F.count("*").alias("trip_count"), F.hll_sketch_estimate(sketch).alias("approx_routes")
     )
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lakemarts.analytics.regression import Category, fit_linear
 from lakemarts.functions.arithmetic import clamp
-from lakemarts.functions.clock import wall_clock
-from lakemarts.models.trips import ROUTE, hourly_demand, pickup_clock_hour
+from lakemarts.functions.clock import MICROS_PER_HOUR, from_epoch_micros, to_epoch_micros, wall_clock
+from lakemarts.models.pickups import per_hour, pickup_hour_number, pickup_micros
+from lakemarts.models.trips import ROUTE
 from lakemarts.models.weather import PLAUSIBLE_FAHRENHEIT
 from lakemarts.operators.joins import broadcast_if_small
 from lakemarts.session import materialized
@@ -29,11 +30,8 @@ def forecast_hourly_demand(trips: DataFrame, hourly_weather: DataFrame, cutoff:
     Only hours with both trips and readings take part. The model is linear in the logarithm of
     the count, so the time of day (apart for weekends), the weekday and the weather multiply.
     """
-    hours = materialized(
-        hourly_demand(trips)
-        .select("trip_hour", "trip_count")
-        .join(_weather_per_hour(hourly_weather), "trip_hour")
-    )
+    demand = per_hour(trips, F.count("*").alias("trip_count"))
+    hours = materialized(demand.join(_weather_per_hour(hourly_weather), "trip_hour"))
     hour = F.col("trip_hour")
     is_past = hour < wall_clock(cutoff)
     time_of_day = Category(F.hour(hour) + F.when(_is_weekend(hour), 24).otherwise(0), 48)
@@ -55,17 +53,19 @@ def predict_trip_durations(trips: DataFrame, hourly_weather: DataFrame, cutoff:
     Training trips are pooled by hour and distance first, so the fit does not grow with them.
     """
     metered = F.when(F.col("trip_distance").between(*PLAUSIBLE_MILES), F.log("trip_distance"))
-    described = trips.withColumns({"trip_hour": pickup_clock_hour(), "log_miles": metered})
-    is_past = F.col("pickup_datetime") < wall_clock(cutoff)
+    described = trips.withColumn("log_miles", metered)
+    is_past = pickup_micros(trips) < to_epoch_micros(wall_clock(cutoff))
     measured = described.where(is_past & F.isnotnull("log_miles"))
     weather = broadcast_if_small(materialized(_weather_per_hour(hourly_weather)))
 
     log_miles, hour = F.col("log_miles"), F.col("trip_hour")
     learned_minutes = F.least("trip_duration_minutes", F.lit(LONGEST_LEARNED_MINUTES))
-    pools = measured.groupBy(hour, F.floor(log_miles * DISTANCE_BANDS).alias("band")).agg(
+    pools = per_hour(
+        measured,
         F.count("*").alias("trips"),
         F.avg(log_miles).alias("log_miles"),
         F.avg(F.log1p(learned_minutes)).alias("log_minutes"),
+        by=[F.floor(log_miles * DISTANCE_BANDS).alias("band")],
     )
     log_minutes = fit_linear(
         pools.join(weather, "trip_hour", "left"),
@@ -76,6 +76,7 @@ def predict_trip_durations(trips: DataFrame, hourly_weather: DataFrame, cutoff:
     )
     return (
         _with_usual_distances(described.where(~is_past), measured)
+        .withColumn("trip_hour", from_epoch_micros(pickup_hour_number(trips) * MICROS_PER_HOUR))
         .join(weather, "trip_hour", "left")
         .select(*trips.columns, _from_logarithm(log_minutes).alias("predicted_minutes"))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lakemarts.analytics.daily_panels import is_wet_day
 from lakemarts.functions.clock import day_start, iso_weekday, wall_clock
 from lakemarts.functions.weather import hourly_category
-from lakemarts.models.trips import CARD, CASH, pickup_clock_hour
+from lakemarts.models.pickups import per_hour
+from lakemarts.models.trips import CARD, CASH
 
 DAY_LABELS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -103,7 +104,8 @@ def payment_mix_by_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataF
     are counted per hour first, so only those counts meet the readings.
     """
     payment = F.col("payment_type")
-    hours = trips.groupBy(pickup_clock_hour()).agg(
+    hours = per_hour(
+        trips,
         F.count("*").alias("trips"),
         F.count_if(payment == CARD).alias("by_card"),
         F.count_if(payment == CASH).alias("in_cash"),

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemarts.models.trips import pickup_zone
+from lakemarts.models.pickups import pickup_hour_of_day, pickup_zone
 from lakemarts.session import materialized
 
 HOURS_PER_DAY = 24
@@ -39,10 +39,10 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4, seed: int = 0) ->
 def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Each zone's ``trip_count`` and ``profile``: the 24 shares of its trips by pickup hour."""
     located = trips.where(F.isnotnull("pickup_location_id"))
-    counts = located.groupBy(pickup_zone(), F.hour("pickup_datetime").alias("hour")).count()
+    counts = located.groupBy(pickup_zone(), pickup_hour_of_day(trips)).count()
     zones = counts.groupBy("zone_id").agg(
         F.sum("count").alias("trip_count"),
-        F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
+        F.map_from_entries(F.collect_list(F.struct("pickup_hour", "count"))).alias("by_hour"),
     )
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),

@@ -15,6 +15,7 @@ from lakemarts.functions.arithmetic import floor_divide
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"

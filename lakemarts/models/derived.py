@@ -1,11 +1,12 @@
 """Cross-domain marts. They take only tables that the trips and weather domains publish."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts import schemas
-from lakemarts.functions.clock import hour_start, iso_weekday
+from lakemarts.functions.clock import iso_weekday
 from lakemarts.functions.weather import daily_category, hourly_category
+from lakemarts.models.pickups import pickup_date, pickup_hour_of_day, starts_in_hour
 from lakemarts.models.trips import hourly_demand
 from lakemarts.operators.joins import broadcast_if_small
 
@@ -32,28 +33,27 @@ def mart_hourly_demand_vs_temperature(trips: DataFrame, hourly_weather: DataFram
 
 def mart_trip_weather_detail(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
     """Every trip with calendar fields, its tip rate and the weather of its pickup hour."""
-    pickup, fare = F.col("pickup_datetime"), F.col("fare_amount")
-    described = trips.withColumns(
+    fare = F.col("fare_amount")
+    described = with_hourly_weather(trips, hourly_weather).withColumns(
         {
-            "trip_date": F.to_date(pickup),
-            "pickup_hour": F.hour(pickup),
-            "day_of_week": iso_weekday(pickup),
+            "trip_date": pickup_date(trips),
+            "pickup_hour": pickup_hour_of_day(trips),
+            "day_of_week": iso_weekday(pickup_date(trips)),
             "tip_rate": F.when(fare > 0, F.col("tip_amount") / fare),
         }
     )
-    tagged = with_hourly_weather(described, hourly_weather, pickup)
-    return tagged.select(*schemas.MART_TRIP_WEATHER_DETAIL.names)
+    return described.select(*schemas.MART_TRIP_WEATHER_DETAIL.names)
 
 
-def with_hourly_weather(rows: DataFrame, hourly_weather: DataFrame, time: Column) -> DataFrame:
-    """Add the measures and ``weather_category`` of the clock hour that holds ``time``.
+def with_hourly_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+    """Add the measures and ``weather_category`` of each trip's pickup hour.
 
-    A row appears once for each reading of its hour, or once with null measures if there is none.
-    ``rows`` may be a stream, and is not shuffled as long as the weather is small.
+    A trip appears once for each reading of its hour, or once with null measures if there is none.
+    ``trips`` may be a stream, and is not shuffled as long as the weather is small.
     """
     weather = broadcast_if_small(hourly_weather.select("observation_hour", *HOURLY_MEASURES))
     return (
-        rows.join(weather, hour_start(time) == F.col("observation_hour"), "left")
+        trips.join(weather, starts_in_hour(trips, "observation_hour"), "left")
         .drop("observation_hour")
         .withColumn("weather_category", hourly_category("precipitation_in", "temperature_f"))
     )

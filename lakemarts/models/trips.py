@@ -1,11 +1,12 @@
 """The trips domain: from raw trip records to a fact table and daily revenue by zone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts import schemas
-from lakemarts.functions.clock import day_start, from_epoch_micros, hour_start, minute_boundaries
+from lakemarts.functions.clock import from_epoch_micros, minute_boundaries
 from lakemarts.functions.keys import surrogate_key
+from lakemarts.models.pickups import per_day, per_hour, pickup_zone
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.schemas import LOAD_TIME, RAW_DROPOFF, RAW_PICKUP, RAW_TRIP_KEY
 
@@ -32,19 +33,31 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return raw.where(F.col(RAW_DROPOFF) > F.col(RAW_PICKUP))
 
 
-def stg_trips(raw: DataFrame) -> DataFrame:
-    """Valid trips with real timestamps, readable names and a surrogate ``trip_id``.
+def annotated_trips(raw: DataFrame) -> DataFrame:
+    """Valid trips with every staged column added beside the raw ones.
 
-    The id stands for the vendor and both times. Copies, refunds and corrections of a trip share
-    it, and they all stay: finding them is left to the checks.
+    ``trip_id`` stands for the vendor and both times. Copies, refunds and corrections of a trip
+    share it, and they all stay: finding them is left to the checks. ``trip_duration_minutes``
+    counts the minute boundaries that a trip crosses.
     """
+    staged = {
+        name: from_epoch_micros(source) if source in (RAW_PICKUP, RAW_DROPOFF) else F.col(source)
+        for source, name in STAGED_NAMES.items()
+    }
+    staged["trip_id"] = surrogate_key(RAW_TRIP_KEY, null_text="")
+    staged["trip_duration_minutes"] = minute_boundaries(RAW_PICKUP, RAW_DROPOFF)
+    return valid_trips(raw).withColumns(staged)
+
+
+def stg_trips(raw: DataFrame) -> DataFrame:
+    """Valid trips with real timestamps, readable names and a surrogate ``trip_id``."""
     names = [STAGED_NAMES.get(name, name) for name in schemas.RAW_TRIPS.names]
-    return _staged(raw).select("trip_id", *names)
+    return annotated_trips(raw).select("trip_id", *names)
 
 
 def fct_trips(raw: DataFrame) -> DataFrame:
-    """The staged trips as they are published, with the minute boundaries that each crosses."""
-    return _staged(raw).select(*schemas.FCT_TRIPS.names)
+    """The staged trips as they are published, with their duration."""
+    return annotated_trips(raw).select(*schemas.FCT_TRIPS.names)
 
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:
@@ -62,32 +75,18 @@ def dim_pickup_zones(taxi_zones: DataFrame) -> DataFrame:
     return renamed.select(*schemas.DIM_PICKUP_ZONES.names)
 
 
-def pickup_date() -> Column:
-    """The calendar day of a staged trip, as ``trip_date``."""
-    return F.to_date("pickup_datetime").alias("trip_date")
-
-
-def pickup_zone() -> Column:
-    """The zone in which a staged trip starts, as ``zone_id``."""
-    return F.col("pickup_location_id").alias("zone_id")
-
-
-def pickup_clock_hour() -> Column:
-    """The start of the clock hour in which a staged trip starts, as ``trip_hour``."""
-    return hour_start("pickup_datetime").alias("trip_hour")
-
-
 def zone_day_totals(trips: DataFrame) -> DataFrame:
     """Volume, revenue and means per pickup day and zone id. Works on streams too."""
-    totals = trips.groupBy(pickup_date(), pickup_zone()).agg(
+    return per_day(
+        trips,
         F.count("*").alias("trip_count"),
         F.sum("total_amount").alias("total_revenue"),
         F.avg("fare_amount").alias("avg_fare"),
         F.avg("tip_amount").alias("avg_tip"),
         F.avg("trip_distance").alias("avg_distance_miles"),
         F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+        by=[pickup_zone()],
     )
-    return totals.withColumn("trip_date", day_start("trip_date"))
 
 
 def with_zone_labels(zone_days: DataFrame, zones: DataFrame) -> DataFrame:
@@ -107,21 +106,9 @@ def agg_daily_revenue_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """City-wide volume, mean fare and mean distance per clock hour. Works on streams too."""
-    return trips.groupBy(pickup_clock_hour()).agg(
+    return per_hour(
+        trips,
         F.count("*").alias("trip_count"),
         F.avg("fare_amount").alias("avg_fare"),
         F.avg("trip_distance").alias("avg_distance_miles"),
     )
-
-
-def _staged(raw: DataFrame) -> DataFrame:
-    # The key and the duration come from the raw microseconds, which need no formatting or zone.
-    converted = valid_trips(raw).withColumns(
-        {
-            "trip_id": surrogate_key(RAW_TRIP_KEY, null_text=""),
-            "trip_duration_minutes": minute_boundaries(RAW_PICKUP, RAW_DROPOFF),
-            RAW_PICKUP: from_epoch_micros(RAW_PICKUP),
-            RAW_DROPOFF: from_epoch_micros(RAW_DROPOFF),
-        }
-    )
-    return converted.withColumnsRenamed(STAGED_NAMES)

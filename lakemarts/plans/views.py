@@ -39,7 +39,8 @@ class MartViews:
 
     @cached_property
     def valid_trips(self) -> DataFrame:
-        return trips.valid_trips(self.inputs["raw_trips"])
+        """The trips under both their raw and their staged columns."""
+        return trips.annotated_trips(self.inputs["raw_trips"])
 
     @cached_property
     def stg_trips(self) -> DataFrame:
@@ -56,7 +57,7 @@ class MartViews:
     @cached_property
     def zone_days(self) -> DataFrame:
         """``agg_daily_revenue_by_zone`` without the zone labels, and so without their join."""
-        return trips.zone_day_totals(self.fct_trips)
+        return trips.zone_day_totals(self.valid_trips)
 
     @cached_property
     def agg_daily_revenue_by_zone(self) -> DataFrame:
@@ -95,8 +96,8 @@ class MartViews:
 
     @cached_property
     def mart_hourly_demand_vs_temperature(self) -> DataFrame:
-        return derived.mart_hourly_demand_vs_temperature(self.fct_trips, self.fct_weather_hourly)
+        return derived.mart_hourly_demand_vs_temperature(self.valid_trips, self.fct_weather_hourly)
 
     @cached_property
     def mart_trip_weather_detail(self) -> DataFrame:
-        return derived.mart_trip_weather_detail(self.fct_trips, self.fct_weather_hourly)
+        return derived.mart_trip_weather_detail(self.valid_trips, self.fct_weather_hourly)

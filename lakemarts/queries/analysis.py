@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemarts.analytics import deliveries, distributions, forecasts, zone_clusters, zone_response
-from lakemarts.functions.clock import to_epoch_micros
 from lakemarts.models.trips import STAGED_NAMES
 from lakemarts.plans.views import MartViews
 from lakemarts.queries import EARLIER_RUNS, HOLDOUT_START, PERIOD_END, PERIOD_START
-from lakemarts.schemas import RAW_DROPOFF, RAW_PICKUP
+from lakemarts.schemas import RAW_TRIP_KEY
 from lakemarts.sources.inputs import InputTables
 
 MINUTES_PER_DAY = 1440
@@ -34,7 +32,7 @@ def trips_lasting_at_least(
     spark: SparkSession, data_dir: str, max_minutes: int = MINUTES_PER_DAY
 ) -> DataFrame:
     """For every number of minutes up to a day, how many trips last at least that long."""
-    trips = MartViews.over(spark, data_dir).fct_trips
+    trips = MartViews.over(spark, data_dir).valid_trips
     return distributions.trips_lasting_at_least(trips, max_minutes)
 
 
@@ -43,25 +41,25 @@ def zone_day_calendar(
 ) -> DataFrame:
     """Each zone's trips on a calendar without gaps, so that idle days show as zero."""
     views = MartViews.over(spark, data_dir)
-    return distributions.zone_day_calendar(views.fct_trips, views.dim_pickup_zones, start, end)
+    return distributions.zone_day_calendar(views.valid_trips, views.dim_pickup_zones, start, end)
 
 
 def fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per payment type and five-dollar bucket of fares up to 100 dollars."""
-    trips = MartViews.over(spark, data_dir).fct_trips
+    trips = MartViews.over(spark, data_dir).valid_trips
     return distributions.fare_histogram(trips, low=0.0, high=100.0, buckets=20)
 
 
 def route_great_circle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metered distance of each route beside the straight line between its zones."""
     views = MartViews.over(spark, data_dir)
-    routes = distributions.route_distances(views.fct_trips, views["zone_centroids"])
+    routes = distributions.route_distances(views.valid_trips, views["zone_centroids"])
     return routes.withColumnsRenamed({staged: raw for raw, staged in STAGED_NAMES.items()})
 
 
 def approx_daily_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different routes are travelled each day."""
-    return distributions.approx_daily_routes(MartViews.over(spark, data_dir).fct_trips)
+    return distributions.approx_daily_routes(MartViews.over(spark, data_dir).valid_trips)
 
 
 def tip_rate_quantiles_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def zone_weather_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four types of pickup zones, by the shape of their demand over the day."""
-    return zone_clusters.zone_demand_clusters(MartViews.over(spark, data_dir).fct_trips)
+    return zone_clusters.zone_demand_clusters(MartViews.over(spark, data_dir).valid_trips)
 
 
 def hourly_demand_forecast(
@@ -85,7 +83,7 @@ def hourly_demand_forecast(
 ) -> DataFrame:
     """True and predicted city-wide demand for each hour that the model was not trained on."""
     views = MartViews.over(spark, data_dir)
-    return forecasts.forecast_hourly_demand(views.fct_trips, views.fct_weather_hourly, cutoff)
+    return forecasts.forecast_hourly_demand(views.valid_trips, views.fct_weather_hourly, cutoff)
 
 
 def trip_duration_model(
@@ -93,11 +91,5 @@ def trip_duration_model(
 ) -> DataFrame:
     """True and predicted duration of each trip that the model was not trained on."""
     views = MartViews.over(spark, data_dir)
-    predicted = forecasts.predict_trip_durations(views.fct_trips, views.fct_weather_hourly, cutoff)
-    return predicted.select(
-        F.col("vendor_id").alias("vendorid"),
-        to_epoch_micros("pickup_datetime").alias(RAW_PICKUP),
-        to_epoch_micros("dropoff_datetime").alias(RAW_DROPOFF),
-        "trip_duration_minutes",
-        "predicted_minutes",
-    )
+    trips = forecasts.predict_trip_durations(views.valid_trips, views.fct_weather_hourly, cutoff)
+    return trips.select(*RAW_TRIP_KEY, "trip_duration_minutes", "predicted_minutes")

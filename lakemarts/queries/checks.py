@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.analytics.deliveries import changed_resends
-from lakemarts.models.trips import CARD, CASH, PAYMENT_TYPES, pickup_date, pickup_zone
+from lakemarts.models.pickups import pickup_date, pickup_zone
+from lakemarts.models.trips import CARD, CASH, PAYMENT_TYPES
 from lakemarts.models.weather import PLAUSIBLE_FAHRENHEIT, STATION_HOUR
 from lakemarts.plans import suites
 from lakemarts.plans.views import MartViews
@@ -57,36 +58,38 @@ def check_trip_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids that copies, refunds or corrections share."""
-    return groups.unique(MartViews.over(spark, data_dir).fct_trips, "trip_id")
+    return groups.unique(MartViews.over(spark, data_dir).valid_trips, "trip_id")
 
 
 def check_unknown_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment codes that are not defined, with the number of trips that carry each."""
-    trips = MartViews.over(spark, data_dir).fct_trips
+    trips = MartViews.over(spark, data_dir).valid_trips
     return rows.accepted_values(trips, "payment_type", PAYMENT_TYPES)
 
 
 def check_forbidden_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banned rate codes that occur in trips."""
-    trips = MartViews.over(spark, data_dir).fct_trips
+    trips = MartViews.over(spark, data_dir).valid_trips
     return rows.not_accepted_values(trips, "rate_code_id", FORBIDDEN_RATE_CODES)
 
 
 def check_fee_never_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a vendor never filled in the congestion fee."""
-    trips, vendor_day = MartViews.over(spark, data_dir).stg_trips, ["vendor_id", pickup_date()]
+    trips = MartViews.over(spark, data_dir).valid_trips
+    vendor_day = ["vendor_id", pickup_date(trips)]
     return groups.at_least_one(trips, "cbd_congestion_fee", vendor_day).drop("n_records")
 
 
 def check_passenger_count_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a vendor reported passengers for fewer than nine in ten trips."""
-    trips, vendor_day = MartViews.over(spark, data_dir).stg_trips, ["vendor_id", pickup_date()]
+    trips = MartViews.over(spark, data_dir).valid_trips
+    vendor_day = ["vendor_id", pickup_date(trips)]
     return groups.not_null_proportion(trips, "passenger_count", at_least=0.9, group_by=vendor_day)
 
 
 def check_zone_recency(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The pickup zones that have had no trip for a week."""
-    trips = MartViews.over(spark, data_dir).fct_trips
+    trips = MartViews.over(spark, data_dir).valid_trips
     return groups.recency(trips, "pickup_datetime", "day", 7, now, group_by=[pickup_zone()])
 
 
@@ -106,8 +109,8 @@ def check_card_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fewer_cash_than_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash trips against card trips for each zone and day; cash should be the rarer."""
-    trips = MartViews.over(spark, data_dir).fct_trips
-    payments = trips.select(pickup_date(), pickup_zone(), "payment_type")
+    trips = MartViews.over(spark, data_dir).valid_trips
+    payments = trips.select(pickup_date(trips), pickup_zone(), "payment_type")
     cash, card = (payments.where(F.col("payment_type") == code) for code in (CASH, CARD))
     return comparisons.fewer_rows_than(cash, card, ["trip_date", "zone_id"])
 
@@ -120,7 +123,7 @@ def check_resent_trips_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_load_ranges_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads whose pickups overlap those of the next, which makes incremental runs miss trips."""
-    loads = MartViews.over(spark, data_dir).fct_trips.groupBy(LOAD_TIME)
+    loads = MartViews.over(spark, data_dir).valid_trips.groupBy(LOAD_TIME)
     spans = loads.agg(
         F.min("pickup_datetime").alias("earliest"), F.max("pickup_datetime").alias("latest")
     )
@@ -133,14 +136,14 @@ def check_trip_id_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the weather join has multiplied, with their number of rows on each side."""
     views = MartViews.over(spark, data_dir)
     return comparisons.cardinality_equality(
-        views.fct_trips, "trip_id", views.mart_trip_weather_detail, "trip_id"
+        views.valid_trips, "trip_id", views.mart_trip_weather_detail, "trip_id"
     )
 
 
 def check_equal_zone_rowcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup zone's rows in the fact table and in the trip-level mart."""
     views = MartViews.over(spark, data_dir)
-    facts = views.fct_trips.select(pickup_zone())
+    facts = views.valid_trips.select(pickup_zone())
     mart = views.mart_trip_weather_detail.select(pickup_zone())
     return comparisons.equal_rowcount(facts, mart, ["zone_id"])
 

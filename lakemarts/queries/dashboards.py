@@ -126,7 +126,7 @@ def rain_effect_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mix_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card and cash shares of trips under the weather of the pickup hour."""
     views = MartViews.over(spark, data_dir)
-    return hourly_panels.payment_mix_by_weather(views.fct_trips, views.fct_weather_hourly)
+    return hourly_panels.payment_mix_by_weather(views.valid_trips, views.fct_weather_hourly)
 
 
 def _daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions.arithmetic import safe_add, safe_divide, safe_subtract
 from lakemarts.functions.urls import url_host, url_parameter, url_path
-from lakemarts.models import trips
+from lakemarts.models.pickups import pickup_date, pickup_zone
+from lakemarts.models.trips import CARD, PAYMENT_TYPES, latest_deliveries
 from lakemarts.operators.columns import column_values, nullcheck_table, select_star
 from lakemarts.operators.reshape import pivot, unpivot
 from lakemarts.operators.unions import union_by_pattern, union_relations
@@ -26,14 +27,14 @@ CHARGES = ("fare_amount", "tip_amount", "tolls_amount", *SURCHARGES)
 
 def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip: its latest delivery, without copies, refunds or superseded versions."""
-    return trips.latest_deliveries(InputTables(spark, data_dir)["raw_trips"])
+    return latest_deliveries(InputTables(spark, data_dir)["raw_trips"])
 
 
 def pivot_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every zone and day, one column of trip counts per payment type."""
-    facts = MartViews.over(spark, data_dir).fct_trips
-    zone_day = [trips.pickup_date(), trips.pickup_zone()]
-    return pivot(facts, zone_day, "payment_type", trips.PAYMENT_TYPES, prefix="payment_")
+    trips = MartViews.over(spark, data_dir).valid_trips
+    zone_day = [pickup_date(trips), pickup_zone()]
+    return pivot(trips, zone_day, "payment_type", PAYMENT_TYPES, prefix="payment_")
 
 
 def unpivot_trip_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +87,8 @@ def empty_text_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropoff_zone_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones in which card trips end, ranked by frequency."""
-    valid = MartViews.over(spark, data_dir).valid_trips
-    return column_values(valid, "dolocationid", where=F.col("payment_type") == trips.CARD)
+    trips = MartViews.over(spark, data_dir).valid_trips
+    return column_values(trips, "dolocationid", where=F.col("payment_type") == CARD)
 
 
 def trip_safe_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:

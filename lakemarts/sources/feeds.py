@@ -69,8 +69,11 @@ def inspect_trips(landed: DataFrame) -> DataFrame:
 
     place = F.array_position(F.lit(schemas.TRIP_FIELDS.names), F.col("bad_field")).cast("int")
     rejection = F.struct(*originals, "bad_field", F.elt(place, *originals).alias("bad_value"))
+    # Unlike ``coalesce``, this keeps Spark from generating one method for all twenty tests, which
+    # is too large for the JVM to optimise and runs at less than half the speed.
+    first_failure = F.get(F.array_compact(F.array(*failures)), 0)
     return (
-        landed.withColumn("bad_field", F.coalesce(*failures))
+        landed.withColumn("bad_field", first_failure)
         .withColumns(converted | {"rejection": F.when(F.isnotnull("bad_field"), rejection)})
         .drop("bad_field")
     )

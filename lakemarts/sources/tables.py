@@ -114,22 +114,16 @@ class PublishedTable:
         arrived = self._write(batch.select(*version.schema.names))
         folders = version.folders | arrived
 
-        def both_sides(periods: set[int]) -> list[DataFrame]:
-            sides = (version.folders, arrived)
-            return [self._read(version.schema, _within(side, periods)) for side in sides]
-
-        contested = set(version.folders.values()) & set(arrived.values())
-        if contested and self.partitioning:
-            replaced = rows_with_keys(*both_sides(contested), key)
-            periods = replaced.select(self.partitioning.period()).distinct()
-            contested = {period for (period,) in periods.collect()}
-        if contested:
-            stored, new = both_sides(contested)
+        if contested := self._periods_with_shared_keys(version, arrived, key):
+            outdated = _within(folders if prefer else version.folders, contested)
+            candidates = self._read(version.schema, outdated)
             if prefer:
-                merged = deduplicate(stored.unionByName(new), key, prefer)
+                survivors = deduplicate(candidates, key, prefer)
             else:
-                merged = rows_without_keys(stored, new, key).unionByName(new)
-            folders = _within(folders, set(folders.values()) - contested) | self._write(merged)
+                winners = self._read(version.schema, _within(arrived, contested))
+                survivors = rows_without_keys(candidates, winners, key)
+            kept = {name: period for name, period in folders.items() if name not in outdated}
+            folders = kept | self._write(survivors)
         self._commit(_Version(version.number + 1, version.schema, folders))
 
     def superseded_folders(self) -> list[str]:
@@ -139,6 +133,17 @@ class PublishedTable:
         folders = [name for write in writes for name in self._folders_of(f"data/{write}")]
         return [(self.location / name).uri for name in folders if name not in in_use]
 
+    def _periods_with_shared_keys(
+        self, version: _Version, arrived: Folders, key: Sequence[str]
+    ) -> set[int]:
+        shared = set(version.folders.values()) & set(arrived.values())
+        if not shared or not self.partitioning:
+            return shared
+        stored = self._read(version.schema, _within(version.folders, shared))
+        new = self._read(version.schema, _within(arrived, shared))
+        periods = rows_with_keys(stored, new, key).select(self.partitioning.period()).distinct()
+        return {period for (period,) in periods.collect()}
+
     def _write(self, rows: DataFrame) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
         if self.partitioning:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemarts import schemas
-from lakemarts.functions.clock import from_epoch_micros
 from lakemarts.models import derived, trips, weather
 from lakemarts.sources.warehouse import Warehouse
 from lakemarts.streaming import start
@@ -28,7 +27,7 @@ def maintain_hourly_demand(
     def store(changed: DataFrame, _batch_id: int) -> None:
         warehouse.published(HOURLY_DEMAND).merge(changed, key=["trip_hour"])
 
-    hours = trips.hourly_demand(trips.fct_trips(raw_trips))
+    hours = trips.hourly_demand(trips.annotated_trips(raw_trips))
     writer = hours.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, warehouse, HOURLY_DEMAND, every)
 
@@ -45,7 +44,7 @@ def maintain_daily_zone_revenue(
         labelled = trips.with_zone_labels(changed, zones)
         warehouse.published(DAILY_REVENUE).merge(labelled, key=["trip_date", "zone_id"])
 
-    zone_days = trips.zone_day_totals(trips.fct_trips(raw_trips))
+    zone_days = trips.zone_day_totals(trips.annotated_trips(raw_trips))
     writer = zone_days.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, warehouse, DAILY_REVENUE, every)
 
@@ -75,8 +74,7 @@ def tag_trips_with_weather(
     ``hourly_weather`` is read as it is when the job starts, so start the job again to let it see
     newer readings. A trip whose hour has none is tagged with null weather.
     """
-    pickup = from_epoch_micros(schemas.RAW_PICKUP)
-    tagged = derived.with_hourly_weather(trips.valid_trips(raw_trips), hourly_weather, pickup)
+    tagged = derived.with_hourly_weather(trips.valid_trips(raw_trips), hourly_weather)
     writer = tagged.select(*schemas.LIVE_TRIP_WEATHER.names).writeStream.format("parquet")
     output = warehouse.stream_folder(TRIP_WEATHER, "output")
     return start(writer.option("path", output), warehouse, TRIP_WEATHER, every)
