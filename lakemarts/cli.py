@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from lakemarts import schemas
 from lakemarts.analytics import loads
+from lakemarts.functions.clock import wall_clock
 from lakemarts.models.weather import CITY_STATION, Station
 from lakemarts.plans import domains, refresh
 from lakemarts.plans.dashboards import refresh_extracts
 from lakemarts.plans.deployment import Deployment
 from lakemarts.plans.suites import SUITES
+from lakemarts.plans.trip_facts import merge_trip_facts
 from lakemarts.quality.report import checks_from_toml, quality_report
 from lakemarts.queries.catalog import all_queries
-from lakemarts.session import build_session, materialized
+from lakemarts.session import build_session, persisted
 from lakemarts.sources.exports import FORMAT_OPTIONS, export_chunks
 from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED
 from lakemarts.sources.inputs import InputTables
@@ -44,10 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     report = options.command(build_session(), options)
     if report is None:
         return 0
-    report = materialized(report)
-    report.orderBy(*report.columns).show(max(report.count(), 1), truncate=False)
-    has_failed = "status" in report.columns and report.where(report.status.isin(*BAD_STATUSES)).count()
-    return 1 if has_failed else 0
+    with persisted(report):
+        lines = [row.asDict() for row in report.collect()]
+        report.orderBy(*report.columns).show(len(lines), truncate=False)
+    return int(any(line.get("status") in BAD_STATUSES for line in lines))
 
 
 def load_trips(spark: SparkSession, options: Options) -> None:
@@ -84,6 +86,13 @@ def build(spark: SparkSession, options: Options) -> None:
             refresh.build_marts(site.warehouse, site, site.station, options.full_refresh)
 
 
+def merge_trips(spark: SparkSession, options: Options) -> None:
+    """Merge recently loaded trips into fct_trips by key, however long ago they were picked up."""
+    site = _deployment(spark, options)
+    is_recent = F.col(schemas.LOAD_TIME) >= wall_clock(options.loaded_since)
+    merge_trip_facts(site.warehouse, site["raw_trips"].where(is_recent))
+
+
 def scheduled_run(spark: SparkSession, options: Options) -> DataFrame:
     """Build the domains that had a recent load, then the cross-domain marts."""
     site = _deployment(spark, options)
@@ -199,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     each = add(build, stored, sourced)
     each.add_argument("domain", choices=[*domains.DOMAIN_TABLES, "all"])
     each.add_argument("--full-refresh", action="store_true", help="rebuild fct_trips from scratch")
+    each = add(merge_trips, stored, sourced)
+    each.add_argument("--loaded-since", required=True, type=datetime.fromisoformat, metavar="TIME")
     add(scheduled_run, stored, sourced, timed)
     add(extracts, stored)
     add(stream, stored, sourced, repeated).add_argument("table", choices=live.TABLES)

@@ -73,7 +73,7 @@ def equality(
     """Each distinct row that only one table has, with that side in ``which_diff``.
 
     The tables are compared as sets, in one shuffle: nulls are equal and copies do not matter.
-    ``precision`` first rounds fractional numbers to that many decimals, half away from zero.
+    With ``precision``, fractions are first rounded to that many decimals, half away from zero.
     Unless ``compare_columns`` lists the columns, both tables must have the same ones.
     """
     if compare_columns and exclude_columns:

@@ -1,5 +1,6 @@
 """Data checks on the trips, the weather and the marts. None of them changes a table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lakemarts.models.weather import PLAUSIBLE_FAHRENHEIT, STATION_HOUR
 from lakemarts.plans import suites
 from lakemarts.plans.views import MartViews
 from lakemarts.quality import comparisons, groups, rows, sequences
-from lakemarts.quality.report import list_violations, quality_report
+from lakemarts.quality.report import Check, list_violations, quality_report
 from lakemarts.queries import REPORT_TIME
 from lakemarts.schemas import LOAD_TIME, RAW_TRIP_KEY
 from lakemarts.sources.inputs import InputTables
@@ -43,10 +44,11 @@ def derived_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(spark, tables, suites.DERIVED_CHECKS)
 
 
-def check_with_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_with_thresholds(
+    spark: SparkSession, data_dir: str, checks: Sequence[Check] = suites.TRIP_PLAUSIBILITY_CHECKS
+) -> DataFrame:
     """Plausibility checks that each have a row filter, and warn or fail above a threshold."""
-    views = MartViews.over(spark, data_dir)
-    report = quality_report(spark, views, suites.TRIP_PLAUSIBILITY_CHECKS)
+    report = quality_report(spark, MartViews.over(spark, data_dir), checks)
     return report.select("check_name", "failures", "status")
 
 

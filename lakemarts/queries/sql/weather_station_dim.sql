@@ -1,6 +1,4 @@
--- The city station's names and fixed attributes.
-SELECT station_id, station_name,
-       unnest({common_name: 'LaGuardia Airport', iata_code: 'LGA', latitude: 40.7769::DOUBLE,
-               longitude: -73.8740::DOUBLE, city: 'Queens, New York'})
+-- The city station's names. The constants are its fixed descriptive attributes.
+SELECT DISTINCT station_id, station_name, 'LaGuardia Airport' AS common_name, 'LGA' AS iata_code,
+       40.7769::DOUBLE AS latitude, -73.8740::DOUBLE AS longitude, 'Queens, New York' AS city
 FROM readings
-GROUP BY station_id, station_name

@@ -64,19 +64,18 @@ def inspect_trips(landed: DataFrame) -> DataFrame:
         value = F.col(field.name) if field.name in delivered else F.lit(None).cast(field.dataType)
         converts, result = _conversion(value, delivered.get(field.name, field.dataType), field)
         converted[field.name] = result
-        originals.append(value.cast("string").alias(field.name))
-        failures.append(F.when(~converts, field.name))
-
-    place = F.array_position(F.lit(schemas.TRIP_FIELDS.names), F.col("bad_field")).cast("int")
-    rejection = F.struct(*originals, "bad_field", F.elt(place, *originals).alias("bad_value"))
-    # Unlike ``coalesce``, this keeps Spark from generating one method for all twenty tests, which
-    # is too large for the JVM to optimise and runs at less than half the speed.
-    first_failure = F.get(F.array_compact(F.array(*failures)), 0)
-    return (
-        landed.withColumn("bad_field", first_failure)
-        .withColumns(converted | {"rejection": F.when(F.isnotnull("bad_field"), rejection)})
-        .drop("bad_field")
-    )
+        text = value.cast("string")
+        originals.append(text.alias(field.name))
+        failures.append(F.when(~converts, F.array(F.lit(field.name), text)))
+
+    def rejection(failure: Column) -> Column:
+        return F.struct(*originals, failure[0].alias("bad_field"), failure[1].alias("bad_value"))
+
+    # The array functions run for bad records only. They also keep Spark from fusing all twenty
+    # conversions into one method, which the JVM finds too large to optimise.
+    first = F.get(F.transform(F.array_compact(F.array(*failures)), rejection), 0)
+    has_failed = F.isnotnull(F.coalesce(*failures))
+    return landed.withColumns(converted | {"rejection": F.when(has_failed, first)})
 
 
 def inspect_weather(landed: DataFrame) -> DataFrame:

@@ -56,9 +56,13 @@ def text_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _arriving_files(spark: SparkSession) -> DataStreamReader:
-    # A backlog is worked off in several batches, so that a failure repeats only the last of them.
-    files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return spark.readStream.options(
+        recursiveFileLookup=True,
+        # A backlog is worked off in several batches, so that a failure repeats only the last one.
+        maxFilesPerTrigger=spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH)),
+        # By default, a file that is a week older than the newest one would be passed over.
+        maxFileAge="36500d",
+    )
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

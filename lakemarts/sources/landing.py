@@ -1,7 +1,8 @@
 """Landing folders as streams of records that know their file and their place in it."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakemarts import schemas
 from lakemarts.operators.joins import broadcast_if_small
-from lakemarts.session import materialized
+from lakemarts.session import persisted
 from lakemarts.sources.inputs import InputTables, parquet_stream, text_stream
 
 
@@ -18,12 +19,12 @@ from lakemarts.sources.inputs import InputTables, parquet_stream, text_stream
 class Arrivals:
     """Records that arrive at ``path``.
 
-    ``complete`` adds to each batch whatever cannot be computed on an endless stream.
+    ``with complete(batch)`` gives a batch the columns that an endless stream cannot have.
     """
 
     path: str
     stream: DataFrame
-    complete: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    complete: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext
 
     @property
     def source_id(self) -> str:
@@ -60,7 +61,8 @@ def _file_columns() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file_name"), modified.alias("file_last_modified")]
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
+@contextmanager
+def _with_line_numbers(lines: DataFrame) -> Iterator[DataFrame]:
     """Number the lines of each file from 1, although many tasks read blocks of a large file.
 
     A task always reads a block from start to end, so ids within a block are consecutive and the
@@ -72,9 +74,9 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shift = lines_so_far - F.col("lines") + 1 - F.col("first_id")
-    shifts = materialized(blocks.select("file_name", "block", shift.alias("shift")))
-    return (
-        marked.join(broadcast_if_small(shifts), ["file_name", "block"])
-        .withColumn("line_no", F.col("id") + F.col("shift"))
-        .drop("block", "id", "shift")
-    )
+    with persisted(blocks.select("file_name", "block", shift.alias("shift"))) as shifts:
+        yield (
+            marked.join(broadcast_if_small(shifts), ["file_name", "block"])
+            .withColumn("line_no", F.col("id") + F.col("shift"))
+            .drop("block", "id", "shift")
+        )

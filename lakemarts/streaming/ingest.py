@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemarts.schemas import LOAD_TIME
-from lakemarts.session import run_together
+from lakemarts.session import persisted, run_together
 from lakemarts.sources.feeds import Feed
 from lakemarts.sources.landing import Arrivals
 from lakemarts.sources.warehouse import Warehouse
@@ -20,7 +20,8 @@ def ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         # Batches count from 0 in every checkpoint, and the query's id tells checkpoints apart.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_batch(warehouse, feed, arrivals.complete(batch), f"{query_id}-{batch_id:08d}")
+        with arrivals.complete(batch) as landed:
+            load_batch(warehouse, feed, landed, f"{query_id}-{batch_id:08d}")
 
     writer = stamped(arrivals.stream).writeStream.foreachBatch(load)
     return start(writer, warehouse, f"{feed.raw_table}-{arrivals.source_id}", every)
@@ -37,12 +38,9 @@ def load_batch(warehouse: Warehouse, feed: Feed, landed: DataFrame, load_id: str
     The history comes last, so it never announces rows that are not there. Loading the same
     ``load_id`` again only completes what an interrupted attempt left undone.
     """
-    inspected = feed.inspect(landed).persist()
-    try:
+    with persisted(feed.inspect(landed)) as inspected:
         run_together(
             lambda: warehouse.loaded(feed.raw_table).append(feed.accepted(inspected), load_id),
             lambda: warehouse.loaded(feed.quarantine).append(feed.rejected(inspected), load_id),
         )
         warehouse.loaded("load_history").append(feed.file_outcomes(inspected), load_id)
-    finally:
-        inspected.unpersist()

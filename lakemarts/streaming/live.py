@@ -25,7 +25,7 @@ def maintain_hourly_demand(
     """Keep ``live_hourly_demand`` current: volume, fare and distance per clock hour."""
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        warehouse.published(HOURLY_DEMAND).merge(changed, key=["trip_hour"])
+        warehouse.published(HOURLY_DEMAND).merge(changed.hint("rebalance"), key=["trip_hour"])
 
     hours = trips.hourly_demand(trips.annotated_trips(raw_trips))
     writer = hours.writeStream.outputMode("update").foreachBatch(store)

@@ -70,6 +70,12 @@ def test_a_full_refresh_leaves_superseded_folders(site, stored, capsys):
     assert stored["fct_trips"].count() == 2
 
 
+def test_merging_the_loaded_trips_again_changes_nothing(site, stored):
+    before = tuples(stored["fct_trips"])
+    assert run(site, "merge-trips", "--loaded-since", "2000-01-01") == 0
+    assert tuples(stored["fct_trips"]) == before
+
+
 def test_export(site):
     options = ["--to", site / "out", "--order-by", "vendorid", "--format", "csv", "--only", 2]
     assert run(site, "export", "raw_trips", *options) == 0
