@@ -111,7 +111,8 @@ def wind_chill_demand(daily_mart: DataFrame) -> DataFrame:
 def borough_weather_sensitivity(daily_mart: DataFrame) -> DataFrame:
     """Mean trips per zone on dry and on rainy days, and the change in percent, by borough."""
     boroughs = daily_mart.groupBy("borough").agg(
-        _mean_trips_where(~is_wet_day()).alias("dry"), _mean_trips_where(is_wet_day()).alias("rainy")
+        _mean_trips_where(~is_wet_day()).alias("dry"),
+        _mean_trips_where(is_wet_day()).alias("rainy"),
     )
     change = F.try_divide(F.col("rainy") - F.col("dry"), "dry") * 100
     return boroughs.withColumn("delta_pct", change).orderBy(
@@ -123,7 +124,8 @@ def service_zone_sensitivity(daily_mart: DataFrame) -> DataFrame:
     """Mean trips per zone and day under each kind of weather, one column per service area."""
     area = F.col("service_zone")
     columns = [
-        _mean_trips_where(area == label).alias(name) for name, label in COMPARED_SERVICE_ZONES.items()
+        _mean_trips_where(area == label).alias(name)
+        for name, label in COMPARED_SERVICE_ZONES.items()
     ]
     compared = daily_mart.where(area.isin(*COMPARED_SERVICE_ZONES.values()))
     return compared.groupBy("weather_category").agg(*columns)
@@ -135,7 +137,7 @@ def tip_rate_by_weather(daily_mart: DataFrame) -> DataFrame:
     categories = daily_mart.groupBy("weather_category").agg(
         _mean("avg_tip"), F.avg(rate).alias("avg_tip_rate")
     )
-    return categories.orderBy(F.desc_nulls_first("avg_tip_rate"), "weather_category")
+    return categories.orderBy(F.desc("avg_tip_rate"), "weather_category")
 
 
 def duration_fare_by_weather(daily_mart: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def duration_fare_by_weather(daily_mart: DataFrame) -> DataFrame:
     categories = daily_mart.groupBy("weather_category").agg(
         _mean("avg_duration_minutes"), _mean("avg_fare")
     )
-    return categories.orderBy(F.desc_nulls_first("avg_duration_minutes"), "weather_category")
+    return categories.orderBy(F.desc("avg_duration_minutes"), "weather_category")
 
 
 def is_wet_day() -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions.arithmetic import is_finite, width_bucket
 from lakemarts.functions.geo import haversine_distance
-from lakemarts.models.pickups import pickup_date, pickup_zone
+from lakemarts.models.pickups import per_hour, pickup_date, pickup_zone
 from lakemarts.models.trips import CARD, ROUTE
-from lakemarts.operators.series import generate_series, with_date_spine
+from lakemarts.operators.series import date_spine, generate_series, with_date_spine
 
 # A sketch of 2**14 buckets has a standard error below 1 percent.
 ROUTE_SKETCH_BITS = 14
@@ -47,6 +47,22 @@ def zone_day_calendar(trips: DataFrame, zones: DataFrame, start: date, end: date
     )
 
 
+def hours_without_weather(
+    trips: DataFrame, hourly_weather: DataFrame, start: date, end: date
+) -> DataFrame:
+    """Each clock hour from ``start`` up to ``end`` that has no reading, with its ``trip_count``.
+
+    The hourly mart leaves these trips out, and the trip-level mart calls their weather ``mild``.
+    """
+    hours = date_spine(trips.sparkSession, "hour", start, end).toDF("trip_hour")
+    is_observed = F.col("trip_hour") == F.col("observation_hour")
+    return (
+        hours.join(hourly_weather.select("observation_hour").distinct(), is_observed, "left_anti")
+        .join(per_hour(trips, F.count("*").alias("trip_count")), "trip_hour", "left")
+        .fillna(0, "trip_count")
+    )
+
+
 def route_distances(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     """Each route's trips and mean metered miles beside the straight line between its zones."""
     routes = trips.groupBy(*ROUTE).agg(

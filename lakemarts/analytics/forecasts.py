@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from lakemarts.analytics.regression import Category, fit_linear
 from lakemarts.functions.arithmetic import clamp
-from lakemarts.functions.clock import MICROS_PER_HOUR, from_epoch_micros, to_epoch_micros, wall_clock
+from lakemarts.functions.clock import (
+    MICROS_PER_HOUR,
+    from_epoch_micros,
+    to_epoch_micros,
+    wall_clock,
+)
 from lakemarts.models.pickups import per_hour, pickup_hour_number, pickup_micros
 from lakemarts.models.trips import ROUTE
 from lakemarts.models.weather import PLAUSIBLE_FAHRENHEIT

@@ -45,7 +45,8 @@ def reconcile_load_history(
     statuses: Sequence[str] = (LOADED, PARTIALLY_LOADED),
 ) -> DataFrame:
     """The loads for which a raw table holds another number of rows than the history logged."""
-    stored = union_relations(raw_tables, include=[LOAD_TIME], source_column_name="table_name").select(
+    raw_rows = union_relations(raw_tables, include=[LOAD_TIME], source_column_name="table_name")
+    stored = raw_rows.select(
         "table_name", F.col(LOAD_TIME).alias("load_time"), F.lit(1).alias("stored")
     )
     logged = history.where(F.col("table_name").isin(*raw_tables) & F.col("status").isin(*statuses))

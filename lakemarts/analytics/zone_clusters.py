@@ -27,7 +27,8 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4, seed: int = 0) ->
     """
     profiles = materialized(hourly_profiles(trips))
     # With no more different profiles than clusters, each profile is a centre of its own.
-    centres = sorted(centre for (centre,) in profiles.select("profile").distinct().take(clusters + 1))
+    different = profiles.select("profile").distinct().take(clusters + 1)
+    centres = sorted(profile for (profile,) in different)
     if len(centres) > clusters:
         learner = KMeans(k=clusters, seed=seed, tol=SETTLED, maxIter=MAX_PASSES)
         model = learner.fit(profiles.select(array_to_vector("profile").alias("features")))

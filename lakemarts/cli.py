@@ -43,7 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its report if it has one, and return the exit code."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
-    report = options.command(build_session(), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    report = options.command(build_session(settings=settings), options)
     if report is None:
         return 0
     with persisted(report):
@@ -131,7 +132,8 @@ def stream(spark: SparkSession, options: Options) -> None:
             job = live.maintain_hourly_demand(warehouse, site.stream("raw_trips"), every)
         case live.DAILY_REVENUE:
             zones = site["dim_pickup_zones"]
-            job = live.maintain_daily_zone_revenue(warehouse, site.stream("raw_trips"), zones, every)
+            trips = site.stream("raw_trips")
+            job = live.maintain_daily_zone_revenue(warehouse, trips, zones, every)
         case live.TRIP_WEATHER:
             readings = site["fct_weather_hourly"]
             job = live.tag_trips_with_weather(warehouse, site.stream("raw_trips"), readings, every)
@@ -182,6 +184,10 @@ def _now(spark: SparkSession, options: Options) -> datetime:
     return options.now or spark.sql("SELECT localtimestamp()").first()[0]
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in all_queries().items())
+
+
 def _parser() -> argparse.ArgumentParser:
     stored, sourced, timed, repeated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
@@ -191,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     repeated.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
 
     parser = argparse.ArgumentParser(prog="lakemarts", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -227,7 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     add(superseded, stored)
 
     each = add(query)
-    each.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    each.formatter_class, each.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
+    each.add_argument("name", choices=all_queries(), metavar="name", help="a query from below")
     each.add_argument("--inputs", required=True, help="folder of input tables")
     each.add_argument("--to", help="new folder to write the result to, as Parquet")
     return parser

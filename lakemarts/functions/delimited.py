@@ -35,7 +35,8 @@ class DelimitedLayout:
 
     def pick(self, line: Column) -> Column:
         """The wanted fields as an array, in line order and still quoted; empty for a bad line."""
-        gaps = [after - before - 1 for before, after in pairwise([0, *self._wanted, self.width + 1])]
+        marks = [0, *self._wanted, self.width + 1]
+        gaps = [after - before - 1 for before, after in pairwise(marks)]
         fields = f"({self._field})".join(f"(?:{self._field}){{{skipped}}}+" for skipped in gaps)
         kept = "".join(f"${group}" for group in range(1, len(gaps)))
         narrowed = F.regexp_replace(self._terminated(line), rf"(?s)\A(?:{fields}|.*+)\z", kept)

@@ -49,7 +49,11 @@ def dashboard_panels(marts: Tables) -> dict[str, DataFrame]:
 def refresh_extracts(warehouse: Warehouse) -> DataFrame:
     """Replace every panel's extract from the published marts; returns each one's ``row_count``."""
     panels = dashboard_panels(warehouse)
-    stored = run_together(
-        *(partial(warehouse.extract(name).replace, rows) for name, rows in panels.items())
-    )
+
+    def store(panel: str) -> DataFrame:
+        extract = warehouse.extract(panel)
+        extract.replace(panels[panel])
+        return extract.read()
+
+    stored = run_together(*(partial(store, panel) for panel in panels))
     return row_counts(warehouse.spark, dict(zip(panels, stored)), "panel")

@@ -68,6 +68,8 @@ def build_derived(warehouse: Warehouse) -> None:
     zone_days, days = warehouse["agg_daily_revenue_by_zone"], warehouse["agg_daily_weather"]
     warehouse.publish(
         mart_trip_weather_detail=derived.mart_trip_weather_detail(facts, readings),
-        mart_hourly_demand_vs_temperature=derived.mart_hourly_demand_vs_temperature(facts, readings),
+        mart_hourly_demand_vs_temperature=derived.mart_hourly_demand_vs_temperature(
+            facts, readings
+        ),
         mart_trip_demand_weather=derived.mart_trip_demand_weather(zone_days, days),
     )

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,13 +28,13 @@ FAILED = "failed"
 
 
 def build_marts(
-    warehouse: Warehouse, inputs: Tables, station: Station = CITY_STATION, full_refresh: bool = False
+    warehouse: Warehouse,
+    inputs: Tables,
+    station: Station = CITY_STATION,
+    full_refresh: bool = False,
 ) -> None:
     """Build both domains side by side from the raw tables and ``taxi_zones``, then combine them."""
-    run_together(
-        lambda: build_trips(warehouse, inputs["raw_trips"], inputs["taxi_zones"], full_refresh),
-        lambda: build_weather(warehouse, inputs["raw_weather"], station),
-    )
+    run_together(*_domain_builds(warehouse, inputs, station, full_refresh).values())
     build_derived(warehouse)
 
 
@@ -47,21 +48,17 @@ def refresh_marts(
     error in one is logged without stopping the other. The cross-domain marts need both.
     """
     has_recent_load = dict(recent_loads(inputs["load_history"], now).collect())
-
-    def if_loaded(domain: str, build: Callable[[], None]) -> Callable[[], str]:
-        return lambda: _attempt(domain, build) if has_recent_load[RAW_TABLES[domain]] else SKIPPED
-
-    trips, weather = run_together(
-        if_loaded("trips", lambda: build_trips(warehouse, inputs["raw_trips"], inputs["taxi_zones"])),
-        if_loaded("weather", lambda: build_weather(warehouse, inputs["raw_weather"], station)),
-    )
-    both_built = trips == weather == BUILT
-    derived = _attempt("derived", lambda: build_derived(warehouse)) if both_built else SKIPPED
-    return {"trips": trips, "weather": weather, "derived": derived}
+    builds = _domain_builds(warehouse, inputs, station)
+    due = [domain for domain in builds if has_recent_load[RAW_TABLES[domain]]]
+    results = run_together(*(partial(_attempt, domain, builds[domain]) for domain in due))
+    outcomes = dict.fromkeys(DOMAIN_TABLES, SKIPPED) | dict(zip(due, results))
+    if all(outcomes[domain] == BUILT for domain in builds):
+        outcomes["derived"] = _attempt("derived", partial(build_derived, warehouse))
+    return outcomes
 
 
 def refresh_report(warehouse: Warehouse, outcomes: Mapping[str, str]) -> DataFrame:
-    """Each table's ``status`` after :func:`refresh_marts`, and its ``row_count`` if it was built."""
+    """Each table's ``status`` after :func:`refresh_marts`, and its ``row_count`` if built."""
     statuses = {name: outcomes[domain] for domain, names in DOMAIN_TABLES.items() for name in names}
     built = {name: warehouse[name] for name, status in statuses.items() if status == BUILT}
     tables = constant_rows(warehouse.spark, table_name=statuses, status=statuses.values())
@@ -90,6 +87,20 @@ def files_to_daily_demand(
     return daily_demand_weather(warehouse["mart_trip_demand_weather"])
 
 
+def _domain_builds(
+    warehouse: Warehouse, inputs: Tables, station: Station, full_refresh: bool = False
+) -> dict[str, Callable[[], None]]:
+    """The two independent builds. Each looks its inputs up itself, so it alone misses them."""
+
+    def trips() -> None:
+        build_trips(warehouse, inputs["raw_trips"], inputs["taxi_zones"], full_refresh)
+
+    def weather() -> None:
+        build_weather(warehouse, inputs["raw_weather"], station)
+
+    return {"trips": trips, "weather": weather}
+
+
 def _attempt(domain: str, build: Callable[[], None]) -> str:
     try:
         build()

@@ -15,7 +15,9 @@ def _required(table: str, *columns: str) -> list[Check]:
 
 def _tolerated(name: str, rule: str, column: str, where: str = "true", **options: object) -> Check:
     """A trip rule that a few trips may break before anyone needs to look."""
-    return Check("fct_trips", rule, column, options, where, warn_above=10, error_above=100, name=name)
+    return Check(
+        "fct_trips", rule, column, options, where, warn_above=10, error_above=100, name=name
+    )
 
 
 TRIP_CHECKS = (

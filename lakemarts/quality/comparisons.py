@@ -89,8 +89,12 @@ def equality(
         chosen = table.select(*map(exact_column, compare_columns))
         if precision is None:
             return chosen
-        fractions = [each.name for each in chosen.schema if isinstance(each.dataType, FractionalType)]
-        return chosen.withColumns({name: F.round(exact_column(name), precision) for name in fractions})
+        rounded = {
+            field.name: F.round(exact_column(field.name), precision)
+            for field in chosen.schema
+            if isinstance(field.dataType, FractionalType)
+        }
+        return chosen.withColumns(rounded)
 
     columns = [exact_column(name) for name in compare_columns]
     counts = _count_sides(_stacked(comparable(rows), comparable(to)), columns, prefix="__count_")
@@ -118,7 +122,9 @@ def _stacked(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.withColumn("__in_a", F.lit(True)).union(b.withColumn("__in_a", F.lit(False)))
 
 
-def _count_sides(sides: DataFrame, keys: Sequence[Column | str], prefix: str = "count_") -> DataFrame:
+def _count_sides(
+    sides: DataFrame, keys: Sequence[Column | str], prefix: str = "count_"
+) -> DataFrame:
     """Each key's number of rows on both sides; null for a side that has none."""
     in_a = F.col("__in_a")
     return sides.groupBy(*keys).agg(

@@ -1,4 +1,4 @@
-"""Checks that judge a whole table, or each of its groups. Null group keys form a group.
+"""Checks on a whole table, or on each of its groups. Null group keys form a group.
 
 All of them aggregate before they shuffle, so a very large group costs no more than a small one.
 """
@@ -81,7 +81,7 @@ def recency(
 def source_freshness(
     rows: DataFrame, loaded_at: str, now: datetime, warn_hours: float = 6, error_hours: float = 24
 ) -> DataFrame:
-    """One row: a table's size, its latest load, that load's age and ``pass``, ``warn`` or ``error``.
+    """One row: a table's size, its latest load, its age and ``pass``, ``warn`` or ``error``.
 
     A table that was never loaded is an error.
     """

@@ -33,7 +33,9 @@ class Rule:
     counts_bad_rows: bool = False
 
 
-def _row_rule(find: Callable[..., DataFrame], condition: Callable[..., Column] | None = None) -> Rule:
+def _row_rule(
+    find: Callable[..., DataFrame], condition: Callable[..., Column] | None = None
+) -> Rule:
     return Rule(find, condition=condition, counts_bad_rows=True)
 
 
@@ -64,7 +66,7 @@ RULES = {
 
 @dataclass(frozen=True)
 class Check:
-    """One of the :data:`RULES`, applied to the rows of ``table`` that pass the SQL filter ``where``.
+    """One of the :data:`RULES`, applied to the rows of ``table`` that pass the filter ``where``.
 
     ``options`` are the further arguments of the rule's function, with a second table given by its
     name under ``to``. Without thresholds, any failure gives the status ``fail``. With them, the
@@ -142,10 +144,12 @@ def quality_report(spark: SparkSession, tables: Tables, checks: Sequence[Check])
     return reduce(DataFrame.union, (_report(spark, tables, each) for each in passes.values()))
 
 
-def list_violations(tables: Tables, checks: Sequence[Check], identifiers: Sequence[str]) -> DataFrame:
+def list_violations(
+    tables: Tables, checks: Sequence[Check], identifiers: Sequence[str]
+) -> DataFrame:
     """One row per bad row and check that it fails: ``identifiers``, then the check's labels.
 
-    Only rules that judge single rows can be listed. Those that need no second table share a pass.
+    Only rules about single rows can be listed. Those that need no second table share a pass.
     """
     parts, conditional = [], defaultdict(list)
     for check in checks:
@@ -154,7 +158,7 @@ def list_violations(tables: Tables, checks: Sequence[Check], identifiers: Sequen
         elif RULES[check.rule].counts_bad_rows:
             parts.append(check.find(tables).select(*identifiers, *check.labels()))
         else:
-            raise ValueError(f"{check.rule} does not judge single rows")
+            raise ValueError(f"{check.rule} is not a rule about single rows")
     for table, together in conditional.items():
         failed = [F.when(check.condition(), F.struct(*check.labels())) for check in together]
         bad_rows = tables[table].where(F.isnotnull(F.coalesce(*failed)))

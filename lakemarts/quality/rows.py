@@ -1,4 +1,4 @@
-"""Checks that judge each row on its own.
+"""Checks that look at each row on its own.
 
 Each is defined by a condition that is true for a bad row, so a report can count many of them in
 one pass over the table.

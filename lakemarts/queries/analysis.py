@@ -44,6 +44,15 @@ def zone_day_calendar(
     return distributions.zone_day_calendar(views.valid_trips, views.dim_pickup_zones, start, end)
 
 
+def hours_without_weather(
+    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
+    """The hours for which the city's station has no reading, and how many trips that affects."""
+    views = MartViews.over(spark, data_dir)
+    trips, readings = views.valid_trips, views.fct_weather_hourly
+    return distributions.hours_without_weather(trips, readings, start, end)
+
+
 def fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per payment type and five-dollar bucket of fares up to 100 dollars."""
     trips = MartViews.over(spark, data_dir).valid_trips

@@ -89,7 +89,9 @@ def check_passenger_count_share(spark: SparkSession, data_dir: str) -> DataFrame
     return groups.not_null_proportion(trips, "passenger_count", at_least=0.9, group_by=vendor_day)
 
 
-def check_zone_recency(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+def check_zone_recency(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
     """The pickup zones that have had no trip for a week."""
     trips = MartViews.over(spark, data_dir).valid_trips
     return groups.recency(trips, "pickup_datetime", "day", 7, now, group_by=[pickup_zone()])
@@ -124,7 +126,7 @@ def check_resent_trips_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_load_ranges_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loads whose pickups overlap those of the next, which makes incremental runs miss trips."""
+    """The loads whose pickups overlap those of the next; incremental runs then miss trips."""
     loads = MartViews.over(spark, data_dir).valid_trips.groupBy(LOAD_TIME)
     spans = loads.agg(
         F.min("pickup_datetime").alias("earliest"), F.max("pickup_datetime").alias("latest")

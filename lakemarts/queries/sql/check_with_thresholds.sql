@@ -6,5 +6,7 @@ WITH counted AS (
            count(*) FILTER (fare_amount >= 0 AND total_amount < fare_amount) AS total_covers_fare
     FROM trips
 )
-SELECT *, CASE WHEN failures > 100 THEN 'error' WHEN failures > 10 THEN 'warn' ELSE 'pass' END AS status
+SELECT *,
+       CASE WHEN failures > 100 THEN 'error' WHEN failures > 10 THEN 'warn'
+            ELSE 'pass' END AS status
 FROM (UNPIVOT counted ON COLUMNS(*) INTO NAME check_name VALUE failures)

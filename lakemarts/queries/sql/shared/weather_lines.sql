@@ -13,5 +13,6 @@ unquoted AS (
     FROM cut
 )
 SELECT file_name, line_no, line, quotes_closed, quotes_closed AND len(texts) = 200 AS loads,
-       list_transform(texts, lambda text: if(text IN ('', 'NULL', 'null', 'M'), NULL, text)) AS fields
+       list_transform(texts, lambda text: if(text IN ('', 'NULL', 'null', 'M'), NULL, text))
+           AS fields
 FROM unquoted

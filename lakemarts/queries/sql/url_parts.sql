@@ -1,7 +1,8 @@
 -- Host, path and campaign source of each address.
 WITH stripped AS (
     SELECT *, replace(replace(url, 'http://', ''), 'https://', '') AS address,
-           replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', '') AS site
+           replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', '')
+               AS site
     FROM pages
 )
 SELECT page_id, string_split_regex(site, '[/?]')[1] AS url_host,

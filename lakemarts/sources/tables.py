@@ -93,12 +93,10 @@ class PublishedTable:
         newest = max(version.folders.values(), default=_NO_PERIOD)
         return self._read(version.schema, _within(version.folders, {newest}))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, whatever columns it had, and return the stored rows."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, whatever columns it had."""
         number = self._latest_number() + 1
-        folders = self._write(rows)
-        self._commit(_Version(number, rows.schema, folders))
-        return self._read(rows.schema, folders)
+        self._commit(_Version(number, rows.schema, self._write(rows)))
 
     def merge(self, batch: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
         """Insert the batch's new keys, and let its rows replace all stored rows of the others.

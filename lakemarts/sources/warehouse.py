@@ -45,7 +45,8 @@ class Warehouse:
 
     def publish(self, **tables: DataFrame) -> None:
         """Replace the named published tables, side by side."""
-        run_together(*(partial(self.published(name).replace, rows) for name, rows in tables.items()))
+        writes = [partial(self.published(name).replace, rows) for name, rows in tables.items()]
+        run_together(*writes)
 
     def stream_folder(self, stream: str, part: str) -> str:
         """The place for a stream's ``checkpoint``, or for the ``output`` of its file sink."""

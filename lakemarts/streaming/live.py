@@ -57,7 +57,8 @@ def maintain_station_hours(
     The stored table is the only state. A batch competes with it row by row, so the order in which
     readings arrive does not matter.
     """
-    newest_first = weather.newest_reading_first("temperature_f", "precipitation_in", "wind_speed_mph")
+    tie_breakers = ("temperature_f", "precipitation_in", "wind_speed_mph")
+    newest_first = weather.newest_reading_first(*tie_breakers)
 
     def store(readings: DataFrame, _batch_id: int) -> None:
         warehouse.published(STATION_HOURS).merge(readings, weather.STATION_HOUR, newest_first)

@@ -98,8 +98,10 @@ def _raw_trips(chance):
 
 
 def _reading(chance):
-    bad_dates = [None, "2026-02-30T01:00:00", "2026-01-05", "2026-1-5T1:00:00", "2026-01-05T24:00:00"]
-    dates = [_moment(chance, "T")] * 30 + ["2026-01-05T02:00:00", " 2026-01-05T01:00:00", *bad_dates]
+    bad_dates = [None, "2026-01-05", "2026-1-5T1:00:00", " 2026-01-05T01:00:00"]
+    bad_dates += ["2026-02-30T01:00:00", "2026-01-05T24:00:00"]
+    dates = [_moment(chance, "T")] * 30 + ["2026-01-05T02:00:00", *bad_dates]
+    measures = ("temperature", "wind_speed", "wind_gust", "relative_humidity", "snow_depth")
     date = chance.choice(dates)
     is_wet_day = date is not None and date[:10] in DAYS[::2]
     return reading(
@@ -109,10 +111,7 @@ def _reading(chance):
         station_name=chance.choice(["AIRPORT", "Airport", None]),
         precipitation=chance.choice([*NUMBERS, "T"] if is_wet_day else ["0", "t", None]),
         sky_condition=chance.choice([None, "", "  ", "\t", "CLR", "clr", "OVC"]),
-        **{
-            name: chance.choice(NUMBERS * 3 + NON_NUMBERS)
-            for name in ("temperature", "wind_speed", "wind_gust", "relative_humidity", "snow_depth")
-        },
+        **{name: chance.choice(NUMBERS * 3 + NON_NUMBERS) for name in measures},
     )
 
 
@@ -120,7 +119,8 @@ def _landed_trip(chance, number):
     def text(field):
         if field.dataType == schemas.STRING:
             return chance.choice(["Y", "", " ", "é", None] * 10 + ["NO", "N "])
-        good, bad = (NUMBERS, NON_NUMBERS) if field.dataType == schemas.DOUBLE else (INTEGERS, NON_INTEGERS)
+        is_decimal = field.dataType == schemas.DOUBLE
+        good, bad = (NUMBERS, NON_NUMBERS) if is_decimal else (INTEGERS, NON_INTEGERS)
         return chance.choice(bad if chance.random() < 0.03 else good)
 
     pickup = _moment(chance)
@@ -137,8 +137,9 @@ def _landed_trip(chance, number):
 def _landed_weather(chance):
     def line():
         fields = {name: _reading(chance).get(name) or "M" for name in schemas.WEATHER_FIELDS.names}
-        name = chance.choice(['"A | B"', '"say ""hi"""', 'a "b', '"NULL"', '""', " M"] * 3 + ['"open'])
-        return weather_line(chance.choice([200] * 18 + [199, 201]), **fields | {"station_name": name})
+        names = ['"A | B"', '"say ""hi"""', 'a "b', '"NULL"', '""', " M"] * 3 + ['"open']
+        fields["station_name"] = chance.choice(names)
+        return weather_line(chance.choice([200] * 18 + [199, 201]), **fields)
 
     header = weather_line(station="STATION", date="DATE")
     files = {

@@ -85,5 +85,6 @@ def test_export(site):
 
 def test_query(spark, data_sets, tmp_path):
     target = str(tmp_path / "zones")
-    assert main(["query", "top_pickup_zones", "--inputs", data_sets["sf0.001"], "--to", target]) == 0
+    options = ["--inputs", data_sets["sf0.001"], "--to", target]
+    assert main(["query", "top_pickup_zones", *options]) == 0
     assert spark.read.parquet(target).count() == 10

@@ -51,7 +51,8 @@ def test_route_estimates_are_within_five_percent(spark, data_dir):
         FROM ({VALID_TRIPS}) GROUP BY ALL ORDER BY day
     """
     estimates = tuples(analysis.approx_daily_routes(spark, data_dir))
-    for (day, trips, routes), truth in zip(estimates, run_sql(exact, data_dir).to_pylist(), strict=True):
+    truths = run_sql(exact, data_dir).to_pylist()
+    for (day, trips, routes), truth in zip(estimates, truths, strict=True):
         assert (day, trips) == (truth["day"], truth["trips"])
         assert abs(routes - truth["routes"]) <= max(3, 0.05 * truth["routes"])
 
@@ -73,7 +74,8 @@ def test_tip_quantiles_are_observed_rates_of_nearly_the_right_rank(spark, data_d
 def test_zone_fits_equal_least_squares(spark, data_dir):
     samples = by_sql("build_derived_marts", data_dir).dropna(subset=["zone_id", "avg_temp_f"])
     fits = tuples(analysis.zone_weather_demand_fit(spark, data_dir))
-    for (zone, count, *coefficients), (key, days) in zip(fits, samples.groupby("zone_id"), strict=True):
+    zones = samples.groupby("zone_id")
+    for (zone, count, *coefficients), (key, days) in zip(fits, zones, strict=True):
         design = np.column_stack([np.ones(len(days)), days.avg_temp_f, days.total_precip_in])
         solution, _, rank, _ = np.linalg.lstsq(design, days.trip_count)
         assert (zone, count) == (key, len(days))

@@ -111,7 +111,8 @@ def test_times_must_be_real_and_written_in_full(evaluate):
 @pytest.mark.parametrize("delimiter", ["|", ",", "\t"])
 def test_delimited_fields_agree_with_a_strict_csv_reader(evaluate, delimiter):
     layout = DelimitedLayout(delimiter, 4, {"last": 4, "second": 2}, null_tokens=("", "M"))
-    pieces = ["", "a", "M", '"M"', '""', f'"a{delimiter}b"', '"a""b"', 'a"b', '"a', '"a"b', " ", "é"]
+    pieces = ["", " ", "a", "é", "M", 'a"b']
+    pieces += ['""', '"M"', f'"a{delimiter}b"', '"a""b"', '"a', '"a"b']
     chance = random.Random(1)
     lines = [delimiter.join(chance.choices(pieces, k=chance.randint(3, 5))) for _ in range(3000)]
 
@@ -135,7 +136,8 @@ def test_delimited_fields_may_be_very_long(evaluate):
     layout, text = DelimitedLayout("|", 2, {"remark": 2}), 'a|"' * 200_000
     remark = layout.values(layout.pick(F.col("line")))["remark"]
     assert evaluate(remark, "line string", ['x|"' + text.replace('"', '""') + '"']) == [text]
-    assert evaluate(layout.quotes_are_closed(F.col("line")), "line string", ["a|" * 200_000]) == [True]
+    is_closed = layout.quotes_are_closed(F.col("line"))
+    assert evaluate(is_closed, "line string", ["a|" * 200_000]) == [True]
 
 
 @pytest.mark.parametrize(("delimiter", "position"), [('"', 1), ("||", 1), ("|", 0), ("|", 3)])

@@ -43,21 +43,26 @@ def test_staging_drops_impossible_times_and_keeps_repeats(views):
 
 def test_unknown_zones_keep_their_trips(views):
     trips = [trip(pulocationid=zone, total_amount=None) for zone in (3, 77, None, None)]
-    assert tuples(
-        views(trips).agg_daily_revenue_by_zone, "zone_id", "zone_name", "trip_count", "total_revenue"
-    ) == [(3, "Dock", 1, None), (77, None, 1, None), (None, None, 2, None)]
+    zone_days = views(trips).agg_daily_revenue_by_zone
+    assert tuples(zone_days, "zone_id", "zone_name", "trip_count", "total_revenue") == [
+        (3, "Dock", 1, None),
+        (77, None, 1, None),
+        (None, None, 2, None),
+    ]
 
 
 def test_readings_are_converted_to_us_units(views):
     metric = reading(temperature="0", wind_speed="10", precipitation="25.4", snow_depth="50.8")
     others = [reading(station="OTHER"), reading("2026-02-30T10:00:00")]
     staged = views(readings=[metric, *others]).stg_weather
-    (measures,) = tuples(staged, "temperature_f", "wind_speed_mph", "precipitation_in", "snow_depth_in")
+    columns = ("temperature_f", "wind_speed_mph", "precipitation_in", "snow_depth_in")
+    (measures,) = tuples(staged, *columns)
     assert measures == pytest.approx((32.0, 22.3694, 1.0, 2.0))
 
 
 def test_only_a_capital_t_is_a_trace(views):
-    staged = views(readings=[reading(precipitation=text) for text in ("T", "t", "0.12s")]).stg_weather
+    readings = [reading(precipitation=text) for text in ("T", "t", "0.12s")]
+    staged = views(readings=readings).stg_weather
     assert values(staged, "precipitation_in") == [0.001, None, None]
 
 

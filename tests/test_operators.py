@@ -78,7 +78,8 @@ def test_column_values(spark):
     table = frame(spark, "v string, n int", [("b", 1), ("b", 2), ("c", 9), ("a", 3), (None, 4)])
 
     def ranked(**options):
-        return tuples(columns.column_values(table, "v", **options), "position", "value", "row_count")
+        found = columns.column_values(table, "v", **options)
+        return tuples(found, "position", "value", "row_count")
 
     assert ranked() == [(1, "b", 2), (2, "a", 1), (3, "c", 1), (4, None, 1)]
     assert ranked(where="n > 1", max_records=2) == [(1, "a", 1), (2, "b", 1)]
@@ -101,7 +102,8 @@ def test_pivot_options(sales):
     prices = {"then_value": F.col("price"), "else_value": None}
     distinct = reshape.pivot(sales, [], "item", ["tea"], agg="count", distinct=True, **prices)
     assert tuples(distinct) == [(2,)]
-    assert tuples(reshape.pivot(sales, [], "item", ["j%"], agg="max", cmp="ilike", **prices)) == [(5,)]
+    dearest = reshape.pivot(sales, [], "item", ["j%"], agg="max", cmp="ilike", **prices)
+    assert tuples(dearest) == [(5,)]
     named = reshape.pivot(sales, [], "price", [2, 5], cmp=">", suffix=" Or-More!", slug=True)
     assert (named.columns, tuples(named)) == (["_2_or_more", "_5_or_more"], [(2, 1)])
 

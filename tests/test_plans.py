@@ -158,7 +158,8 @@ def test_a_failing_domain_blocks_only_the_derived_marts(warehouse, small_inputs)
 
 def daily_demand_by_sql(data_dir, folder):
     """The dashboard's daily figures, by SQL, over the raw tables that SQL loads from the files."""
-    for table, query in {"raw_trips": "ingest_trip_files", "raw_weather": "ingest_weather_files"}.items():
+    loaders = {"raw_trips": "ingest_trip_files", "raw_weather": "ingest_weather_files"}
+    for table, query in loaders.items():
         loaded = run_sql(DEFINITIONS[query], data_dir).to_pylist()
         write_parquet(folder / f"{table}.parquet", schemas.INPUTS[table], loaded)
     return run_sql(DEFINITIONS["daily_demand_weather"], folder)

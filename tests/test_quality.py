@@ -124,7 +124,8 @@ def test_a_table_may_refer_to_itself(spark):
 
 
 def test_cardinality_equality(numbers):
-    found = comparisons.cardinality_equality(numbers(1, 2, 2, 3, None), "v", numbers(1, 2, None), "v")
+    a, b = numbers(1, 2, 2, 3, None), numbers(1, 2, None)
+    found = comparisons.cardinality_equality(a, "v", b, "v")
     assert tuples(found) == [(2, 1), (2, 2), (3, 1)]
 
 
@@ -203,13 +204,15 @@ def test_missing_dates_cover_any_span(spark):
     def missing(*days):
         return tuples(sequences.missing_dates(frame(spark, "d date", [(d,) for d in days]), "d"))
 
-    assert missing(date(2026, 1, 1), date(2026, 1, 2), date(2026, 1, 4), None) == [(at("2026-01-03"),)]
+    january = [date(2026, 1, day) for day in (1, 2, 4)]
+    assert missing(*january, None) == [(at("2026-01-03"),)]
     assert len(missing(date(2020, 1, 1), date(2024, 1, 1))) == 1460
     assert missing() == []
 
 
 def test_report_measures_the_failures_of_every_rule(spark, numbers, grouped):
-    spans = frame(spark, "d date, e date", [(date(2026, 1, day), date(2026, 1, 9)) for day in (1, 4)])
+    overlapping = [(date(2026, 1, day), date(2026, 1, 9)) for day in (1, 4)]
+    spans = frame(spark, "d date, e date", overlapping)
     tables = {"t": grouped, "other": numbers(1, 1, 8), "spans": spans}
     against = {"to": "other", "field": "v"}
     expected = [
@@ -252,7 +255,11 @@ def test_thresholds_must_be_exceeded(spark, numbers):
 
 
 def test_a_check_that_cannot_run_stops_no_other(spark, numbers):
-    checks = [Check("t", "not_null", "gone"), Check("t", "not_null", "v"), Check("u", "unique", "v")]
+    checks = [
+        Check("t", "not_null", "gone"),
+        Check("t", "not_null", "v"),
+        Check("u", "unique", "v"),
+    ]
     assert tuples(quality_report(spark, {"t": numbers(None)}, checks)) == [
         ("t", "not_null", "gone", None, "broken"),
         ("t", "not_null", "v", 1, "fail"),

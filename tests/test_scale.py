@@ -97,7 +97,8 @@ def test_a_long_run_of_ties_is_numbered_by_many_tasks(spark):
     with settings(spark, LARGE_TABLES):
         numbered = with_position(rows, ["v"], "n")
     assert max(pq.read_metadata(file).num_rows for file in numbered.inputFiles()) <= 20_000
-    assert numbered.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first() == (80_000, 1, 80_000)
+    extent = numbered.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert extent == (80_000, 1, 80_000)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

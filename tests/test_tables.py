@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from lakemarts import schemas
 from lakemarts.folders import Location
 from lakemarts.plans.domains import publish_zone_seed
 from lakemarts.schemas import SchemaMismatch
@@ -62,14 +61,15 @@ def test_the_latest_of_many_versions_is_read(spark, tmp_path):
 
 
 def test_merge_replaces_all_rows_of_a_key_and_inserts_the_rest(table, batch):
-    table.merge(batch((MONDAY, 1, 1), (MONDAY, 1, 2), (MONDAY, None, 3), (MONDAY, 2, 4)), ["t", "k"])
+    first = batch((MONDAY, 1, 1), (MONDAY, 1, 2), (MONDAY, None, 3), (MONDAY, 2, 4))
+    table.merge(first, ["t", "k"])
     update = batch((MONDAY, 1, 5), (MONDAY, None, 6), (TUESDAY, 1, 7), (TUESDAY, 1, 7))
     for _ in range(2):
         table.merge(update.select("v", "k", "t"), ["t", "k"])
         assert tuples(table.read(), "v") == [(4,), (5,), (6,), (7,), (7,)]
 
 
-def test_merge_with_a_preference_does_not_depend_on_order(table, batch):
+def test_merge_keeps_the_preferred_row_whenever_it_arrives(table, batch):
     table.merge(batch((MONDAY, 1, 5), (MONDAY, 1, 4), (MONDAY, 2, 1)), ["t", "k"], [F.desc("v")])
     table.merge(batch((MONDAY, 1, 3), (MONDAY, 2, 2)), ["t", "k"], [F.desc("v")])
     assert tuples(table.read(), "k", "v") == [(1, 5), (2, 2)]
@@ -133,7 +133,8 @@ def test_consumers_refuse_a_published_table_with_other_columns(spark, warehouse)
 def test_seed_text_is_kept_exactly(warehouse, tmp_path):
     seed = tmp_path / "zones.csv"
     header = "LocationID,Borough,Zone,service_zone\n"
-    seed.write_text(f'{header}1, a ,"Café, ""Old""\nTown",N/A\n2,"",,back\\slash\n', encoding="utf-8")
+    zones = '1, a ,"Café, ""Old""\nTown",N/A\n2,"",,back\\slash\n'
+    seed.write_text(header + zones, encoding="utf-8")
     for _ in range(2):
         publish_zone_seed(warehouse, str(seed))
         assert tuples(warehouse["dim_pickup_zones"]) == [
@@ -143,7 +144,11 @@ def test_seed_text_is_kept_exactly(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "text", ["locationid,zone,borough,service_zone\n1,a,b,c", "locationid,borough,zone,service_zone\nx,a,b,c"]
+    "text",
+    [
+        "locationid,zone,borough,service_zone\n1,a,b,c",
+        "locationid,borough,zone,service_zone\nx,a,b,c",
+    ],
 )
 def test_a_bad_seed_is_not_published(warehouse, tmp_path, text):
     (tmp_path / "zones.csv").write_text(text)
