@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType, StructField
 
 from lakemarts.functions import exact_column
-
-BROADCAST_LIMIT_SETTING = "spark.lakemarts.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+from lakemarts.settings import BROADCAST_LIMIT_BYTES
 
 _ROW_OVERHEAD_BYTES = 48
 _SLOT_BYTES = 8
@@ -24,7 +22,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     side of the join before finding out. Measuring first saves that shuffle. A lookup beyond the
     limit is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = BROADCAST_LIMIT_BYTES.of(lookup.sparkSession)
     row_bytes = sum(map(_field_bytes, lookup.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
     (total_bytes,) = lookup.agg(F.sum(row_bytes)).first()
     return F.broadcast(lookup) if (total_bytes or 0) <= limit else lookup

@@ -11,8 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.folders import Location
+from lakemarts.settings import SHARED_FOLDER
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
@@ -41,10 +41,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     may go without that setting; it then uses the machine's temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
         shared = Path(tempfile.gettempdir()).as_uri()
     return Location(spark, shared).temporary_child(f"lakemarts-{purpose}").uri
 

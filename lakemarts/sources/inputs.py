@@ -9,9 +9,7 @@ from pyspark.sql.types import StructType
 
 from lakemarts import schemas
 from lakemarts.folders import Location
-
-FILES_PER_BATCH_SETTING = "spark.lakemarts.filesPerBatch"
-DEFAULT_FILES_PER_BATCH = 10_000
+from lakemarts.settings import FILES_PER_BATCH
 
 
 class InputTables(Mapping[str, DataFrame]):
@@ -58,8 +56,7 @@ def text_stream(spark: SparkSession, path: str) -> DataFrame:
 def _arriving_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(
         recursiveFileLookup=True,
-        # A backlog is worked off in several batches, so that a failure repeats only the last one.
-        maxFilesPerTrigger=spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH)),
+        maxFilesPerTrigger=FILES_PER_BATCH.of(spark),
         # By default, a file that is a week older than the newest one would be passed over.
         maxFileAge="36500d",
     )

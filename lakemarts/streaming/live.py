@@ -4,11 +4,14 @@ Trips and readings can be weeks late and must still count, so no job sets a wate
 of the aggregations grows with the calendar and the zones, not with the number of trips.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemarts import schemas
 from lakemarts.models import derived, trips, weather
+from lakemarts.settings import STATE_PARTITIONS, overridden
 from lakemarts.sources.warehouse import Warehouse
 from lakemarts.streaming import start
 
@@ -25,11 +28,10 @@ def maintain_hourly_demand(
     """Keep ``live_hourly_demand`` current: volume, fare and distance per clock hour."""
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        warehouse.published(HOURLY_DEMAND).merge(changed.hint("rebalance"), key=["trip_hour"])
+        warehouse.published(HOURLY_DEMAND).merge(changed, key=["trip_hour"])
 
     hours = trips.hourly_demand(trips.annotated_trips(raw_trips))
-    writer = hours.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, warehouse, HOURLY_DEMAND, every)
+    return _start_aggregation(hours, store, warehouse, HOURLY_DEMAND, every)
 
 
 def maintain_daily_zone_revenue(
@@ -45,8 +47,7 @@ def maintain_daily_zone_revenue(
         warehouse.published(DAILY_REVENUE).merge(labelled, key=["trip_date", "zone_id"])
 
     zone_days = trips.zone_day_totals(trips.annotated_trips(raw_trips))
-    writer = zone_days.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, warehouse, DAILY_REVENUE, every)
+    return _start_aggregation(zone_days, store, warehouse, DAILY_REVENUE, every)
 
 
 def maintain_station_hours(
@@ -85,3 +86,21 @@ def tagged_trips(warehouse: Warehouse) -> DataFrame:
     """Everything that :func:`tag_trips_with_weather` has committed."""
     output = warehouse.stream_folder(TRIP_WEATHER, "output")
     return warehouse.spark.read.schema(schemas.LIVE_TRIP_WEATHER).parquet(output)
+
+
+def _start_aggregation(
+    totals: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Hand the totals that each batch changes to ``store``.
+
+    A stream keeps one state store per shuffle partition that is set when it starts. The thousands
+    that suit the batch jobs would cost far more than this small state does.
+    """
+    spark = totals.sparkSession
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    with overridden(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS.of(spark)}):
+        return start(writer, warehouse, name, every)

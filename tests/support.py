@@ -119,32 +119,17 @@ def plan_of(rows):
     return printed.getvalue()
 
 
-@contextlib.contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _sorted_rows(table):
+    """Float noise decides the order only between rows that are otherwise equal."""
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
+    return sorted(rows, key=lambda row: ([_sort_key(value, 6) for value in row], repr(row)))
 
 
-def _sort_key(value):
+def _sort_key(value, decimals):
     if value is None:
         return (2, 0)
     if isinstance(value, float):
-        return (1, 0) if math.isnan(value) else (0, round(value, 6))
+        return (1, 0) if math.isnan(value) else (0, round(value, decimals))
     return (0, value)
 
 

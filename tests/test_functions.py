@@ -13,7 +13,8 @@ from lakemarts.functions import arithmetic, clock, parsing, urls, weather
 from lakemarts.functions.delimited import DelimitedLayout
 from lakemarts.functions.geo import haversine_distance
 from lakemarts.functions.keys import surrogate_key
-from tests.support import at, frame, micros, settings, values
+from lakemarts.settings import overridden
+from tests.support import at, frame, micros, values
 
 
 @pytest.fixture
@@ -57,7 +58,7 @@ def test_width_bucket_includes_lower_edges(evaluate):
 def test_clock_ignores_the_session_zone(spark, evaluate, zone):
     in_gap, before_epoch = "2026-03-08 02:30:00.000001", "1969-12-31 23:59:59.5"
     times, numbers = [at(in_gap), at(before_epoch)], [micros(in_gap), micros(before_epoch)]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with overridden(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluate(clock.from_epoch_micros("m"), "m bigint", numbers) == times
         assert evaluate(clock.to_epoch_micros("t"), "t timestamp_ntz", times) == numbers
         hours = evaluate(clock.hour_start("t"), "t timestamp_ntz", times)

@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from lakemarts.plans.deployment import Deployment
 from lakemarts.plans.views import MartViews
 from lakemarts.queries.catalog import sql_definitions
-from lakemarts.sources.inputs import FILES_PER_BATCH_SETTING, InputTables
+from lakemarts.settings import FILES_PER_BATCH, STATE_PARTITIONS, overridden
+from lakemarts.sources.inputs import InputTables
 from lakemarts.sources.tables import PublishedTable
 from lakemarts.streaming import live
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql
 
 # Each live table: the query that defines its final rows, its job, and what the job reads.
 JOBS = {
@@ -60,7 +61,7 @@ def scenario(spark, warehouse, data_sets, tmp_path, table):
             pq.write_table(pieces[number], arrived / f"{number}.parquet")
 
     def run():
-        with settings(spark, {FILES_PER_BATCH_SETTING: "1"}):
+        with overridden(spark, {FILES_PER_BATCH.key: "1"}):
             stream = InputTables(spark, str(tmp_path)).stream(raw_table)
         job(warehouse, stream, *(views[name] for name in lookups)).awaitTermination()
 
@@ -96,3 +97,14 @@ def test_a_batch_that_is_replayed_after_its_merge_counts_once(monkeypatch, scena
         run()
     run()
     verify()
+
+
+@pytest.mark.parametrize("table", [live.HOURLY_DEMAND])
+def test_state_stays_in_few_stores_whatever_the_shuffle_size(spark, warehouse, scenario, table):
+    deliver, run, _ = scenario
+    deliver(0)
+    with overridden(spark, {"spark.sql.shuffle.partitions": 500, STATE_PARTITIONS.key: 3}):
+        run()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    state = spark.read.format("state-metadata").load(warehouse.stream_folder(table, "checkpoint"))
+    assert state.first()["numPartitions"] == 3

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lakemarts.operators import columns, joins, reshape, series, unions
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.operators.ordering import with_neighbour, with_position
-from tests.support import at, frame, settings, tuples, values
+from lakemarts.settings import overridden
+from tests.support import at, frame, tuples, values
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -22,7 +23,7 @@ def scattered(spark):
         (chance.choice(["big"] * 5 + ["small", None]), chance.choice([None, 5, 5, *range(9)]))
         for _ in range(400)
     ]
-    with settings(spark, NO_COALESCING):
+    with overridden(spark, NO_COALESCING):
         yield rows, frame(spark, "g string, v int", rows)
 
 

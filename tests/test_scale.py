@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemarts.models.trips import fct_trips
-from lakemarts.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, rows_without_keys
+from lakemarts.operators.joins import broadcast_if_small, rows_without_keys
 from lakemarts.operators.ordering import with_position
 from lakemarts.plans.trip_facts import incremental_rows
 from lakemarts.queries.catalog import all_queries
 from lakemarts.session import materialized, run_together, scratch_folder
+from lakemarts.settings import BROADCAST_LIMIT_BYTES, overridden
 from lakemarts.sources.inputs import InputTables
-from tests.support import assert_same_table, micros, plan_of, raw_trips, settings, trip
+from tests.support import assert_same_table, micros, plan_of, raw_trips, trip
 
 QUERIES = all_queries()
 
@@ -62,14 +63,14 @@ def test_deduplication_drops_copies_before_the_shuffle(plan):
 
 
 def test_trips_are_not_shuffled_to_meet_small_weather(spark, plan):
-    with settings(spark, LARGE_TABLES):
+    with overridden(spark, LARGE_TABLES):
         text = plan("trip_weather_detail")
     assert (nodes(text, "BroadcastHashJoin"), nodes(text, "Exchange")) == (1, 0)
 
 
 def test_large_weather_is_shuffled_with_the_same_result(spark, data_sets):
     detail, data_dir = QUERIES["trip_weather_detail"], data_sets["sf0.001"]
-    with settings(spark, LARGE_TABLES | {BROADCAST_LIMIT_SETTING: "1000"}):
+    with overridden(spark, LARGE_TABLES | {BROADCAST_LIMIT_BYTES.key: "1000"}):
         shuffled = detail(spark, data_dir)
         assert "Broadcast" not in plan_of(shuffled)
         rows = shuffled.toArrow()
@@ -78,7 +79,7 @@ def test_large_weather_is_shuffled_with_the_same_result(spark, data_sets):
 
 @pytest.mark.parametrize("payload", ["repeat('x', 5000)", "sequence(1, 5000)"])
 def test_a_few_wide_rows_are_not_taken_for_small(spark, payload):
-    with settings(spark, LARGE_TABLES | {BROADCAST_LIMIT_SETTING: "1000"}):
+    with overridden(spark, LARGE_TABLES | {BROADCAST_LIMIT_BYTES.key: "1000"}):
         lookup = broadcast_if_small(spark.range(1).withColumn("payload", F.expr(payload)))
         assert "Broadcast" not in plan_of(spark.range(10).join(lookup, "id"))
 
@@ -86,7 +87,7 @@ def test_a_few_wide_rows_are_not_taken_for_small(spark, payload):
 def test_a_hot_key_is_split_in_key_filters(spark):
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("k")
     rows = spark.range(100_000, numPartitions=8).select("id", key)
-    with settings(spark, LARGE_TABLES):
+    with overridden(spark, LARGE_TABLES):
         remaining = rows_without_keys(rows, rows.where("id > 10"), ["k"])
         assert remaining.collect() == [(10, 10)]
         assert "skew=true" in plan_of(remaining)
@@ -94,7 +95,7 @@ def test_a_hot_key_is_split_in_key_filters(spark):
 
 def test_a_long_run_of_ties_is_numbered_by_many_tasks(spark):
     rows = spark.range(80_000, numPartitions=16).select(F.lit(1).alias("v"))
-    with settings(spark, LARGE_TABLES):
+    with overridden(spark, LARGE_TABLES):
         numbered = with_position(rows, ["v"], "n")
     assert max(pq.read_metadata(file).num_rows for file in numbered.inputFiles()) <= 20_000
     extent = numbered.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
