@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions.arithmetic import is_finite, width_bucket
 from lakemarts.functions.geo import haversine_distance
-from lakemarts.models.pickups import per_hour, pickup_date, pickup_zone
-from lakemarts.models.trips import CARD, ROUTE
+from lakemarts.functions.weather import DEFAULT_CATEGORY, hourly_category
+from lakemarts.models.pickups import per_hour, pickup_date, pickup_zone, starts_in_hour
+from lakemarts.models.trips import CARD, ROUTE, tip_rate
+from lakemarts.operators.joins import broadcast_if_small
+from lakemarts.operators.quantiles import weighted_quantiles
 from lakemarts.operators.series import date_spine, generate_series, with_date_spine
 
 # A sketch of 2**14 buckets has a standard error below 1 percent.
 ROUTE_SKETCH_BITS = 14
-# Quantiles are off by at most one part in this many of their group's rows.
-QUANTILE_ACCURACY = 2_000
 
 
 def trips_lasting_at_least(trips: DataFrame, max_minutes: int) -> DataFrame:
@@ -94,17 +95,22 @@ def approx_daily_routes(trips: DataFrame) -> DataFrame:
 
 
 def tip_rate_quantiles(
-    trip_mart: DataFrame, percents: Sequence[int] = (25, 50, 75, 95)
+    trips: DataFrame, hourly_weather: DataFrame, percents: Sequence[int] = (25, 50, 75, 95)
 ) -> DataFrame:
-    """Approximate quantiles of the tip rate in ``mart_trip_weather_detail``, by weather.
+    """Approximate quantiles of the tip rate under the weather of the pickup hour.
 
-    Only card trips count, because the meter does not record tips in cash.
+    Only card trips count, because the meter does not record tips in cash. As in the trip-level
+    mart, a trip counts once per reading of its hour, and ``pair_count`` is the number of those
+    pairs; here the readings are a weight, so the pairs are never formed.
     """
-    tipped = trip_mart.where((F.col("payment_type") == CARD) & is_finite("tip_rate"))
-    shares = [percent / 100 for percent in percents]
-    categories = tipped.groupBy("weather_category").agg(
-        F.count("*").alias("pair_count"),
-        F.percentile_approx("tip_rate", shares, QUANTILE_ACCURACY).alias("quantiles"),
+    category = hourly_category("precipitation_in", "temperature_f").alias("weather_category")
+    hours = broadcast_if_small(hourly_weather.groupBy("observation_hour", category).count())
+    tipped = trips.where((F.col("payment_type") == CARD) & is_finite(tip_rate()))
+    weighted = tipped.join(hours, starts_in_hour(trips, "observation_hour"), "left").select(
+        F.coalesce("weather_category", F.lit(DEFAULT_CATEGORY)).alias("weather_category"),
+        F.coalesce("count", F.lit(1)).alias("readings"),
+        tip_rate().alias("tip_rate"),
     )
-    columns = [F.col("quantiles")[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
-    return categories.select("weather_category", "pair_count", *columns)
+    shares = {f"p{percent}": percent / 100 for percent in percents}
+    quantiles = weighted_quantiles(weighted, ["weather_category"], "tip_rate", "readings", shares)
+    return quantiles.withColumnRenamed("total_weight", "pair_count")

@@ -13,6 +13,7 @@ TRACE_CODE = "T"
 TRACE_INCHES = 0.001
 
 WEATHER_CATEGORIES = ("rainy", "freezing", "cold", "hot", "mild")
+DEFAULT_CATEGORY = "mild"
 
 
 def fahrenheit(celsius: Column) -> Column:
@@ -64,5 +65,5 @@ def _first_category(rainy: Column, freezing: Column, cold: Column, hot: Column)
         .when(freezing, "freezing")
         .when(cold, "cold")
         .when(hot, "hot")
-        .otherwise("mild")
+        .otherwise(DEFAULT_CATEGORY)
     )

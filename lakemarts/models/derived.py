@@ -7,7 +7,7 @@ from lakemarts import schemas
 from lakemarts.functions.clock import iso_weekday
 from lakemarts.functions.weather import daily_category, hourly_category
 from lakemarts.models.pickups import pickup_date, pickup_hour_of_day, starts_in_hour
-from lakemarts.models.trips import hourly_demand
+from lakemarts.models.trips import hourly_demand, tip_rate
 from lakemarts.operators.joins import broadcast_if_small
 
 HOURLY_MEASURES = ("temperature_f", "precipitation_in", "wind_speed_mph", "relative_humidity_pct")
@@ -33,13 +33,12 @@ def mart_hourly_demand_vs_temperature(trips: DataFrame, hourly_weather: DataFram
 
 def mart_trip_weather_detail(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
     """Every trip with calendar fields, its tip rate and the weather of its pickup hour."""
-    fare = F.col("fare_amount")
     described = with_hourly_weather(trips, hourly_weather).withColumns(
         {
             "trip_date": pickup_date(trips),
             "pickup_hour": pickup_hour_of_day(trips),
             "day_of_week": iso_weekday(pickup_date(trips)),
-            "tip_rate": F.when(fare > 0, F.col("tip_amount") / fare),
+            "tip_rate": tip_rate(),
         }
     )
     return described.select(*schemas.MART_TRIP_WEATHER_DETAIL.names)

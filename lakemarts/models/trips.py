@@ -1,6 +1,6 @@
 """The trips domain: from raw trip records to a fact table and daily revenue by zone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts import schemas
@@ -75,6 +75,12 @@ def dim_pickup_zones(taxi_zones: DataFrame) -> DataFrame:
     return renamed.select(*schemas.DIM_PICKUP_ZONES.names)
 
 
+def tip_rate() -> Column:
+    """A trip's tip as a share of its fare; null unless the fare is positive."""
+    fare = F.col("fare_amount")
+    return F.when(fare > 0, F.col("tip_amount") / fare)
+
+
 def zone_day_totals(trips: DataFrame) -> DataFrame:
     """Volume, revenue and means per pickup day and zone id. Works on streams too."""
     return per_day(

@@ -10,6 +10,9 @@ from lakemarts.session import run_together
 from lakemarts.sources import Tables
 from lakemarts.sources.warehouse import Warehouse
 
+# The cross-domain marts that panels read. None needs the large trip-level one.
+DASHBOARD_MARTS = ("mart_trip_demand_weather", "mart_hourly_demand_vs_temperature")
+
 
 def dashboard_panels(marts: Tables) -> dict[str, DataFrame]:
     """Every panel's rows. Each mart is looked up once, so all panels see the same version of it."""

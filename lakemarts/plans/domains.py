@@ -1,5 +1,7 @@
 """Build and publish the tables of one domain. Each build can run alone, and can be run again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lakemarts import schemas
@@ -62,14 +64,14 @@ def build_weather(
     )
 
 
-def build_derived(warehouse: Warehouse) -> None:
+def build_derived(warehouse: Warehouse, only: Sequence[str] = DOMAIN_TABLES["derived"]) -> None:
     """Replace the cross-domain marts, reading nothing but the two domains' published tables."""
-    facts, readings = warehouse["fct_trips"], warehouse["fct_weather_hourly"]
-    zone_days, days = warehouse["agg_daily_revenue_by_zone"], warehouse["agg_daily_weather"]
-    warehouse.publish(
-        mart_trip_weather_detail=derived.mart_trip_weather_detail(facts, readings),
-        mart_hourly_demand_vs_temperature=derived.mart_hourly_demand_vs_temperature(
-            facts, readings
-        ),
-        mart_trip_demand_weather=derived.mart_trip_demand_weather(zone_days, days),
-    )
+    hourly = (warehouse["fct_trips"], warehouse["fct_weather_hourly"])
+    daily = (warehouse["agg_daily_revenue_by_zone"], warehouse["agg_daily_weather"])
+    models = {
+        "mart_trip_demand_weather": (derived.mart_trip_demand_weather, daily),
+        "mart_hourly_demand_vs_temperature": (derived.mart_hourly_demand_vs_temperature, hourly),
+        "mart_trip_weather_detail": (derived.mart_trip_weather_detail, hourly),
+    }
+    chosen = {name: models[name] for name in only}
+    warehouse.publish(**{name: model(*inputs) for name, (model, inputs) in chosen.items()})

@@ -1,7 +1,7 @@
 """Runs that span all domains."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -32,10 +32,11 @@ def build_marts(
     inputs: Tables,
     station: Station = CITY_STATION,
     full_refresh: bool = False,
+    derived_marts: Sequence[str] = DOMAIN_TABLES["derived"],
 ) -> None:
     """Build both domains side by side from the raw tables and ``taxi_zones``, then combine them."""
     run_together(*_domain_builds(warehouse, inputs, station, full_refresh).values())
-    build_derived(warehouse)
+    build_derived(warehouse, derived_marts)
 
 
 def refresh_marts(

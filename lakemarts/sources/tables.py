@@ -9,8 +9,10 @@ which is also what Spark's streaming checkpoints need.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,9 @@ from lakemarts.schemas import require_columns
 # Data folders, relative to their table, and the period that each holds.
 Folders = dict[str, int]
 
+# A period that merges have spread over this many folders is gathered into one by the next merge.
+MAX_FOLDERS_PER_PERIOD = 16
+
 _NO_PERIOD = -(2**62)
 
 
@@ -42,6 +47,10 @@ class Partitioning:
         period = month * 100 + F.day(day) if self.grain == "day" else month
         return F.coalesce(period, F.lit(_NO_PERIOD))
 
+    def period_of(self, day: date) -> int:
+        """The :meth:`period` of the rows of one day."""
+        return int(day.strftime("%Y%m%d" if self.grain == "day" else "%Y%m"))
+
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
@@ -87,6 +96,15 @@ class PublishedTable:
         version = self._current()
         return self._read(version.schema, version.folders)
 
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows from one day to another, both included. Other periods are not even listed."""
+        if not self.partitioning:
+            raise ValueError(f"{self.location.uri} is not split by time")
+        version = self._current()
+        periods = range(self.partitioning.period_of(first), self.partitioning.period_of(last) + 1)
+        rows = self._read(version.schema, _within(version.folders, periods))
+        return rows.where(F.to_date(self.partitioning.column).between(first, last))
+
     def read_newest_period(self) -> DataFrame:
         """The rows of the latest day or month only."""
         version = self._current()
@@ -102,8 +120,8 @@ class PublishedTable:
         """Insert the batch's new keys, and let its rows replace all stored rows of the others.
 
         With ``prefer``, a key keeps only its first row in that order, be it stored or new. The
-        key must determine a row's period. Only periods that hold a replaced row are rewritten,
-        and the batch is computed once. A batch with other columns is refused.
+        key must determine a row's period. The batch is computed once, and periods that only gain
+        rows are not rewritten until they grow scattered. A batch with other columns is refused.
         """
         if prefer:
             batch = deduplicate(batch, key, prefer)
@@ -112,13 +130,13 @@ class PublishedTable:
         arrived = self._write(batch.select(*version.schema.names))
         folders = version.folders | arrived
 
-        if contested := self._periods_with_shared_keys(version, arrived, key):
-            outdated = _within(folders if prefer else version.folders, contested)
+        if periods := self._periods_to_rewrite(version, arrived, key):
+            outdated = _within(folders if prefer else version.folders, periods)
             candidates = self._read(version.schema, outdated)
             if prefer:
                 survivors = deduplicate(candidates, key, prefer)
             else:
-                winners = self._read(version.schema, _within(arrived, contested))
+                winners = self._read(version.schema, _within(arrived, periods))
                 survivors = rows_without_keys(candidates, winners, key)
             kept = {name: period for name, period in folders.items() if name not in outdated}
             folders = kept | self._write(survivors)
@@ -131,16 +149,19 @@ class PublishedTable:
         folders = [name for write in writes for name in self._folders_of(f"data/{write}")]
         return [(self.location / name).uri for name in folders if name not in in_use]
 
-    def _periods_with_shared_keys(
+    def _periods_to_rewrite(
         self, version: _Version, arrived: Folders, key: Sequence[str]
     ) -> set[int]:
-        shared = set(version.folders.values()) & set(arrived.values())
+        """The periods in which stored and new rows share a key, or that have too many folders."""
+        folder_counts = Counter(version.folders.values())
+        shared = set(folder_counts) & set(arrived.values())
         if not shared or not self.partitioning:
             return shared
         stored = self._read(version.schema, _within(version.folders, shared))
         new = self._read(version.schema, _within(arrived, shared))
         periods = rows_with_keys(stored, new, key).select(self.partitioning.period()).distinct()
-        return {period for (period,) in periods.collect()}
+        scattered = {period for period in shared if folder_counts[period] >= MAX_FOLDERS_PER_PERIOD}
+        return scattered | {period for (period,) in periods.collect()}
 
     def _write(self, rows: DataFrame) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
@@ -189,7 +210,7 @@ class PublishedTable:
         return self.location / "versions" / f"{number:012d}.json"
 
 
-def _within(folders: Folders, periods: set[int]) -> Folders:
+def _within(folders: Folders, periods: Container[int]) -> Folders:
     return {name: period for name, period in folders.items() if period in periods}
 
 

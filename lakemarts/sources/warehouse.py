@@ -9,9 +9,9 @@ from lakemarts.folders import Location
 from lakemarts.session import run_together, scratch_folder
 from lakemarts.sources.tables import AppendOnlyTable, Partitioning, PublishedTable
 
-# Tables that are merged into are split by time, so that a merge rewrites little. The trip-level
-# mart needs no split of its own: it is written file by file from the fact table, so its files
-# already cover few days each and are skipped by their Parquet statistics.
+# Tables that are merged into are split by time, so that a merge rewrites little; after a change
+# here, replace the table before merging again. The trip-level mart needs no split: it is written
+# file by file from the fact table, so Parquet statistics on its ``trip_date`` skip most files.
 PARTITIONING = {
     "fct_trips": Partitioning("pickup_datetime", "day"),
     "live_station_hours": Partitioning("observation_hour", "day"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakemarts.operators import columns, joins, reshape, series, unions
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.operators.ordering import with_neighbour, with_position
+from lakemarts.operators.quantiles import weighted_quantiles
 from lakemarts.settings import overridden
 from tests.support import at, frame, tuples, values
 
@@ -64,6 +65,21 @@ def test_key_filters_match_null_with_null(spark):
     assert tuples(joins.rows_without_keys(table, keys, ["k"])) == [(2, "c")]
 
 
+@pytest.mark.parametrize("size", [1, 3, 20_000])
+def test_weighted_quantiles_rank_like_repeated_rows(spark, size):
+    chance = random.Random(size)
+    weights = chance.choices([1, 2, 7, 5000], weights=[100, 30, 10, 1], k=size)
+    cells = [(None, chance.gauss(weight % 5, 1), weight) for weight in weights]
+    table = frame(spark, "g string, v double, w bigint", [*cells, (None, None, 9)])
+    shares = {"least": 0.0, "low": 0.1, "middle": 0.5, "high": 0.99, "greatest": 1.0}
+    ((_, total, *found),) = tuples(weighted_quantiles(table, ["g"], "v", "w", shares))
+    assert total == sum(weights)
+    for share, quantile in zip(shares.values(), found, strict=True):
+        assert quantile in [v for _, v, _ in cells]
+        assert sum(w for _, v, w in cells if v < quantile) <= (share + 0.003) * total
+        assert sum(w for _, v, w in cells if v <= quantile) >= (share - 0.003) * total
+
+
 def test_select_star_ignores_case_and_keeps_order(spark):
     table = frame(spark, "`a.b` int, Tip int, c int", [(1, 2, 3)])
     chosen = columns.select_star(table, exclude=["TIP", "absent"], prefix="x_", suffix="_y")

@@ -103,6 +103,22 @@ def test_merge_rewrites_only_days_that_lose_a_row(daily, batch):
     assert tuples(daily.read_newest_period()) == [(TUESDAY, 1, 5)]
 
 
+def test_many_small_merges_do_not_scatter_a_day(monkeypatch, daily, batch):
+    monkeypatch.setattr("lakemarts.sources.tables.MAX_FOLDERS_PER_PERIOD", 3)
+    for number in range(5):
+        daily.merge(batch((MONDAY, number, number)), ["t", "k"])
+        assert len(daily.read().inputFiles()) <= 3
+    assert tuples(daily.read(), "v") == [(number,) for number in range(5)]
+
+
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_reading_some_days_opens_only_their_period(spark, tmp_path, batch, grain):
+    table = PublishedTable(Location(spark, str(tmp_path)), Partitioning("t", grain))
+    table.replace(batch((LONG_AGO, 1, 1), (MONDAY, 1, 2), (TUESDAY, 1, 3), (None, 1, 4)))
+    monday = table.read_days(MONDAY.date(), MONDAY.date())
+    assert (tuples(monday, "v"), len(monday.inputFiles())) == ([(2,)], 1)
+
+
 def test_superseded_folders_are_exactly_the_unused_ones(table, batch):
     table.replace(batch((MONDAY, 1, 1), (TUESDAY, 1, 2)))
     assert table.superseded_folders() == []
