@@ -21,9 +21,11 @@ class Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, here."""
         return self._file_system.isFile(self._path)
 
     def names(self) -> list[str]:
@@ -34,6 +36,7 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lakemarts.models import trips, weather
-from lakemarts.sources.inputs import InputTables, parquet_stream
+from lakemarts.sources.inputs import InputTables, file_stream
 from lakemarts.sources.warehouse import Warehouse
 from lakemarts.streaming import live
 
@@ -39,8 +39,8 @@ class Deployment:
         """The rows of a raw table as they arrive."""
         if self._is_external(raw_table):
             return self.inputs.stream(raw_table)
-        table = self.warehouse.loaded(raw_table)
-        return parquet_stream(self.warehouse.spark, table.location.uri, table.schema)
+        spark, table = self.warehouse.spark, self.warehouse.loaded(raw_table)
+        return file_stream(spark, table.location.uri, "parquet", table.schema, any_depth=True)
 
     def _is_external(self, name: str) -> bool:
         return self.inputs is not None and name in self.inputs

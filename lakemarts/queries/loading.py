@@ -11,11 +11,11 @@ from lakemarts.queries import REPORT_TIME
 from lakemarts.schemas import LOAD_TIME, RAW_PICKUP
 from lakemarts.session import scratch_folder
 from lakemarts.sources.exports import export_chunks
-from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED, Feed
+from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED, Feed, stamped
 from lakemarts.sources.inputs import InputTables
 from lakemarts.sources.landing import Arrivals, landed_table, trip_files
 from lakemarts.sources.warehouse import Warehouse
-from lakemarts.streaming.ingest import ingest, stamped
+from lakemarts.streaming.ingest import ingest
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ import re
 from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lakemarts import schemas
@@ -15,6 +14,7 @@ from lakemarts.settings import FILES_PER_BATCH
 class InputTables(Mapping[str, DataFrame]):
     """The tables of :data:`lakemarts.schemas.INPUTS` that a folder holds, by name.
 
+    A table may be partitioned and may have further columns; only the declared ones are read.
     Tables named in ``without`` are treated as absent.
     """
 
@@ -24,10 +24,11 @@ class InputTables(Mapping[str, DataFrame]):
         self._schemas = {name: each for name, each in schemas.INPUTS.items() if name not in without}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
+        schema = self._schemas[name]
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._schemas and (self._folder / f"{name}.parquet").exists()
+        return name in self._schemas and Location(self.spark, self.path(name)).exists()
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in self._schemas if name in self)
@@ -36,30 +37,33 @@ class InputTables(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def path(self, name: str) -> str:
+        """Where the table lies."""
         return (self._folder / f"{name}.parquet").uri
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, present and future."""
-        return parquet_stream(self.spark, self.path(name), self._schemas[name])
+        schema = self._schemas[name]
+        return file_stream(self.spark, self.path(name), "parquet", schema).select(*schema.names)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive below ``path``, which may also be one file."""
-    return _arriving_files(spark).schema(schema).parquet(_watchable(spark, path))
+def file_stream(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | None = None,
+    any_depth: bool = False,
+) -> DataFrame:
+    """The rows of the files that arrive below ``path``, which may also be a single file.
 
-
-def text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files that arrive below ``path``, which may also be one file."""
-    return _arriving_files(spark).text(_watchable(spark, path))
-
-
-def _arriving_files(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(
-        recursiveFileLookup=True,
+    With ``any_depth``, subfolders are searched whatever their names, and are not partitions.
+    """
+    reader = spark.readStream.options(
+        recursiveFileLookup=any_depth,
         maxFilesPerTrigger=FILES_PER_BATCH.of(spark),
         # By default, a file that is a week older than the newest one would be passed over.
         maxFileAge="36500d",
     )
+    return reader.load(_watchable(spark, path), file_format, schema)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,4 @@
-"""Landing folders as streams of records that know their file and their place in it."""
+"""Delivered files as records that know their file and their place in it."""
 
 import hashlib
 from collections.abc import Callable, Iterator
@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from lakemarts import schemas
 from lakemarts.operators.joins import broadcast_if_small
 from lakemarts.session import persisted
-from lakemarts.sources.inputs import InputTables, parquet_stream, text_stream
+from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED, stamped
+from lakemarts.sources.inputs import InputTables, file_stream
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,14 @@ def trip_files(
 
     Fields are picked by name, whatever its case, and a field that a file lacks is null.
     """
-    row_no = (F.col("_metadata.row_index") + 1).alias("row_no")
-    files = parquet_stream(spark, folder, layout)
-    return Arrivals(folder, files.select(*_file_columns(), row_no, *layout.names))
+    files = file_stream(spark, folder, "parquet", layout, any_depth=True)
+    return Arrivals(folder, _located_records(files))
 
 
 def weather_files(spark: SparkSession, folder: str) -> Arrivals:
     """Weather text files, line by line."""
-    block = F.col("_metadata.file_block_start").alias("block")
-    lines = text_stream(spark, folder).select(*_file_columns(), block, F.col("value").alias("line"))
-    return Arrivals(folder, lines, _with_line_numbers)
+    files = file_stream(spark, folder, "text", any_depth=True)
+    return Arrivals(folder, _located_lines(files), _with_line_numbers)
 
 
 def landed_table(inputs: InputTables, name: str) -> Arrivals:
@@ -56,6 +55,30 @@ def landed_table(inputs: InputTables, name: str) -> Arrivals:
     return Arrivals(inputs.path(name), inputs.stream(name))
 
 
+def read_trips_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The raw rows that loading these trip files would give, without storing anything.
+
+    The files may have any layout, as long as they share it.
+    """
+    records = _located_records(spark.read.parquet(path))
+    return TRIP_FEED.accepted(TRIP_FEED.inspect(stamped(records)))
+
+
+def read_weather_psv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw rows that loading these weather files would give, without storing anything."""
+    with _with_line_numbers(_located_lines(spark.read.text(path))) as lines:
+        return WEATHER_FEED.accepted(WEATHER_FEED.inspect(stamped(lines)))
+
+
+def _located_records(files: DataFrame) -> DataFrame:
+    return files.select(*_file_columns(), (F.col("_metadata.row_index") + 1).alias("row_no"), "*")
+
+
+def _located_lines(files: DataFrame) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    return files.select(*_file_columns(), block, F.col("value").alias("line"))
+
+
 def _file_columns() -> list[Column]:
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return [F.col("_metadata.file_path").alias("file_name"), modified.alias("file_last_modified")]

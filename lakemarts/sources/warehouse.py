@@ -32,8 +32,8 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def loaded(self, name: str) -> AppendOnlyTable:
-        """A raw table, a quarantine or the load history."""
-        return AppendOnlyTable(self._root / "loaded" / name, schemas.LOADED[name])
+        """A raw table, a quarantine or the load history. Their folder is one of input tables."""
+        return AppendOnlyTable(self._root / "loaded" / f"{name}.parquet", schemas.LOADED[name])
 
     def published(self, name: str) -> PublishedTable:
         """A fact table, dimension, aggregate or mart."""

@@ -1,12 +1,10 @@
 """Load arriving files into the raw tables, once each."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemarts.schemas import LOAD_TIME
 from lakemarts.session import persisted, run_together
-from lakemarts.sources.feeds import Feed
+from lakemarts.sources.feeds import Feed, stamped
 from lakemarts.sources.landing import Arrivals
 from lakemarts.sources.warehouse import Warehouse
 from lakemarts.streaming import start
@@ -27,11 +25,6 @@ def ingest(
     return start(writer, warehouse, f"{feed.raw_table}-{arrivals.source_id}", every)
 
 
-def stamped(landed: DataFrame) -> DataFrame:
-    """Add the load time. On a stream it is the batch's time, which a replay finds unchanged."""
-    return landed.withColumn(LOAD_TIME, F.localtimestamp())
-
-
 def load_batch(warehouse: Warehouse, feed: Feed, landed: DataFrame, load_id: str) -> None:
     """Append good records to the raw table, bad ones to the quarantine, and log each file.
 

@@ -12,7 +12,10 @@ from tests.awkward_inputs import write_awkward_inputs, write_empty_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session in a zone with daylight saving, which no result may depend on.
+
+    Every task gets two attempts, as on a cluster it would get several.
+    """
     session = build_session(
         "lakemarts-tests",
         {

@@ -88,3 +88,10 @@ def test_query(spark, data_sets, tmp_path):
     options = ["--inputs", data_sets["sf0.001"], "--to", target]
     assert main(["query", "top_pickup_zones", *options]) == 0
     assert spark.read.parquet(target).count() == 10
+
+
+def test_queries_run_on_the_loaded_tables_of_a_warehouse(spark, site, tmp_path):
+    target = str(tmp_path / "kpis")
+    options = ["--inputs", str(site / "warehouse" / "loaded"), "--to", target]
+    assert main(["query", "trip_kpis", *options]) == 0
+    assert tuples(spark.read.parquet(target)) == [(2, 24.0, 10.0)]

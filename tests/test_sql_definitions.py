@@ -1,15 +1,17 @@
 """Every query with an exact result returns what its SQL definition says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lakemarts.queries.catalog import all_queries, sql_definitions
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
 DATA_SETS = ["sf0.01", "awkward", "empty"]
+UNSCALABLE_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +19,8 @@ def results(request, spark, data_sets):
     """The selected queries' results. They are small, so several are computed at a time."""
 
     def run(name, data_set):
-        return QUERIES[name](spark, data_sets[data_set]).toArrow()
+        result = QUERIES[name](spark, data_sets[data_set])
+        return result, result.toArrow()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data_set"])
@@ -32,5 +35,6 @@ def results(request, spark, data_sets):
 @pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(results, data_sets, name, data_set):
-    expected = run_sql(DEFINITIONS[name], data_sets[data_set])
-    assert_same_table(results[name, data_set].result(), expected)
+    result, rows = results[name, data_set].result()
+    assert_same_table(rows, run_sql(DEFINITIONS[name], data_sets[data_set]))
+    assert not UNSCALABLE_OPERATORS.search(plan_of(result))
