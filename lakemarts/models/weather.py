@@ -87,7 +87,7 @@ def agg_daily_weather(readings: DataFrame) -> DataFrame:
     smallest is the dominant one.
     """
     averaged = ("temperature_f", "relative_humidity_pct", "wind_speed_mph")
-    day = day_start("observation_hour").alias("weather_date")
+    day = F.to_date("observation_hour").alias("day")
     # Sky conditions are free text. Subtotals per condition find the most frequent one without
     # holding all of a day's conditions in memory, which Spark's ``mode`` would do.
     subtotals = readings.groupBy(day, "station_id", "sky_conditions").agg(
@@ -103,7 +103,7 @@ def agg_daily_weather(readings: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
 
     most_frequent = F.min(F.struct(-F.col("sky_count"), "sky_conditions"))
-    return subtotals.groupBy("weather_date", "station_id").agg(
+    return subtotals.groupBy(day_start("day").alias("weather_date"), "station_id").agg(
         mean("temperature_f").alias("avg_temp_f"),
         F.min("lowest").alias("min_temp_f"),
         F.max("highest").alias("max_temp_f"),

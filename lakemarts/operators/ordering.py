@@ -22,10 +22,13 @@ def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName], out: str) -
     The sorted ranges are written to scratch space, so that a lost executor cannot renumber them.
     Only one row count per range is collected.
     """
+    # With the number given, ranges stay equal in rows. Left to itself, Spark merges them by their
+    # compressed size, which puts very many near-identical rows into one task.
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = materialized(
         # The input partition acts as a last sort key, which spreads a long run of tied rows.
         rows.withColumn("__origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "__origin")
+        .repartitionByRange(count, *order_by, "__origin")
         .drop("__origin")
         .sortWithinPartitions(*order_by)
         .withColumns({"__range": F.spark_partition_id(), "__id": F.monotonically_increasing_id()})

@@ -28,7 +28,7 @@ def data_dir(request, data_sets):
 
 
 def by_sql(query, data_dir):
-    return run_sql(DEFINITIONS[query], data_dir).to_pandas()
+    return run_sql(DEFINITIONS[query], data_dir).to_pandas(integer_object_nulls=True)
 
 
 def test_deduplication_keeps_an_unchanged_best_row_of_each_trip(spark, data_dir):

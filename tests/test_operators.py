@@ -10,11 +10,8 @@ from lakemarts.operators import columns, joins, reshape, series, unions
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.operators.ordering import with_neighbour, with_position
 from lakemarts.operators.quantiles import weighted_quantiles
-from lakemarts.settings import overridden
 from tests.support import at, frame, tuples, values
 
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @pytest.fixture
 def scattered(spark):
@@ -24,8 +21,7 @@ def scattered(spark):
         (chance.choice(["big"] * 5 + ["small", None]), chance.choice([None, 5, 5, *range(9)]))
         for _ in range(400)
     ]
-    with overridden(spark, NO_COALESCING):
-        yield rows, frame(spark, "g string, v int", rows)
+    return rows, frame(spark, "g string, v int", rows)
 
 
 def test_positions_follow_the_order_without_gaps(scattered):
