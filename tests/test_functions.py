@@ -224,6 +224,7 @@ def test_hourly_category_limits(evaluate):
 
 
 def test_wind_chill_applies_only_to_cold_windy_weather(evaluate):
-    rows = [(30.0, 10.0), (50.0, 3.0), (51.0, 20.0), (20.0, None), (None, 20.0)]
+    rows = [(30.0, 10.0), (50.0, 10.0), (50.0, 3.0), (51.0, 20.0), (20.0, None), (None, 20.0)]
     felt = evaluate(weather.feels_like("t", "v"), "t double, v double", rows)
-    assert felt == [pytest.approx(21.25, abs=0.01), 50.0, 51.0, 20.0, None]
+    assert felt[:2] == pytest.approx([21.25, 46.04], abs=0.01)
+    assert felt[2:] == [50.0, 51.0, 20.0, None]

@@ -7,7 +7,7 @@ import pytest
 
 from lakemarts import schemas
 from lakemarts.analytics import daily_panels, hourly_panels
-from lakemarts.models.weather import Station
+from lakemarts.models.weather import Station, newest_reading_first
 from lakemarts.plans.views import MartViews
 from tests.support import at, frame, raw_trips, raw_weather, reading, trip, tuples, values
 
@@ -79,6 +79,17 @@ def test_daily_weather_breaks_ties_and_takes_unknown_rain_as_none(views):
     assert tuples(days, "dominant_sky_condition", "total_precip_in") == [("CLR", 0.0), (None, 0.0)]
 
 
+def test_readings_rank_by_time_then_load_then_value(views):
+    readings = [
+        reading("2026-01-05T10:50:00", "2026-02-01", temperature="30"),
+        reading(temperature=None),
+        reading(temperature="10"),
+        reading(loaded="2026-01-07", temperature="0"),
+    ]
+    ranked = views(readings=readings).stg_weather.orderBy(*newest_reading_first("temperature_f"))
+    assert values(ranked, "temperature_f") == [32.0, 50.0, None, 86.0]
+
+
 def test_trip_mart_repeats_a_trip_per_reading_and_keeps_one_without(views):
     trips = [trip("2026-01-05 10:05"), trip("2026-01-11 23:00", fare_amount=0.0)]
     mart = views(trips, [reading(), reading(precipitation="T")]).mart_trip_weather_detail
@@ -115,9 +126,18 @@ def test_temperature_bands_go_down_below_zero(views):
     assert values(bands, "temp_range") == ["-5–0°F", "30–35°F", None]
 
 
-def test_a_borough_without_dry_days_has_no_change(views):
-    mart = views([trip()], [reading(precipitation="T")]).mart_trip_demand_weather
-    assert tuples(daily_panels.borough_weather_sensitivity(mart)) == [("North", 0.0, 1.0, None)]
+def test_a_borough_without_dry_days_has_no_change_and_comes_last(views):
+    trips = [trip(), trip("2026-01-06 10:00", pulocationid=3)]
+    readings = [reading(precipitation="T"), reading("2026-01-06T10:00:00")]
+    mart = views(trips, readings).mart_trip_demand_weather
+    panel = daily_panels.borough_weather_sensitivity(mart)
+    assert panel.collect() == [("South", 1.0, 0.0, -100.0), ("North", 0.0, 1.0, None)]
+
+
+def test_a_zone_day_without_fares_has_a_tip_but_no_rate(views):
+    trips = [trip(), trip(pulocationid=2, fare_amount=0.0, tip_amount=4.0)]
+    mart = views(trips, [reading()]).zone_day_weather
+    assert tuples(daily_panels.tip_rate_by_weather(mart)) == [("mild", 3.0, 0.2)]
 
 
 def test_precipitation_buckets_include_their_upper_edge(spark):
@@ -134,4 +154,5 @@ def test_drilldown_can_be_asked_for_one_day(views):
     both = [(date(2026, 1, 5), 23, 4, 0.001), (date(2026, 1, 6), 0, 4, 0.001)]
     assert tuples(hourly_panels.rainy_day_drilldown(mart)) == both
     assert tuples(hourly_panels.rainy_day_drilldown(mart, date(2026, 1, 5))) == both[:1]
+    assert tuples(hourly_panels.rainy_day_drilldown(mart, date(2026, 1, 6))) == both[1:]
     assert tuples(hourly_panels.rainy_day_drilldown(mart, date(2026, 1, 7))) == []

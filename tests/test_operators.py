@@ -97,6 +97,8 @@ def test_column_values(spark):
     assert ranked() == [(1, "b", 2), (2, "a", 1), (3, "c", 1), (4, None, 1)]
     assert ranked(where="n > 1", max_records=2) == [(1, "a", 1), (2, "b", 1)]
     assert ranked(order_by=F.max("n"), descending=False)[2:] == [(3, None, 1), (4, "c", 1)]
+    unknown_for_a = F.max(F.nullif("n", F.lit(3)))
+    assert ranked(order_by=unknown_for_a, descending=False)[-1] == (4, "a", 1)
 
 
 @pytest.fixture
@@ -197,6 +199,7 @@ def test_row_counts_include_empty_tables(spark):
 
 def test_generate_series(spark):
     assert values(series.generate_series(spark, 3), "generated_number") == [1, 2, 3]
+    assert values(series.generate_series(spark, 1), "generated_number") == [1]
     with pytest.raises(ValueError, match="at least 1"):
         series.generate_series(spark, 0)
 

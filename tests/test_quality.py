@@ -200,6 +200,12 @@ def test_ranges_with_null_bounds_or_twins_fail(spark):
         sequences.mutually_exclusive_ranges(table, "low", "high", gaps="sometimes")
 
 
+def test_a_null_lower_bound_sorts_last_and_fails_its_neighbour_too(spark):
+    table = frame(spark, "low int, high int", [(None, 1), (0, 1), (3, 4)])
+    found = sequences.mutually_exclusive_ranges(table, "low", "high")
+    assert tuples(found) == [(3, 4, None), (None, 1, None)]
+
+
 def test_missing_dates_cover_any_span(spark):
     def missing(*days):
         return tuples(sequences.missing_dates(frame(spark, "d date", [(d,) for d in days]), "d"))

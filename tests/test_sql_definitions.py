@@ -13,6 +13,24 @@ DEFINITIONS = sql_definitions()
 DATA_SETS = ["sf0.01", "awkward", "empty"]
 UNSCALABLE_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
+# The queries whose rows come in a promised order.
+ORDERS = {
+    "borough_weather_sensitivity": ("delta_pct", "ascending"),
+    "daily_demand_weather": ("trip_date", "ascending"),
+    "daily_trip_summary": ("trip_date", "ascending"),
+    "daily_weather_series": ("weather_date", "ascending"),
+    "demand_by_hour": ("hour_of_day", "ascending"),
+    "demand_by_precip_bucket": ("sort_key", "ascending"),
+    "duration_fare_by_weather": ("avg_duration_minutes", "descending"),
+    "hourly_demand_series": ("trip_hour", "ascending"),
+    "payment_mix_by_weather": ("credit_card_pct", "descending"),
+    "rainy_days": ("trip_date", "ascending"),
+    "tip_rate_by_weather": ("avg_tip_rate", "descending"),
+    "top_pickup_zones": ("trip_count", "descending"),
+    "trips_by_temperature_band": ("band_low", "ascending"),
+    "trips_by_weather_category": ("total_trips", "descending"),
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_sets):
@@ -28,7 +46,7 @@ def results(request, spark, data_sets):
         if item.module is request.module
     ]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in selected}
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(selected)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -38,3 +56,11 @@ def test_query_matches_its_definition(results, data_sets, name, data_set):
     result, rows = results[name, data_set].result()
     assert_same_table(rows, run_sql(DEFINITIONS[name], data_sets[data_set]))
     assert not UNSCALABLE_OPERATORS.search(plan_of(result))
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01"])
+@pytest.mark.parametrize("name", ORDERS)
+def test_rows_come_in_their_promised_order(results, name, data_set):
+    _, rows = results[name, data_set].result()
+    assert rows.num_rows > 1
+    assert rows.equals(rows.sort_by([ORDERS[name]]))
