@@ -22,7 +22,7 @@ from lakemarts.plans.dashboards import refresh_extracts
 from lakemarts.plans.deployment import Deployment
 from lakemarts.plans.suites import SUITES
 from lakemarts.plans.trip_facts import merge_trip_facts
-from lakemarts.quality.report import checks_from_toml, quality_report
+from lakemarts.quality.report import Check, checks_from_toml, quality_report
 from lakemarts.queries.catalog import all_queries
 from lakemarts.session import build_session, persisted
 from lakemarts.sources.exports import FORMAT_OPTIONS, export_chunks
@@ -103,11 +103,7 @@ def scheduled_run(spark: SparkSession, options: Options) -> DataFrame:
 
 def check(spark: SparkSession, options: Options) -> DataFrame:
     """Run built-in suites of data checks, or the checks in TOML files."""
-    checks = [
-        each
-        for suite in options.suites
-        for each in SUITES.get(suite) or checks_from_toml(Path(suite).read_text(encoding="utf-8"))
-    ]
+    checks = [each for suite in options.suites for each in suite]
     return quality_report(spark, _deployment(spark, options), checks)
 
 
@@ -131,12 +127,9 @@ def stream(spark: SparkSession, options: Options) -> None:
         case live.HOURLY_DEMAND:
             job = live.maintain_hourly_demand(warehouse, site.stream("raw_trips"), every)
         case live.DAILY_REVENUE:
-            zones = site["dim_pickup_zones"]
-            trips = site.stream("raw_trips")
-            job = live.maintain_daily_zone_revenue(warehouse, trips, zones, every)
+            job = live.maintain_daily_zone_revenue(warehouse, site.stream("raw_trips"), site, every)
         case live.TRIP_WEATHER:
-            readings = site["fct_weather_hourly"]
-            job = live.tag_trips_with_weather(warehouse, site.stream("raw_trips"), readings, every)
+            job = live.tag_trips_with_weather(warehouse, site.stream("raw_trips"), site, every)
         case live.STATION_HOURS:
             job = live.maintain_station_hours(warehouse, site.stream("raw_weather"), every)
     job.awaitTermination()
@@ -184,6 +177,15 @@ def _now(spark: SparkSession, options: Options) -> datetime:
     return options.now or spark.sql("SELECT localtimestamp()").first()[0]
 
 
+def _suite(name: str) -> Sequence[Check]:
+    if name in SUITES:
+        return SUITES[name]
+    try:
+        return checks_from_toml(Path(name).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read checks from {name}: {error}") from error
+
+
 def _query_list() -> str:
     return "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in all_queries().items())
 
@@ -223,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     add(extracts, stored)
     add(stream, stored, sourced, repeated).add_argument("table", choices=live.TABLES)
 
-    add(check, stored, sourced).add_argument("suites", nargs="+", help=f"{list(SUITES)} or a file")
+    each = add(check, stored, sourced)
+    each.add_argument("suites", nargs="+", type=_suite, help=f"{', '.join(SUITES)} or a TOML file")
     add(freshness, stored, sourced, timed)
 
     each = add(export, stored, sourced)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from lakemarts.models import trips, weather
 from lakemarts.sources.inputs import InputTables, file_stream
 from lakemarts.sources.warehouse import Warehouse
-from lakemarts.streaming import live
 
 
 @dataclass(frozen=True)
@@ -31,8 +30,6 @@ class Deployment:
                 return weather.stg_weather(self["raw_weather"], self.station)
             case "taxi_zones":
                 return self.warehouse["dim_pickup_zones"].withColumnRenamed("zone_id", "locationid")
-            case live.TRIP_WEATHER:
-                return live.tagged_trips(self.warehouse)
         return self.warehouse[name]
 
     def stream(self, raw_table: str) -> DataFrame:

@@ -91,7 +91,7 @@ def files_to_daily_demand(
 def _domain_builds(
     warehouse: Warehouse, inputs: Tables, station: Station, full_refresh: bool = False
 ) -> dict[str, Callable[[], None]]:
-    """The two independent builds. Each looks its inputs up itself, so it alone misses them."""
+    """The two independent builds. A missing input fails only the build that needs it."""
 
     def trips() -> None:
         build_trips(warehouse, inputs["raw_trips"], inputs["taxi_zones"], full_refresh)

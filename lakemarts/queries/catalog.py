@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,6 @@ def sql_definitions() -> dict[str, str]:
     return {name: complete(statement) for name, statement in _read_statements(_SQL).items()}
 
 
-def _read_statements(folder: resources.abc.Traversable) -> dict[str, str]:
+def _read_statements(folder: Traversable) -> dict[str, str]:
     files = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=str)
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}

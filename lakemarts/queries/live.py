@@ -18,8 +18,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue by zone, kept current while trips arrive, however late they are."""
     warehouse, inputs = Warehouse.temporary(spark), InputTables(spark, data_dir)
-    zones = MartViews(inputs).dim_pickup_zones
-    job = live.maintain_daily_zone_revenue(warehouse, inputs.stream("raw_trips"), zones)
+    job = live.maintain_daily_zone_revenue(warehouse, inputs.stream("raw_trips"), MartViews(inputs))
     job.awaitTermination()
     return warehouse[live.DAILY_REVENUE]
 
@@ -27,9 +26,9 @@ def stream_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving trips, tagged with the weather of their pickup hour and appended to a table."""
     warehouse, inputs = Warehouse.temporary(spark), InputTables(spark, data_dir)
-    readings = MartViews(inputs).sharing("fct_weather_hourly").fct_weather_hourly
-    live.tag_trips_with_weather(warehouse, inputs.stream("raw_trips"), readings).awaitTermination()
-    return live.tagged_trips(warehouse)
+    views = MartViews(inputs).sharing("fct_weather_hourly")
+    live.tag_trips_with_weather(warehouse, inputs.stream("raw_trips"), views).awaitTermination()
+    return warehouse[live.TRIP_WEATHER]
 
 
 def stream_station_hour_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,16 @@ INPUTS = {
     "pages": _schema(page_id=BIGINT, url=STRING, html=STRING),
 }
 
-# Tables that loading appends to. Every row remembers where in which file it came from.
+LIVE_TRIP_WEATHER = _schema(
+    **dict.fromkeys(RAW_TRIP_KEY, BIGINT),
+    pulocationid=BIGINT,
+    total_amount=DOUBLE,
+    temperature_f=DOUBLE,
+    precipitation_in=DOUBLE,
+    weather_category=STRING,
+)
+
+# Tables that streams append to. A delivered row remembers where in which file it came from.
 LOADED = {
     "raw_trips": _schema(_FILE_ROW, RAW_TRIPS),
     "raw_weather": _schema(_FILE_LINE, RAW_WEATHER),
@@ -150,6 +159,7 @@ LOADED = {
     ),
     "rejected_weather": _schema(_FILE_LINE, line=STRING, reason=STRING, _load_timestamp=TIME),
     "load_history": LOAD_HISTORY,
+    "live_trip_weather": LIVE_TRIP_WEATHER,
 }
 
 FCT_TRIPS = _schema(
@@ -264,14 +274,6 @@ LIVE_STATION_HOURS = _schema(
     wind_speed_mph=DOUBLE,
     _load_timestamp=TIME,
 )
-LIVE_TRIP_WEATHER = _schema(
-    **dict.fromkeys(RAW_TRIP_KEY, BIGINT),
-    pulocationid=BIGINT,
-    total_amount=DOUBLE,
-    temperature_f=DOUBLE,
-    precipitation_in=DOUBLE,
-    weather_category=STRING,
-)
 
 # Tables that the builds publish.
 PUBLISHED = {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemarts import schemas
+from lakemarts.folders import Location
 from lakemarts.operators.joins import broadcast_if_small
 from lakemarts.session import persisted
 from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED, stamped
@@ -30,7 +31,8 @@ class Arrivals:
     @property
     def source_id(self) -> str:
         """A short, lasting name for the path, under which its progress is kept."""
-        return hashlib.sha256(self.path.rstrip("/").encode()).hexdigest()[:16]
+        uri = Location(self.stream.sparkSession, self.path).full_uri()
+        return hashlib.sha256(uri.encode()).hexdigest()[:16]
 
 
 def trip_files(

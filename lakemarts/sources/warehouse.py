@@ -20,7 +20,7 @@ PARTITIONING = {
 
 
 class Warehouse:
-    """A root folder with ``loaded``, ``published``, ``extracts`` and ``streams`` below it."""
+    """A root folder with ``loaded``, ``published``, ``extracts`` and ``checkpoints`` in it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -32,7 +32,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def loaded(self, name: str) -> AppendOnlyTable:
-        """A raw table, a quarantine or the load history. Their folder is one of input tables."""
+        """A table that only grows, such as a raw table. Their folder is one of input tables."""
         return AppendOnlyTable(self._root / "loaded" / f"{name}.parquet", schemas.LOADED[name])
 
     def published(self, name: str) -> PublishedTable:
@@ -48,9 +48,9 @@ class Warehouse:
         writes = [partial(self.published(name).replace, rows) for name, rows in tables.items()]
         run_together(*writes)
 
-    def stream_folder(self, stream: str, part: str) -> str:
-        """The place for a stream's ``checkpoint``, or for the ``output`` of its file sink."""
-        return (self._root / "streams" / stream / part).uri
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream keeps its progress."""
+        return (self._root / "checkpoints" / stream).uri
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table's rows for a consumer. A published table must have its declared columns."""

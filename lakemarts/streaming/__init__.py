@@ -15,5 +15,14 @@ def start(
 ) -> StreamingQuery:
     """Start a stream whose checkpoint lives in the warehouse under ``name``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = warehouse.stream_folder(name, "checkpoint")
+    checkpoint = warehouse.checkpoint(name)
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+
+def load_id(warehouse: Warehouse, batch_id: int) -> str:
+    """A name for the batch that is being processed, which a replay of it gets again.
+
+    Batches count from 0 in every checkpoint, and the query's id tells checkpoints apart.
+    """
+    query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{batch_id:08d}"

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemarts.session import persisted, run_together
+from lakemarts.session import persisted
 from lakemarts.sources.feeds import Feed, stamped
 from lakemarts.sources.landing import Arrivals
 from lakemarts.sources.warehouse import Warehouse
-from lakemarts.streaming import start
+from lakemarts.streaming import load_id, start
 
 
 def ingest(
@@ -16,24 +16,21 @@ def ingest(
     """Load each arriving file by :func:`load_batch`."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # Batches count from 0 in every checkpoint, and the query's id tells checkpoints apart.
-        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with arrivals.complete(batch) as landed:
-            load_batch(warehouse, feed, landed, f"{query_id}-{batch_id:08d}")
+            load_batch(warehouse, feed, landed, load_id(warehouse, batch_id))
 
     writer = stamped(arrivals.stream).writeStream.foreachBatch(load)
     return start(writer, warehouse, f"{feed.raw_table}-{arrivals.source_id}", every)
 
 
-def load_batch(warehouse: Warehouse, feed: Feed, landed: DataFrame, load_id: str) -> None:
+def load_batch(warehouse: Warehouse, feed: Feed, landed: DataFrame, name: str) -> None:
     """Append good records to the raw table, bad ones to the quarantine, and log each file.
 
-    The history comes last, so it never announces rows that are not there. Loading the same
-    ``load_id`` again only completes what an interrupted attempt left undone.
+    Records are parsed once, by the first write. The history comes last, so it never announces
+    rows that are not there. Loading under the same ``name`` again only completes what an
+    interrupted attempt left undone.
     """
     with persisted(feed.inspect(landed)) as inspected:
-        run_together(
-            lambda: warehouse.loaded(feed.raw_table).append(feed.accepted(inspected), load_id),
-            lambda: warehouse.loaded(feed.quarantine).append(feed.rejected(inspected), load_id),
-        )
-        warehouse.loaded("load_history").append(feed.file_outcomes(inspected), load_id)
+        warehouse.loaded(feed.raw_table).append(feed.accepted(inspected), name)
+        warehouse.loaded(feed.quarantine).append(feed.rejected(inspected), name)
+        warehouse.loaded("load_history").append(feed.file_outcomes(inspected), name)

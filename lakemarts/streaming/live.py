@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakemarts import schemas
 from lakemarts.models import derived, trips, weather
 from lakemarts.settings import STATE_PARTITIONS, overridden
+from lakemarts.sources import Tables
 from lakemarts.sources.warehouse import Warehouse
-from lakemarts.streaming import start
+from lakemarts.streaming import load_id, start
 
 HOURLY_DEMAND = "live_hourly_demand"
 DAILY_REVENUE = "live_daily_revenue_by_zone"
@@ -35,15 +36,16 @@ def maintain_hourly_demand(
 
 
 def maintain_daily_zone_revenue(
-    warehouse: Warehouse, raw_trips: DataFrame, zones: DataFrame, every: str | None = None
+    warehouse: Warehouse, raw_trips: DataFrame, lookups: Tables, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_daily_revenue_by_zone`` current by merging in the zone-days that changed.
 
-    Each batch delivers new totals rather than increments, so merging it twice does no harm.
+    Each batch delivers new totals rather than increments, so merging it twice does no harm. It is
+    labelled from ``dim_pickup_zones`` as ``lookups`` has it at the time.
     """
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        labelled = trips.with_zone_labels(changed, zones)
+        labelled = trips.with_zone_labels(changed, lookups["dim_pickup_zones"])
         warehouse.published(DAILY_REVENUE).merge(labelled, key=["trip_date", "zone_id"])
 
     zone_days = trips.zone_day_totals(trips.annotated_trips(raw_trips))
@@ -69,23 +71,23 @@ def maintain_station_hours(
 
 
 def tag_trips_with_weather(
-    warehouse: Warehouse, raw_trips: DataFrame, hourly_weather: DataFrame, every: str | None = None
+    warehouse: Warehouse, raw_trips: DataFrame, lookups: Tables, every: str | None = None
 ) -> StreamingQuery:
-    """Append each arriving trip with the weather of its pickup hour; see :func:`tagged_trips`.
+    """Append each arriving trip, with the weather of its pickup hour, to ``live_trip_weather``.
 
-    ``hourly_weather`` is read as it is when the job starts, so start the job again to let it see
-    newer readings. A trip whose hour has none is tagged with null weather.
+    Every batch takes ``fct_weather_hourly`` from ``lookups`` anew. A trip that arrives before its
+    hour's readings have been published is tagged with null weather, and stays so.
     """
-    tagged = derived.with_hourly_weather(trips.valid_trips(raw_trips), hourly_weather)
-    writer = tagged.select(*schemas.LIVE_TRIP_WEATHER.names).writeStream.format("parquet")
-    output = warehouse.stream_folder(TRIP_WEATHER, "output")
-    return start(writer.option("path", output), warehouse, TRIP_WEATHER, every)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tagged = derived.with_hourly_weather(batch, lookups["fct_weather_hourly"])
+        rows = tagged.select(*schemas.LIVE_TRIP_WEATHER.names)
+        warehouse.loaded(TRIP_WEATHER).append(rows, load_id(warehouse, batch_id))
 
-def tagged_trips(warehouse: Warehouse) -> DataFrame:
-    """Everything that :func:`tag_trips_with_weather` has committed."""
-    output = warehouse.stream_folder(TRIP_WEATHER, "output")
-    return warehouse.spark.read.schema(schemas.LIVE_TRIP_WEATHER).parquet(output)
+    # Columns are chosen on the stream, since a batch cannot hand a projection back to the scan.
+    copied = [name for name in schemas.LIVE_TRIP_WEATHER.names if name in raw_trips.columns]
+    arriving = trips.valid_trips(raw_trips).select(*copied)
+    return start(arriving.writeStream.foreachBatch(store), warehouse, TRIP_WEATHER, every)
 
 
 def _start_aggregation(

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -112,6 +113,13 @@ def assert_same_table(actual, expected):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def wait_for_rows(job, warehouse, table, count):
+    """Let a running stream work until a table has that many rows, for a minute at most."""
+    deadline = time.monotonic() + 60
+    while warehouse[table].count() < count and time.monotonic() < deadline:
+        job.processAllAvailable()
+
+
 def plan_of(rows):
     """The physical plan as text; the final one if the DataFrame has been collected."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

@@ -4,7 +4,6 @@ import pytest
 
 from lakemarts import schemas
 from lakemarts.cli import main
-from lakemarts.plans.deployment import Deployment
 from lakemarts.sources.warehouse import Warehouse
 from lakemarts.streaming import live
 from tests.support import at, trip, tuples, weather_line, write_parquet
@@ -52,6 +51,12 @@ def test_checks_set_the_exit_code(site, capsys):
     assert "fare_amount" in capsys.readouterr().out
 
 
+def test_an_unknown_suite_is_a_usage_error(site, capsys):
+    with pytest.raises(SystemExit):
+        run(site, "check", "trip")
+    assert "cannot read checks from trip" in capsys.readouterr().err
+
+
 def test_stale_tables_set_the_exit_code(site):
     assert run(site, "freshness") == 0
     assert run(site, "freshness", "--now", "2200-01-01") == 1
@@ -60,7 +65,7 @@ def test_stale_tables_set_the_exit_code(site):
 @pytest.mark.parametrize("table", live.TABLES)
 def test_live_tables_follow_the_loaded_ones(site, stored, table):
     assert run(site, "stream", table) == 0
-    assert Deployment(stored)[table].count() == (2 if table == live.TRIP_WEATHER else 1)
+    assert stored[table].count() == (2 if table == live.TRIP_WEATHER else 1)
 
 
 def test_a_full_refresh_leaves_superseded_folders(site, stored, capsys):

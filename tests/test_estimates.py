@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from lakemarts.analytics import forecasts
@@ -133,6 +134,13 @@ def test_clusters_when_profiles_coincide(spark, hours):
     assert_stable_clusters(zone_demand_clusters(trips), trips.toArrow().to_pandas())
 
 
+def test_clusters_recover_from_a_fit_with_empty_clusters(monkeypatch, spark, data_sets):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.zeros(24)] * 4)
+    data_dir = data_sets["awkward"]
+    trips = by_sql("trips_full_refresh", data_dir)
+    assert_stable_clusters(analysis.zone_demand_clusters(spark, data_dir), trips)
+
+
 @pytest.mark.parametrize(("size", "share"), [("sf0.01", 0.9), ("sf0.1", 0.65)])
 def test_demand_forecast_beats_the_mean(spark, data_sets, size, share):
     hours = by_sql("hourly_demand_series", data_sets[size]).groupby("trip_hour").trip_count.first()

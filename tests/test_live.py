@@ -1,42 +1,38 @@
 """Streaming tables end up the same however their rows arrive, and whenever their jobs stop."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakemarts.plans.deployment import Deployment
+from lakemarts import schemas
+from lakemarts.plans.domains import publish_hourly_weather
 from lakemarts.plans.views import MartViews
 from lakemarts.queries.catalog import sql_definitions
 from lakemarts.settings import FILES_PER_BATCH, STATE_PARTITIONS, overridden
 from lakemarts.sources.inputs import InputTables
-from lakemarts.sources.tables import PublishedTable
+from lakemarts.sources.tables import AppendOnlyTable, PublishedTable
 from lakemarts.streaming import live
-from tests.support import assert_same_table, run_sql
-
-# Each live table: the query that defines its final rows, its job, and what the job reads.
-JOBS = {
-    live.HOURLY_DEMAND: ("stream_hourly_demand", live.maintain_hourly_demand, "raw_trips", []),
-    live.DAILY_REVENUE: (
-        "stream_daily_zone_revenue",
-        live.maintain_daily_zone_revenue,
-        "raw_trips",
-        ["dim_pickup_zones"],
-    ),
-    live.STATION_HOURS: (
-        "stream_station_hour_upsert",
-        live.maintain_station_hours,
-        "raw_weather",
-        [],
-    ),
-    live.TRIP_WEATHER: (
-        "stream_trip_weather",
-        live.tag_trips_with_weather,
-        "raw_trips",
-        ["fct_weather_hourly"],
-    ),
+from tests.support import (
+    assert_same_table,
+    raw_weather,
+    reading,
+    run_sql,
+    trip,
+    tuples,
+    wait_for_rows,
+    write_parquet,
+)
+
+# The query that defines the final rows of each live table.
+QUERIES = {
+    live.HOURLY_DEMAND: "stream_hourly_demand",
+    live.DAILY_REVENUE: "stream_daily_zone_revenue",
+    live.STATION_HOURS: "stream_station_hour_upsert",
+    live.TRIP_WEATHER: "stream_trip_weather",
 }
 
 
@@ -49,12 +45,18 @@ def shuffled_pieces(path, count):
 @pytest.fixture
 def scenario(spark, warehouse, data_sets, tmp_path, table):
     """Functions that deliver a piece of the raw table, run the job, and check the final rows."""
-    query, job, raw_table, lookups = JOBS[table]
+    raw_table = "raw_weather" if table == live.STATION_HOURS else "raw_trips"
     complete = data_sets["awkward"]
     pieces = shuffled_pieces(Path(complete) / f"{raw_table}.parquet", 3)
     arrived = tmp_path / f"{raw_table}.parquet"
     arrived.mkdir()
     views = MartViews.over(spark, complete)
+    job = {
+        live.HOURLY_DEMAND: live.maintain_hourly_demand,
+        live.DAILY_REVENUE: partial(live.maintain_daily_zone_revenue, lookups=views),
+        live.STATION_HOURS: live.maintain_station_hours,
+        live.TRIP_WEATHER: partial(live.tag_trips_with_weather, lookups=views),
+    }[table]
 
     def deliver(*numbers):
         for number in numbers:
@@ -63,15 +65,15 @@ def scenario(spark, warehouse, data_sets, tmp_path, table):
     def run():
         with overridden(spark, {FILES_PER_BATCH.key: "1"}):
             stream = InputTables(spark, str(tmp_path)).stream(raw_table)
-        job(warehouse, stream, *(views[name] for name in lookups)).awaitTermination()
+        job(warehouse, stream).awaitTermination()
 
     def verify():
-        assert_same_table(Deployment(warehouse)[table], run_sql(sql_definitions()[query], complete))
+        assert_same_table(warehouse[table], run_sql(sql_definitions()[QUERIES[table]], complete))
 
     return deliver, run, verify
 
 
-@pytest.mark.parametrize("table", JOBS)
+@pytest.mark.parametrize("table", live.TABLES)
 def test_arrival_order_batches_and_restarts_do_not_matter(scenario):
     deliver, run, verify = scenario
     deliver(0)
@@ -82,18 +84,21 @@ def test_arrival_order_batches_and_restarts_do_not_matter(scenario):
     verify()
 
 
-@pytest.mark.parametrize("table", [live.HOURLY_DEMAND, live.DAILY_REVENUE, live.STATION_HOURS])
-def test_a_batch_that_is_replayed_after_its_merge_counts_once(monkeypatch, scenario):
+@pytest.mark.parametrize("table", live.TABLES)
+def test_a_batch_that_is_replayed_after_it_was_stored_counts_once(monkeypatch, scenario):
     deliver, run, verify = scenario
-    merge = PublishedTable.merge
 
-    def merge_then_stop(*arguments, **options):
-        merge(*arguments, **options)
-        raise OSError("stopped before the checkpoint was written")
+    def then_stop(store):
+        def stopping(*arguments, **options):
+            store(*arguments, **options)
+            raise OSError("stopped before the checkpoint was written")
+
+        return stopping
 
     deliver(0, 1, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PublishedTable, "merge", merge_then_stop)
+        patch.setattr(PublishedTable, "merge", then_stop(PublishedTable.merge))
+        patch.setattr(AppendOnlyTable, "append", then_stop(AppendOnlyTable.append))
         run()
     run()
     verify()
@@ -106,5 +111,21 @@ def test_state_stays_in_few_stores_whatever_the_shuffle_size(spark, warehouse, s
     with overridden(spark, {"spark.sql.shuffle.partitions": 500, STATE_PARTITIONS.key: 3}):
         run()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    state = spark.read.format("state-metadata").load(warehouse.stream_folder(table, "checkpoint"))
+    state = spark.read.format("state-metadata").load(warehouse.checkpoint(table))
     assert state.first()["numPartitions"] == 3
+
+
+def test_a_running_job_tags_trips_with_newly_published_weather(spark, warehouse, tmp_path):
+    arrived = tmp_path / "raw_trips.parquet"
+    arrived.mkdir()
+    stream = InputTables(spark, str(tmp_path)).stream("raw_trips")
+    job = live.tag_trips_with_weather(warehouse, stream, warehouse, every="100 milliseconds")
+    try:
+        for count, degrees in enumerate(["-5", "30"], start=1):
+            publish_hourly_weather(warehouse, raw_weather(spark, reading(temperature=degrees)))
+            write_parquet(tmp_path / "draft", schemas.RAW_TRIPS, [trip()])
+            (tmp_path / "draft").rename(arrived / f"{count}.parquet")
+            wait_for_rows(job, warehouse, live.TRIP_WEATHER, count)
+    finally:
+        job.stop()
+    assert tuples(warehouse[live.TRIP_WEATHER], "weather_category") == [("freezing",), ("hot",)]

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
@@ -194,7 +195,12 @@ def test_exported_rows_come_back_unchanged(spark, tmp_path, file_format):
 def test_one_chunk_can_be_exported_alone_but_never_over_a_folder(spark, tmp_path):
     target = tmp_path / "out"
     assert tuples(export_chunks(spark.range(10), ["id"], str(target), only=2), "id") == [(2,), (3,)]
-    assert [file.parent.name for file in target.rglob("*.snappy.parquet")] == ["chunk=2"]
+    on_disk = [
+        (file.parent.name, pq.read_metadata(file).row_group(0).column(0).compression, number)
+        for file in target.rglob("part-*")
+        for number in pq.read_table(file)["id"].to_pylist()
+    ]
+    assert sorted(on_disk) == [("chunk=2", "SNAPPY", 2), ("chunk=2", "SNAPPY", 3)]
     with pytest.raises(AnalysisException, match="already exists"):
         export_chunks(spark.range(10), ["id"], str(target))
 
