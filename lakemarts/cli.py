@@ -26,7 +26,7 @@ from lakemarts.quality.report import Check, checks_from_toml, quality_report
 from lakemarts.queries.catalog import all_queries
 from lakemarts.session import build_session, persisted
 from lakemarts.sources.exports import FORMAT_OPTIONS, export_chunks
-from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED
+from lakemarts.sources.feeds import TRIP_FEED, WEATHER_LAYOUT, weather_feed
 from lakemarts.sources.inputs import InputTables
 from lakemarts.sources.landing import trip_files, weather_files
 from lakemarts.sources.warehouse import Warehouse
@@ -42,9 +42,9 @@ BAD_STATUSES = ("failed", "fail", "error", "broken")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its report if it has one, and return the exit code."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lakemarts").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    report = options.command(build_session(settings=settings), options)
+    report = options.command(build_session(settings=dict(options.conf)), options)
     if report is None:
         return 0
     with persisted(report):
@@ -64,7 +64,7 @@ def load_weather(spark: SparkSession, options: Options) -> None:
     """Load the new pipe-delimited weather files of a landing folder into raw_weather."""
     arrivals = weather_files(spark, options.landing)
     warehouse = Warehouse(spark, options.warehouse)
-    ingest(warehouse, WEATHER_FEED, arrivals, options.every).awaitTermination()
+    ingest(warehouse, weather_feed(options.fields), arrivals, options.every).awaitTermination()
 
 
 def load_zones(spark: SparkSession, options: Options) -> None:
@@ -177,6 +177,13 @@ def _now(spark: SparkSession, options: Options) -> datetime:
     return options.now or spark.sql("SELECT localtimestamp()").first()[0]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _suite(name: str) -> Sequence[Check]:
     if name in SUITES:
         return SUITES[name]
@@ -200,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="lakemarts", description=__doc__)
     parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", action="append", type=_setting, default=[], help="a Spark setting: KEY=VALUE"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -211,10 +218,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     each = add(load_trips, stored, repeated)
-    each.add_argument("landing")
-    each.add_argument("--layout", choices=schemas.TRIP_LAYOUTS, default="text")
-    add(load_weather, stored, repeated).add_argument("landing")
-    add(load_zones, stored).add_argument("csv")
+    each.add_argument("landing", help="folder in which the files arrive")
+    each.add_argument("--layout", choices=schemas.TRIP_LAYOUTS, default="text", help="field types")
+    each = add(load_weather, stored, repeated)
+    each.add_argument("landing", help="folder in which the files arrive")
+    each.add_argument("--fields", type=int, default=WEATHER_LAYOUT.width, help="fields per line")
+    add(load_zones, stored).add_argument("csv", help="the lookup file")
 
     each = add(build, stored, sourced)
     each.add_argument("domain", choices=[*domains.DOMAIN_TABLES, "all"])

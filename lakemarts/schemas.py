@@ -78,7 +78,8 @@ TRIP_FIELDS = _schema(
     cbd_congestion_fee=DOUBLE,
 )
 
-# The layouts in which trip files are delivered.
+# The layouts in which trip files are delivered: all text, typed with the times as microseconds or
+# as timestamps, and the older one with fractional counts.
 TEXT_TRIP_FIELDS = _schema(**dict.fromkeys(TRIP_FIELDS.names, STRING))
 TIMED_TRIP_FIELDS = _retyped(TRIP_FIELDS, tpep_pickup_datetime=TIME, tpep_dropoff_datetime=TIME)
 LEGACY_TRIP_FIELDS = _retyped(

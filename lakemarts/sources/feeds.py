@@ -5,7 +5,8 @@ and otherwise holds its original text and the reason. A bad record never fails i
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def inspect_trips(landed: DataFrame) -> DataFrame:
     return landed.withColumns(converted | {"rejection": F.when(has_failed, first)})
 
 
-def inspect_weather(landed: DataFrame) -> DataFrame:
+def inspect_weather(landed: DataFrame, layout: DelimitedLayout = WEATHER_LAYOUT) -> DataFrame:
     """Cut the kept fields, as text, out of each line.
 
     Headers and empty lines are marked ``ignored``: they are neither loaded nor rejected. A line is
@@ -91,13 +92,11 @@ def inspect_weather(landed: DataFrame) -> DataFrame:
     """
     line, picked = F.col("line"), F.col("__picked")
     ignored = (F.col("line_no") == 1) | (line == "")
-    reason = F.when(WEATHER_LAYOUT.quotes_are_closed(line), "wrong field count").otherwise(
-        "unclosed quote"
-    )
+    reason = F.when(layout.quotes_are_closed(line), "wrong field count").otherwise("unclosed quote")
     rejection = F.when(~ignored & (F.size(picked) == 0), F.struct(line, reason.alias("reason")))
     return (
-        landed.withColumn("__picked", WEATHER_LAYOUT.pick(line))
-        .withColumns({"ignored": ignored, "rejection": rejection} | WEATHER_LAYOUT.values(picked))
+        landed.withColumn("__picked", layout.pick(line))
+        .withColumns({"ignored": ignored, "rejection": rejection} | layout.values(picked))
         .drop("__picked", "line")
     )
 
@@ -146,6 +145,12 @@ TRIP_FEED = Feed("raw_trips", "rejected_trips", inspect_trips)
 WEATHER_FEED = Feed("raw_weather", "rejected_weather", inspect_weather)
 
 
+def weather_feed(width: int) -> Feed:
+    """The weather feed for files with another number of fields, at the same positions."""
+    layout = replace(WEATHER_LAYOUT, width=width)
+    return replace(WEATHER_FEED, inspect=partial(inspect_weather, layout=layout))
+
+
 def _is_accepted(inspected: DataFrame) -> Column:
     passed = F.isnull("rejection")
     return passed & ~F.col("ignored") if "ignored" in inspected.columns else passed

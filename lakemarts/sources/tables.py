@@ -7,6 +7,7 @@ which is also what Spark's streaming checkpoints need.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -21,8 +22,11 @@ from pyspark.sql.types import StructType
 
 from lakemarts.folders import Location
 from lakemarts.operators.dedupe import deduplicate
-from lakemarts.operators.joins import rows_with_keys, rows_without_keys
+from lakemarts.operators.joins import broadcast_if_small, join_null_safe, shared_rows
 from lakemarts.schemas import require_columns
+from lakemarts.session import persisted
+
+logger = logging.getLogger(__name__)
 
 # Data folders, relative to their table, and the period that each holds.
 Folders = dict[str, int]
@@ -67,6 +71,7 @@ class AppendOnlyTable:
             draft = self.location / f"_{uuid.uuid4().hex}"
             rows.select(*self.schema.names).write.parquet(draft.uri)
             draft.move_to(load)
+            logger.info("appended %s", load.uri)
 
     def read(self) -> DataFrame:
         """All rows of all finished loads."""
@@ -89,6 +94,7 @@ class PublishedTable:
     partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
+        """Whether anything has been published yet."""
         return self._version_file(1).exists()
 
     def read(self) -> DataFrame:
@@ -128,18 +134,7 @@ class PublishedTable:
         version = self._current() if self.exists() else _Version(0, batch.schema, {})
         require_columns(batch.schema, version.schema, self.location.uri)
         arrived = self._write(batch.select(*version.schema.names))
-        folders = version.folders | arrived
-
-        if periods := self._periods_to_rewrite(version, arrived, key):
-            outdated = _within(folders if prefer else version.folders, periods)
-            candidates = self._read(version.schema, outdated)
-            if prefer:
-                survivors = deduplicate(candidates, key, prefer)
-            else:
-                winners = self._read(version.schema, _within(arrived, periods))
-                survivors = rows_without_keys(candidates, winners, key)
-            kept = {name: period for name, period in folders.items() if name not in outdated}
-            folders = kept | self._write(survivors)
+        folders = self._reconciled(version, arrived, key, prefer)
         self._commit(_Version(version.number + 1, version.schema, folders))
 
     def superseded_folders(self) -> list[str]:
@@ -149,19 +144,33 @@ class PublishedTable:
         folders = [name for write in writes for name in self._folders_of(f"data/{write}")]
         return [(self.location / name).uri for name in folders if name not in in_use]
 
-    def _periods_to_rewrite(
-        self, version: _Version, arrived: Folders, key: Sequence[str]
-    ) -> set[int]:
-        """The periods in which stored and new rows share a key, or that have too many folders."""
-        folder_counts = Counter(version.folders.values())
-        shared = set(folder_counts) & set(arrived.values())
-        if not shared or not self.partitioning:
-            return shared
-        stored = self._read(version.schema, _within(version.folders, shared))
-        new = self._read(version.schema, _within(arrived, shared))
-        periods = rows_with_keys(stored, new, key).select(self.partitioning.period()).distinct()
-        scattered = {period for period in shared if folder_counts[period] >= MAX_FOLDERS_PER_PERIOD}
-        return scattered | {period for (period,) in periods.collect()}
+    def _reconciled(
+        self, version: _Version, arrived: Folders, key: Sequence[str], prefer: Sequence[Column]
+    ) -> Folders:
+        """The stored and the arrived folders, with the periods rewritten in which keys collide."""
+        folders, folder_counts = version.folders | arrived, Counter(version.folders.values())
+        overlap = set(folder_counts) & set(arrived.values())
+        if not overlap:
+            return folders
+        period = self.partitioning.period() if self.partitioning else F.lit(_NO_PERIOD)
+        stored_keys, new_keys = (
+            self._read(version.schema, _within(side, overlap)).select(*key, period.alias("period"))
+            for side in (version.folders, arrived)
+        )
+        with persisted(shared_rows(stored_keys, new_keys)) as collisions:
+            periods = {each for (each,) in collisions.select("period").distinct().collect()}
+            periods |= {each for each in overlap if folder_counts[each] >= MAX_FOLDERS_PER_PERIOD}
+            if not periods:
+                return folders
+            outdated = _within(folders if prefer else version.folders, periods)
+            candidates = self._read(version.schema, outdated)
+            if prefer:
+                survivors = deduplicate(candidates, key, prefer)
+            else:
+                replaced = broadcast_if_small(collisions.select(*key))
+                survivors = join_null_safe(candidates, replaced, key, "left_anti")
+            kept = {name: folders[name] for name in folders if name not in outdated}
+            return kept | self._write(survivors)
 
     def _write(self, rows: DataFrame) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
@@ -194,6 +203,7 @@ class PublishedTable:
     def _commit(self, version: _Version) -> None:
         record = {"schema": version.schema.jsonValue(), "folders": version.folders}
         self._version_file(version.number).create_with_text(json.dumps(record))
+        logger.info("published version %d of %s", version.number, self.location.uri)
 
     def _latest_number(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last of very many."""

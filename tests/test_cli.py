@@ -42,6 +42,14 @@ def test_dropped_files_reach_the_dashboard(site, stored):
     ]
 
 
+def test_weather_files_may_have_another_width(spark, tmp_path):
+    lines = ["header", weather_line(234, station="wide"), weather_line(200, station="usual")]
+    (tmp_path / "a [1].psv").write_text("\n".join(lines))
+    assert run(tmp_path, "load-weather", tmp_path / "a [1].psv", "--fields", 234) == 0
+    loaded = Warehouse(spark, str(tmp_path / "warehouse"))["raw_weather"]
+    assert tuples(loaded, "station") == [("wide",)]
+
+
 def test_checks_set_the_exit_code(site, capsys):
     assert run(site, "check", "trips", "weather", "derived", "plausibility") == 0
     own = site / "own.toml"

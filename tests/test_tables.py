@@ -1,4 +1,4 @@
-"""Stored tables, seeds and exports."""
+"""Stored tables, seeds and exports. The malformed seeds are made up for the tests."""
 
 from pathlib import Path
 
