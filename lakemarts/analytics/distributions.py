@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions.arithmetic import is_finite, width_bucket
 from lakemarts.functions.geo import haversine_distance
-from lakemarts.functions.weather import DEFAULT_CATEGORY, hourly_category
-from lakemarts.models.pickups import per_hour, pickup_date, pickup_zone, starts_in_hour
-from lakemarts.models.trips import CARD, ROUTE, tip_rate
-from lakemarts.operators.joins import broadcast_if_small
+from lakemarts.models.pickups import per_hour, pickup_date, pickup_zone
+from lakemarts.models.trips import CARD, ROUTE
+from lakemarts.operators.counted import COPIES, copies
 from lakemarts.operators.quantiles import weighted_quantiles
 from lakemarts.operators.series import date_spine, generate_series, with_date_spine
 
@@ -95,22 +94,15 @@ def approx_daily_routes(trips: DataFrame) -> DataFrame:
 
 
 def tip_rate_quantiles(
-    trips: DataFrame, hourly_weather: DataFrame, percents: Sequence[int] = (25, 50, 75, 95)
+    trip_mart: DataFrame, percents: Sequence[int] = (25, 50, 75, 95)
 ) -> DataFrame:
     """Approximate quantiles of the tip rate under the weather of the pickup hour.
 
-    Only card trips count, because the meter does not record tips in cash. As in the trip-level
-    mart, a trip counts once per reading of its hour, and ``pair_count`` is the number of those
-    pairs; here the readings are a weight, so the pairs are never formed.
+    ``trip_mart`` is ``mart_trip_weather_detail`` or its counted form, and ``pair_count`` is its
+    number of rows. Only card trips take part, because the meter does not record tips in cash.
     """
-    category = hourly_category("precipitation_in", "temperature_f").alias("weather_category")
-    hours = broadcast_if_small(hourly_weather.groupBy("observation_hour", category).count())
-    tipped = trips.where((F.col("payment_type") == CARD) & is_finite(tip_rate()))
-    weighted = tipped.join(hours, starts_in_hour(trips, "observation_hour"), "left").select(
-        F.coalesce("weather_category", F.lit(DEFAULT_CATEGORY)).alias("weather_category"),
-        F.coalesce("count", F.lit(1)).alias("readings"),
-        tip_rate().alias("tip_rate"),
-    )
+    tipped = trip_mart.where((F.col("payment_type") == CARD) & is_finite("tip_rate"))
+    rates = tipped.select("weather_category", "tip_rate", copies(tipped))
     shares = {f"p{percent}": percent / 100 for percent in percents}
-    quantiles = weighted_quantiles(weighted, ["weather_category"], "tip_rate", "readings", shares)
+    quantiles = weighted_quantiles(rates, ["weather_category"], "tip_rate", COPIES, shares)
     return quantiles.withColumnRenamed("total_weight", "pair_count")

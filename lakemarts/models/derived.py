@@ -1,13 +1,14 @@
 """Cross-domain marts. They take only tables that the trips and weather domains publish."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts import schemas
 from lakemarts.functions.clock import iso_weekday
-from lakemarts.functions.weather import daily_category, hourly_category
+from lakemarts.functions.weather import DEFAULT_CATEGORY, daily_category, hourly_category
 from lakemarts.models.pickups import pickup_date, pickup_hour_of_day, starts_in_hour
 from lakemarts.models.trips import hourly_demand, tip_rate
+from lakemarts.operators.counted import COPIES
 from lakemarts.operators.joins import broadcast_if_small
 
 HOURLY_MEASURES = ("temperature_f", "precipitation_in", "wind_speed_mph", "relative_humidity_pct")
@@ -33,15 +34,25 @@ def mart_hourly_demand_vs_temperature(trips: DataFrame, hourly_weather: DataFram
 
 def mart_trip_weather_detail(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
     """Every trip with calendar fields, its tip rate and the weather of its pickup hour."""
-    described = with_hourly_weather(trips, hourly_weather).withColumns(
+    paired = with_hourly_weather(trips, hourly_weather)
+    return _described(paired).select(*schemas.MART_TRIP_WEATHER_DETAIL.names)
+
+
+def counted_trip_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+    """:func:`mart_trip_weather_detail` without its four measures, as a counted table.
+
+    A trip has one row for each category among its hour's readings, and ``_copies`` says how many
+    readings those are. So it has five rows at most, however crowded its hour is.
+    """
+    hours = broadcast_if_small(hourly_weather.groupBy("observation_hour", _category()).count())
+    counted = trips.join(hours, starts_in_hour(trips, "observation_hour"), "left").withColumns(
         {
-            "trip_date": pickup_date(trips),
-            "pickup_hour": pickup_hour_of_day(trips),
-            "day_of_week": iso_weekday(pickup_date(trips)),
-            "tip_rate": tip_rate(),
+            "weather_category": F.coalesce("weather_category", F.lit(DEFAULT_CATEGORY)),
+            COPIES: F.coalesce("count", F.lit(1)),
         }
     )
-    return described.select(*schemas.MART_TRIP_WEATHER_DETAIL.names)
+    names = [name for name in schemas.MART_TRIP_WEATHER_DETAIL.names if name not in HOURLY_MEASURES]
+    return _described(counted).select(*names, COPIES)
 
 
 def with_hourly_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
@@ -54,5 +65,20 @@ def with_hourly_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFram
     return (
         trips.join(weather, starts_in_hour(trips, "observation_hour"), "left")
         .drop("observation_hour")
-        .withColumn("weather_category", hourly_category("precipitation_in", "temperature_f"))
+        .withColumn("weather_category", _category())
+    )
+
+
+def _category() -> Column:
+    return hourly_category("precipitation_in", "temperature_f").alias("weather_category")
+
+
+def _described(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            "trip_date": pickup_date(trips),
+            "pickup_hour": pickup_hour_of_day(trips),
+            "day_of_week": iso_weekday(pickup_date(trips)),
+            "tip_rate": tip_rate(),
+        }
     )

@@ -101,3 +101,8 @@ class MartViews:
     @cached_property
     def mart_trip_weather_detail(self) -> DataFrame:
         return derived.mart_trip_weather_detail(self.valid_trips, self.fct_weather_hourly)
+
+    @cached_property
+    def counted_trip_weather(self) -> DataFrame:
+        """``mart_trip_weather_detail`` for counting, without its pairs of trips and readings."""
+        return derived.counted_trip_weather(self.valid_trips, self.fct_weather_hourly)

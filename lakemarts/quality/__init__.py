@@ -2,4 +2,6 @@
 
 A check returns the rows that break its rule, so it passes when there are none. A comparison with
 null breaks no rule unless the check says so. :mod:`lakemarts.quality.report` runs many at once.
+
+All checks but those on neighbouring rows also take a table of :mod:`lakemarts.operators.counted`.
 """

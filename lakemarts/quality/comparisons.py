@@ -8,6 +8,7 @@ from pyspark.sql.types import FractionalType
 
 from lakemarts.functions import exact_column
 from lakemarts.operators.columns import columns_except
+from lakemarts.operators.counted import COPIES, copies
 from lakemarts.operators.joins import rows_without_keys
 
 A_MINUS_B = "a_minus_b"
@@ -34,7 +35,7 @@ def relationships_where(
 
 def cardinality_equality(rows: DataFrame, column: str, to: DataFrame, field: str) -> DataFrame:
     """Each value, with its ``num_rows`` on a side, that is not equally frequent on the other."""
-    sides = _stacked(rows.select(column), to.select(F.col(field).alias(column)))
+    sides = _stacked(rows.select(column, copies(rows)), to.select(field, copies(to)))
     counts = _count_sides(sides, [column])
     uneven = counts.where(~F.equal_null("count_a", "count_b"))
     return uneven.select(
@@ -79,9 +80,10 @@ def equality(
     if compare_columns and exclude_columns:
         raise ValueError("give either the columns to compare or those to exclude, not both")
     if not compare_columns:
-        compare_columns = columns_except(rows, exclude_columns)
-        unshared = columns_except(rows, [*to.columns, *exclude_columns])
-        unshared += columns_except(to, [*rows.columns, *exclude_columns])
+        ignored = [*exclude_columns, COPIES]
+        compare_columns = columns_except(rows, ignored)
+        unshared = columns_except(rows, [*to.columns, *ignored])
+        unshared += columns_except(to, [*rows.columns, *ignored])
         if unshared:
             raise ValueError(f"only one of the tables has the columns {unshared}")
 
@@ -109,7 +111,7 @@ def equality_failures() -> Column:
 
 
 def _paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    sides = _stacked(a.select(*group_by), b.select(*group_by))
+    sides = _stacked(a.select(*group_by, copies(a)), b.select(*group_by, copies(b)))
     if not group_by:
         return _count_sides(sides, [])
     # Grouping by the side as well keeps a key with a null apart from its like on the other side.
@@ -128,5 +130,6 @@ def _count_sides(
     """Each key's number of rows on both sides; null for a side that has none."""
     in_a = F.col("__in_a")
     return sides.groupBy(*keys).agg(
-        F.sum(F.when(in_a, 1)).alias(f"{prefix}a"), F.sum(F.when(~in_a, 1)).alias(f"{prefix}b")
+        F.sum(F.when(in_a, copies(sides))).alias(f"{prefix}a"),
+        F.sum(F.when(~in_a, copies(sides))).alias(f"{prefix}b"),
     )

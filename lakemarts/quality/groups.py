@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions import ColumnOrName
 from lakemarts.functions.clock import MICROS_PER_HOUR, add_periods, to_epoch_micros, wall_clock
+from lakemarts.operators.counted import count_rows
 
 GroupBy = Sequence[ColumnOrName]
 
@@ -22,7 +23,7 @@ def unique(rows: DataFrame, column: str) -> DataFrame:
 
 def unique_combination_of_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination that repeats, with its ``n_records``. Here nulls are equal."""
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("n_records"))
+    counted = rows.groupBy(*columns).agg(count_rows(rows).alias("n_records"))
     return counted.where(F.col("n_records") > 1)
 
 
@@ -32,7 +33,7 @@ def at_least_one(rows: DataFrame, column: str, group_by: GroupBy = ()) -> DataFr
     Without groups, an empty table fails too.
     """
     groups = rows.groupBy(*group_by).agg(
-        F.count("*").alias("n_records"), F.count(column).alias("__filled")
+        count_rows(rows).alias("n_records"), F.count(column).alias("__filled")
     )
     return groups.where(F.col("__filled") == 0).drop("__filled")
 
@@ -52,8 +53,8 @@ def not_null_proportion(
     rows: DataFrame, column: str, at_least: float, at_most: float = 1.0, group_by: GroupBy = ()
 ) -> DataFrame:
     """Groups whose ``not_null_proportion`` lies outside the inclusive bounds."""
-    share = F.try_divide(F.count(column), F.count("*")).alias("not_null_proportion")
-    groups = rows.groupBy(*group_by).agg(share)
+    share = F.try_divide(count_rows(rows, F.isnotnull(column)), count_rows(rows))
+    groups = rows.groupBy(*group_by).agg(share.alias("not_null_proportion"))
     return groups.where(~F.col("not_null_proportion").between(at_least, at_most))
 
 
@@ -89,7 +90,7 @@ def source_freshness(
     age = (to_epoch_micros(wall_clock(now)) - to_epoch_micros(latest)) / MICROS_PER_HOUR
     status = F.when(age <= warn_hours, "pass").when(age <= error_hours, "warn").otherwise("error")
     return rows.agg(
-        F.count("*").alias("row_count"),
+        count_rows(rows).alias("row_count"),
         latest.alias("last_loaded_at"),
         age.alias("age_hours"),
         status.alias("status"),

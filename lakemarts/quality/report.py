@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemarts.operators.counted import count_rows
 from lakemarts.operators.series import constant_rows
 from lakemarts.quality import comparisons, groups, rows, sequences
 from lakemarts.sources import Tables
@@ -23,8 +24,9 @@ logger = logging.getLogger(__name__)
 class Rule:
     """A kind of check.
 
-    ``failures`` aggregates the result of ``find`` to one number. ``condition`` marks the bad rows
-    of the checked table, for rules that can tell from the row alone.
+    ``find`` returns what breaks the rule. With ``counts_bad_rows``, those are rows of the checked
+    table and each is a failure; otherwise ``failures`` aggregates them to a number. ``condition``
+    marks the bad rows, for rules that can tell from the row alone.
     """
 
     find: Callable[..., DataFrame]
@@ -175,10 +177,7 @@ def _report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> Dat
     """The report rows of checks that are answered by one aggregation."""
     first = checks[0]
     try:
-        if _shares_a_pass(first):
-            source, counts = tables[first.table], [F.count_if(c.condition()) for c in checks]
-        else:
-            source, counts = first.find(tables), [F.ifnull(RULES[first.rule].failures(), F.lit(0))]
+        source, counts = _failure_counts(tables, checks)
         outcomes = source.agg(F.array(*map(_outcome, checks, counts)).alias("outcomes"))
         return outcomes.select(F.inline("outcomes"))
     except (AnalysisException, FileNotFoundError, KeyError) as error:
@@ -189,6 +188,17 @@ def _report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> Dat
         return constant_rows(spark, failures=[None]).select(unknown).select("outcome.*")
 
 
+def _failure_counts(tables: Tables, checks: Sequence[Check]) -> tuple[DataFrame, list[Column]]:
+    """The rows to aggregate, and for each check the aggregate that gives its failures."""
+    first, rule = checks[0], RULES[checks[0].rule]
+    if _shares_a_pass(first):
+        table = tables[first.table]
+        return table, [count_rows(table, check.condition()) for check in checks]
+    found = first.find(tables)
+    failures = count_rows(found) if rule.counts_bad_rows else rule.failures()
+    return found, [F.coalesce(failures, F.lit(0))]
+
+
 def _outcome(check: Check, failures: Column) -> Column:
     return F.struct(
         F.lit(check.table).alias("table_name"),

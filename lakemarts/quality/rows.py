@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemarts.operators.counted import count_rows
+
 
 def is_missing(column: str) -> Column:
     """The condition of :func:`not_null`."""
@@ -74,7 +76,7 @@ def is_unlisted(column: str, values: Sequence[Any]) -> Column:
 def accepted_values(rows: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
     """Each value that is not on the list, with its number of rows as ``n_records``."""
     unlisted = rows.where(is_unlisted(column, values))
-    return unlisted.groupBy(column).agg(F.count("*").alias("n_records"))
+    return unlisted.groupBy(column).agg(count_rows(rows).alias("n_records"))
 
 
 def is_listed(column: str, values: Sequence[Any]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.functions.clock import add_periods, day_start
+from lakemarts.operators.counted import require_uncounted
 from lakemarts.operators.ordering import with_neighbour
 
 # How a range's upper bound must compare with the next lower bound, for each policy on gaps.
@@ -26,7 +27,7 @@ def sequential_values(
     A group's first value passes, and every repeat fails.
     """
     previous = f"previous_{column}"
-    values = rows.select(*group_by, column).where(F.isnotnull(column))
+    values = require_uncounted(rows).select(*group_by, column).where(F.isnotnull(column))
     paired = with_neighbour(values, column, [column], previous, group_by=group_by)
     if datepart is None:
         return paired.where(F.col(column) != F.col(previous) + interval)
@@ -51,7 +52,7 @@ def mutually_exclusive_ranges(
     if gaps not in GAP_POLICIES:
         raise ValueError(f"gaps must be one of {list(GAP_POLICIES)}, got {gaps!r}")
     group_by = [partition_by] if partition_by else []
-    ranges = rows.select(
+    ranges = require_uncounted(rows).select(
         *group_by, F.expr(lower).alias("lower_bound"), F.expr(upper).alias("upper_bound")
     )
     start, end, next_start = map(F.col, ("lower_bound", "upper_bound", "__next.lower_bound"))

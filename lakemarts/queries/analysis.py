@@ -73,8 +73,7 @@ def approx_daily_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_rate_quantiles_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of card tip rates under the weather of the pickup hour."""
-    views = MartViews.over(spark, data_dir)
-    return distributions.tip_rate_quantiles(views.valid_trips, views.fct_weather_hourly)
+    return distributions.tip_rate_quantiles(MartViews.over(spark, data_dir).counted_trip_weather)
 
 
 def zone_weather_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def derived_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         "mart_trip_demand_weather": views.zone_day_weather,
         "mart_hourly_demand_vs_temperature": views.mart_hourly_demand_vs_temperature,
-        "mart_trip_weather_detail": views.mart_trip_weather_detail,
+        "mart_trip_weather_detail": views.counted_trip_weather,
     }
     return quality_report(spark, tables, suites.DERIVED_CHECKS)
 
@@ -140,15 +140,15 @@ def check_trip_id_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the weather join has multiplied, with their number of rows on each side."""
     views = MartViews.over(spark, data_dir)
     return comparisons.cardinality_equality(
-        views.valid_trips, "trip_id", views.mart_trip_weather_detail, "trip_id"
+        views.valid_trips, "trip_id", views.counted_trip_weather, "trip_id"
     )
 
 
 def check_equal_zone_rowcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup zone's rows in the fact table and in the trip-level mart."""
     views = MartViews.over(spark, data_dir)
-    facts = views.valid_trips.select(pickup_zone())
-    mart = views.mart_trip_weather_detail.select(pickup_zone())
+    facts = views.valid_trips.select("*", pickup_zone())
+    mart = views.counted_trip_weather.select("*", pickup_zone())
     return comparisons.equal_rowcount(facts, mart, ["zone_id"])
 
 

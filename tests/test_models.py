@@ -8,8 +8,19 @@ import pytest
 from lakemarts import schemas
 from lakemarts.analytics import daily_panels, hourly_panels
 from lakemarts.models.weather import Station, newest_reading_first
+from lakemarts.operators.counted import COPIES, count_rows
 from lakemarts.plans.views import MartViews
-from tests.support import at, frame, raw_trips, raw_weather, reading, trip, tuples, values
+from tests.support import (
+    assert_same_table,
+    at,
+    frame,
+    raw_trips,
+    raw_weather,
+    reading,
+    trip,
+    tuples,
+    values,
+)
 
 ZONES = [(1, "North", "Twin", "EWR"), (2, "North", "Twin", "Airports"), (3, "South", "Dock", "N/A")]
 
@@ -100,6 +111,13 @@ def test_trip_mart_repeats_a_trip_per_reading_and_keeps_one_without(views):
     ]
 
 
+def test_the_counted_trip_mart_stands_for_the_real_one(spark, data_sets):
+    awkward = MartViews.over(spark, data_sets["awkward"])
+    counted, mart = awkward.counted_trip_weather, awkward.mart_trip_weather_detail
+    columns = [name for name in counted.columns if name != COPIES]
+    assert_same_table(*(t.groupBy(*columns).agg(count_rows(t).alias("n")) for t in (counted, mart)))
+
+
 def test_daily_fare_is_a_mean_of_zone_means(views):
     trips = [trip(fare_amount=10.0)] * 3 + [trip(fare_amount=20.0, pulocationid=2)]
     assert values(daily_panels.daily_trip_summary(views(trips).zone_days), "avg_fare") == [15.0]

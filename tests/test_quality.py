@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from lakemarts.operators.counted import COPIES
 from lakemarts.quality import comparisons, groups, rows, sequences
 from lakemarts.quality.report import RULES, Check, checks_from_toml, list_violations, quality_report
 from tests.support import at, frame, tuples
@@ -23,6 +24,10 @@ def grouped(spark):
     return frame(spark, "g string, v int", cells)
 
 
+def counted(table):
+    return table.groupBy(*table.columns).count().withColumnRenamed("count", COPIES)
+
+
 def test_not_null(numbers):
     assert tuples(rows.not_null(numbers(1, None, None), "v")) == [(None,), (None,)]
 
@@ -216,10 +221,14 @@ def test_missing_dates_cover_any_span(spark):
     assert missing() == []
 
 
-def test_report_measures_the_failures_of_every_rule(spark, numbers, grouped):
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_report_measures_the_failures_of_every_rule(spark, numbers, grouped, is_counted):
     overlapping = [(date(2026, 1, day), date(2026, 1, 9)) for day in (1, 4)]
     spans = frame(spark, "d date, e date", overlapping)
-    tables = {"t": grouped, "other": numbers(1, 1, 8), "spans": spans}
+    tables = {"t": grouped, "other": numbers(1, 1, 8)}
+    if is_counted:
+        tables = {name: counted(table) for name, table in tables.items()}
+    tables |= {"plain": grouped, "spans": spans}
     against = {"to": "other", "field": "v"}
     expected = [
         (Check("t", "not_null", "v"), 2),
@@ -240,7 +249,7 @@ def test_report_measures_the_failures_of_every_rule(spark, numbers, grouped):
         (Check("t", "equal_rowcount", options={"to": "other"}), 4),
         (Check("other", "fewer_rows_than", options={"to": "t"}), 0),
         (Check("t", "equality", options={"to": "other", "compare_columns": ["v"]}), 6),
-        (Check("t", "sequential_values", "v"), 2),
+        (Check("plain", "sequential_values", "v"), 2),
         (Check("spans", "mutually_exclusive_ranges", options={"lower": "d", "upper": "e"}), 1),
         (Check("spans", "missing_dates", "d"), 2),
     ]
@@ -251,6 +260,20 @@ def test_report_measures_the_failures_of_every_rule(spark, numbers, grouped):
     )
 
 
+def test_counted_rows_give_the_figures_of_the_rows_they_stand_for(grouped):
+    checks = [
+        lambda table: groups.unique(table, "v"),
+        lambda table: groups.not_null_proportion(table, "v", 1.0, group_by=["g"]),
+        lambda table: rows.accepted_values(table, "v", [2]),
+        lambda table: comparisons.equal_rowcount(table, grouped, ["g"]),
+        lambda table: comparisons.equality(table, grouped),
+    ]
+    for check in checks:
+        assert tuples(check(counted(grouped))) == tuples(check(grouped))
+    with pytest.raises(ValueError, match="ordinary rows"):
+        sequences.sequential_values(counted(grouped), "v")
+
+
 def test_thresholds_must_be_exceeded(spark, numbers):
     checks = [
         Check("t", "not_null", "v", warn_above=warn, error_above=error, name=status)

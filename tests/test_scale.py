@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lakemarts import schemas
 from lakemarts.models.trips import fct_trips
 from lakemarts.operators.joins import broadcast_if_small, rows_without_keys
 from lakemarts.operators.ordering import with_position
@@ -16,7 +17,16 @@ from lakemarts.queries.catalog import all_queries
 from lakemarts.session import materialized, run_together, scratch_folder
 from lakemarts.settings import BROADCAST_LIMIT_BYTES, overridden
 from lakemarts.sources.inputs import InputTables
-from tests.support import assert_same_table, micros, plan_of, raw_trips, trip
+from tests.support import (
+    assert_same_table,
+    micros,
+    plan_of,
+    raw_trips,
+    reading,
+    trip,
+    tuples,
+    write_parquet,
+)
 
 QUERIES = all_queries()
 
@@ -101,6 +111,24 @@ def test_a_long_run_of_ties_is_numbered_by_many_tasks(spark):
     assert extent == (80_000, 1, 80_000)
 
 
+def test_a_crowded_hour_is_counted_without_forming_its_pairs(spark, tmp_path):
+    size = 100_000
+    write_parquet(tmp_path / "raw_trips.parquet", schemas.RAW_TRIPS, [trip()] * size)
+    rain = reading(precipitation="T")
+    write_parquet(tmp_path / "raw_weather.parquet", schemas.RAW_WEATHER, [rain] * size)
+
+    def result(name, *columns):
+        return tuples(QUERIES[name](spark, str(tmp_path)), *columns)
+
+    assert result("check_equal_zone_rowcounts", "count_b") == [(size**2,)]
+    assert result("check_trip_id_cardinality", "num_rows") == [(size,), (size**2,)]
+    assert result("tip_rate_quantiles_by_weather", "pair_count", "p50") == [(size**2, 0.2)]
+    assert result("rainy_day_drilldown", "trip_count") == [(size**3,)]
+    assert result("rain_effect_by_hour", "raining") == [(size,)]
+    assert result("payment_mix_by_weather", "credit_card_pct") == [(100,)]
+    assert sum(failures for (failures,) in result("derived_check_suite", "failures")) == 2
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialized(spark.range(3)).inputFiles())
