@@ -1,5 +1,6 @@
 """Run a configured list of checks and report on each."""
 
+import inspect
 import logging
 import tomllib
 from collections import defaultdict
@@ -87,6 +88,10 @@ class Check:
     def __post_init__(self) -> None:
         if self.rule not in RULES:
             raise ValueError(f"unknown rule {self.rule!r}; choose from {sorted(RULES)}")
+        try:
+            inspect.signature(RULES[self.rule].find).bind(self.table, **self._arguments())
+        except TypeError as error:
+            raise ValueError(f"bad options for {self.rule} on {self.table}: {error}") from None
 
     def labels(self) -> list[Column]:
         """The ``check_name`` and ``column_name`` under which the check is reported."""

@@ -311,6 +311,10 @@ def test_checks_come_from_toml():
     ]
     with pytest.raises(ValueError, match="unknown rule"):
         checks_from_toml(text.replace("accepted_range", "plausible"))
+    with pytest.raises(ValueError, match="maximum"):
+        checks_from_toml(text.replace("max_value", "maximum"))
+    with pytest.raises(ValueError, match="column"):
+        checks_from_toml(text.replace('column = "v"', ""))
 
 
 def test_violations_list_a_row_once_per_failed_check(numbers, grouped):
