@@ -47,12 +47,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_with_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create a new file that appears with all of its content or not at all."""
         draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -202,7 +202,7 @@ class PublishedTable:
 
     def _commit(self, version: _Version) -> None:
         record = {"schema": version.schema.jsonValue(), "folders": version.folders}
-        self._version_file(version.number).create_with_text(json.dumps(record))
+        self._version_file(version.number).create(json.dumps(record).encode())
         logger.info("published version %d of %s", version.number, self.location.uri)
 
     def _latest_number(self) -> int:
