@@ -209,7 +209,10 @@ def _cached_encoder(definition: str) -> FragmentCache:
     def encode(fragment: str) -> bytes:
         ids = []
         for word, is_special in vocabulary.words(fragment):
-            ids += [vocabulary.added[word]] if is_special else encoder.feed(word) + encoder.end_word()
+            if is_special:
+                ids.append(vocabulary.added[word])
+            else:
+                ids += encoder.feed(word) + encoder.end_word()
         return array("I", ids).tobytes()
 
     return FragmentCache(vocabulary, lambda fragments: map(encode, fragments))

@@ -66,7 +66,7 @@ class CoverTree:
 
 
 def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np.ndarray:
-    """Whether each point of ``left`` has a cosine of at least ``min_cosine`` with each of ``right``.
+    """Whether each point of ``left`` reaches ``min_cosine`` with each point of ``right``.
 
     Both trees are descended together. Two nodes are dropped if even their nearest possible points
     are too far apart, and accepted whole if even their furthest are close enough.

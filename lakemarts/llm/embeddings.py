@@ -1,7 +1,5 @@
 """Exact near-duplicate detection among embeddings, by cosine similarity."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,7 +37,8 @@ def with_cosine_components(
 
     A null ``within``, and a vector that is null, empty, zero or holds a null or non-finite number,
     links with nothing and is its own component. Repeated rows all stay and link with each other. A
-    row without id takes part but never names a component. Columns with the three names are replaced.
+    row without id takes part but never names a component. Columns with the three names are
+    replaced, and an empty table stays empty.
     """
     if not -1 <= min_cosine <= 1 or vectors_per_tree < 1:
         raise ValueError("a cosine lies between -1 and 1, and a tree needs a vector")
@@ -61,10 +60,15 @@ def with_cosine_components(
             values.alias("vector"),
         )
         .groupBy("digest", "space")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
+        )
     )
     orthant = F.transform(F.slice("vector", 1, _ORTHANT_AXES), lambda x: x > 0)
-    classes = with_position(distinct.withColumn("orthant", orthant), ["space", "orthant", "digest"], "node")
+    order = ["space", "orthant", "digest"]
+    classes = with_position(distinct.withColumn("orthant", orthant), order, "node")
     links = _links(classes, min_cosine, vectors_per_tree)
     found = with_components(classes.select("node", "digest", "first_id", "copies"), links)
     found = stored(found.select(F.struct("digest", "n_links", "component_id").alias("__class")))
@@ -133,7 +137,7 @@ def _build_tree(rows: pa.Table) -> pa.Table:
 def _traverse(pair: pa.Table, min_cosine: float) -> pa.Table:
     def unpacked(row: dict) -> tuple[CoverTree, Members]:
         points = np.frombuffer(row["points"]).reshape(-1, len(row["centre"]))
-        members = Members(*map(partial(np.frombuffer, dtype=np.int64), (row["members"], row["copies"])))
+        members = Members(*(np.frombuffer(row[name], np.int64) for name in ("members", "copies")))
         return CoverTree(points, np.frombuffer(row["nodes"], NODE)), members
 
     trees, members = zip(*map(unpacked, pair.to_pylist()))

@@ -80,7 +80,9 @@ def text_classes(
     threshold = as_fraction(similarity)
     prepare_workers(documents.sparkSession)
     rows = documents.select(
-        F.col(doc_id).cast("long").alias("id"), _digest(text).alias("digest"), F.col(text).alias("text")
+        F.col(doc_id).cast("long").alias("id"),
+        _digest(text).alias("digest"),
+        F.col(text).alias("text"),
     )
     copies = stored(
         rows.groupBy("digest").agg(
@@ -98,13 +100,15 @@ def text_classes(
         rows.drop("id"),
         copies.agg(F.sum("bytes")).first()[0],
         lambda block: joined(sets_of(block), np.uint64),
-        lambda block, grades_of: _matrix_rows(block["digest"], sets_of(block), grades_of, threshold),
+        lambda block, grader: _matrix_rows(block["digest"], sets_of(block), grader, threshold),
         _MATRIX_ROWS,
         block_bytes,
     )
-    matrix = stored(matrix.join(copies, "digest").withColumn("node", F.monotonically_increasing_id()))
+    matrix = stored(
+        matrix.join(copies, "digest").withColumn("node", F.monotonically_increasing_id())
+    )
     candidates = matrix.where("anchor IS NOT NULL").withColumn("probes", _probes(threshold))
-    classes = matrix.select("node", "digest", "first_id", "copies", F.col("size").alias("n_shingles"))
+    classes = matrix.selectExpr("node", "digest", "first_id", "copies", "size AS n_shingles")
     return with_components(classes, jaccard_links(candidates, threshold, sets_per_block))
 
 
@@ -156,7 +160,7 @@ def _matrix_rows(
 def _probes(threshold: Fraction) -> Column:
     """For each shingle of the prefix, the largest partner that may have it as first common one.
 
-    The overlap is then at most the rest of the set from there on, and must be t/(1+t) of both sizes.
+    The overlap is then at most the set from there on, and must be t/(1+t) of the two sizes.
     """
     top, bottom = threshold.as_integer_ratio()
     rest = f"(size * {top} + {bottom - 1}) DIV {bottom} + cardinality(prefix) - 1 - position"

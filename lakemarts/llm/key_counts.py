@@ -86,7 +86,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     by_key = np.ceil(_GRADES_PER_DOUBLING * np.log2(totals)).clip(max=0xFF).astype(np.uint8)
     grades = np.empty(len(keys), np.uint8)
     grades[order] = np.repeat(by_key, np.diff(runs))
-    return questions.select(["asker", "counter"]).append_column("grades", to_binary(grades, offsets))
+    addresses = questions.select(["asker", "counter"])
+    return addresses.append_column("grades", to_binary(grades, offsets))
 
 
 def _without_recent_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

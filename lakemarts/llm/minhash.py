@@ -41,7 +41,7 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def keys(self, elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A row of 64-bit band keys for each non-empty set ``elements[offsets[i]:offsets[i+1]]``."""
+        """A row of 64-bit band keys for each of the non-empty sets that ``offsets`` delimits."""
         values = mix(elements).astype(np.uint32)
         seeds = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64))
         keys = np.empty((len(offsets) - 1, self.bands), np.uint64)
@@ -54,7 +54,7 @@ class Banding:
 
 
 def window_minima(hashes: np.ndarray, window: int, shingle_words: int) -> np.ndarray:
-    """The least shingle hash of every ``window`` consecutive words, by the position of the first."""
+    """The least shingle hash of every ``window`` consecutive words, by their first position."""
     minima, covered = run_hashes(hashes, shingle_words), 1
     while (step := min(covered, window - shingle_words + 1 - covered)) > 0:
         minima = np.minimum(minima[:-step], minima[step:])

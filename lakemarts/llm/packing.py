@@ -123,7 +123,8 @@ class _Filler:
         start = 0
         while start < size:
             length = min(size - start, self._capacity - self._offset)
-            yield document, start, length, self._sequence, self._offset, score if self._offset else None
+            retrieved_with = score if self._offset else None
+            yield document, start, length, self._sequence, self._offset, retrieved_with
             start += length
             self._offset += length
             if self._offset == self._capacity:
@@ -153,11 +154,12 @@ def _piece_rows(
 @lru_cache(maxsize=1)
 def _cached_tokenizer(definition: str) -> FragmentCache:
     vocabulary = Vocabulary(definition)
+    tokenizer = vocabulary.tokenizer
 
     def encode(fragments: list[str]) -> Iterator[bytes]:
         for at in range(0, len(fragments), _FRAGMENTS_PER_CALL):
             some = fragments[at : at + _FRAGMENTS_PER_CALL]
-            found = vocabulary.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             packed = np.array(found.ids, np.uint32).tobytes()
             edges = 4 * np.searchsorted(found.word_ids, np.arange(len(some) + 1))
             yield from (packed[start:stop] for start, stop in pairwise(edges.tolist()))

@@ -62,12 +62,9 @@ def remove_repeated_passages(
     cut = F.arrow_udf(_without_spans, "string")(F.when(is_cut, F.col(text)), "__spans")
     removed = F.coalesce("__spans", F.array())
     total = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
-    return (
-        documents.drop(*found.columns)
-        .join(found, matches, "left")
-        .withColumns({text: F.coalesce(cut, text), "removed_words": total, "removed_spans": removed})
-        .drop(*found.columns)
-    )
+    changed = {text: F.coalesce(cut, text), "removed_words": total, "removed_spans": removed}
+    rows = documents.drop(*found.columns).join(found, matches, "left")
+    return rows.withColumns(changed).drop(*found.columns)
 
 
 def repeated_passages(
@@ -292,8 +289,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
             position = right
         return b"".join(kept) + data[position : offsets[row + 1]]
 
-    rows = enumerate(spans.to_pylist())
-    return pa.array([removed and cut(row, removed) for row, removed in rows], pa.binary()).view("utf8")
+    results = [removed and cut(row, removed) for row, removed in enumerate(spans.to_pylist())]
+    return pa.array(results, pa.binary()).view(pa.string())
 
 
 def _lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -1,5 +1,7 @@
 """Ready-made corpus jobs. Each takes a session and a folder of ``<table>.parquet`` inputs."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def sql_definition(name: str) -> str:
+    """A DuckDB statement that gives the result of the job of this name, without regard to scale."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     documents = read_table(spark, data_dir, "documents")
     pieces = pack_by_retrieval(documents, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "score")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "score"
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +70,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("refers_to_page_id").alias("refers_to"),
         )
 
-    responses = listed("response", "payload binary", F.octet_length("payload"), F.sha2("payload", 256))
+    responses = listed(
+        "response", "payload binary", F.octet_length("payload"), F.sha2("payload", 256)
+    )
     revisits = listed(
         "revisit",
         "payload_digest string, http_headers map<string, string>",

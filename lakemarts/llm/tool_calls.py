@@ -41,9 +41,8 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
     """
     rows = messages.select(*(F.col(name).cast(kind) for name, kind in MESSAGES.items()))
     rows = rows.withColumn("key", F.unhex(F.md5(F.to_json(F.struct(*MESSAGES)))))
-    rows = stored(
-        rows.groupBy("key").agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in MESSAGES))
-    )
+    content = (F.first(name).alias(name) for name in MESSAGES)
+    rows = stored(rows.groupBy("key").agg(F.count("*").alias("copies"), *content))
     calls = rows.select("key", "conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
     calls = calls.select("key", "conv_id", "turn", "place", "call.*")
     links = stored(_links(rows, calls))
@@ -94,8 +93,8 @@ def _links(rows: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _calls_by_message(calls: DataFrame, links: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """The ``id``, ``json`` and ``problems`` of each message's calls, in topological order."""
-    needs = F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE)))
-    calls = calls.withColumn("needs", needs)
+    references = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE))
+    calls = calls.withColumn("needs", F.array_distinct(references))
     unmet = (
         calls.select("key", "place", "conv_id", "turn", F.explode("needs").alias("id"))
         .join(links, ["conv_id", "id"], "left")
@@ -107,16 +106,21 @@ def _calls_by_message(calls: DataFrame, links: DataFrame, tools: Mapping[str, Sc
     is_first = F.expr("call.key = key AND call.place = place")
     has_result = F.coalesce(is_first & F.col("result").isNotNull(), F.lit(False))
     parsed = F.col("parsed")
-    problems = F.array(
-        F.when(F.col("id").isNull(), "no id").when(~is_first, "repeated id").when(~has_result, "no result"),
-        F.when(parsed.isNull(), "malformed arguments"),
+    unlinked = (
+        F.when(F.col("id").isNull(), "no id")
+        .when(~is_first, "repeated id")
+        .when(~has_result, "no result")
+    )
+    invalid = (F.when(F.col("name") == name, violations(parsed, tools[name])) for name in tools)
+    problems = F.concat(
+        F.array(unlinked, F.when(parsed.isNull(), "malformed arguments")),
+        F.coalesce(*invalid, F.array(F.lit("unknown tool"))),
     )
-    against_schema = [F.when(F.col("name") == name, violations(parsed, tools[name])) for name in tools]
     call = F.struct(
         "place",
         "id",
         "needs",
-        F.concat(problems, F.coalesce(*against_schema, F.array(F.lit("unknown tool")))).alias("problems"),
+        problems.alias("problems"),
         _json_object(
             arguments=F.coalesce(F.to_json(parsed), _quoted("arguments")),
             id=_quoted("id"),
@@ -131,15 +135,16 @@ def _calls_by_message(calls: DataFrame, links: DataFrame, tools: Mapping[str, Sc
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(call)).alias("calls"))
     )
-    return gathered.join(unmet, "key", "left").select("key", _ordered("calls", "unmet").alias("calls"))
+    ordered = _ordered("calls", "unmet").alias("calls")
+    return gathered.join(unmet, "key", "left").select("key", ordered)
 
 
 def _ordered(calls: str, unmet: str) -> Column:
     """Kahn's algorithm: take the first call that waits for no other, until only cycles are left."""
 
     def take_one(state: Column, _: Column) -> Column:
-        waiting = state.waiting
-        ready = F.filter(waiting, lambda call: ~F.arrays_overlap(call.needs, F.array_compact(waiting.id)))
+        waiting, open_ids = state.waiting, F.array_compact(state.waiting.id)
+        ready = F.filter(waiting, lambda call: ~F.arrays_overlap(call.needs, open_ids))
         first = F.slice(ready, 1, 1)
         rest = F.array_except(waiting, first)
         return F.struct(F.concat(state.done, first).alias("done"), rest.alias("waiting"))

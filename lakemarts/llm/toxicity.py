@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def from_table(cls, table: DataFrame, max_weights: int = Training.max_weights) -> "ToxicityModel":
+    def from_table(cls, table: DataFrame, max_weights: int = Training.max_weights) -> Self:
         """Fetch a model from the columns ``feature`` and ``weight``."""
         largest = table.orderBy(F.abs("weight").desc(), "feature").limit(max_weights)
         rows = largest.toArrow().sort_by("feature")
@@ -175,7 +176,8 @@ def _fit_shard(
         rows += np.split(features, np.searchsorted(owners, np.arange(1, len(batch))))
         labels += batch["label"].to_pylist()
     known = _learnable(joined(rows, np.uint32), training.l1)
-    rows = [found[found >= 0].astype(np.int32) for row in rows for found in [positions_in(known, row)]]
+    positions = (positions_in(known, row) for row in rows)
+    rows = [found[found >= 0].astype(np.int32) for found in positions]
     values = np.where(known & 1, 1.0, _PAIR_VALUE)
     weights = ftrl_proximal(rows, values, labels, training) * values
     return known[weights != 0], weights[weights != 0]

@@ -101,7 +101,8 @@ class FragmentValues:
 
     def ids(self) -> tuple[np.ndarray, np.ndarray]:
         """For values that are packed 32-bit ids: all ids end to end, and each text's offsets."""
-        ids, offsets = from_binary(pa.array(self.values, pa.large_binary()).take(self.indices), "u4")
+        in_order = pa.array(self.values, pa.large_binary()).take(self.indices)
+        ids, offsets = from_binary(in_order, np.uint32)
         return ids, offsets[self.bounds]
 
 

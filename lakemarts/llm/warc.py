@@ -14,7 +14,9 @@ MIN_REVISIT_BYTES = 100
 
 # The profile by which the WARC standard marks a revisit of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, **options) -> DataFrame:
@@ -26,7 +28,8 @@ def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, **options) -
     error that names it.
     """
     _register(spark)
-    return spark.read.load(Location(spark, path).full_uri(), WarcDataSource.name(), schema, **options)
+    uri = Location(spark, path).full_uri()
+    return spark.read.load(uri, WarcDataSource.name(), schema, **options)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -48,17 +51,21 @@ def page_records(
     have none, are all responses. Other columns are ignored, and no pages give no records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    rows = rows.withColumn("record_id", _urn(F.to_json(F.struct("page_id", "url", "digest"))))
+    rows = (
+        pages.select("page_id", "url", payload.alias("payload"))
+        .withColumn("digest", F.sha2("payload", 256))
+        .withColumn("record_id", _urn(F.to_json(F.struct("page_id", "url", "digest"))))
+    )
+    names = F.struct(F.col("page_id").alias("first_page"), F.col("record_id").alias("first_record"))
     originals = stored(
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(
-            F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "record_id"))).alias("first"),
+            F.min(F.when(F.col("page_id").isNotNull(), names)).alias("first"),
             F.count("*").alias("copies"),
         )
         .where("copies > 1")
-        .select("digest", F.col("first.page_id").alias("first_page"), F.col("first.record_id").alias("first_record"))
+        .select("digest", "first.*")
     )
     is_revisit = F.col("page_id") > F.col("first_page")
     head = F.format_string(_HTTP_HEAD, F.octet_length("payload")).cast("binary")

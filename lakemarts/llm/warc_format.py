@@ -32,8 +32,9 @@ class Record:
 def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """One record. Line breaks in a header's value are percent-encoded, as they would end it."""
     fields = {**headers, "Content-Length": str(len(block))}
-    lines = (f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields.items())
-    return b"\r\n".join([_VERSION, *map(str.encode, lines)]) + _END + block + _END
+    lines = (f"{name}: {value}".encode() for name, value in fields.items())
+    escaped = (line.replace(b"\r", b"%0D").replace(b"\n", b"%0A") for line in lines)
+    return b"\r\n".join([_VERSION, *escaped]) + _END + block + _END
 
 
 def gzip_member(record: bytes, level: int) -> bytes:

@@ -156,7 +156,8 @@ class WarcReader(source.DataSourceReader):
         if self._needs_block:
             block = row["block"] = row["payload"] = record.read_block()
             if record.headers.get("content-type", "").startswith("application/http"):
-                row["http_status"], row["http_headers"], row["payload"] = warc_format.split_http(block)
+                status, headers, body = warc_format.split_http(block)
+                row |= {"http_status": status, "http_headers": headers, "payload": body}
         return row
 
     def _as_test(self, condition: source.Filter) -> Callable[[Mapping[str, str]], bool] | None:
@@ -170,9 +171,14 @@ class WarcReader(source.DataSourceReader):
         if not get or not (compare := _COMPARISONS.get(type(condition))):
             return None
         operand = condition.value
-        if not all(type(x) in (str, int) for x in (operand if type(operand) is tuple else [operand])):
+        constants = operand if isinstance(operand, tuple) else [operand]
+        if not all(isinstance(constant, str | int) for constant in constants):
             return None
-        return lambda headers: (found := get(headers)) is not None and compare(found, operand) == wanted
+
+        def holds(headers: Mapping[str, str]) -> bool:
+            return (found := get(headers)) is not None and compare(found, operand) == wanted
+
+        return holds
 
 
 class WarcWriter(source.DataSourceArrowWriter):
@@ -190,8 +196,9 @@ class WarcWriter(source.DataSourceArrowWriter):
         drafts = []
         for first in records:
             # The underscore hides a draft, also one left behind by an executor that was lost.
-            drafts.append(f"{root}/_{uuid.uuid4().hex}.warc{'.gz' if self._level else ''}")
-            with files.open_output_stream(drafts[-1], compression=None, buffer_size=1 << 20) as file:
+            draft = f"{root}/_{uuid.uuid4().hex}.warc{'.gz' if self._level else ''}"
+            drafts.append(draft)
+            with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
                 for record in chain([first], records):
                     file.write(record)
                     if file.tell() >= self._file_bytes:
@@ -211,7 +218,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def _encoded(self, row: dict[str, Any]) -> bytes:
         block = row.pop("block") or b""
-        headers = {_header(name): _as_text(value) for name, value in row.items() if value is not None}
+        headers = {_header(name): _as_text(row[name]) for name in row if row[name] is not None}
         record = warc_format.encode_record(headers, block)
         return warc_format.gzip_member(record, self._level) if self._level else record
 
