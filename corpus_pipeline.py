@@ -39,9 +39,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     was_cut = F.col("removed_words") > 0
     updated = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        updated = updated.withField("n_chars", n_chars)
     left = remove_repeated_passages(rows).where(~was_cut | (F.col("text") != ""))
-    return left.select(F.when(was_cut, updated).otherwise(F.col("row")).alias("row")).select("row.*")
+    return left.withColumn("row", F.when(was_cut, updated).otherwise(F.col("row"))).select("row.*")
 
 
 def packed_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
