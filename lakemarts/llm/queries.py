@@ -61,8 +61,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(record_type: str, columns: str, size: Column, digest: Column) -> DataFrame:
         schema = f"record_type string, page_id long, refers_to_page_id long, {columns}"
-        records = warc.read_warc(spark, folder, schema, partitionBytes=16 << 20)
-        return records.where(F.col("record_type") == record_type).select(
+        is_wanted = F.col("record_type") == record_type
+        return warc.read_warc(spark, folder, schema, is_wanted, partitionBytes=16 << 20).select(
             "page_id",
             size.cast("long").alias("payload_bytes"),
             digest.alias("payload_digest"),

@@ -1,5 +1,6 @@
 """Read web archives, and archive pages with each payload stored once."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,17 +20,22 @@ _HTTP_HEAD = (
 )
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, schema: str = SCHEMA, where: Column | str = "true", **options
+) -> DataFrame:
     """The records of a file, or of all archives below a folder; see :mod:`.warc_source`.
 
-    Filters on header columns are applied before a record's block is touched. Spark does not tell a
-    Python source which columns are used, so leave the block's columns out of ``schema`` to read
-    headers only. A missing header is null, an empty folder has no rows, and a damaged file is an
-    error that names it.
+    What ``where`` asks of header columns is tested before a record's block is touched. Spark does
+    not tell a Python source which columns are used, so leave the block's columns out of ``schema``
+    to read headers only. A missing header is null, an empty folder has no rows, and a damaged file
+    is an error that names it.
     """
     _register(spark)
     uri = Location(spark, path).full_uri()
-    return spark.read.load(uri, WarcDataSource.name(), schema, **options)
+    records = spark.read.load(uri, WarcDataSource.name(), schema, **options).where(where)
+    # Spark 4.1 keeps the filters of one query for all others on the same Python source, which would
+    # lose rows. No filter moves past an observation, so later ones stay with Spark.
+    return records.observe(f"warc-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("records"))
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
