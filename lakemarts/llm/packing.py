@@ -111,9 +111,9 @@ class _Filler:
         document, score, scores = 0, None, None
         for _ in sizes:
             used[document] = True
-            sequence = self._sequence
             yield from self._place(document, int(sizes[document]), score)
-            if scores is None or self._sequence != sequence:
+            is_seed = 0 < self._offset <= sizes[document]
+            if is_seed or scores is None:
                 scores = index.scores(document)
                 scores[used] = -1
             document = int(scores.argmax())
