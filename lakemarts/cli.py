@@ -7,15 +7,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemarts import schemas
 from lakemarts.analytics import loads
-from lakemarts.functions.clock import wall_clock
 from lakemarts.models.weather import CITY_STATION, Station
 from lakemarts.plans import domains, refresh
 from lakemarts.plans.dashboards import refresh_extracts
@@ -55,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def load_trips(spark: SparkSession, options: Options) -> None:
     """Load the new Parquet trip files of a landing folder into raw_trips."""
-    arrivals = trip_files(spark, options.landing, schemas.TRIP_LAYOUTS[options.layout])
+    arrivals = trip_files(spark, options.landing)
     warehouse = Warehouse(spark, options.warehouse)
     ingest(warehouse, TRIP_FEED, arrivals, options.every).awaitTermination()
 
@@ -90,8 +88,7 @@ def build(spark: SparkSession, options: Options) -> None:
 def merge_trips(spark: SparkSession, options: Options) -> None:
     """Merge recently loaded trips into fct_trips by key, however long ago they were picked up."""
     site = _deployment(spark, options)
-    is_recent = F.col(schemas.LOAD_TIME) >= wall_clock(options.loaded_since)
-    merge_trip_facts(site.warehouse, site["raw_trips"].where(is_recent))
+    merge_trip_facts(site.warehouse, site.loaded_since("raw_trips", options.loaded_since))
 
 
 def scheduled_run(spark: SparkSession, options: Options) -> DataFrame:
@@ -148,15 +145,16 @@ def export(spark: SparkSession, options: Options) -> DataFrame:
     return written.groupBy("chunk").count()
 
 
-def superseded(spark: SparkSession, options: Options) -> None:
-    """List the data folders that no table uses any more. Nothing is deleted."""
-    for folder in Warehouse(spark, options.warehouse).superseded_folders():
-        print(folder)
-
-
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of input tables, and preview or store its result."""
-    result = all_queries()[options.name](spark, options.inputs)
+    run = all_queries()[options.name]
+    accepted = inspect.signature(run).parameters
+    given = {name: value for name in ("now", "day") if (value := getattr(options, name))}
+    if unused := sorted(given.keys() - accepted.keys()):
+        raise SystemExit(f"{options.name} takes no --{unused[0]}")
+    if "now" in accepted:
+        given["now"] = _now(spark, options)
+    result = run(spark, options.inputs, **given)
     if options.to:
         result.write.parquet(options.to)
     else:
@@ -219,7 +217,6 @@ def _parser() -> argparse.ArgumentParser:
 
     each = add(load_trips, stored, repeated)
     each.add_argument("landing", help="folder in which the files arrive")
-    each.add_argument("--layout", choices=schemas.TRIP_LAYOUTS, default="text", help="field types")
     each = add(load_weather, stored, repeated)
     each.add_argument("landing", help="folder in which the files arrive")
     each.add_argument("--fields", type=int, default=WEATHER_LAYOUT.width, help="fields per line")
@@ -245,11 +242,11 @@ def _parser() -> argparse.ArgumentParser:
     each.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     each.add_argument("--chunks", type=int, default=4)
     each.add_argument("--only", type=int, help="write just this chunk")
-    add(superseded, stored)
 
-    each = add(query)
+    each = add(query, timed)
     each.formatter_class, each.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
     each.add_argument("name", choices=all_queries(), metavar="name", help="a query from below")
     each.add_argument("--inputs", required=True, help="folder of input tables")
+    each.add_argument("--day", type=date.fromisoformat, help="the day for a drilldown")
     each.add_argument("--to", help="new folder to write the result to, as Parquet")
     return parser

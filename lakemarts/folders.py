@@ -3,10 +3,13 @@
 They go through the session's Hadoop file systems, so every location that Spark can write works.
 """
 
+import posixpath
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +21,17 @@ class Location:
     uri: str
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}") if name else self
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this place."""
+        return Location(self.spark, posixpath.dirname(self.uri.rstrip("/")) or ".")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.uri.rstrip("/"))
 
     def full_uri(self) -> str:
         """The one spelling of this place, however relative or untidy ``uri`` is."""
@@ -47,9 +60,26 @@ class Location:
         finally:
             stream.close()
 
+    def read_through(self) -> None:
+        """Raise an error unless the storage delivers every byte of the file."""
+        stream = self._file_system.open(self._path)
+        try:
+            stream.transferTo(self._java("java.io.OutputStream").nullOutputStream())
+        finally:
+            stream.close()
+
+    def parquet_layout(self) -> str | None:
+        """The columns and types in a Parquet file's footer, as text; None without a footer."""
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        try:
+            footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), self._path)
+        except (Py4JJavaError, PySparkException):
+            return None
+        return footer.getFileMetaData().getSchema().toString()
+
     def create(self, content: bytes) -> None:
         """Create a new file that appears with all of its content or not at all."""
-        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        draft = self.parent / f"_{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(content)
@@ -61,9 +91,14 @@ class Location:
         """Rename to a name that is still free."""
         if target.exists():
             raise FileExistsError(target.uri)
+        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def remove(self) -> None:
+        """Delete a working folder that the running job has made itself."""
+        self._file_system.delete(self._path, True)
+
     def temporary_child(self, prefix: str) -> "Location":
         """Make a new, uniquely named folder here that goes away when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -71,9 +106,12 @@ class Location:
         self._file_system.deleteOnExit(child._path)
         return child
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):

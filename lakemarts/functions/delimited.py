@@ -54,6 +54,10 @@ class DelimitedLayout:
         """Whether every field that starts with a quote also ends with one."""
         return self._terminated(line).rlike(rf"\A(?:{self._field})*+\z")
 
+    def has_text_after_a_quote(self, line: Column) -> Column:
+        """Whether the first malformed field does close its quote, but goes on after it."""
+        return line.rlike(rf'\A(?:{self._field})*+(?:"[^"]*+")++[^"{re.escape(self.delimiter)}]')
+
     @property
     def _wanted(self) -> list[int]:
         return sorted(set(self.positions.values()))

@@ -7,6 +7,7 @@ from lakemarts import schemas
 from lakemarts.functions.clock import from_epoch_micros, minute_boundaries
 from lakemarts.functions.keys import surrogate_key
 from lakemarts.models.pickups import per_day, per_hour, pickup_zone
+from lakemarts.operators.columns import nullcheck_table
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.schemas import LOAD_TIME, RAW_DROPOFF, RAW_PICKUP, RAW_TRIP_KEY
 
@@ -69,12 +70,17 @@ def latest_deliveries(raw: DataFrame) -> DataFrame:
     return deduplicate(valid_trips(raw), RAW_TRIP_KEY, best_first)
 
 
-def dim_pickup_zones(taxi_zones: DataFrame) -> DataFrame:
-    """One row per zone with its borough, name and service area."""
+def zone_labels(taxi_zones: DataFrame) -> DataFrame:
+    """One row per zone with its borough, name and service area, exactly as they were delivered."""
     renamed = taxi_zones.withColumnRenamed("locationid", "zone_id")
     return renamed.select(*schemas.DIM_PICKUP_ZONES.names)
 
 
+def dim_pickup_zones(taxi_zones: DataFrame) -> DataFrame:
+    """The :func:`zone_labels` as they are published, with null for an empty label."""
+    return nullcheck_table(zone_labels(taxi_zones))
+
+
 def tip_rate() -> Column:
     """A trip's tip as a share of its fare; null unless the fare is positive."""
     fare = F.col("fare_amount")

@@ -28,16 +28,6 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if (total_bytes or 0) <= limit else lookup
 
 
-def shared_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The distinct rows that both tables have. Nulls are equal to each other.
-
-    ``intersect`` would send every copy of a hot row to one task; this combines them first.
-    """
-    sides = a.withColumn("__side", F.lit(1)).unionByName(b.withColumn("__side", F.lit(2)))
-    grouped = sides.groupBy(*a.columns).agg((F.min("__side") < F.max("__side")).alias("__in_both"))
-    return grouped.where("__in_both").drop("__in_both")
-
-
 def rows_without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keys``. Nulls in a key are equal to each other."""
     # Only the left side of such a join can be split, so hot keys are collapsed on the right.

@@ -1,6 +1,7 @@
 """One place to ask for any table of a running deployment."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,12 @@ class Deployment:
                 return self.warehouse["dim_pickup_zones"].withColumnRenamed("zone_id", "locationid")
         return self.warehouse[name]
 
+    def loaded_since(self, raw_table: str, time: datetime) -> DataFrame:
+        """The rows of a raw table from a load time on. Earlier load dates are not opened."""
+        if self._is_external(raw_table):
+            return self.inputs.read(raw_table, time)
+        return self.warehouse.loaded(raw_table).read(time)
+
     def stream(self, raw_table: str) -> DataFrame:
         """The rows of a raw table as they arrive."""
         if self._is_external(raw_table):

@@ -50,6 +50,11 @@ class MartViews:
     def fct_trips(self) -> DataFrame:
         return trips.fct_trips(self.inputs["raw_trips"])
 
+    @cached_property
+    def zone_labels(self) -> DataFrame:
+        """``dim_pickup_zones`` with empty labels left as they are."""
+        return trips.zone_labels(self.inputs["taxi_zones"])
+
     @cached_property
     def dim_pickup_zones(self) -> DataFrame:
         return trips.dim_pickup_zones(self.inputs["taxi_zones"])
@@ -61,7 +66,7 @@ class MartViews:
 
     @cached_property
     def agg_daily_revenue_by_zone(self) -> DataFrame:
-        return trips.with_zone_labels(self.zone_days, self.dim_pickup_zones)
+        return trips.with_zone_labels(self.zone_days, self.zone_labels)
 
     @cached_property
     def stg_weather(self) -> DataFrame:

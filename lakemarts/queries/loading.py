@@ -32,8 +32,7 @@ def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load trip files of the older layout into a raw table, and return their converted fields."""
-    path = InputTables(spark, data_dir).path("legacy_trips")
-    arrivals = trip_files(spark, path, schemas.LEGACY_TRIP_FIELDS)
+    arrivals = trip_files(spark, InputTables(spark, data_dir).path("legacy_trips"))
     return _ingested(spark, TRIP_FEED, arrivals).select(*schemas.TRIP_FIELDS.names)
 
 

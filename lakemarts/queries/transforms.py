@@ -65,7 +65,7 @@ def union_tables_by_pattern(
     spark: SparkSession, data_dir: str, pattern: str = "%R%", exclude_pattern: str = "L%"
 ) -> DataFrame:
     """Stack the delivered tables whose names match a pattern, and count their rows per load day."""
-    delivered = InputTables(spark, data_dir, without=("load_history", "zone_centroids", "pages"))
+    delivered = InputTables(spark, data_dir, prefixes=("raw_", "landed_", "legacy_", "taxi_"))
     stacked = union_by_pattern(delivered, pattern, exclude_pattern)
     return stacked.groupBy("source_relation", F.to_date(LOAD_TIME).alias("load_date")).agg(
         F.count("*").alias("row_count"),

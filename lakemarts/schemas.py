@@ -1,6 +1,6 @@
 """Declared schemas of the inputs and of the tables that the domains publish to each other.
 
-Nothing is inferred: a read never has to open files to learn its columns, and a changed layout
+Inputs are read with these schemas and published tables are held to them, so a changed layout
 shows up as an error instead of a changed result.
 """
 
@@ -90,12 +90,6 @@ LEGACY_TRIP_FIELDS = _retyped(
     cbd_congestion_fee=None,
     dispatch_note=STRING,
 )
-TRIP_LAYOUTS = {
-    "text": TEXT_TRIP_FIELDS,
-    "micros": TRIP_FIELDS,
-    "timestamps": TIMED_TRIP_FIELDS,
-    "legacy": LEGACY_TRIP_FIELDS,
-}
 
 # The fields of a weather reading, in metric units. They stay text until staging.
 WEATHER_FIELDS = _schema(

@@ -7,13 +7,17 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.folders import Location
 from lakemarts.settings import SHARED_FOLDER
 
 CONCURRENT_JOBS = 8
+# How a failure to plan or to run a job reaches Python.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 Result = TypeVar("Result")
 

@@ -26,8 +26,9 @@ class Setting:
 SHARED_FOLDER = "spark.checkpoint.dir"
 # The largest measured size at which a lookup table is broadcast.
 BROADCAST_LIMIT_BYTES = Setting("spark.lakemarts.broadcastLimitBytes", 64 * 1024 * 1024)
-# A stream works a backlog off in batches of this many files, so that a failure repeats little.
-FILES_PER_BATCH = Setting("spark.lakemarts.filesPerBatch", 10_000)
+# A stream works a backlog off in batches of this many bytes of files, or of one larger file. This
+# bounds what a load caches and what a failure repeats.
+BYTES_PER_BATCH = Setting("spark.lakemarts.bytesPerBatch", 32 * 1024**3)
 # The number of state stores of a streaming aggregation. It is fixed at the job's first start.
 STATE_PARTITIONS = Setting("spark.lakemarts.statePartitions", 8)
 

@@ -6,7 +6,7 @@ and otherwise holds its original text and the reason. A bad record never fails i
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,11 +88,15 @@ def inspect_weather(landed: DataFrame, layout: DelimitedLayout = WEATHER_LAYOUT)
     """Cut the kept fields, as text, out of each line.
 
     Headers and empty lines are marked ``ignored``: they are neither loaded nor rejected. A line is
-    rejected if it leaves a quote open or does not have the layout's number of fields.
+    rejected if a quoted field is malformed or if it does not have the layout's number of fields.
     """
     line, picked = F.col("line"), F.col("__picked")
     ignored = (F.col("line_no") == 1) | (line == "")
-    reason = F.when(layout.quotes_are_closed(line), "wrong field count").otherwise("unclosed quote")
+    reason = (
+        F.when(layout.quotes_are_closed(line), "wrong field count")
+        .when(layout.has_text_after_a_quote(line), "text after closing quote")
+        .otherwise("unclosed quote")
+    )
     rejection = F.when(~ignored & (F.size(picked) == 0), F.struct(line, reason.alias("reason")))
     return (
         landed.withColumn("__picked", layout.pick(line))
@@ -124,16 +128,31 @@ class Feed:
         bad = inspected.where(F.isnotnull("rejection"))
         return bad.select(*(f"rejection.{name}" if name in kept else name for name in names))
 
-    def file_outcomes(self, inspected: DataFrame) -> DataFrame:
-        """The rows for the load history, one per file."""
-        files = inspected.groupBy("file_name").agg(
+    def file_outcomes(
+        self, inspected: DataFrame | None, listed: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows for the load history, one per file that has records or is ``listed``.
+
+        A listed file that ``is_unreadable`` has failed; one that merely has no records is loaded.
+        """
+        file, facts = ("file_name", "file_last_modified", LOAD_TIME), []
+        if inspected is not None:
+            fact = F.when(_is_accepted(inspected), "good").when(F.isnotnull("rejection"), "bad")
+            facts.append(inspected.select(*file, fact.alias("fact")))
+        if listed is not None:
+            fact = F.when(F.col("is_unreadable"), "unreadable")
+            facts.append(listed.select(*file, fact.alias("fact")))
+        by_file, fact = reduce(DataFrame.union, facts).groupBy("file_name"), F.col("fact")
+        files = by_file.agg(
             F.max("file_last_modified").alias("file_last_modified"),
             F.max(LOAD_TIME).alias("load_time"),
-            F.count_if(_is_accepted(inspected)).alias("row_count"),
-            F.count("rejection").alias("error_count"),
+            F.count_if(fact == "good").alias("row_count"),
+            F.count_if(fact == "bad").alias("error_count"),
+            F.bool_or(fact == "unreadable").alias("is_unreadable"),
         )
         status = (
-            F.when(F.col("error_count") == 0, LOADED)
+            F.when(F.col("is_unreadable"), LOAD_FAILED)
+            .when(F.col("error_count") == 0, LOADED)
             .when(F.col("row_count") == 0, LOAD_FAILED)
             .otherwise(PARTIALLY_LOADED)
         )

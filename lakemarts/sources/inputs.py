@@ -1,48 +1,61 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakemarts import schemas
 from lakemarts.folders import Location
-from lakemarts.settings import FILES_PER_BATCH
+from lakemarts.settings import BYTES_PER_BATCH
+from lakemarts.sources.tables import loaded_since
+
+_SUFFIX = ".parquet"
 
 
 class InputTables(Mapping[str, DataFrame]):
-    """The tables of :data:`lakemarts.schemas.INPUTS` that a folder holds, by name.
+    """The tables that a folder holds, by name, or only those whose names have one of ``prefixes``.
 
-    A table may be partitioned and may have further columns; only the declared ones are read.
-    Tables named in ``without`` are treated as absent.
+    A table may be partitioned. Of one that :data:`lakemarts.schemas.INPUTS` declares, only the
+    declared columns are read; any other has the columns of its files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, without: Collection[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> None:
         self.spark = spark
         self._folder = Location(spark, str(folder))
-        self._schemas = {name: each for name, each in schemas.INPUTS.items() if name not in without}
+        self._prefixes = tuple(prefixes)
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = self._schemas[name]
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self.read(name)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._schemas and Location(self.spark, self.path(name)).exists()
+        is_offered = isinstance(name, str) and name.startswith(self._prefixes)
+        return is_offered and Location(self.spark, self.path(name)).exists()
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in self._schemas if name in self)
+        entries = (name for name in self._folder.names() if name.startswith(self._prefixes))
+        return (name.removesuffix(_SUFFIX) for name in entries if name.endswith(_SUFFIX))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def path(self, name: str) -> str:
         """Where the table lies."""
-        return (self._folder / f"{name}.parquet").uri
+        return (self._folder / f"{name}{_SUFFIX}").uri
+
+    def read(self, name: str, since: datetime | None = None) -> DataFrame:
+        """The rows of a table, or those that were loaded from a time on."""
+        schema = schemas.INPUTS.get(name)
+        if not name.startswith(self._prefixes) or (schema is None and name not in self):
+            raise KeyError(name)
+        rows = loaded_since(self.spark.read.load(self.path(name), "parquet", schema), since)
+        return rows if schema is None else rows.select(*schema.names)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, present and future."""
-        schema = self._schemas[name]
+        schema = schemas.INPUTS[name]
         return file_stream(self.spark, self.path(name), "parquet", schema).select(*schema.names)
 
 
@@ -59,16 +72,21 @@ def file_stream(
     """
     reader = spark.readStream.options(
         recursiveFileLookup=any_depth,
-        maxFilesPerTrigger=FILES_PER_BATCH.of(spark),
+        maxBytesPerTrigger=BYTES_PER_BATCH.of(spark),
         # By default, a file that is a week older than the newest one would be passed over.
         maxFileAge="36500d",
     )
     return reader.load(_watchable(spark, path), file_format, schema)
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path, since Spark's readers take paths as patterns."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """A file stream watches a folder or a pattern, so one file is named by a pattern."""
     if not Location(spark, path).is_file():
         return path
-    folder, slash, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path).rpartition("/")
+    folder, slash, name = literal_pattern(path).rpartition("/")
     return f"{folder}{slash}{{{name}}}"

@@ -1,32 +1,58 @@
 """Delivered files as records that know their file and their place in it."""
 
 import hashlib
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial, reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemarts import schemas
 from lakemarts.folders import Location
+from lakemarts.functions.clock import wall_clock
 from lakemarts.operators.joins import broadcast_if_small
-from lakemarts.session import persisted
-from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED, stamped
-from lakemarts.sources.inputs import InputTables, file_stream
+from lakemarts.schemas import LOAD_TIME
+from lakemarts.session import SPARK_ERRORS, persisted, run_together
+from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED, Feed, stamped
+from lakemarts.sources.inputs import InputTables, file_stream, literal_pattern
+
+logger = logging.getLogger(__name__)
+
+# The columns of Spark's binaryFile source. The content is never selected, so no file is opened.
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
+FileReader = Callable[[SparkSession, Sequence[str], ExitStack], DataFrame]
 
 
 @dataclass(frozen=True)
-class Arrivals:
-    """Records that arrive at ``path``.
+class Delivery:
+    """One batch: its ``inspected`` records, if any file could be read, and the list of its files.
 
-    ``with complete(batch)`` gives a batch the columns that an endless stream cannot have.
+    Without ``files``, the files are those that the records name.
     """
 
+    inspected: DataFrame | None
+    files: DataFrame | None = None
+
+
+def unpack_records(batch: DataFrame, feed: Feed, caches: ExitStack) -> Delivery:
+    """Inspect stamped records that name their file, once for all the tables that they go to."""
+    return Delivery(caches.enter_context(persisted(feed.inspect(batch))))
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """What arrives at ``path``, and how to ``unpack`` a stamped batch of that stream."""
+
     path: str
     stream: DataFrame
-    complete: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext
+    unpack: Callable[[DataFrame, Feed, ExitStack], Delivery] = unpack_records
 
     @property
     def source_id(self) -> str:
@@ -35,21 +61,19 @@ class Arrivals:
         return hashlib.sha256(uri.encode()).hexdigest()[:16]
 
 
-def trip_files(
-    spark: SparkSession, folder: str, layout: StructType = schemas.TEXT_TRIP_FIELDS
-) -> Arrivals:
-    """Parquet trip files whose fields have the types in ``layout``.
+def trip_files(spark: SparkSession, folder: str) -> Arrivals:
+    """Parquet trip files, each with field types of its own.
 
     Fields are picked by name, whatever its case, and a field that a file lacks is null.
     """
-    files = file_stream(spark, folder, "parquet", layout, any_depth=True)
-    return Arrivals(folder, _located_records(files))
+    unpack = partial(_unpack_files, read=_read_records, layout_of=Location.parquet_layout)
+    return Arrivals(folder, _file_names(spark, folder), unpack)
 
 
 def weather_files(spark: SparkSession, folder: str) -> Arrivals:
     """Weather text files, line by line."""
-    files = file_stream(spark, folder, "text", any_depth=True)
-    return Arrivals(folder, _located_lines(files), _with_line_numbers)
+    unpack = partial(_unpack_files, read=_read_lines, layout_of=lambda file: "lines")
+    return Arrivals(folder, _file_names(spark, folder), unpack)
 
 
 def landed_table(inputs: InputTables, name: str) -> Arrivals:
@@ -62,46 +86,108 @@ def read_trips_parquet(spark: SparkSession, path: str) -> DataFrame:
 
     The files may have any layout, as long as they share it.
     """
-    records = _located_records(spark.read.parquet(path))
-    return TRIP_FEED.accepted(TRIP_FEED.inspect(stamped(records)))
+    return _preview(spark, path, _read_records, TRIP_FEED)
 
 
 def read_weather_psv(spark: SparkSession, path: str) -> DataFrame:
     """The raw rows that loading these weather files would give, without storing anything."""
-    with _with_line_numbers(_located_lines(spark.read.text(path))) as lines:
-        return WEATHER_FEED.accepted(WEATHER_FEED.inspect(stamped(lines)))
-
-
-def _located_records(files: DataFrame) -> DataFrame:
-    return files.select(*_file_columns(), (F.col("_metadata.row_index") + 1).alias("row_no"), "*")
-
-
-def _located_lines(files: DataFrame) -> DataFrame:
-    block = F.col("_metadata.file_block_start").alias("block")
-    return files.select(*_file_columns(), block, F.col("value").alias("line"))
-
-
-def _file_columns() -> list[Column]:
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return [F.col("_metadata.file_path").alias("file_name"), modified.alias("file_last_modified")]
-
-
-@contextmanager
-def _with_line_numbers(lines: DataFrame) -> Iterator[DataFrame]:
+    return _preview(spark, path, _read_lines, WEATHER_FEED)
+
+
+def _preview(spark: SparkSession, path: str, read: FileReader, feed: Feed) -> DataFrame:
+    with ExitStack() as caches:
+        return feed.accepted(feed.inspect(stamped(read(spark, [path], caches))))
+
+
+def _file_names(spark: SparkSession, folder: str) -> DataFrame:
+    files = file_stream(spark, folder, "binaryFile", StructType.fromDDL(_LISTING), any_depth=True)
+    return files.select("path", *_file_columns())
+
+
+def _unpack_files(
+    listing: DataFrame,
+    feed: Feed,
+    caches: ExitStack,
+    read: FileReader,
+    layout_of: Callable[[Location], str | None],
+) -> Delivery:
+    """Read the listed files, those of one layout together, and leave out only the unreadable."""
+    spark = listing.sparkSession
+    listing = caches.enter_context(persisted(listing))
+    listed = listing.select("path", LOAD_TIME).collect()
+    layouts = run_together(*(partial(layout_of, Location(spark, file.path)) for file in listed))
+    by_layout = defaultdict(list)
+    for file, layout in zip(listed, layouts):
+        by_layout[layout].append(file.path)
+    unreadable = by_layout.pop(None, [])
+
+    def readable(paths: list[str]) -> Iterator[DataFrame]:
+        """Damage inside a file shows only in reading it, and is then narrowed down by halves."""
+        try:
+            with ExitStack() as attempt:
+                records = read(spark, list(map(literal_pattern, paths)), attempt)
+                records = records.withColumn(LOAD_TIME, wall_clock(listed[0][LOAD_TIME]))
+                inspected = attempt.enter_context(persisted(feed.inspect(records)))
+                inspected.count()
+                caches.push(attempt.pop_all())
+        except SPARK_ERRORS as error:
+            if not _blames_a_file(error):
+                raise
+            if len(paths) == 1:
+                unreadable.extend(paths)
+                return
+            yield from readable(paths[: len(paths) // 2])
+            yield from readable(paths[len(paths) // 2 :])
+        else:
+            yield inspected
+
+    parts = [part for paths in by_layout.values() for part in readable(paths)]
+    for path in unreadable:
+        # If the storage is at fault and not the content, this stops the batch for another try.
+        Location(spark, path).read_through()
+        logger.error("cannot read %s", path)
+    files = listing.withColumn("is_unreadable", F.col("path").isin(unreadable)).drop("path")
+    return Delivery(reduce(DataFrame.unionByName, parts) if parts else None, files)
+
+
+def _blames_a_file(error: Exception) -> bool:
+    is_about_types = isinstance(error, PySparkException) and "TYPE" in (error.getCondition() or "")
+    return is_about_types or "FAILED_READ_FILE" in str(error)
+
+
+def _read_records(spark: SparkSession, paths: Sequence[str], _caches: ExitStack) -> DataFrame:
+    files = spark.read.parquet(*paths)
+    fields = [name for name in files.columns if name.lower() in schemas.TRIP_FIELDS.names]
+    row_no = (F.col("_metadata.row_index") + 1).alias("row_no")
+    return files.select(*_file_columns(), row_no, *fields)
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str], caches: ExitStack) -> DataFrame:
     """Number the lines of each file from 1, although many tasks read blocks of a large file.
 
     A task always reads a block from start to end, so ids within a block are consecutive and the
     same on every attempt. Only the line count of each block is shuffled, never the lines.
     """
-    marked = lines.withColumn("id", F.monotonically_increasing_id())
-    blocks = marked.groupBy("file_name", "block").agg(
+    lines = spark.read.text(list(paths)).select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    blocks = lines.groupBy("file_name", "block").agg(
         F.min("id").alias("first_id"), F.count("*").alias("lines")
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shift = lines_so_far - F.col("lines") + 1 - F.col("first_id")
-    with persisted(blocks.select("file_name", "block", shift.alias("shift"))) as shifts:
-        yield (
-            marked.join(broadcast_if_small(shifts), ["file_name", "block"])
-            .withColumn("line_no", F.col("id") + F.col("shift"))
-            .drop("block", "id", "shift")
-        )
+    shifts = blocks.select("file_name", "block", shift.alias("shift"))
+    shifts = caches.enter_context(persisted(shifts))
+    return (
+        lines.join(broadcast_if_small(shifts), ["file_name", "block"])
+        .withColumn("line_no", F.col("id") + F.col("shift"))
+        .drop("block", "id", "shift")
+    )
+
+
+def _file_columns() -> list[Column]:
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return [F.col("_metadata.file_path").alias("file_name"), modified.alias("file_last_modified")]

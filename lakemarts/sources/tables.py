@@ -1,64 +1,59 @@
-"""Parquet tables that a stopped job cannot leave half written.
+"""Plain Parquet tables that a stopped job cannot leave half written.
 
 Spark's overwrite modes delete before they write, so a job that stops midway takes the table with
-it. Here every write goes to a new folder and becomes visible by a single rename. Stored data is
-never deleted. Each table expects one writer at a time, on storage whose renames are atomic,
-which is also what Spark's streaming checkpoints need.
+it. Here rows are first written beside the table and then renamed into it. A table's folder holds
+exactly its current rows, for any Parquet reader. Each table expects one writer at a time, on
+storage whose renames are atomic, which is also what Spark's streaming checkpoints need.
 """
 
 import json
 import logging
 import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Container, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 from typing import Literal
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lakemarts.folders import Location
+from lakemarts.functions.clock import wall_clock
 from lakemarts.operators.dedupe import deduplicate
-from lakemarts.operators.joins import broadcast_if_small, join_null_safe, shared_rows
-from lakemarts.schemas import require_columns
-from lakemarts.session import persisted
+from lakemarts.operators.joins import broadcast_if_small, join_null_safe
+from lakemarts.schemas import LOAD_TIME, require_columns
 
 logger = logging.getLogger(__name__)
 
-# Data folders, relative to their table, and the period that each holds.
-Folders = dict[str, int]
+LOAD_DATE = "load_date"
 
-# A period that merges have spread over this many folders is gathered into one by the next merge.
-MAX_FOLDERS_PER_PERIOD = 16
-
-_NO_PERIOD = -(2**62)
+# What Spark and other engines call the partition of the rows whose value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Split a table by the day or month of a time column."""
+    """Split a table by the date column ``name``: the first day of the ``grain`` of ``time``.
 
-    column: str
-    grain: Literal["day", "month"]
+    Within a period, rows are kept in the order of the ``cluster_by`` columns that they have.
+    """
 
-    def period(self) -> Column:
-        """A number that reads like the date and sorts like it: 20260131 or 202601."""
-        day = F.to_date(self.column)
-        month = F.year(day).cast("bigint") * 100 + F.month(day)
-        period = month * 100 + F.day(day) if self.grain == "day" else month
-        return F.coalesce(period, F.lit(_NO_PERIOD))
+    name: str
+    time: str
+    grain: Literal["day", "month"] = "day"
+    cluster_by: tuple[str, ...] = ()
 
-    def period_of(self, day: date) -> int:
-        """The :meth:`period` of the rows of one day."""
-        return int(day.strftime("%Y%m%d" if self.grain == "day" else "%Y%m"))
+    def period(self) -> Column:
+        """The value of the partition column."""
+        day = F.to_date(self.time)
+        return day if self.grain == "day" else F.trunc(day, "month")
 
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
-    """A table that grows by named loads, one folder each. Any Parquet reader can read it."""
+    """A table that grows by named loads, one folder each, split by ``load_date`` if it has one."""
 
     location: Location
     schema: StructType
@@ -67,165 +62,171 @@ class AppendOnlyTable:
         """Add the rows, unless a load of this name is stored already; a replay is harmless."""
         require_columns(rows.schema, self.schema, self.location.uri)
         load = self.location / f"load={load_id}"
-        if not load.exists():
-            draft = self.location / f"_{uuid.uuid4().hex}"
-            rows.select(*self.schema.names).write.parquet(draft.uri)
-            draft.move_to(load)
-            logger.info("appended %s", load.uri)
+        if load.exists():
+            return
+        rows, draft = rows.select(*self.schema.names), self.location / f"_{uuid.uuid4().hex}"
+        if LOAD_TIME in rows.columns:
+            dated = rows.withColumn(LOAD_DATE, F.to_date(LOAD_TIME))
+            dated.write.partitionBy(LOAD_DATE).parquet(draft.uri)
+        else:
+            rows.write.parquet(draft.uri)
+        draft.move_to(load)
+        logger.info("appended %s", load.uri)
 
-    def read(self) -> DataFrame:
-        """All rows of all finished loads."""
-        paths = [self.location.uri] if self.location.exists() else []
-        return _read_parquet(self.location.spark, self.schema, paths)
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The rows of all finished loads, or those loaded from a time on."""
+        spark = self.location.spark
+        if not self.location.exists():
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return spark.range(0).select(*columns)
+        rows = spark.read.schema(self.schema).parquet(self.location.uri)
+        return loaded_since(rows, since).select(*self.schema.names)
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: StructType
-    folders: Folders
+def loaded_since(rows: DataFrame, time: datetime | None) -> DataFrame:
+    """The rows loaded from ``time`` on. If they are split by load date, older files stay shut."""
+    if time is None:
+        return rows
+    if LOAD_DATE in rows.columns:
+        rows = rows.where(F.col(LOAD_DATE) >= time.date())
+    return rows.where(F.col(LOAD_TIME) >= wall_clock(time))
 
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A table that is replaced or merged into. The newest file in ``versions`` lists its data."""
+    """A table that is replaced or merged into.
+
+    New files wait in the neighbouring folder ``_staged``, and outdated ones go to ``_replaced``.
+    """
 
     location: Location
     partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
-        return self._version_file(1).exists()
+        self._finish_commit()
+        return self.location.exists()
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        version = self._current()
-        return self._read(version.schema, version.folders)
-
-    def read_days(self, first: date, last: date) -> DataFrame:
-        """The rows from one day to another, both included. Other periods are not even listed."""
-        if not self.partitioning:
-            raise ValueError(f"{self.location.uri} is not split by time")
-        version = self._current()
-        periods = range(self.partitioning.period_of(first), self.partitioning.period_of(last) + 1)
-        rows = self._read(version.schema, _within(version.folders, periods))
-        return rows.where(F.to_date(self.partitioning.column).between(first, last))
+        """The rows as they were given. A filter may name the partition column, and skips files."""
+        schema = self._schema()
+        return self._scan(self.location, schema).select(*schema.names)
 
     def read_newest_period(self) -> DataFrame:
         """The rows of the latest day or month only."""
-        version = self._current()
-        newest = max(version.folders.values(), default=_NO_PERIOD)
-        return self._read(version.schema, _within(version.folders, {newest}))
+        schema = self._schema()
+        newest = max(self.location.names(), key=_year_month_day) if self.partitioning else ""
+        return self._scan(self.location, schema, [newest]).select(*schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, whatever columns it had."""
-        number = self._latest_number() + 1
-        self._commit(_Version(number, rows.schema, self._write(rows)))
+        outdated = [(self.location, self._beside("_replaced"))] if self.exists() else []
+        staged = self._stage(self._gathered(rows))
+        if not staged.names():
+            # A split table without rows has no files, and so would lose its columns.
+            placeholder = staged / f"{self.partitioning.name}={_NULL_PARTITION}"
+            rows.limit(0).write.parquet(placeholder.uri)
+        self._commit([*outdated, (staged, self.location)])
 
     def merge(self, batch: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
         """Insert the batch's new keys, and let its rows replace all stored rows of the others.
 
-        With ``prefer``, a key keeps only its first row in that order, be it stored or new. The
-        key must determine a row's period. The batch is computed once, and periods that only gain
-        rows are not rewritten until they grow scattered. A batch with other columns is refused.
+        With ``prefer``, a key keeps only its first row in that order, be it stored or new. The key
+        must determine a row's period. Stored keys are read in the batch's periods only, and only
+        files that hold one of its keys are written anew. A batch with other columns is refused.
         """
         if prefer:
             batch = deduplicate(batch, key, prefer)
-        version = self._current() if self.exists() else _Version(0, batch.schema, {})
-        require_columns(batch.schema, version.schema, self.location.uri)
-        arrived = self._write(batch.select(*version.schema.names))
-        folders = self._reconciled(version, arrived, key, prefer)
-        self._commit(_Version(version.number + 1, version.schema, folders))
-
-    def superseded_folders(self) -> list[str]:
-        """Data that the table no longer uses. It may go once no job reads or writes the table."""
-        in_use = self._current().folders if self.exists() else {}
-        writes = (self.location / "data").names()
-        folders = [name for write in writes for name in self._folders_of(f"data/{write}")]
-        return [(self.location / name).uri for name in folders if name not in in_use]
-
-    def _reconciled(
-        self, version: _Version, arrived: Folders, key: Sequence[str], prefer: Sequence[Column]
-    ) -> Folders:
-        """The stored and the arrived folders, with the periods rewritten in which keys collide."""
-        folders, folder_counts = version.folders | arrived, Counter(version.folders.values())
-        overlap = set(folder_counts) & set(arrived.values())
-        if not overlap:
-            return folders
-        period = self.partitioning.period() if self.partitioning else F.lit(_NO_PERIOD)
-        stored_keys, new_keys = (
-            self._read(version.schema, _within(side, overlap)).select(*key, period.alias("period"))
-            for side in (version.folders, arrived)
-        )
-        with persisted(shared_rows(stored_keys, new_keys)) as collisions:
-            periods = {each for (each,) in collisions.select("period").distinct().collect()}
-            periods |= {each for each in overlap if folder_counts[each] >= MAX_FOLDERS_PER_PERIOD}
-            if not periods:
-                return folders
-            outdated = _within(folders if prefer else version.folders, periods)
-            candidates = self._read(version.schema, outdated)
+        if not self.exists():
+            self.replace(batch)
+            return
+        schema = self._schema()
+        require_columns(batch.schema, schema, self.location.uri)
+        arrived = self._stage(self._gathered(batch.select(*schema.names)))
+        staged, outdated = [arrived], []
+        if periods := sorted({*self._periods(arrived)} & {*self._periods(self.location)}):
+            keys = broadcast_if_small(self._scan(arrived, schema, periods).select(*key).distinct())
+            outdated = self._files_with(keys, self._scan(self.location, schema, periods))
+        if outdated:
+            stored = self._scan(self.location, schema, outdated)
             if prefer:
-                survivors = deduplicate(candidates, key, prefer)
-            else:
-                replaced = broadcast_if_small(collisions.select(*key))
-                survivors = join_null_safe(candidates, replaced, key, "left_anti")
-            kept = {name: folders[name] for name in folders if name not in outdated}
-            return kept | self._write(survivors)
-
-    def _write(self, rows: DataFrame) -> Folders:
-        write = f"data/{uuid.uuid4().hex}"
-        if self.partitioning:
-            # Rebalancing gives each period few files, yet splits a period that is large.
-            split = rows.withColumn("period", self.partitioning.period())
-            writer = split.hint("rebalance", "period").write.partitionBy("period")
-        else:
-            writer = rows.write
-        writer.parquet((self.location / write).uri)
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> Folders:
-        if not self.partitioning:
-            return {write: _NO_PERIOD}
-        names = (self.location / write).names()
-        return {f"{write}/{name}": int(name.removeprefix("period=")) for name in names}
-
-    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        paths = [(self.location / name).uri for name in folders]
-        return _read_parquet(self.location.spark, schema, paths)
-
-    def _current(self) -> _Version:
-        number = self._latest_number()
-        if not number:
+                rivals = join_null_safe(stored, keys, key, "left_semi")
+                winners = deduplicate(rivals.union(self._scan(arrived, schema)), key, prefer)
+                staged = [self._stage(self._gathered(winners))]
+            staged.append(self._stage(join_null_safe(stored, keys, key, "left_anti")))
+        self._commit(self._file_moves(outdated, staged))
+        for folder in {arrived, *staged}:
+            folder.remove()
+
+    def _schema(self) -> StructType:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.location.uri}")
-        record = json.loads(self._version_file(number).read_text())
-        return _Version(number, StructType.fromJson(record["schema"]), record["folders"])
-
-    def _commit(self, version: _Version) -> None:
-        record = {"schema": version.schema.jsonValue(), "folders": version.folders}
-        self._version_file(version.number).create(json.dumps(record).encode())
-        logger.info("published version %d of %s", version.number, self.location.uri)
-
-    def _latest_number(self) -> int:
-        """Versions count from 1 without gaps, so a few probes find the last of very many."""
-
-        def is_free(number: int) -> bool:
-            return not self._version_file(number).exists()
-
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        one_period = self.location / self._periods(self.location)[0]
+        return self.location.spark.read.parquet(one_period.uri).schema
 
-    def _version_file(self, number: int) -> Location:
-        return self.location / "versions" / f"{number:012d}.json"
+    def _periods(self, root: Location) -> list[str]:
+        return root.names() if self.partitioning else [""]
 
-
-def _within(folders: Folders, periods: Container[int]) -> Folders:
-    return {name: period for name, period in folders.items() if period in periods}
-
-
-def _read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    if not paths:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(0).select(*columns)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    def _scan(self, root: Location, schema: StructType, parts: Sequence[str] = ("",)) -> DataFrame:
+        if self.partitioning:
+            schema = StructType([*schema, StructField(self.partitioning.name, DateType())])
+        reader = root.spark.read.schema(schema).option("basePath", root.uri)
+        return reader.parquet(*((root / part).uri for part in parts))
+
+    def _files_with(self, keys: DataFrame, stored: DataFrame) -> list[str]:
+        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("__file"))
+        files = join_null_safe(located, keys, keys.columns, "left_semi").select("__file").distinct()
+        depth = 2 if self.partitioning else 1
+        return [unquote("/".join(uri.split("/")[-depth:])) for (uri,) in files.collect()]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Give each period few files, yet split one that is large."""
+        if not (split := self.partitioning):
+            return rows
+        rows = rows.withColumn(split.name, split.period()).hint("rebalance", split.name)
+        order = [name for name in (split.name, *split.cluster_by) if name in rows.columns]
+        return rows.sortWithinPartitions(*order)
+
+    def _stage(self, rows: DataFrame) -> Location:
+        staged = self._beside("_staged")
+        rows.write.parquet(staged.uri, partitionBy=self.partitioning and self.partitioning.name)
+        return staged
+
+    def _file_moves(self, outdated: list[str], staged: list[Location]) -> list[tuple]:
+        replaced, present = self._beside("_replaced"), set(self._periods(self.location))
+        moves = [(self.location / file, replaced / file) for file in outdated]
+        for folder in staged:
+            for period in self._periods(folder):
+                source, target = folder / period, self.location / period
+                names = source.names() if period in present else [""]
+                moves += [(source / name, target / name) for name in names]
+                present.add(period)
+        return moves
+
+    def _commit(self, moves: list[tuple[Location, Location]]) -> None:
+        """Note the renames before doing them, so that the next job can finish them after a stop."""
+        root = f"{self.location.parent.uri}/"
+        noted = [[place.uri.removeprefix(root) for place in move] for move in moves]
+        self._commit_note.create(json.dumps(noted).encode())
+        self._finish_commit()
+        logger.info("published %s", self.location.uri)
+
+    def _finish_commit(self) -> None:
+        note, root = self._commit_note, self.location.parent
+        if note.exists():
+            for source, target in json.loads(note.read_text()):
+                if not (root / target).exists():
+                    (root / source).move_to(root / target)
+            note.move_to(self._beside("_replaced"))
+
+    @property
+    def _commit_note(self) -> Location:
+        return self.location.parent / "_staged" / f"{self.location.name}.json"
+
+    def _beside(self, folder: str) -> Location:
+        return self.location.parent / folder / f"{self.location.name}-{uuid.uuid4().hex}"
+
+
+def _year_month_day(folder: str) -> list[int]:
+    day = unquote(folder.partition("=")[2])
+    return [] if day == _NULL_PARTITION else [int(part) for part in day.rsplit("-", 2)]

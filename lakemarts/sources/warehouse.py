@@ -13,9 +13,9 @@ from lakemarts.sources.tables import AppendOnlyTable, Partitioning, PublishedTab
 # here, replace the table before merging again. The trip-level mart needs no split: it is written
 # file by file from the fact table, so Parquet statistics on its ``trip_date`` skip most files.
 PARTITIONING = {
-    "fct_trips": Partitioning("pickup_datetime", "day"),
-    "live_station_hours": Partitioning("observation_hour", "day"),
-    "live_daily_revenue_by_zone": Partitioning("trip_date", "month"),
+    "fct_trips": Partitioning("trip_date", "pickup_datetime", cluster_by=(schemas.LOAD_TIME,)),
+    "live_station_hours": Partitioning("observation_date", "observation_hour"),
+    "live_daily_revenue_by_zone": Partitioning("trip_month", "trip_date", "month"),
 }
 
 
@@ -59,9 +59,3 @@ class Warehouse:
         rows = self.published(name).read()
         schemas.require_columns(rows.schema, schemas.PUBLISHED.get(name, rows.schema), name)
         return rows
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no table uses any more, for the deployment's retention job."""
-        tables = [self.published(name) for name in (self._root / "published").names()]
-        tables += [self.extract(panel) for panel in (self._root / "extracts").names()]
-        return [folder for table in tables for folder in table.superseded_folders()]

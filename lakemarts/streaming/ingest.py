@@ -1,11 +1,12 @@
 """Load arriving files into the raw tables, once each."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemarts.session import persisted
 from lakemarts.sources.feeds import Feed, stamped
-from lakemarts.sources.landing import Arrivals
+from lakemarts.sources.landing import Arrivals, Delivery
 from lakemarts.sources.warehouse import Warehouse
 from lakemarts.streaming import load_id, start
 
@@ -16,21 +17,22 @@ def ingest(
     """Load each arriving file by :func:`load_batch`."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with arrivals.complete(batch) as landed:
-            load_batch(warehouse, feed, landed, load_id(warehouse, batch_id))
+        with ExitStack() as caches:
+            delivery = arrivals.unpack(batch, feed, caches)
+            load_batch(warehouse, feed, delivery, load_id(warehouse, batch_id))
 
     writer = stamped(arrivals.stream).writeStream.foreachBatch(load)
     return start(writer, warehouse, f"{feed.raw_table}-{arrivals.source_id}", every)
 
 
-def load_batch(warehouse: Warehouse, feed: Feed, landed: DataFrame, name: str) -> None:
+def load_batch(warehouse: Warehouse, feed: Feed, delivery: Delivery, name: str) -> None:
     """Append good records to the raw table, bad ones to the quarantine, and log each file.
 
-    Records are parsed once, by the first write. The history comes last, so it never announces
-    rows that are not there. Loading under the same ``name`` again only completes what an
-    interrupted attempt left undone.
+    The history comes last, so it never announces rows that are not there. Loading under the same
+    ``name`` again only completes what an interrupted attempt left undone.
     """
-    with persisted(feed.inspect(landed)) as inspected:
+    inspected = delivery.inspected
+    if inspected is not None:
         warehouse.loaded(feed.raw_table).append(feed.accepted(inspected), name)
         warehouse.loaded(feed.quarantine).append(feed.rejected(inspected), name)
-        warehouse.loaded("load_history").append(feed.file_outcomes(inspected), name)
+    warehouse.loaded("load_history").append(feed.file_outcomes(inspected, delivery.files), name)

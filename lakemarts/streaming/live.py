@@ -41,11 +41,11 @@ def maintain_daily_zone_revenue(
     """Keep ``live_daily_revenue_by_zone`` current by merging in the zone-days that changed.
 
     Each batch delivers new totals rather than increments, so merging it twice does no harm. It is
-    labelled from ``dim_pickup_zones`` as ``lookups`` has it at the time.
+    labelled from ``taxi_zones`` as ``lookups`` has it at the time.
     """
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        labelled = trips.with_zone_labels(changed, lookups["dim_pickup_zones"])
+        labelled = trips.with_zone_labels(changed, trips.zone_labels(lookups["taxi_zones"]))
         warehouse.published(DAILY_REVENUE).merge(labelled, key=["trip_date", "zone_id"])
 
     zone_days = trips.zone_day_totals(trips.annotated_trips(raw_trips))

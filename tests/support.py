@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 import time
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from lakemarts import schemas
 from lakemarts.models.weather import CITY_STATION
+from lakemarts.settings import overridden
 from lakemarts.sources.feeds import WEATHER_LAYOUT
 
 
@@ -127,6 +129,35 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+def files_opened(rows):
+    """How many files the single scan under ``rows`` reads, by its own metrics."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
+def scans_during(spark, table, job):
+    """How often the queries that ``job`` runs scan a table's files, by their final plans."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList().takeRight(50)
+        return [recent.apply(index) for index in range(recent.size())]
+
+    earlier = {each.executionId() for each in executions()}
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job().collect()
+    scans = 0
+    for execution in executions():
+        if execution.executionId() not in earlier:
+            tree, _, details = execution.physicalPlanDescription().partition("\n\n")
+            ran = set(re.findall(r"Scan parquet +\((\d+)\)", tree.split("== Initial Plan ==")[0]))
+            found = re.findall(r"\((\d+)\) Scan parquet.*?Location: ([^\n]*)", details, re.DOTALL)
+            scans += sum(number in ran and f"/{table}.parquet" in place for number, place in found)
+    return scans
+
+
 def _sorted_rows(table):
     """Float noise decides the order only between rows that are otherwise equal."""
     rows = zip(*(column.to_pylist() for column in table.columns))

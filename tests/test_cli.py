@@ -6,7 +6,7 @@ from lakemarts import schemas
 from lakemarts.cli import main
 from lakemarts.sources.warehouse import Warehouse
 from lakemarts.streaming import live
-from tests.support import at, trip, tuples, weather_line, write_parquet
+from tests.support import at, reading, trip, tuples, weather_line, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def site(spark, tmp_path_factory):
     (folder / "weather" / "a.psv").write_text(f"header\n{line}\n")
     (folder / "zones.csv").write_text("locationid,borough,zone,service_zone\n1,North,Dock,EWR\n")
 
-    assert run(folder, "load-trips", folder / "trips", "--layout", "micros") == 0
+    assert run(folder, "load-trips", folder / "trips") == 0
     assert run(folder, "load-weather", folder / "weather") == 0
     assert run(folder, "load-zones", folder / "zones.csv") == 0
     assert run(folder, "scheduled-run") == 0
@@ -76,11 +76,10 @@ def test_live_tables_follow_the_loaded_ones(site, stored, table):
     assert stored[table].count() == (2 if table == live.TRIP_WEATHER else 1)
 
 
-def test_a_full_refresh_leaves_superseded_folders(site, stored, capsys):
+def test_a_full_refresh_leaves_plain_parquet(spark, site):
     assert run(site, "build", "trips", "--full-refresh") == 0
-    assert run(site, "superseded") == 0
-    assert "fct_trips" in capsys.readouterr().out
-    assert stored["fct_trips"].count() == 2
+    facts = spark.read.parquet(str(site / "warehouse" / "published" / "fct_trips"))
+    assert tuples(facts, "trip_date") == [(at("2026-01-05").date(),)] * 2
 
 
 def test_merging_the_loaded_trips_again_changes_nothing(site, stored):
@@ -108,3 +107,26 @@ def test_queries_run_on_the_loaded_tables_of_a_warehouse(spark, site, tmp_path):
     options = ["--inputs", str(site / "warehouse" / "loaded"), "--to", target]
     assert main(["query", "trip_kpis", *options]) == 0
     assert tuples(spark.read.parquet(target)) == [(2, 24.0, 10.0)]
+
+
+def query_result(spark, inputs, target, *arguments):
+    assert main(["query", *arguments, "--inputs", str(inputs), "--to", str(target)]) == 0
+    return tuples(spark.read.parquet(str(target)))
+
+
+def test_a_query_runs_at_the_present_or_at_a_given_time(spark, site, tmp_path):
+    inputs, gate = site / "warehouse" / "loaded", "recent_load_gate"
+    at_present = query_result(spark, inputs, tmp_path / "present", gate)
+    later = query_result(spark, inputs, tmp_path / "later", gate, "--now", "2200-01-01")
+    assert [is_recent for _, is_recent in at_present + later] == [True, True, False, False]
+
+
+def test_a_drilldown_takes_its_day(spark, tmp_path):
+    days = ("2026-01-05", "2026-01-06")
+    write_parquet(tmp_path / "raw_trips.parquet", schemas.RAW_TRIPS, map(trip, days))
+    rain = [reading(f"{day}T00:51:00", precipitation="T") for day in days]
+    write_parquet(tmp_path / "raw_weather.parquet", schemas.RAW_WEATHER, rain)
+    rows = query_result(spark, tmp_path, tmp_path / "out", "rainy_day_drilldown", "--day", days[1])
+    assert [str(row[0]) for row in rows] == [days[1]]
+    with pytest.raises(SystemExit, match="takes no --day"):
+        main(["query", "trip_kpis", "--inputs", str(tmp_path), "--day", days[1]])

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemarts import schemas
-from lakemarts.queries import live
+from lakemarts.queries import live, transforms
 from lakemarts.queries.catalog import sql_definitions
 from lakemarts.sources.inputs import InputTables
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, trip, tuples, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def partitioned(spark, data_sets, tmp_path_factory):
 
 def test_a_folder_offers_only_the_tables_that_it_holds(spark, partitioned):
     assert list(InputTables(spark, partitioned)) == ["raw_trips", "taxi_zones"]
-    narrowed = InputTables(spark, partitioned, without=["taxi_zones"])
+    narrowed = InputTables(spark, partitioned, prefixes=["raw_"])
     assert len(narrowed) == 1
     with pytest.raises(KeyError):
         narrowed["taxi_zones"]
@@ -37,3 +37,11 @@ def test_a_partitioned_table_reads_like_a_plain_one(spark, data_sets, partitione
 def test_a_partitioned_table_streams_like_a_plain_one(spark, data_sets, partitioned):
     expected = run_sql(sql_definitions()["stream_daily_zone_revenue"], data_sets["awkward"])
     assert_same_table(live.stream_daily_zone_revenue(spark, partitioned), expected)
+
+
+def test_a_new_table_is_found_by_its_pattern(spark, tmp_path):
+    for name in ("raw_trips", "raw_trips_2027", "landed_trips_2027", "orders"):
+        write_parquet(tmp_path / f"{name}.parquet", schemas.RAW_TRIPS, [trip()])
+    write_parquet(tmp_path / "raw_weather.parquet", schemas.RAW_WEATHER, [])
+    found = transforms.union_tables_by_pattern(spark, str(tmp_path))
+    assert tuples(found, "source_relation") == [("raw_trips",), ("raw_trips_2027",)]

@@ -12,7 +12,7 @@ from lakemarts import schemas
 from lakemarts.plans.domains import publish_hourly_weather
 from lakemarts.plans.views import MartViews
 from lakemarts.queries.catalog import sql_definitions
-from lakemarts.settings import FILES_PER_BATCH, STATE_PARTITIONS, overridden
+from lakemarts.settings import BYTES_PER_BATCH, STATE_PARTITIONS, overridden
 from lakemarts.sources.inputs import InputTables
 from lakemarts.sources.tables import AppendOnlyTable, PublishedTable
 from lakemarts.streaming import live
@@ -63,7 +63,7 @@ def scenario(spark, warehouse, data_sets, tmp_path, table):
             pq.write_table(pieces[number], arrived / f"{number}.parquet")
 
     def run():
-        with overridden(spark, {FILES_PER_BATCH.key: "1"}):
+        with overridden(spark, {BYTES_PER_BATCH.key: "1"}):
             stream = InputTables(spark, str(tmp_path)).stream(raw_table)
         job(warehouse, stream).awaitTermination()
 

@@ -57,7 +57,6 @@ def test_deduplicate_keeps_one_whole_row_even_for_null_keys(spark):
 def test_key_filters_match_null_with_null(spark):
     table = frame(spark, "k int, v string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     keys = frame(spark, "k int", [(1,), (1,), (None,)])
-    assert tuples(joins.shared_rows(table.select("k"), keys)) == [(1,), (None,)]
     assert tuples(joins.rows_without_keys(table, keys, ["k"])) == [(2, "c")]
 
 

@@ -1,5 +1,7 @@
 """Results stay whole when tasks die midway and are run again."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from lakemarts.queries.catalog import sql_definitions
 from lakemarts.sources.exports import export_chunks
 from lakemarts.sources.feeds import TRIP_FEED, stamped
 from lakemarts.sources.inputs import InputTables
+from lakemarts.sources.landing import unpack_records
 from lakemarts.streaming.ingest import load_batch
 from tests.support import assert_same_table, run_sql
 
@@ -37,7 +40,9 @@ def unreliable(spark, data_dir):
 
 
 def test_loading(warehouse, unreliable, data_dir):
-    load_batch(warehouse, TRIP_FEED, stamped(unreliable("landed_trips")), "only")
+    with ExitStack() as caches:
+        delivery = unpack_records(stamped(unreliable("landed_trips")), TRIP_FEED, caches)
+        load_batch(warehouse, TRIP_FEED, delivery, "only")
     expected = run_sql(DEFINITIONS["ingest_trip_files"], data_dir)
     assert_same_table(warehouse["raw_trips"].drop("_load_timestamp"), expected)
     assert warehouse["load_history"].agg(F.sum("row_count")).first() == (expected.num_rows,)

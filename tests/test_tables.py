@@ -1,7 +1,6 @@
 """Stored tables, seeds and exports. The malformed seeds are made up for the tests."""
 
-from pathlib import Path
-
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -12,20 +11,20 @@ from lakemarts.plans.domains import publish_zone_seed
 from lakemarts.schemas import SchemaMismatch
 from lakemarts.sources.exports import export_chunks
 from lakemarts.sources.tables import AppendOnlyTable, Partitioning, PublishedTable
-from tests.support import assert_same_table, at, frame, tuples
+from tests.support import assert_same_table, at, files_opened, frame, tuples
 
 COLUMNS = "t timestamp_ntz, k int, v int"
 MONDAY, TUESDAY, LONG_AGO = at("2026-01-05 10:00"), at("2026-01-06 10:00"), at("0999-12-31")
 
 
-@pytest.fixture(params=[None, Partitioning("t", "day")], ids=["whole", "by_day"])
+@pytest.fixture(params=[None, Partitioning("day", "t")], ids=["whole", "by_day"])
 def table(request, spark, tmp_path):
     return PublishedTable(Location(spark, str(tmp_path / "a table")), request.param)
 
 
 @pytest.fixture
 def daily(spark, tmp_path):
-    return PublishedTable(Location(spark, str(tmp_path / "daily")), Partitioning("t", "day"))
+    return PublishedTable(Location(spark, str(tmp_path / "daily")), Partitioning("day", "t"))
 
 
 @pytest.fixture
@@ -38,15 +37,14 @@ def failing(rows):
     return rows.repartition(2).withColumn("v", F.raise_error("stopped").cast("int"))
 
 
-def test_replace_changes_rows_and_columns_but_not_earlier_readers(spark, table, batch):
+def test_replace_changes_rows_and_columns(spark, table, batch):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(batch((MONDAY, 1, 1), (None, 2, 2)))
-    earlier = table.read()
+    assert tuples(table.read()) == [(MONDAY, 1, 1), (None, 2, 2)]
     table.replace(frame(spark, "t timestamp_ntz, note string", [(TUESDAY, "new")]))
     assert tuples(table.read()) == [(TUESDAY, "new")]
-    assert tuples(earlier) == [(MONDAY, 1, 1), (None, 2, 2)]
 
 
 def test_an_empty_table_keeps_its_columns(table, batch):
@@ -54,11 +52,14 @@ def test_an_empty_table_keeps_its_columns(table, batch):
     assert (table.read().dtypes, tuples(table.read())) == (batch().dtypes, [])
 
 
-def test_the_latest_of_many_versions_is_read(spark, tmp_path):
-    table = PublishedTable(Location(spark, str(tmp_path)))
-    for size in range(1, 10):
-        table.replace(spark.range(size, numPartitions=1))
-        assert table.read().count() == size
+def test_other_readers_get_exactly_the_current_rows(spark, table, batch):
+    table.replace(batch((MONDAY, 9, 9)))
+    table.replace(batch())
+    table.merge(batch((MONDAY, 1, 1), (MONDAY, 2, 2), (None, 1, 3)), ["t", "k"])
+    table.merge(batch((MONDAY, 1, 4), (TUESDAY, 1, 5)), ["t", "k"])
+    path, expected = table.location.uri, [(2,), (3,), (4,), (5,)]
+    assert tuples(spark.read.parquet(path), "v") == expected
+    assert duckdb.sql(f"SELECT v FROM '{path}/**/*.parquet' ORDER BY v").fetchall() == expected
 
 
 def test_merge_replaces_all_rows_of_a_key_and_inserts_the_rest(table, batch):
@@ -95,39 +96,56 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, batch):
     assert tuples(table.read()) == [(MONDAY, 1, 1)]
 
 
-def test_merge_rewrites_only_days_that_lose_a_row(daily, batch):
-    daily.replace(batch((LONG_AGO, 1, 1), (MONDAY, 1, 2), (TUESDAY, 1, 3)))
-    before = set(daily.read().inputFiles())
-    daily.merge(batch((MONDAY, 2, 4), (TUESDAY, 1, 5)), ["t", "k"])
-    (rewritten,) = before - set(daily.read().inputFiles())
-    assert "period=20260106" in rewritten
-    assert tuples(daily.read_newest_period()) == [(TUESDAY, 1, 5)]
+@pytest.mark.parametrize("renames_done", [1, 2, 3])
+@pytest.mark.parametrize("write", ["replace", "merge"])
+def test_a_commit_that_stopped_is_finished(monkeypatch, daily, batch, write, renames_done):
+    daily.replace(batch((MONDAY, 1, 1), (MONDAY, 2, 2)))
+    rows, move, done = batch((MONDAY, 1, 3), (TUESDAY, 1, 4)), Location.move_to, []
+
+    def move_until_stopped(source, target):
+        if len(done) == renames_done:
+            raise OSError("stopped")
+        done.append(move(source, target))
 
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", move_until_stopped)
+        daily.replace(rows) if write == "replace" else daily.merge(rows, ["t", "k"])
+    assert tuples(daily.read(), "v") == [(2,), (3,), (4,)][write == "replace" :]
 
-def test_many_small_merges_do_not_scatter_a_day(monkeypatch, daily, batch):
-    monkeypatch.setattr("lakemarts.sources.tables.MAX_FOLDERS_PER_PERIOD", 3)
-    for number in range(5):
-        daily.merge(batch((MONDAY, number, number)), ["t", "k"])
-        assert len(daily.read().inputFiles()) <= 3
-    assert tuples(daily.read(), "v") == [(number,) for number in range(5)]
 
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(daily, batch):
+    daily.replace(batch((LONG_AGO, 1, 1), (TUESDAY, 1, 2), (None, 1, 3)))
+    files = set()
+    for number in range(18):
+        daily.merge(batch((MONDAY, number, 0), (MONDAY, 100 + number, 0)), ["t", "k"])
+        assert files < (files := set(daily.read().inputFiles()))
+    daily.merge(batch((MONDAY, 7, 1)), ["t", "k"])
+    assert len(files - set(daily.read().inputFiles())) == 1
+    assert tuples(daily.read().where("k % 100 = 7"), "k", "v") == [(7, 1), (107, 0)]
+    assert daily.read().count() == 39
+    assert tuples(daily.read_newest_period()) == [(TUESDAY, 1, 2)]
 
-@pytest.mark.parametrize("grain", ["day", "month"])
-def test_reading_some_days_opens_only_their_period(spark, tmp_path, batch, grain):
-    table = PublishedTable(Location(spark, str(tmp_path)), Partitioning("t", grain))
+
+@pytest.mark.parametrize(
+    ("grain", "period", "rows"), [("day", "2026-01-05", 1), ("month", "2026-01-01", 2)]
+)
+def test_a_filter_on_the_period_opens_only_its_files(spark, tmp_path, batch, grain, period, rows):
+    table = PublishedTable(Location(spark, f"{tmp_path}/split"), Partitioning("period", "t", grain))
     table.replace(batch((LONG_AGO, 1, 1), (MONDAY, 1, 2), (TUESDAY, 1, 3), (None, 1, 4)))
-    monday = table.read_days(MONDAY.date(), MONDAY.date())
-    assert (tuples(monday, "v"), len(monday.inputFiles())) == ([(2,)], 1)
-
-
-def test_superseded_folders_are_exactly_the_unused_ones(table, batch):
-    table.replace(batch((MONDAY, 1, 1), (TUESDAY, 1, 2)))
-    assert table.superseded_folders() == []
-    table.merge(batch((TUESDAY, 1, 3)), ["t", "k"])
-    in_use = {Path(file).name for file in table.read().inputFiles()}
-    spare = [file for folder in table.superseded_folders() for file in Path(folder).glob("part-*")]
-    stored = list(Path(table.location.uri).rglob("part-*"))
-    assert spare and len(stored) == len(spare) + len(in_use)
+    for reader in (table.read(), spark.read.parquet(table.location.uri)):
+        chosen = reader.where(f"period = '{period}'")
+        assert (chosen.count(), files_opened(chosen)) == (rows, 1)
+    assert table.read().columns == batch().columns
+
+
+def test_recent_loads_are_read_without_opening_older_ones(spark, tmp_path, batch):
+    loads = [batch((time, 1, 1)).toDF("_load_timestamp", "k", "v") for time in (MONDAY, TUESDAY)]
+    table = AppendOnlyTable(Location(spark, str(tmp_path / "raw")), loads[0].schema)
+    for number, rows in enumerate([*loads, loads[0].limit(0)]):
+        table.append(rows, str(number))
+    recent = table.read(since=TUESDAY)
+    assert (files_opened(recent), tuples(recent)) == (1, [(TUESDAY, 1, 1)])
+    assert tuples(table.read(since=at("2026-01-06 10:01"))) == []
 
 
 def test_a_load_is_appended_once_and_only_when_complete(spark, tmp_path, batch):
