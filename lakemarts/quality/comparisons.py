@@ -74,7 +74,7 @@ def equality(
     """Each distinct row that only one table has, with that side in ``which_diff``.
 
     The tables are compared as sets, in one shuffle: nulls are equal and copies do not matter.
-    With ``precision``, fractions are first rounded to that many decimals, half away from zero.
+    A ``precision`` other than 0 first rounds fractions to that many decimals, half away from zero.
     Unless ``compare_columns`` lists the columns, both tables must have the same ones.
     """
     if compare_columns and exclude_columns:
@@ -89,7 +89,7 @@ def equality(
 
     def comparable(table: DataFrame) -> DataFrame:
         chosen = table.select(*map(exact_column, compare_columns))
-        if precision is None:
+        if not precision:
             return chosen
         rounded = {
             field.name: F.round(exact_column(field.name), precision)

@@ -1,25 +1,27 @@
 """Run a configured list of checks and report on each."""
 
+import hashlib
 import inspect
 import logging
 import tomllib
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, fields
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, fields, replace
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemarts.operators.counted import count_rows
-from lakemarts.operators.series import constant_rows
+from lakemarts.operators.counted import COPIES, count_rows
 from lakemarts.quality import comparisons, groups, rows, sequences
+from lakemarts.session import SPARK_ERRORS, persisted, run_together
 from lakemarts.sources import Tables
 
 logger = logging.getLogger(__name__)
 
+_CANNOT_RUN = (*SPARK_ERRORS, FileNotFoundError, KeyError, ValueError)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -112,6 +114,25 @@ class Check:
         """True for a row that passes the filter and breaks the rule."""
         return F.expr(self.where) & RULES[self.rule].condition(**self._arguments())
 
+    def tables(self) -> list[str]:
+        """The names of the tables that the check reads."""
+        return [self.table, self.options.get("to", self.table)]
+
+    def question(self) -> str:
+        """A column name that is the same for checks that ask the same of their tables."""
+        asked = repr((self.rule, self.column, self.options, self.where))
+        return f"{self.rule}_{hashlib.sha256(asked.encode()).hexdigest()[:16]}"
+
+    def evidence(self) -> Column | None:
+        """All that the check needs to know of a row, which is null for a row that surely passes.
+
+        There is none for rules that compare rows with each other.
+        """
+        rule = RULES[self.rule]
+        if rule.condition is None:
+            return F.when(F.expr(self.where), F.col(self.column)) if rule.counts_bad_rows else None
+        return F.when(self.condition(), True if rule.counts_bad_rows else F.col(self.column))
+
     def status(self, failures: Column) -> Column:
         """The verdict on a number of failures."""
         limits = {"error": self.error_above, "warn": self.warn_above}
@@ -137,18 +158,40 @@ def checks_from_toml(text: str) -> list[Check]:
     ]
 
 
-def quality_report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
+def quality_report(
+    spark: SparkSession,
+    tables: Tables,
+    checks: Sequence[Check],
+    tallies: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
     """One row per check: ``table_name``, ``check_name``, ``column_name``, ``failures``, ``status``.
 
-    All checks that count bad rows of one table share a single pass over it. A check that cannot
-    run, because its table or column is gone, gets the status ``broken`` and stops no other.
+    The checks run now, side by side. Those about single rows of a table share one pass over it,
+    its :func:`tally`, which may be given ready-made. A check that cannot be planned or that raises
+    an error gets the status ``broken`` and stops no other.
     """
     if not checks:
         raise ValueError("there are no checks to run")
-    passes: dict[str | int, list[Check]] = defaultdict(list)
-    for number, check in enumerate(checks):
-        passes[check.table if _shares_a_pass(check) else number].append(check)
-    return reduce(DataFrame.union, (_report(spark, tables, each) for each in passes.values()))
+    known = _existing(tables, {name for check in checks for name in check.tables()})
+    passes: dict[tuple, list[Check]] = defaultdict(list)
+    for check in checks:
+        # Names that stand for the same DataFrame share their passes.
+        own_pass = None if check.evidence() is not None else check.question()
+        passes[id(known.get(check.table)), own_pass].append(check)
+    jobs = (partial(_failures, known, together, tallies or {}) for together in passes.values())
+    outcomes = [
+        _outcome(check, F.lit(failures).cast("bigint"))
+        for together, counts in zip(passes.values(), run_together(*jobs))
+        for check, failures in zip(together, counts)
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*outcomes)))
+
+
+def tally(table: DataFrame, checks: Sequence[Check], by: Sequence[Column] = ()) -> DataFrame:
+    """Count a table's rows by what the checks about single rows need to know, and ``by`` more."""
+    evidence = {check.question(): check.evidence() for check in checks}
+    keys = [column.alias(name) for name, column in evidence.items() if column is not None]
+    return table.groupBy(*by, *keys).agg(count_rows(table).alias(COPIES))
 
 
 def list_violations(
@@ -173,35 +216,49 @@ def list_violations(
     return reduce(DataFrame.union, parts)
 
 
-def _shares_a_pass(check: Check) -> bool:
-    rule = RULES[check.rule]
-    return rule.counts_bad_rows and rule.condition is not None
+def _existing(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
+    found = {}
+    for name in names:
+        try:
+            found[name] = tables[name]
+        except _CANNOT_RUN as error:
+            logger.error("cannot read %s: %s", name, error)
+    return found
 
 
-def _report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """The report rows of checks that are answered by one aggregation."""
-    first = checks[0]
+def _failures(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check], tallies: Mapping[str, DataFrame]
+) -> Sequence[int | None]:
+    """The failures of the checks of one pass. If it raises an error, each is tried on its own."""
+    first, rule = checks[0], RULES[checks[0].rule]
     try:
-        source, counts = _failure_counts(tables, checks)
-        outcomes = source.agg(F.array(*map(_outcome, checks, counts)).alias("outcomes"))
-        return outcomes.select(F.inline("outcomes"))
-    except (AnalysisException, FileNotFoundError, KeyError) as error:
+        if first.evidence() is None:
+            found = first.find(tables)
+            failures = count_rows(found) if rule.counts_bad_rows else rule.failures()
+            return [found.agg(failures).first()[0] or 0] * len(checks)
+        counted = tallies.get(first.table) or tally(tables[first.table], checks)
+        with persisted(counted):
+            return _tallied_failures(tables, checks, counted)
+    except _CANNOT_RUN as error:
         if len(checks) > 1:
-            return reduce(DataFrame.union, (_report(spark, tables, [check]) for check in checks))
+            return [count for check in checks for count in _failures(tables, [check], {})]
         logger.error("cannot run %s: %s", first, error)
-        unknown = _outcome(first, F.col("failures").cast("bigint")).alias("outcome")
-        return constant_rows(spark, failures=[None]).select(unknown).select("outcome.*")
-
-
-def _failure_counts(tables: Tables, checks: Sequence[Check]) -> tuple[DataFrame, list[Column]]:
-    """The rows to aggregate, and for each check the aggregate that gives its failures."""
-    first, rule = checks[0], RULES[checks[0].rule]
-    if _shares_a_pass(first):
-        table = tables[first.table]
-        return table, [count_rows(table, check.condition()) for check in checks]
-    found = first.find(tables)
-    failures = count_rows(found) if rule.counts_bad_rows else rule.failures()
-    return found, [F.coalesce(failures, F.lit(0))]
+        return [None]
+
+
+def _tallied_failures(tables: Tables, checks: Sequence[Check], counted: DataFrame) -> list[int]:
+    def failures(check: Check) -> Column:
+        rule, evidence = RULES[check.rule], check.question()
+        if rule.condition is None:
+            orphans = replace(check, table=evidence, column=evidence, where="true").find(
+                {**tables, evidence: counted}
+            )
+            return F.lit(orphans.agg(count_rows(orphans)).first()[0])
+        if rule.counts_bad_rows:
+            return count_rows(counted, F.isnotnull(evidence))
+        return F.count_distinct(evidence)
+
+    return list(counted.agg(*map(failures, checks)).first())
 
 
 def _outcome(check: Check, failures: Column) -> Column:

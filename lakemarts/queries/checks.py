@@ -10,12 +10,14 @@ from lakemarts.analytics.deliveries import changed_resends
 from lakemarts.models.pickups import pickup_date, pickup_zone
 from lakemarts.models.trips import CARD, CASH, PAYMENT_TYPES
 from lakemarts.models.weather import PLAUSIBLE_FAHRENHEIT, STATION_HOUR
+from lakemarts.operators.counted import count_rows
 from lakemarts.plans import suites
 from lakemarts.plans.views import MartViews
 from lakemarts.quality import comparisons, groups, rows, sequences
-from lakemarts.quality.report import Check, list_violations, quality_report
+from lakemarts.quality.report import Check, list_violations, quality_report, tally
 from lakemarts.queries import REPORT_TIME
 from lakemarts.schemas import LOAD_TIME, RAW_TRIP_KEY
+from lakemarts.session import materialized
 from lakemarts.sources.inputs import InputTables
 
 FORBIDDEN_RATE_CODES = (0, 6, 99)
@@ -24,7 +26,15 @@ NO_SERVICE_ZONE = "N/A"
 
 def trip_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the trips domain's checks."""
-    return quality_report(spark, MartViews.over(spark, data_dir), suites.TRIP_CHECKS)
+    views, checks = MartViews.over(spark, data_dir), suites.TRIP_CHECKS
+    trips, trip_tables = views.valid_trips, ("stg_trips", "fct_trips")
+    # One tally by day and zone serves both trip tables, and gives the daily aggregate's counts too.
+    on_trips = [check for check in checks if check.table in trip_tables]
+    counted = materialized(tally(trips, on_trips, by=[pickup_date(trips), pickup_zone()]))
+    zone_days = counted.groupBy("trip_date", "zone_id").agg(count_rows(counted).alias("trip_count"))
+    tables = {"dim_pickup_zones": views.zone_labels, "agg_daily_revenue_by_zone": zone_days}
+    tables |= dict.fromkeys(trip_tables, trips)
+    return quality_report(spark, tables, checks, tallies=dict.fromkeys(trip_tables, counted))
 
 
 def weather_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +113,7 @@ def check_card_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     strays = comparisons.relationships_where(
         views.valid_trips,
         "dolocationid",
-        views.dim_pickup_zones,
+        views.zone_labels,
         "zone_id",
         from_condition=F.col("payment_type") == CARD,
         to_condition=F.col("service_zone") != NO_SERVICE_ZONE,
@@ -138,7 +148,7 @@ def check_load_ranges_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_trip_id_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the weather join has multiplied, with their number of rows on each side."""
-    views = MartViews.over(spark, data_dir)
+    views = MartViews.over(spark, data_dir).sharing("fct_weather_hourly")
     return comparisons.cardinality_equality(
         views.valid_trips, "trip_id", views.counted_trip_weather, "trip_id"
     )
@@ -146,7 +156,7 @@ def check_trip_id_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_equal_zone_rowcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup zone's rows in the fact table and in the trip-level mart."""
-    views = MartViews.over(spark, data_dir)
+    views = MartViews.over(spark, data_dir).sharing("fct_weather_hourly")
     facts = views.valid_trips.select("*", pickup_zone())
     mart = views.counted_trip_weather.select("*", pickup_zone())
     return comparisons.equal_rowcount(facts, mart, ["zone_id"])

@@ -153,6 +153,7 @@ def test_equality_compares_sets(spark):
     a = frame(spark, "k int, x double", [(1, 0.10004), (1, 0.10004), (None, None), (2, 0.125)])
     b = frame(spark, "X double, K int", [(0.1, 1), (None, None), (0.13, 2)])
     assert tuples(comparisons.equality(a, b, precision=2)) == []
+    assert tuples(comparisons.equality(a, b, precision=0)) == tuples(comparisons.equality(a, b))
     assert tuples(comparisons.equality(a, b, exclude_columns=["x"])) == []
     assert tuples(comparisons.equality(a, b, precision=3)) == [
         ("a_minus_b", 2, 0.125),
@@ -271,7 +272,7 @@ def test_counted_rows_give_the_figures_of_the_rows_they_stand_for(grouped):
     for check in checks:
         assert tuples(check(counted(grouped))) == tuples(check(grouped))
     with pytest.raises(ValueError, match="ordinary rows"):
-        sequences.sequential_values(counted(grouped), "v")
+        sequences.mutually_exclusive_ranges(counted(grouped), "v", "v")
 
 
 def test_thresholds_must_be_exceeded(spark, numbers):
@@ -296,6 +297,21 @@ def test_a_check_that_cannot_run_stops_no_other(spark, numbers):
     ]
 
 
+def test_a_check_that_raises_an_error_stops_no_other(spark, numbers):
+    checks = [
+        Check("t", "expression_is_true", options={"expression": "1 / v < 1"}),
+        Check("t", "not_null", "v"),
+        Check("t", "unique", "v", where="1 / v > 0"),
+        Check("u", "unique", "v"),
+    ]
+    assert tuples(quality_report(spark, {"t": numbers(0, None), "u": numbers(1)}, checks)) == [
+        ("t", "expression_is_true", None, None, "broken"),
+        ("t", "not_null", "v", 1, "fail"),
+        ("t", "unique", "v", None, "broken"),
+        ("u", "unique", "v", 0, "pass"),
+    ]
+
+
 def test_checks_come_from_toml():
     text = """
         [[check]]
