@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 COPIES = "_copies"
 
+_COPIES_PER_ARRAY = 65_536
+
 
 def copies(rows: DataFrame) -> Column:
     """How many rows each row stands for, as ``_copies``; 1 in an ordinary table."""
@@ -20,6 +22,17 @@ def count_rows(rows: DataFrame, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
+def uncounted(rows: DataFrame, out: str) -> DataFrame:
+    """Produce every copy of the rows, numbered from 0 in ``out``.
+
+    It takes two steps, so that no array grows with the number of copies.
+    """
+    last, first = F.col(COPIES) - 1, F.col(out)
+    firsts = rows.withColumn(out, F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY))))
+    numbers = F.sequence(first, F.least(last, first + _COPIES_PER_ARRAY - 1))
+    return firsts.withColumn(out, F.explode(numbers)).drop(COPIES)
+
+
 def require_uncounted(rows: DataFrame) -> DataFrame:
     """The table itself, for work that needs every single row."""
     if COPIES in rows.columns:

@@ -2,17 +2,20 @@
 
 import operator
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemarts.functions.clock import add_periods, day_start
-from lakemarts.operators.counted import require_uncounted
+from lakemarts.functions.clock import add_periods, day_start, to_epoch_micros, wall_clock
+from lakemarts.operators.counted import COPIES, count_rows, require_uncounted, uncounted
 from lakemarts.operators.ordering import with_neighbour
 
 # How a range's upper bound must compare with the next lower bound, for each policy on gaps.
 GAP_POLICIES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
 
+_STEPS_PER_STRETCH = 2048
+
 
 def sequential_values(
     rows: DataFrame,
@@ -25,14 +28,34 @@ def sequential_values(
 
     The step is the number ``interval``, or that many ``datepart`` periods for dates and times.
     A group's first value passes, and every repeat fails.
+
+    Equal values are counted first. They are then ordered within stretches of a few thousand steps,
+    and only the two ends of each stretch meet the rest of their group.
     """
-    previous = f"previous_{column}"
-    values = require_uncounted(rows).select(*group_by, column).where(F.isnotnull(column))
-    paired = with_neighbour(values, column, [column], previous, group_by=group_by)
+    value, previous = F.col(column), f"previous_{column}"
+    if datepart is None:
+        place, step = value, interval
+    else:
+        origin = wall_clock(date(1970, 1, 1))
+        place = to_epoch_micros(value.cast("timestamp_ntz"))
+        step = to_epoch_micros(add_periods(origin, interval, datepart))
+    stretch = F.floor(F.try_divide(place, F.lit(step)) / _STEPS_PER_STRETCH)
+    in_stretch = Window.partitionBy(*group_by, stretch).orderBy(column)
+    in_group = Window.partitionBy(*group_by).orderBy(column)
+
+    counted = rows.where(value.isNotNull()).groupBy(*group_by, column)
+    paired = counted.agg(count_rows(rows).alias(COPIES)).withColumns(
+        {previous: F.lag(column).over(in_stretch), "__next": F.lead(column).over(in_stretch)}
+    )
+    is_end = F.isnull(previous) | F.isnull("__next")
+    across = F.coalesce(previous, F.lag(column).over(in_group))
+    paired = paired.where(~is_end).union(paired.where(is_end).withColumn(previous, across))
+
+    before = F.when(F.col("__copy") > 0, value).otherwise(F.col(previous)).alias(previous)
+    steps = uncounted(paired, "__copy").select(*group_by, column, before)
     if datepart is None:
-        return paired.where(F.col(column) != F.col(previous) + interval)
-    expected = add_periods(previous, interval, datepart)
-    return paired.where(F.col(column).cast("timestamp_ntz") != expected)
+        return steps.where(value != F.col(previous) + interval)
+    return steps.where(value.cast("timestamp_ntz") != add_periods(previous, interval, datepart))
 
 
 def mutually_exclusive_ranges(
