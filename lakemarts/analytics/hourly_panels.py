@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from lakemarts.analytics.daily_panels import is_wet_day
 from lakemarts.functions.clock import day_start, iso_weekday, wall_clock
-from lakemarts.functions.weather import hourly_category
-from lakemarts.models.pickups import per_hour
 from lakemarts.models.trips import CARD, CASH
+from lakemarts.operators.counted import count_rows
 
 DAY_LABELS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -53,13 +52,13 @@ def demand_by_precip_bucket(hourly_mart: DataFrame) -> DataFrame:
     return buckets.select(label, "sort_key", "avg_trips").orderBy("sort_key")
 
 
-def rain_effect_by_hour(hourly_mart: DataFrame, daily_weather: DataFrame) -> DataFrame:
+def rain_effect_by_hour(hourly_mart: DataFrame, daily_mart: DataFrame) -> DataFrame:
     """On days with precipitation, mean trips by hour of the day while it rains and while not.
 
     A reading weighs as much as its clock hour has readings. Unknown precipitation counts as dry.
     """
-    wet_days = daily_weather.where(is_wet_day()).select("weather_date")
-    on_wet_day = day_start("trip_hour") == F.col("weather_date")
+    wet_days = daily_mart.where(is_wet_day()).select("trip_date").distinct()
+    on_wet_day = day_start("trip_hour") == F.col("trip_date")
     hours = _clock_hours(hourly_mart).join(wet_days, on_wet_day, "left_semi")
 
     def weighted_mean(matching_readings: Column) -> Column:
@@ -97,24 +96,18 @@ def rainy_day_drilldown(hourly_mart: DataFrame, day: date | None = None) -> Data
     return hours.withColumn("day_had_rain", day_had_rain).where("day_had_rain").drop("day_had_rain")
 
 
-def payment_mix_by_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+def payment_mix_by_weather(trip_mart: DataFrame) -> DataFrame:
     """Card and cash shares, in percent of all trips, under the weather of the pickup hour.
 
-    A trip counts once per reading of its hour, as it does in the trip-level mart. Here the trips
-    are counted per hour first, so only those counts meet the readings.
+    A trip counts once per reading of its hour. The trip-level mart may be given as counted rows.
     """
-    payment = F.col("payment_type")
-    hours = per_hour(
-        trips,
-        F.count("*").alias("trips"),
-        F.count_if(payment == CARD).alias("by_card"),
-        F.count_if(payment == CASH).alias("in_cash"),
-    )
-    paired = hours.join(hourly_weather, F.col("trip_hour") == F.col("observation_hour"), "left")
-    category = hourly_category("precipitation_in", "temperature_f").alias("weather_category")
-    shares = paired.groupBy(category).agg(
-        (F.sum("by_card") * 100.0 / F.sum("trips")).alias("credit_card_pct"),
-        (F.sum("in_cash") * 100.0 / F.sum("trips")).alias("cash_pct"),
+
+    def percent(payment_type: int) -> Column:
+        paid_so = count_rows(trip_mart, F.col("payment_type") == payment_type)
+        return paid_so * 100.0 / count_rows(trip_mart)
+
+    shares = trip_mart.groupBy("weather_category").agg(
+        percent(CARD).alias("credit_card_pct"), percent(CASH).alias("cash_pct")
     )
     return shares.orderBy(F.desc("credit_card_pct"), "weather_category")
 

@@ -10,20 +10,16 @@ from lakemarts.session import run_together
 from lakemarts.sources import Tables
 from lakemarts.sources.warehouse import Warehouse
 
-# The cross-domain marts that panels read. None needs the large trip-level one.
-DASHBOARD_MARTS = ("mart_trip_demand_weather", "mart_hourly_demand_vs_temperature")
-
 
 def dashboard_panels(marts: Tables) -> dict[str, DataFrame]:
-    """Every panel's rows. Each mart is looked up once, so all panels see the same version of it."""
+    """Every panel's rows. Those that combine trips and weather read only the cross-domain marts."""
     zone_days = marts["agg_daily_revenue_by_zone"]
     daily_weather = marts["agg_daily_weather"]
     daily_mart = marts["mart_trip_demand_weather"]
     hourly_mart = marts["mart_hourly_demand_vs_temperature"]
+    trip_mart = marts["mart_trip_weather_detail"]
     return {
-        "payment_mix_by_weather": hourly_panels.payment_mix_by_weather(
-            marts["fct_trips"], marts["fct_weather_hourly"]
-        ),
+        "payment_mix_by_weather": hourly_panels.payment_mix_by_weather(trip_mart),
         "daily_trip_summary": daily_panels.daily_trip_summary(zone_days),
         "trip_kpis": daily_panels.trip_kpis(zone_days),
         "top_pickup_zones": daily_panels.top_pickup_zones(zone_days),
@@ -43,7 +39,7 @@ def dashboard_panels(marts: Tables) -> dict[str, DataFrame]:
         "demand_by_hour": hourly_panels.demand_by_hour(hourly_mart),
         "demand_heatmap": hourly_panels.demand_heatmap(hourly_mart),
         "demand_by_precip_bucket": hourly_panels.demand_by_precip_bucket(hourly_mart),
-        "rain_effect_by_hour": hourly_panels.rain_effect_by_hour(hourly_mart, daily_weather),
+        "rain_effect_by_hour": hourly_panels.rain_effect_by_hour(hourly_mart, daily_mart),
         "rainy_days": hourly_panels.rainy_days(hourly_mart),
         "rainy_day_drilldown": hourly_panels.rainy_day_drilldown(hourly_mart),
     }

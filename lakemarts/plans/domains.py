@@ -1,13 +1,10 @@
 """Build and publish the tables of one domain. Each build can run alone, and can be run again."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from lakemarts import schemas
 from lakemarts.models import derived, trips, weather
 from lakemarts.plans.trip_facts import load_new_trip_facts, rebuild_trip_facts
-from lakemarts.session import run_together
 from lakemarts.sources.csv_files import load_seed
 from lakemarts.sources.warehouse import Warehouse
 
@@ -33,14 +30,12 @@ def build_trips(
 ) -> None:
     """Add new trips to the fact table, or rebuild it, and replace the domain's other tables."""
     update_facts = rebuild_trip_facts if full_refresh else load_new_trip_facts
-    run_together(
-        lambda: update_facts(warehouse, raw_trips),
-        lambda: warehouse.publish(dim_pickup_zones=trips.dim_pickup_zones(taxi_zones)),
-    )
-    zone_days = trips.agg_daily_revenue_by_zone(
-        warehouse["fct_trips"], warehouse["dim_pickup_zones"]
-    )
+    update_facts(warehouse, raw_trips)
+    labels = trips.zone_labels(taxi_zones)
+    zone_days = trips.agg_daily_revenue_by_zone(warehouse["fct_trips"], labels)
     warehouse.publish(agg_daily_revenue_by_zone=zone_days)
+    # This comes last because the zones may have been read from the table that it replaces.
+    warehouse.publish(dim_pickup_zones=trips.dim_pickup_zones(taxi_zones))
 
 
 def publish_hourly_weather(
@@ -64,14 +59,12 @@ def build_weather(
     )
 
 
-def build_derived(warehouse: Warehouse, only: Sequence[str] = DOMAIN_TABLES["derived"]) -> None:
+def build_derived(warehouse: Warehouse) -> None:
     """Replace the cross-domain marts, reading nothing but the two domains' published tables."""
     hourly = (warehouse["fct_trips"], warehouse["fct_weather_hourly"])
     daily = (warehouse["agg_daily_revenue_by_zone"], warehouse["agg_daily_weather"])
-    models = {
-        "mart_trip_demand_weather": (derived.mart_trip_demand_weather, daily),
-        "mart_hourly_demand_vs_temperature": (derived.mart_hourly_demand_vs_temperature, hourly),
-        "mart_trip_weather_detail": (derived.mart_trip_weather_detail, hourly),
-    }
-    chosen = {name: models[name] for name in only}
-    warehouse.publish(**{name: model(*inputs) for name, (model, inputs) in chosen.items()})
+    warehouse.publish(
+        mart_trip_demand_weather=derived.mart_trip_demand_weather(*daily),
+        mart_hourly_demand_vs_temperature=derived.mart_hourly_demand_vs_temperature(*hourly),
+        mart_trip_weather_detail=derived.mart_trip_weather_detail(*hourly),
+    )

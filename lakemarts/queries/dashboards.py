@@ -117,16 +117,16 @@ def rainy_day_drilldown(spark: SparkSession, data_dir: str, day: date | None = N
 
 def rain_effect_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """On days with precipitation, demand in raining and in dry hours by hour of the day."""
-    views = MartViews.over(spark, data_dir)
-    return hourly_panels.rain_effect_by_hour(
-        views.mart_hourly_demand_vs_temperature, views.agg_daily_weather
-    )
+    views = MartViews.over(spark, data_dir).sharing("fct_weather_hourly")
+    # Every day of the hourly mart has trips, so the daily weather can stand in for the daily mart.
+    days = views.agg_daily_weather.withColumnRenamed("weather_date", "trip_date")
+    return hourly_panels.rain_effect_by_hour(views.mart_hourly_demand_vs_temperature, days)
 
 
 def payment_mix_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card and cash shares of trips under the weather of the pickup hour."""
-    views = MartViews.over(spark, data_dir)
-    return hourly_panels.payment_mix_by_weather(views.valid_trips, views.fct_weather_hourly)
+    views = MartViews.over(spark, data_dir).sharing("fct_weather_hourly")
+    return hourly_panels.payment_mix_by_weather(views.counted_trip_weather)
 
 
 def _daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakemarts.functions.clock import wall_clock
 from lakemarts.models import weather
 from lakemarts.plans import domains, refresh, trip_facts
-from lakemarts.plans.dashboards import DASHBOARD_MARTS, refresh_extracts
+from lakemarts.plans.dashboards import refresh_extracts
 from lakemarts.plans.views import MartViews
 from lakemarts.queries import EARLIER_RUNS, SCHEDULED_RUN
 from lakemarts.schemas import LOAD_TIME
@@ -45,7 +45,7 @@ def hourly_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_weather_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with calendar fields, its tip rate and the weather of its pickup hour."""
-    return MartViews.over(spark, data_dir).mart_trip_weather_detail
+    return MartViews.over(spark, data_dir).sharing("fct_weather_hourly").mart_trip_weather_detail
 
 
 def weather_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def files_to_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, store every dashboard panel's rows, and return how many each has."""
     warehouse = Warehouse.temporary(spark)
-    refresh.build_marts(warehouse, InputTables(spark, data_dir), derived_marts=DASHBOARD_MARTS)
+    refresh.build_marts(warehouse, InputTables(spark, data_dir))
     return refresh_extracts(warehouse)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakemarts import schemas
 from lakemarts.analytics import loads
 from lakemarts.plans import domains, refresh, trip_facts
-from lakemarts.plans.dashboards import refresh_extracts
+from lakemarts.plans.dashboards import dashboard_panels, refresh_extracts
 from lakemarts.queries import marts
 from lakemarts.queries.catalog import sql_definitions
 from lakemarts.schemas import SchemaMismatch
@@ -112,6 +112,28 @@ def test_extracts_hold_exactly_their_panels(spark, built, data_sets):
         assert row_count == expected.num_rows
 
 
+def test_the_zone_dimension_has_null_for_an_empty_label(spark, warehouse, small_inputs):
+    zones = frame(spark, schemas.TAXI_ZONES, [(1, "", " ", None)])
+    domains.build_trips(warehouse, small_inputs["raw_trips"], zones)
+    assert tuples(warehouse["dim_pickup_zones"]) == [(1, None, " ", None)]
+    assert tuples(warehouse["agg_daily_revenue_by_zone"], "borough", "zone_name") == [("", " ")]
+
+
+def test_cross_domain_extracts_follow_the_marts_when_one_domain_is_newer(
+    spark, warehouse, small_inputs
+):
+    inputs = small_inputs | {"raw_weather": raw_weather(spark, reading(precipitation="T"))}
+    refresh.build_marts(warehouse, inputs)
+    in_cash = raw_trips(spark, trip("2026-01-05 10:30", payment_type=2))
+    domains.build_trips(warehouse, in_cash, inputs["taxi_zones"])
+    domains.build_weather(warehouse, raw_weather(spark, reading()))
+    panels = dashboard_panels(warehouse)
+    assert tuples(panels["trip_kpis"], "total_trips") == [(2,)]
+    assert tuples(panels["combined_kpis"], "total_trips") == [(1,)]
+    assert tuples(panels["payment_mix_by_weather"]) == [("rainy", 100, 0)]
+    assert tuples(panels["rain_effect_by_hour"]) == [(10, 1, None)]
+
+
 def test_empty_panels_are_reported_too(spark, data_sets):
     counts = dict(tuples(marts.dashboard_extracts(spark, data_sets["empty"])))
     assert (len(counts), counts["trip_kpis"], counts["rainy_days"]) == (23, 1, 0)
