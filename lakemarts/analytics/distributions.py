@@ -13,6 +13,7 @@ from lakemarts.models.trips import CARD, ROUTE
 from lakemarts.operators.counted import COPIES, copies
 from lakemarts.operators.quantiles import weighted_quantiles
 from lakemarts.operators.series import date_spine, generate_series, with_date_spine
+from lakemarts.session import materialized
 
 # A sketch of 2**14 buckets has a standard error below 1 percent.
 ROUTE_SKETCH_BITS = 14
@@ -47,20 +48,19 @@ def zone_day_calendar(trips: DataFrame, zones: DataFrame, start: date, end: date
     )
 
 
-def hours_without_weather(
-    trips: DataFrame, hourly_weather: DataFrame, start: date, end: date
-) -> DataFrame:
-    """Each clock hour from ``start`` up to ``end`` that has no reading, with its ``trip_count``.
+def hours_without_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+    """The hours without a reading that have trips or lie between readings, with ``trip_count``.
 
     The hourly mart leaves these trips out, and the trip-level mart calls their weather ``mild``.
     """
-    hours = date_spine(trips.sparkSession, "hour", start, end).toDF("trip_hour")
-    is_observed = F.col("trip_hour") == F.col("observation_hour")
-    return (
-        hours.join(hourly_weather.select("observation_hour").distinct(), is_observed, "left_anti")
-        .join(per_hour(trips, F.count("*").alias("trip_count")), "trip_hour", "left")
-        .fillna(0, "trip_count")
-    )
+    observed = hourly_weather.select(F.col("observation_hour").alias("trip_hour")).distinct()
+    observed = materialized(observed)
+    hours = per_hour(trips, F.count("*").alias("trip_count"))
+    first, last = observed.agg(F.min("trip_hour"), F.max("trip_hour")).first()
+    if first is not None:
+        spine = date_spine(trips.sparkSession, "hour", first, last).toDF("trip_hour")
+        hours = hours.join(spine, "trip_hour", "full").fillna(0, "trip_count")
+    return hours.join(observed, "trip_hour", "left_anti")
 
 
 def route_distances(trips: DataFrame, centroids: DataFrame) -> DataFrame:

@@ -44,13 +44,10 @@ def zone_day_calendar(
     return distributions.zone_day_calendar(views.valid_trips, views.dim_pickup_zones, start, end)
 
 
-def hours_without_weather(
-    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
-) -> DataFrame:
+def hours_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours for which the city's station has no reading, and how many trips that affects."""
     views = MartViews.over(spark, data_dir)
-    trips, readings = views.valid_trips, views.fct_weather_hourly
-    return distributions.hours_without_weather(trips, readings, start, end)
+    return distributions.hours_without_weather(views.valid_trips, views.fct_weather_hourly)
 
 
 def fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +70,8 @@ def approx_daily_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_rate_quantiles_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of card tip rates under the weather of the pickup hour."""
-    return distributions.tip_rate_quantiles(MartViews.over(spark, data_dir).counted_trip_weather)
+    views = MartViews.over(spark, data_dir).sharing("fct_weather_hourly")
+    return distributions.tip_rate_quantiles(views.counted_trip_weather)
 
 
 def zone_weather_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:

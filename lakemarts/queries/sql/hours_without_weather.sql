@@ -1,5 +1,8 @@
--- The hours of the first half of 2026 that have no reading, with their trips.
+-- The hours without a reading that have trips or lie between readings, with their trips.
 SELECT trip_hour, coalesce(trip_count, 0) AS trip_count
-FROM range(TIMESTAMP '2026-01-01', TIMESTAMP '2026-07-01', INTERVAL 1 HOUR) AS hours(trip_hour)
-LEFT JOIN trip_hours USING (trip_hour)
+FROM (
+    SELECT unnest(range(min(observation_hour), max(observation_hour), INTERVAL 1 HOUR)) AS trip_hour
+    FROM readings
+)
+FULL JOIN trip_hours USING (trip_hour)
 WHERE trip_hour NOT IN (SELECT observation_hour FROM readings)

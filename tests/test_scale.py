@@ -13,6 +13,7 @@ from lakemarts.models.trips import fct_trips
 from lakemarts.operators.joins import broadcast_if_small, rows_without_keys
 from lakemarts.operators.ordering import with_position
 from lakemarts.plans.trip_facts import incremental_rows
+from lakemarts.quality.sequences import sequential_values
 from lakemarts.queries.catalog import all_queries
 from lakemarts.session import materialized, run_together, scratch_folder
 from lakemarts.settings import BROADCAST_LIMIT_BYTES, overridden
@@ -23,6 +24,7 @@ from tests.support import (
     plan_of,
     raw_trips,
     reading,
+    scans_during,
     trip,
     tuples,
     write_parquet,
@@ -63,8 +65,28 @@ def test_the_incremental_limit_reaches_the_scan(spark, data_sets):
     assert pushed in plan_of(fct_trips(incremental_rows(raw, stored)))
 
 
-def test_row_level_checks_share_one_scan(plan):
-    assert nodes(plan("check_with_thresholds"), "Scan parquet") == 1
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("check_with_thresholds", "raw_trips", 1),
+        ("trip_check_suite", "raw_trips", 2),
+        ("check_hourly_sequence", "raw_weather", 1),
+        ("trip_weather_detail", "raw_weather", 1),
+        ("rain_effect_by_hour", "raw_weather", 1),
+        ("tip_rate_quantiles_by_weather", "raw_weather", 1),
+    ],
+)
+def test_raw_tables_are_scanned_no_more_often_than_needed(spark, data_sets, name, table, scans):
+    assert scans_during(spark, table, lambda: QUERIES[name](spark, data_sets["sf0.001"])) == scans
+
+
+def test_a_long_sequence_is_checked_in_stretches_without_a_scratch_copy(spark):
+    value = F.when(F.col("id") < 100_000, F.col("id")).otherwise(4095).alias("v")
+    rows = spark.range(170_000).where("id NOT BETWEEN 4096 AND 8191").select(value)
+    found = sequential_values(rows, "v")
+    assert found.inputFiles() == [] and "FLOOR" in plan_of(found)
+    counts = found.groupBy("v", "previous_v").count()
+    assert tuples(counts) == [(4095, 4095, 70_000), (8192, 4095, 1)]
 
 
 def test_deduplication_drops_copies_before_the_shuffle(plan):
