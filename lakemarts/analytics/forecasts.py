@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lakemarts.analytics.regression import Category, fit_linear
 from lakemarts.functions.arithmetic import clamp
-from lakemarts.functions.clock import (
-    MICROS_PER_HOUR,
-    from_epoch_micros,
-    to_epoch_micros,
-    wall_clock,
+from lakemarts.functions.clock import to_epoch_micros, wall_clock
+from lakemarts.models.pickups import (
+    per_hour,
+    pickup_date,
+    pickup_hour_of_day,
+    pickup_micros,
+    starts_in_hour,
 )
-from lakemarts.models.pickups import per_hour, pickup_hour_number, pickup_micros
 from lakemarts.models.trips import ROUTE
 from lakemarts.models.weather import PLAUSIBLE_FAHRENHEIT
 from lakemarts.operators.joins import broadcast_if_small
@@ -21,10 +22,11 @@ from lakemarts.session import materialized
 
 # Metered distances outside this range are treated as unknown.
 PLAUSIBLE_MILES = (0.01, 100.0)
-# A meter that ran for longer than this teaches the model no more than one that ran this long.
-LONGEST_LEARNED_MINUTES = 180
 # Training trips are pooled in bands of log distance; ten bands span a factor of e.
 DISTANCE_BANDS = 10
+DEGREES_PER_BAND = 20
+# A zone with this many trips gets half of the effect that they suggest.
+TRIPS_FOR_HALF_TRUST = 50
 # The temperature that is assumed for an hour without a usable one.
 NEUTRAL_FAHRENHEIT = 55.0
 
@@ -53,47 +55,74 @@ def forecast_hourly_demand(trips: DataFrame, hourly_weather: DataFrame, cutoff:
 def predict_trip_durations(trips: DataFrame, hourly_weather: DataFrame, cutoff: date) -> DataFrame:
     """The trips picked up from ``cutoff`` on, each once, with ``predicted_minutes`` added.
 
-    The logarithm of the duration is modelled from distance, time of day and weather. Where the
-    meter gave no usable distance, the route's usual one stands in, or failing that the city's.
-    Training trips are pooled by hour and distance first, so the fit does not grow with them.
+    The logarithm of the duration is modelled from distance, time of day and weather, and then
+    shifted by what is usual for the two zones. Where the meter gave no usable distance, the route's
+    usual one stands in, or failing that the city's. Every earlier trip is learnt from.
     """
-    metered = F.when(F.col("trip_distance").between(*PLAUSIBLE_MILES), F.log("trip_distance"))
-    described = trips.withColumn("log_miles", metered)
     is_past = pickup_micros(trips) < to_epoch_micros(wall_clock(cutoff))
-    measured = described.where(is_past & F.isnotnull("log_miles"))
-    weather = broadcast_if_small(materialized(_weather_per_hour(hourly_weather)))
-
-    log_miles, hour = F.col("log_miles"), F.col("trip_hour")
-    learned_minutes = F.least("trip_duration_minutes", F.lit(LONGEST_LEARNED_MINUTES))
-    pools = per_hour(
-        measured,
-        F.count("*").alias("trips"),
-        F.avg(log_miles).alias("log_miles"),
-        F.avg(F.log1p(learned_minutes)).alias("log_minutes"),
-        by=[F.floor(log_miles * DISTANCE_BANDS).alias("band")],
-    )
+    described = describe_trips(trips, hourly_weather, is_past)
+    log_miles = F.col("log_miles")
     log_minutes = fit_linear(
-        pools.join(weather, "trip_hour", "left"),
-        F.col("log_minutes"),
-        [log_miles, log_miles**2, log_miles**3, _is_weekend(hour), *_weather_features()],
-        [Category(F.hour(hour), 24)],
+        duration_pools(described.where(is_past)),
+        F.log1p("minutes"),
+        [log_miles, log_miles**2, log_miles**3, F.col("is_weekend"), *_weather_features()],
+        [Category(F.col("pickup_hour"), 24)],
         weight=F.col("trips"),
     )
+    effects = _zone_effects(described.where(is_past), log_minutes)
+    unseen = described.where(~is_past)
+    for end, zone in enumerate(ROUTE):
+        of_end = effects.where(F.col("end") == end).drop("end").toDF(zone, f"{zone}_effect")
+        unseen = unseen.join(broadcast_if_small(of_end), zone, "left")
+        log_minutes += F.coalesce(f"{zone}_effect", F.lit(0.0))
+    return unseen.select(*trips.columns, _from_logarithm(log_minutes).alias("predicted_minutes"))
+
+
+def describe_trips(trips: DataFrame, hourly_weather: DataFrame, is_past: Column) -> DataFrame:
+    """Every trip with the inputs of the duration model. Usual distances come from past trips."""
+    metered = F.when(F.col("trip_distance").between(*PLAUSIBLE_MILES), F.log("trip_distance"))
+    by_route = trips.where(is_past).groupBy(*ROUTE)
+    routes = materialized(by_route.agg(F.avg(metered).alias("usual"), F.count(metered).alias("n")))
+    (city_wide,) = routes.agg(F.try_divide(F.sum(F.col("usual") * F.col("n")), F.sum("n"))).first()
+    weather = broadcast_if_small(materialized(_weather_per_hour(hourly_weather)))
+    inputs = {
+        "log_miles": F.coalesce(metered, "usual", F.lit(city_wide or 0.0)),
+        "pickup_hour": pickup_hour_of_day(trips),
+        "is_weekend": _is_weekend(pickup_date(trips)),
+    }
     return (
-        _with_usual_distances(described.where(~is_past), measured)
-        .withColumn("trip_hour", from_epoch_micros(pickup_hour_number(trips) * MICROS_PER_HOUR))
-        .join(weather, "trip_hour", "left")
-        .select(*trips.columns, _from_logarithm(log_minutes).alias("predicted_minutes"))
+        trips.join(broadcast_if_small(routes.drop("n")), list(ROUTE), "left")
+        .join(weather, starts_in_hour(trips, "trip_hour"), "left")
+        .withColumns(inputs)
     )
 
 
-def _with_usual_distances(trips: DataFrame, measured: DataFrame) -> DataFrame:
-    routes = materialized(
-        measured.groupBy(*ROUTE).agg(F.avg("log_miles").alias("usual"), F.count("*").alias("trips"))
+def duration_pools(described: DataFrame) -> DataFrame:
+    """The number of ``trips`` and their median ``minutes`` for each kind of trip.
+
+    Pools keep the fit from growing with the trips, and medians keep forgotten meters from bending
+    it. Durations are whole minutes, so a median needs only a count for each.
+    """
+    return described.groupBy(
+        "pickup_hour",
+        "is_weekend",
+        F.floor(F.col("log_miles") * DISTANCE_BANDS).alias("distance_band"),
+        F.floor(F.col("degrees") / DEGREES_PER_BAND).alias("temperature_band"),
+        (F.col("inches") > 0).alias("is_wet"),
+    ).agg(
+        F.count("*").alias("trips"),
+        F.median("trip_duration_minutes").alias("minutes"),
+        *(F.avg(name).alias(name) for name in ("log_miles", "degrees", "inches")),
     )
-    (city_wide,) = routes.agg(F.sum(F.col("usual") * F.col("trips")) / F.sum("trips")).first()
-    known = trips.join(broadcast_if_small(routes.drop("trips")), list(ROUTE), "left")
-    return known.withColumn("log_miles", F.coalesce("log_miles", "usual", F.lit(city_wide or 0.0)))
+
+
+def _zone_effects(described: DataFrame, log_minutes: Column) -> DataFrame:
+    """The model's median error by ``end`` of the route and ``zone``, damped for rare zones."""
+    error = F.round(F.log1p("trip_duration_minutes") - log_minutes, 2).alias("error")
+    ends = described.select(F.posexplode(F.array(*ROUTE)).alias("end", "zone"), error)
+    trust = F.count("*") / (F.count("*") + TRIPS_FOR_HALF_TRUST)
+    effect = (F.median("error") * trust).alias("effect")
+    return materialized(ends.groupBy("end", "zone").agg(effect))
 
 
 def _weather_per_hour(hourly_weather: DataFrame) -> DataFrame:

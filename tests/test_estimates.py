@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
+from lakemarts import schemas
 from lakemarts.analytics import forecasts
 from lakemarts.analytics.zone_clusters import zone_demand_clusters
 from lakemarts.analytics.zone_response import zone_weather_demand_fit
@@ -195,3 +196,21 @@ def test_held_out_outcomes_do_not_influence_predictions(spark, data_sets):
 
     assert_same_table(hours(altered), hours(trips))
     assert_same_table(durations(altered), durations(trips))
+
+
+def test_every_training_trip_is_in_a_pool(spark, data_dir):
+    views = MartViews.over(spark, data_dir)
+    described = forecasts.describe_trips(views.valid_trips, views.fct_weather_hourly, F.lit(True))
+    pooled = tuples(forecasts.duration_pools(described), "trips")
+    assert sum(count for (count,) in pooled) == views.valid_trips.count()
+
+
+def test_slow_zones_and_long_durations_are_learnt_despite_outliers(spark):
+    past = [trip(minutes=300)] * 900 + [trip(minutes=600, pulocationid=7)] * 800
+    past += [trip(minutes=90_000, trip_distance=None)] * 20
+    unseen = [trip("2026-06-01 10:00", pulocationid=zone) for zone in (1, 7)]
+    trips = fct_trips(raw_trips(spark, *past, *unseen))
+    readings = frame(spark, schemas.FCT_WEATHER_HOURLY, [])
+    predicted = forecasts.predict_trip_durations(trips, readings, HOLDOUT_START)
+    minutes = [each for _, each in tuples(predicted, "pickup_location_id", "predicted_minutes")]
+    assert minutes == pytest.approx([300, 600], rel=0.06)
