@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_sets(tmp_path_factory):
     """Folders of input tables by name: the three samples, and two that are built here."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     samples = Path(os.environ["TEST_DATA_DIR"])
     folders = {size: samples / size for size in ("sf0.001", "sf0.01", "sf0.1")}
     for name, write in {"awkward": write_awkward_inputs, "empty": write_empty_inputs}.items():
