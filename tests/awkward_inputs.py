@@ -47,6 +47,7 @@ def write_awkward_inputs(folder):
             (3, None, 'Café "Row", East ', "Boro Zone"),
             (4, "north", None, "N/A"),
             (5, "South", "Unused", None),
+            (6, "", "", ""),
         ],
         "zone_centroids": [(1, 40.7, -74.0), (2, 40.8, -73.9), (3, None, -73.8)],
         "pages": [(number, url, "") for number, url in enumerate(URLS)],

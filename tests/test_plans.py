@@ -26,12 +26,19 @@ from tests.support import (
     write_parquet,
 )
 
-DEFINITIONS = sql_definitions()
+DEFINITIONS = sql_definitions() | {
+    "zones_without_empty_labels": """
+        SELECT locationid AS zone_id, nullif(borough, '') AS borough, nullif(zone, '') AS zone,
+               nullif(service_zone, '') AS service_zone
+        FROM taxi_zones
+    """
+}
 NOW = at("2026-07-01 06:00")
 
 # The query whose result each published table must hold.
 TABLE_QUERIES = {
     "fct_trips": "trips_full_refresh",
+    "dim_pickup_zones": "zones_without_empty_labels",
     "agg_daily_revenue_by_zone": "build_trip_marts",
     "fct_weather_hourly": "weather_hourly_fact",
     "dim_weather_stations": "weather_station_dim",
@@ -63,12 +70,18 @@ def small_inputs(spark):
     }
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "awkward"])
+def data_dir(request, data_sets):
+    """The smallest sample, and the awkward rows, which include empty zone labels."""
+    return data_sets[request.param]
+
+
 @pytest.fixture(scope="module")
-def built(spark, data_sets):
-    """A warehouse in which everything has been built twice from the smallest sample."""
+def built(spark, data_dir):
+    """A warehouse in which everything has been built twice."""
     warehouse = Warehouse.temporary(spark)
     for _ in range(2):
-        refresh.build_marts(warehouse, InputTables(spark, data_sets["sf0.001"]))
+        refresh.build_marts(warehouse, InputTables(spark, data_dir))
     return warehouse
 
 
@@ -98,16 +111,16 @@ def test_only_a_full_refresh_changes_the_fact_columns(spark, warehouse, update):
 
 
 @pytest.mark.parametrize("table", TABLE_QUERIES)
-def test_published_tables_match_their_definitions(built, data_sets, table):
-    expected = run_sql(DEFINITIONS[TABLE_QUERIES[table]], data_sets["sf0.001"])
+def test_published_tables_match_their_definitions(built, data_dir, table):
+    expected = run_sql(DEFINITIONS[TABLE_QUERIES[table]], data_dir)
     assert_same_table(built[table], expected)
 
 
-def test_extracts_hold_exactly_their_panels(spark, built, data_sets):
+def test_extracts_hold_exactly_their_panels(built, data_dir):
     counts = tuples(refresh_extracts(built))
     assert len(counts) == 23
     for panel, row_count in counts:
-        expected = run_sql(DEFINITIONS[panel], data_sets["sf0.001"])
+        expected = run_sql(DEFINITIONS[panel], data_dir)
         assert_same_table(built.extract(panel).read(), expected)
         assert row_count == expected.num_rows
 
