@@ -153,8 +153,8 @@ class _Signatures:
 
     def colliding(self, grades_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         """Per document, what is needed to verify its paragraphs and windows that share a key."""
-        bands, runs = np.split(grades_of(self.keys) > 0, [self._bands.size])
-        windows, window_bounds = self._colliding_windows(np.repeat(runs, np.diff(self._runs)))
+        bands, runs = np.split(grades_of(self.keys), [self._bands.size])
+        windows, window_bounds = self._colliding_windows(np.repeat(runs > 0, np.diff(self._runs)))
         paragraphs, bounds = self._colliding_paragraphs(bands.reshape(self._bands.shape))
         table = self._block.select(["doc_id", "version"])
         table = table.append_column("windows", to_binary(windows, window_bounds))
@@ -169,8 +169,10 @@ class _Signatures:
         windows["start"] = starts - words.bounds[self._owners[starts]]
         return windows, np.searchsorted(starts, words.bounds)
 
-    def _colliding_paragraphs(self, collides: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        words, hits = self._words, collides.sum(axis=1)
+    def _colliding_paragraphs(self, grades: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        words, hits = self._words, np.count_nonzero(grades, axis=1)
+        # Anchoring each in its fullest bucket gathers the variants of a paragraph in few blocks.
+        anchors = self._bands[np.arange(len(grades)), grades.argmax(axis=1)]
         starts, stops = self._starts[hits > 0], self._stops[hits > 0]
         sets = shingle_sets(words.hashes, starts, stops, self._rules.shingle_words)
         elements, offsets = joined(sets, np.uint64), offsets_of([len(each) for each in sets])
@@ -180,9 +182,9 @@ class _Signatures:
             "stop": stops - first_words,
             "digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
             "size": np.diff(offsets),
-            "anchor": elements[offsets[:-1]].view(np.int64),
+            "anchor": anchors[hits > 0].view(np.int64),
             "elements": to_binary(elements, offsets),
-            "bands": _lists(self._bands[collides].view(np.int64), offsets_of(hits[hits > 0])),
+            "bands": _lists(self._bands[grades > 0].view(np.int64), offsets_of(hits[hits > 0])),
         }
         return pa.record_batch(fields).to_struct_array(), np.searchsorted(starts, words.bounds)
 
