@@ -28,6 +28,7 @@ from lakemarts.llm.minhash import Banding, window_minima
 from lakemarts.llm.overlaps import SETS_PER_BLOCK, as_fraction, jaccard_links
 from lakemarts.llm.runtime import block_count, prepare_workers, stored
 from lakemarts.llm.words import SHINGLE_WORDS, SIMILARITY, run_hashes, shingle_sets, split_words
+from lakemarts.operators.joins import broadcast_if_small
 
 MIN_WORDS = 50
 RECALL = 0.99
@@ -63,7 +64,7 @@ def remove_repeated_passages(
     removed = F.coalesce("__spans", F.array())
     total = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
     changed = {text: F.coalesce(cut, text), "removed_words": total, "removed_spans": removed}
-    rows = documents.drop(*found.columns).join(found, matches, "left")
+    rows = documents.drop(*found.columns).join(broadcast_if_small(found), matches, "left")
     return rows.withColumns(changed).drop(*found.columns)
 
 
