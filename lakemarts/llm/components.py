@@ -55,19 +55,21 @@ def link_batch(summary: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(list(map(np.ascontiguousarray, summary)), ["node", "root", "links"])
 
 
-def with_components(
-    classes: DataFrame, links: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """Add ``component_id``, ``n_links`` and the component's ``root`` node to classes of equal rows.
+def edges_of(links: DataFrame) -> DataFrame:
+    """The edges (a, b) that rows of :data:`LINKS` stand for."""
+    return links.where("node != root").select("root", "node").toDF("a", "b")
+
+
+def with_components(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component_id``, ``n_links`` and the component's ``root`` to classes of equal rows.
 
     ``classes`` has a unique ``node``, the number of ``copies`` and their smallest id, ``first_id``.
     A component is named by its smallest ``first_id``. A row's own copies count among its links.
     """
     links = stored(links)
-    edges = links.where("node != root").select(F.col("root").alias("a"), F.col("node").alias("b"))
     rooted = stored(
         classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(component_roots(edges, edges_per_task), "node", "left")
+        .join(component_roots(edges_of(links)), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     # A stored table is shuffled afresh, which lets Spark split the join of a giant component.

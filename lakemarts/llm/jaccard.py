@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemarts.llm.arrays import joined, offsets_of
 from lakemarts.llm.components import with_components
 from lakemarts.llm.key_counts import BLOCK_BYTES, map_with_key_counts
-from lakemarts.llm.overlaps import SETS_PER_BLOCK, as_fraction, jaccard_links
+from lakemarts.llm.overlaps import SETS_PER_BLOCK, as_fraction, jaccard_links, spanning_links
 from lakemarts.llm.runtime import prepare_workers, stored
 from lakemarts.llm.words import SHINGLE_WORDS, SIMILARITY, shingle_sets, split_words
 from lakemarts.operators.joins import broadcast_if_small
@@ -51,7 +51,8 @@ def drop_near_duplicates(
     Texts without words link with nothing and all stay. Among rows that tie for the smallest id,
     or that all lack one, one stays.
     """
-    linked = text_classes(documents, doc_id, text, **options).where("n_links * n_shingles > 0")
+    classes = text_classes(documents, doc_id, text, count_links=False, **options)
+    linked = classes.where("n_links > 0 AND n_shingles > 0")
     marks = stored(linked.select("digest", "root", "component_id"))
     rows = _with_class(documents, text, broadcast_if_small(marks))
     firsts = rows.where(F.col(doc_id).eqNullSafe(F.col("__class.component_id")))
@@ -67,6 +68,7 @@ def text_classes(
     *,
     similarity: float = SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     sets_per_block: int = SETS_PER_BLOCK,
 ) -> DataFrame:
@@ -76,6 +78,9 @@ def text_classes(
     The distinct texts are the rows of a 0/1 matrix over shingles, and its product with its own
     transpose holds all overlaps. Bounds that follow from the sizes of two sets leave out the
     columns, rows and tiles that cannot give a link, so the result is that of the full product.
+
+    Without ``count_links``, ``n_links`` only tells whether there are any, and a large group of near
+    copies costs in proportion to its size instead of its square.
     """
     threshold = as_fraction(similarity)
     prepare_workers(documents.sparkSession)
@@ -109,7 +114,8 @@ def text_classes(
     )
     candidates = matrix.where("anchor IS NOT NULL").withColumn("probes", _probes(threshold))
     classes = matrix.selectExpr("node", "digest", "first_id", "copies", "size AS n_shingles")
-    return with_components(classes, jaccard_links(candidates, threshold, sets_per_block))
+    find_links = jaccard_links if count_links else spanning_links
+    return with_components(classes, find_links(candidates, threshold, sets_per_block))
 
 
 def _digest(text: str) -> Column:

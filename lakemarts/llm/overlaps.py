@@ -9,11 +9,18 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.llm.arrays import offsets_of, ranges, run_offsets
-from lakemarts.llm.components import LINKS, Members, link_batch, summarise_links
+from lakemarts.llm.components import (
+    LINKS,
+    Members,
+    component_roots,
+    edges_of,
+    link_batch,
+    summarise_links,
+)
 from lakemarts.llm.runtime import shuffle_partitions, stored
 from lakemarts.operators.joins import broadcast_if_small
 
@@ -25,6 +32,7 @@ _PRODUCTS_PER_STEP = 1 << 20
 # A column goes to the dense product if it touches at least one in this many cells of the tile.
 _DENSE_SHARE = 256
 _TILES_PER_BATCH = 512
+_TRIALS_PER_SET = 4
 
 
 def as_fraction(similarity: float) -> Fraction:
@@ -47,32 +55,36 @@ def jaccard_links(
     large group is split. Two blocks meet in a tile only if probes connect them, and only the
     connected rows travel there. So a set is sent once per block of candidates, not per candidate.
     """
-    rows = _in_blocks(sets, sets_per_block)
-    probes = rows.select("node", "block", "size", F.inline("probes"))
-    offers = probes.groupBy("key", F.col("block").alias("other")).agg(
-        F.count("*").alias("holders"),
-        F.min("size").alias("other_size"),
-        F.max("largest").alias("other_largest"),
-    )
-    visits = (
-        probes.join(offers, "key")
-        .where("other_size <= largest AND size <= other_largest")
-        .where("block != other OR holders > 1")
-        .groupBy("node")
-        .agg(F.collect_set("other").alias("others"))
-    )
-    return (
-        rows.join(visits, "node")
-        .withColumn("other", F.explode("others"))
-        .select(
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            *("block", "node", "copies", "size", "elements"),
-        )
-        .repartition(shuffle_partitions(sets.sparkSession), "low", "high")
-        .sortWithinPartitions("low", "high", "block")
-        .mapInArrow(partial(_link_tiles, threshold=threshold), LINKS)
-    )
+    return _links_between_groups(_by_anchor(sets, sets_per_block), threshold)
+
+
+def spanning_links(
+    sets: DataFrame, threshold: Fraction, sets_per_block: int = SETS_PER_BLOCK
+) -> DataFrame:
+    """Enough of the :func:`jaccard_links` to give the same components, but not their number.
+
+    All links of n near copies take (n / ``sets_per_block``)² tiles. So the holders of each crowded
+    probe are first compared in random blocks, which connects such a group in linear time. After
+    that, all tiles are computed but those inside a group that is known to be connected.
+    """
+    probes, parts = sets.select("node", "size", F.inline("probes")), _parts(sets_per_block)
+    crowded = stored(probes.groupBy("key").agg(parts).where("parts > 1"))
+    rows = _by_anchor(sets, sets_per_block)
+    if crowded.isEmpty():
+        return _links_between_groups(rows, threshold)
+
+    block = F.xxhash64("key", F.pmod(F.xxhash64("node", "key"), "parts")).alias("block")
+    some = F.slice(F.sort_array(F.collect_list(F.struct("key", block))), 1, _TRIALS_PER_SET)
+    trials = probes.join(broadcast_if_small(crowded), "key").groupBy("node").agg(some.alias("some"))
+    tried = sets.join(trials, "node").withColumn("block", F.explode("some.block"))
+    early = stored(_multiply(tried.withColumn("other", F.col("block")), threshold))
+
+    members = stored(component_roots(edges_of(early)).join(sets.select("node", "size"), "node"))
+    large = stored(members.groupBy("root").agg(parts).where("parts > 1"))
+    known = members.join(broadcast_if_small(large), "root").select("node", "root", "parts")
+    rows = rows.join(broadcast_if_small(known.toDF("node", "root", "root_parts")), "node", "left")
+    regrouped = {"group": F.coalesce("root", "group"), "parts": F.coalesce("root_parts", "parts")}
+    return early.unionByName(_links_between_groups(rows.withColumns(regrouped), threshold))
 
 
 @dataclass(frozen=True)
@@ -129,12 +141,58 @@ def overlap_counts(left: Incidence, right: Incidence) -> np.ndarray:
     return overlaps
 
 
-def _in_blocks(sets: DataFrame, sets_per_block: int) -> DataFrame:
+def _parts(sets_per_block: int) -> Column:
+    """The aggregate that tells how many blocks some sets fill."""
     load = F.greatest(F.count("*") / sets_per_block, F.sum("size") / _ELEMENTS_PER_BLOCK)
-    crowded = stored(sets.groupBy("anchor").agg(F.ceil(load).alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("node"), "parts")
-    return sets.join(broadcast_if_small(crowded), "anchor", "left").withColumn(
-        "block", F.xxhash64("anchor", part)
+    return F.least(F.ceil(load), F.count("*")).alias("parts")
+
+
+def _by_anchor(sets: DataFrame, sets_per_block: int) -> DataFrame:
+    """Put every set into a ``group`` of one block."""
+    crowded = stored(sets.groupBy("anchor").agg(_parts(sets_per_block)).where("parts > 1"))
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
+    rows = sets.join(broadcast_if_small(crowded), "anchor", "left")
+    return rows.withColumns({"group": group, "parts": F.lit(1).cast("long")})
+
+
+def _links_between_groups(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Send each set to the groups that it probes. A group of several ``parts`` skips itself."""
+    probes = rows.select("node", "group", "parts", "size", F.inline("probes"))
+    offers = probes.groupBy("key", F.struct("group", "parts").alias("host")).agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("other_size"),
+        F.max("largest").alias("other_largest"),
+    )
+    visits = (
+        probes.join(offers, "key")
+        .where("other_size <= largest AND size <= other_largest")
+        .where("group != host.group OR (holders > 1 AND parts = 1)")
+        .groupBy("node")
+        .agg(F.collect_set("host").alias("hosts"))
+    )
+    blocks = {
+        "block": F.xxhash64("group", F.pmod(F.xxhash64("node"), "parts")),
+        "other": F.xxhash64("host.group", "host_part"),
+    }
+    visitors = (
+        rows.join(visits, "node")
+        .withColumn("host", F.explode("hosts"))
+        .withColumn("host_part", F.explode(F.sequence(F.lit(0), F.col("host.parts") - 1)))
+    )
+    return _multiply(visitors.withColumns(blocks), threshold)
+
+
+def _multiply(visitors: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare the sets of each ``block`` that visit an ``other`` with those that visit back."""
+    return (
+        visitors.select(
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
+            *("block", "node", "copies", "size", "elements"),
+        )
+        .repartition(shuffle_partitions(visitors.sparkSession), "low", "high")
+        .sortWithinPartitions("low", "high", "block")
+        .mapInArrow(partial(_link_tiles, threshold=threshold), LINKS)
     )
 
 

@@ -25,7 +25,7 @@ from lakemarts.llm.arrays import (
 from lakemarts.llm.components import with_components
 from lakemarts.llm.key_counts import BLOCK_BYTES, map_with_key_counts
 from lakemarts.llm.minhash import Banding, window_minima
-from lakemarts.llm.overlaps import SETS_PER_BLOCK, as_fraction, jaccard_links
+from lakemarts.llm.overlaps import SETS_PER_BLOCK, as_fraction, spanning_links
 from lakemarts.llm.runtime import block_count, prepare_workers, stored
 from lakemarts.llm.words import SHINGLE_WORDS, SIMILARITY, run_hashes, shingle_sets, split_words
 from lakemarts.operators.joins import broadcast_if_small
@@ -204,7 +204,7 @@ def _near_paragraphs(candidates: DataFrame, threshold: Fraction, sets_per_block:
     )
     largest = F.expr(f"size * {threshold.denominator} DIV {threshold.numerator}").alias("largest")
     probes = F.transform("bands", lambda band: F.struct(band.alias("key"), largest))
-    links = jaccard_links(classes.withColumn("probes", probes), threshold, sets_per_block)
+    links = spanning_links(classes.withColumn("probes", probes), threshold, sets_per_block)
     groups = with_components(classes.select("node", "digest", "first_id", "copies"), links)
     repeats = paragraphs.join(groups, "digest").where("doc_id > component_id")
     return repeats.select("doc_id", "version", "start", "stop")

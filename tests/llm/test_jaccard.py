@@ -7,7 +7,7 @@ import pytest
 
 from lakemarts.llm import queries
 from lakemarts.llm.components import component_roots
-from lakemarts.llm.jaccard import drop_near_duplicates, with_jaccard_components
+from lakemarts.llm.jaccard import drop_near_duplicates, text_classes, with_jaccard_components
 from lakemarts.llm.overlaps import Incidence, overlap_counts
 from lakemarts.llm.runtime import prepare_workers
 from tests.llm.support import (
@@ -50,13 +50,23 @@ def test_links_and_components_equal_those_of_all_pairs(spark, percent, length, o
     texts = corpus()
     sets = [shingles_of(words_of(text), length) for text in texts]
     pairs, size = similar_pairs(sets, percent), len(texts)
-    expected = zip(range(size), map(len, sets), smallest_reachable(size, pairs), degrees(size, pairs))
+    least = smallest_reachable(size, pairs)
+    expected = zip(range(size), map(len, sets), least, degrees(size, pairs))
     found = with_jaccard_components(
         documents(spark, texts), similarity=percent / 100, shingle_words=length, **options
     )
     assert tuples(found, *RESULT) == list(expected)
 
 
+def test_a_large_group_of_near_copies_is_connected_without_comparing_all_its_pairs(spark):
+    texts = [*corpus(), *(" ".join(edited(prose(5, 200), n, 1)) for n in range(400))]
+    pairs = similar_pairs([shingles_of(words_of(text)) for text in texts])
+    classes = text_classes(documents(spark, texts), count_links=False, sets_per_block=8).collect()
+    least = smallest_reachable(len(texts), pairs)
+    assert all(row.component_id == least[row.first_id] for row in classes)
+    assert sum(row.n_links for row in classes) < len(pairs) / 4
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(5, "a b"), (5, "a b"), (5, "other"), (7, "A b"), (None, "a b"), (None, None), (8, "")]
     clashing = ("digest", "size", "node", "component_id", "row")

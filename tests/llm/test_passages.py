@@ -77,13 +77,13 @@ def test_cuts_keep_the_layout_around_them(spark):
         f"Größe {PASSAGE} après",
         f"first\n{PASSAGE}\nlast\n",
         f"{PASSAGE}  tail",
-        f"head {in_short_lines} tail",
+        f"head {in_short_lines} end",
         f" {PASSAGE} ",
         PASSAGE.rsplit(" ", 1)[0],
     ]
     # At the usual similarity these lines would go whole, being nearly the passage itself.
     found = sorted(remove_repeated_passages(documents(spark, texts), similarity=1).collect())
-    expected = [texts[0], "Größe après", "first\nlast\n", "tail", "head\ntail", "", texts[6]]
+    expected = [texts[0], "Größe après", "first\nlast\n", "tail", "head\nend", "", texts[6]]
     assert [row.text for row in found] == expected
     assert [row.removed_spans for row in found[:2]] == [[], [(1, 51)]]
 
