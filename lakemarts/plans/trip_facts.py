@@ -28,6 +28,7 @@ def load_new_trip_facts(warehouse: Warehouse, raw_trips: DataFrame) -> None:
     in the future blocks all further loads. :func:`rebuild_trip_facts` repairs both.
     """
     table = warehouse.published(TABLE)
+    table.finish_commit()
     if table.exists():
         newest_day = table.read_newest_period()
         require_columns(FCT_TRIPS, newest_day.schema, TABLE)

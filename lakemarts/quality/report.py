@@ -20,7 +20,7 @@ from lakemarts.sources import Tables
 
 logger = logging.getLogger(__name__)
 
-_CANNOT_RUN = (*SPARK_ERRORS, FileNotFoundError, KeyError, ValueError)
+_CANNOT_RUN = (*SPARK_ERRORS, OSError, KeyError, ValueError)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ storage whose renames are atomic, which is also what Spark's streaming checkpoin
 
 import json
 import logging
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from lakemarts.schemas import LOAD_TIME, require_columns
 logger = logging.getLogger(__name__)
 
 LOAD_DATE = "load_date"
+COMMIT_WAIT_SECONDS = 60
 
 # What Spark and other engines call the partition of the rows whose value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -83,13 +85,13 @@ class AppendOnlyTable:
         return loaded_since(rows, since).select(*self.schema.names)
 
 
-def loaded_since(rows: DataFrame, time: datetime | None) -> DataFrame:
-    """The rows loaded from ``time`` on. If they are split by load date, older files stay shut."""
-    if time is None:
+def loaded_since(rows: DataFrame, start: datetime | None) -> DataFrame:
+    """The rows loaded from ``start`` on. If they are split by load date, older files stay shut."""
+    if start is None:
         return rows
     if LOAD_DATE in rows.columns:
-        rows = rows.where(F.col(LOAD_DATE) >= time.date())
-    return rows.where(F.col(LOAD_TIME) >= wall_clock(time))
+        rows = rows.where(F.col(LOAD_DATE) >= start.date())
+    return rows.where(F.col(LOAD_TIME) >= wall_clock(start))
 
 
 @dataclass(frozen=True)
@@ -103,8 +105,12 @@ class PublishedTable:
     partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
-        """Whether anything has been published yet."""
-        self._finish_commit()
+        """Whether anything has been published yet. A commit that is under way is waited for."""
+        deadline = time.monotonic() + COMMIT_WAIT_SECONDS
+        while self._commit_note.exists():
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"a write to {self.location.uri} has stopped; run its job again")
+            time.sleep(0.1)
         return self.location.exists()
 
     def read(self) -> DataFrame:
@@ -120,6 +126,7 @@ class PublishedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, whatever columns it had."""
+        self.finish_commit()
         outdated = [(self.location, self._beside("_replaced"))] if self.exists() else []
         staged = self._stage(self._gathered(rows))
         if not staged.names():
@@ -135,6 +142,7 @@ class PublishedTable:
         must determine a row's period. Stored keys are read in the batch's periods only, and only
         files that hold one of its keys are written anew. A batch with other columns is refused.
         """
+        self.finish_commit()
         if prefer:
             batch = deduplicate(batch, key, prefer)
         if not self.exists():
@@ -158,6 +166,15 @@ class PublishedTable:
         for folder in {arrived, *staged}:
             folder.remove()
 
+    def finish_commit(self) -> None:
+        """Do the noted renames that are still open. Only the table's one writer may call this."""
+        note, root = self._commit_note, self.location.parent
+        if note.exists():
+            for source, target in json.loads(note.read_text()):
+                if not (root / target).exists():
+                    (root / source).move_to(root / target)
+            note.move_to(self._beside("_replaced"))
+
     def _schema(self) -> StructType:
         if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.location.uri}")
@@ -208,17 +225,9 @@ class PublishedTable:
         root = f"{self.location.parent.uri}/"
         noted = [[place.uri.removeprefix(root) for place in move] for move in moves]
         self._commit_note.create(json.dumps(noted).encode())
-        self._finish_commit()
+        self.finish_commit()
         logger.info("published %s", self.location.uri)
 
-    def _finish_commit(self) -> None:
-        note, root = self._commit_note, self.location.parent
-        if note.exists():
-            for source, target in json.loads(note.read_text()):
-                if not (root / target).exists():
-                    (root / source).move_to(root / target)
-            note.move_to(self._beside("_replaced"))
-
     @property
     def _commit_note(self) -> Location:
         return self.location.parent / "_staged" / f"{self.location.name}.json"

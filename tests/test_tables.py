@@ -98,7 +98,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, batch):
 
 @pytest.mark.parametrize("renames_done", [1, 2, 3])
 @pytest.mark.parametrize("write", ["replace", "merge"])
-def test_a_commit_that_stopped_is_finished(monkeypatch, daily, batch, write, renames_done):
+def test_the_next_write_finishes_a_stopped_commit(monkeypatch, daily, batch, write, renames_done):
     daily.replace(batch((MONDAY, 1, 1), (MONDAY, 2, 2)))
     rows, move, done = batch((MONDAY, 1, 3), (TUESDAY, 1, 4)), Location.move_to, []
 
@@ -110,6 +110,10 @@ def test_a_commit_that_stopped_is_finished(monkeypatch, daily, batch, write, ren
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Location, "move_to", move_until_stopped)
         daily.replace(rows) if write == "replace" else daily.merge(rows, ["t", "k"])
+    monkeypatch.setattr("lakemarts.sources.tables.COMMIT_WAIT_SECONDS", 0)
+    with pytest.raises(TimeoutError, match="run its job again"):
+        daily.read()
+    daily.merge(batch(), ["t", "k"])
     assert tuples(daily.read(), "v") == [(2,), (3,), (4,)][write == "replace" :]
 
 
