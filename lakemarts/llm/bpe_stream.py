@@ -34,7 +34,8 @@ def with_token_ids(
 
     No begin or end token is added; a special token's string inside a text becomes its id. Null and
     empty texts get no ids, and texts of any length are encoded whole. Every row stays, repeated or
-    not, and so does every other column; one called ``out`` is replaced. No shuffle.
+    not, and so does every other column; one called ``out`` is replaced. An empty table stays empty,
+    and nothing is shuffled.
     """
     definition = _prepare(documents, tokenizer)
 

@@ -71,7 +71,7 @@ def with_fingerprint(
 
     Equal texts have equal fingerprints. Null and empty texts have the empty one, and texts of any
     length are covered whole. Every row stays, repeated or not, and so does every other column; one
-    called ``out`` is replaced. No shuffle.
+    called ``out`` is replaced. An empty table stays empty, and nothing is shuffled.
     """
     prepare_workers(documents.sparkSession)
 

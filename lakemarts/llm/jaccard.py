@@ -28,7 +28,8 @@ def with_jaccard_components(
     A text without words, null included, has no shingles and no links, and its component is its own
     id. Texts of any length are compared whole, and a pair exactly at the threshold is linked. Rows
     are compared by text alone: repeated rows all stay and link with each other, and a row without
-    id takes part but never names a component. Columns with the three names are replaced.
+    id takes part but never names a component. Columns with the three names are replaced, and an
+    empty table stays empty.
     """
     classes = text_classes(documents, doc_id, text, **options)
     found = stored(classes.select("digest", "n_shingles", "component_id", "n_links"))
@@ -49,7 +50,8 @@ def drop_near_duplicates(
     """Keep of each component one row, that with the smallest id, with all of its columns.
 
     Texts without words link with nothing and all stay. Among rows that tie for the smallest id,
-    or that all lack one, one stays.
+    or that all lack one, one stays; so does one of several repeated rows. Texts of any length are
+    compared whole, other columns may have any name, and an empty table stays empty.
     """
     classes = text_classes(documents, doc_id, text, count_links=False, **options)
     linked = classes.where("n_links > 0 AND n_shingles > 0")

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -54,7 +54,7 @@ def remove_repeated_passages(
     no such passage is returned byte for byte, as are null and empty texts and rows without an id;
     a text that is nothing but repeats becomes empty. Texts of any length are searched whole. All
     rows stay, and rows with the same id never cut each other. Columns with the two names are
-    replaced.
+    replaced, and an empty table stays empty.
     """
     spans = repeated_passages(documents, doc_id, text, **options)
     found = stored(spans.toDF("__id", "__version", "__spans"))
@@ -111,11 +111,8 @@ def repeated_passages(
         block_bytes,
     )
     candidates = stored(candidates.withColumn("window_bytes", F.octet_length("windows")))
-    spans = _near_paragraphs(candidates, threshold, sets_per_block).unionByName(
-        _equal_windows(candidates, min_words)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
-    return spans.groupBy("doc_id", "version").agg(_merged(in_order).alias("spans"))
+    paragraphs = _near_paragraphs(candidates, threshold, sets_per_block)
+    return _merged(paragraphs.unionByName(_equal_windows(candidates, min_words)))
 
 
 @dataclass(frozen=True)
@@ -262,16 +259,19 @@ def _has_earlier_copy(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _merged(spans: Column) -> Column:
-    """Join the sorted spans that touch or overlap."""
-
-    def extended(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("stop", F.greatest(last.stop, span.stop))
-        replaced = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span.start <= last.stop, replaced).otherwise(F.array_append(done, span))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start: long, stop: long>>"), extended)
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the spans that touch or overlap, and list them per document."""
+    document = ("doc_id", "version")
+    in_order = Window.partitionBy(*document).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("follows_gap", F.col("start") > reached)
+        .withColumn("passage", F.count_if("follows_gap").over(in_order))
+        .groupBy(*document, "passage")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .groupBy(*document)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    )
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -22,7 +22,8 @@ def with_token_count(
 
     No begin or end token is counted, and a special token's string inside a text counts as one.
     Null and empty texts have 0 tokens, and texts of any length are counted whole. Every row stays,
-    repeated or not, and so does every other column; one called ``out`` is replaced. No shuffle.
+    repeated or not, and so does every other column; one called ``out`` is replaced. An empty table
+    stays empty, and nothing is shuffled.
     """
     prepare_workers(documents.sparkSession)
     definition = read_definition(tokenizer)

@@ -125,7 +125,8 @@ def with_toxicity_score(
     """Add a score from 0 to 1 that depends on the whole text and on nothing else.
 
     Null and empty texts get the score of the bias alone. Every row stays, repeated or not, and so
-    does every other column; one called ``out`` is replaced. No shuffle.
+    does every other column; one called ``out`` is replaced. An empty table stays empty, and nothing
+    is shuffled.
     """
     prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
