@@ -1,7 +1,8 @@
 """Turn a raw corpus into training sequences: filter, deduplicate twice, and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names, and nulls
+in them stay. Every stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +20,26 @@ from lakemarts.llm.vocabulary import tokenizer_file
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop all that score 0.5 or more.
 
-    Null and empty texts are scored like any other. Without any labels, every document stays.
+    Null and empty texts and rows without an id are scored like any other, and repeated rows stay
+    or go together. Null labels are ignored; without any labels, every document stays.
     """
     examples = toxicity.labelled_examples(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(examples))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the first, of each group of copies. Texts without words all stay."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    Of repeated rows, ties and rows without an id, one stays too. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that an earlier document holds, and correct ``n_chars``.
 
-    A document goes only if the cuts leave nothing of it; null and empty texts stay as they are.
+    A document goes only if the cuts leave nothing of it. Null and empty texts and rows without an
+    id stay as they are, and rows with the same id never cut each other.
     """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     was_cut = F.col("removed_words") > 0
@@ -46,7 +52,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every document into sequences of 2048 tokens; a null text is just its end token."""
+    """Pack every row, repeated or without an id as well, into sequences of 2048 tokens.
+
+    A null or empty text is just its end token. Only the id and the text are read.
+    """
     pieces = pack_by_retrieval(docs, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
