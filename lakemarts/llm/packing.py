@@ -72,6 +72,23 @@ def pack_by_retrieval(
     return _by_topic(rows, statistics, tasks).mapInArrow(pack, PIECES)
 
 
+def padded_sequences(
+    pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Join pieces into one row per sequence: its padded ``ids``, and where each document starts."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padded = F.rpad(ids, 4 * sequence_tokens, F.lit(pad_id.to_bytes(4, "little")))
+    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
+    return sequences.select(
+        "sequence_id",
+        padded.alias("ids"),
+        "n_tokens",
+        F.col("pieces.offset").alias("offsets"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+    )
+
+
 def _by_topic(rows: DataFrame, statistics: Broadcast, tasks: int) -> DataFrame:
     """Bring documents together by their heaviest term, in a repeatable order.
 

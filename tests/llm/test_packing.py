@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakemarts.llm import bm25, queries
-from lakemarts.llm.packing import pack_by_retrieval
+from lakemarts.llm.packing import pack_by_retrieval, padded_sequences
 from lakemarts.llm.runtime import prepare_workers
 from tests.llm.support import ODD_TEXTS, documents, prose, tokenizers, with_clashing_columns
 from tests.support import tuples
@@ -106,6 +106,15 @@ def test_a_large_group_of_copies_is_spread_over_tasks(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 1500
 
 
+def test_pieces_join_into_padded_sequences(spark, ids_of):
+    rows = documents(spark, ["one two three"] * 2)
+    pieces = pack_by_retrieval(rows, tokenizers()[0], END, sequence_tokens=6)
+    full, rest = sorted(padded_sequences(pieces, 999, sequence_tokens=6).collect())
+    ids = np.frombuffer(full.ids + rest.ids, "<u4").tolist()
+    assert ids == ids_of("one two three") * 2 + [999] * 4
+    assert (full[2:], rest[2:]) == ((6, [0, 4], [0, 1]), (2, [0], [1]))
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack(documents(spark, [])) == []
 
