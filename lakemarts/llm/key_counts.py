@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.llm.arrays import from_binary, run_offsets, to_binary
-from lakemarts.llm.runtime import block_count
+from lakemarts.llm.runtime import block_count, by_block
 
 BLOCK_BYTES = 6 << 20
 
@@ -43,11 +43,11 @@ def map_with_key_counts(
         runs = run_offsets(keys)
         keys = keys[runs[:-1]]
         # The high half of a key picks the counter, in ascending order; the low half is sent there.
-        counters = (((keys >> 32) * np.uint64(blocks)) >> 32).view(np.int64)
+        counters = (((keys >> 32) * np.uint64(blocks)) >> 32).astype(np.int32)
         edges = run_offsets(counters)
         return pa.table(
             {
-                "asker": np.full(len(edges) - 1, table["block"][0].as_py()),
+                "asker": np.full(len(edges) - 1, table["block"][0].as_py(), np.int32),
                 "counter": counters[edges[:-1]],
                 "keys": to_binary(keys.astype(np.uint32), edges),
                 "counts": to_binary(np.diff(runs).clip(max=0xFFFF).astype(np.uint16), edges),
@@ -64,17 +64,14 @@ def map_with_key_counts(
 
         return finish(_distinct_rows(table), grades_of)
 
-    by_block = (
-        rows.mapInArrow(_without_recent_repeats, rows.schema)
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
-        .groupBy("block")
+    block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int")
+    thinned = rows.mapInArrow(_without_recent_repeats, rows.schema)
+    texts = by_block(thinned.withColumn("block", block), "block", blocks)
+    questions = texts.applyInArrow(ask, "asker int, counter int, keys binary, counts binary")
+    answers = by_block(questions, "counter", blocks).applyInArrow(
+        _answer, "asker int, counter int, grades binary"
     )
-    answers = (
-        by_block.applyInArrow(ask, "asker long, counter long, keys binary, counts binary")
-        .groupBy("counter")
-        .applyInArrow(_answer, "asker long, counter long, grades binary")
-    )
-    return by_block.cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
+    return texts.cogroup(by_block(answers, "asker", blocks)).applyInArrow(conclude, schema)
 
 
 def _answer(questions: pa.Table) -> pa.Table:

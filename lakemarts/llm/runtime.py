@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from lakemarts.folders import Location
 from lakemarts.session import materialized, scratch_folder
@@ -56,6 +56,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def by_block(rows: DataFrame, number: str, blocks: int) -> GroupedData:
+    """Group by a block number. Blocks are dealt to tasks in turn, as hashing would be uneven."""
+    width = min(blocks, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(width, number).groupBy(number)
+
+
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
     for entry in folder.iterdir():
         if entry.is_dir():
