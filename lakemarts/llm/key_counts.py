@@ -6,6 +6,7 @@ once, as four bytes and a count, and gets one byte back. A key that a third of a
 therefore weighs no more on the task that counts it than one entry per block.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.llm.arrays import from_binary, run_offsets, to_binary
-from lakemarts.llm.runtime import block_count, by_block
+from lakemarts.llm.runtime import block_count, dealt_in_turn
 
 BLOCK_BYTES = 6 << 20
 
+_LARGEST_GROWN_BLOCK = 96 << 20
+_TEXT_BYTES_PER_MESSAGE = 100
 _REMEMBERED_DIGESTS = 1 << 19
 _GRADES_PER_DOUBLING = 6
 
@@ -36,10 +39,13 @@ def map_with_key_counts(
     function that takes this same list and grades each key: 0 if it occurs once in the corpus, and
     otherwise a number that grows with the logarithm of its count.
     """
-    blocks = block_count(rows.sparkSession, text_bytes, block_bytes)
+    # With very many blocks, each message between two of them would carry a key or none. Blocks
+    # grow with the root of a corpus beyond some 400 GB, which keeps that at about a dozen.
+    grown = min(math.isqrt((text_bytes or 0) * _TEXT_BYTES_PER_MESSAGE), _LARGEST_GROWN_BLOCK)
+    blocks = block_count(rows.sparkSession, text_bytes, max(block_bytes, grown))
 
     def ask(table: pa.Table) -> pa.Table:
-        keys = np.sort(keys_of(_distinct_rows(table)))
+        keys = np.sort(keys_of(table))
         runs = run_offsets(keys)
         keys = keys[runs[:-1]]
         # The high half of a key picks the counter, in ascending order; the low half is sent there.
@@ -62,16 +68,17 @@ def map_with_key_counts(
             grades[order] = np.repeat(ascending, np.diff(run_offsets(keys[order])))
             return grades
 
-        return finish(_distinct_rows(table), grades_of)
+        return finish(table, grades_of)
 
     block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int")
     thinned = rows.mapInArrow(_without_recent_repeats, rows.schema)
-    texts = by_block(thinned.withColumn("block", block), "block", blocks)
-    questions = texts.applyInArrow(ask, "asker int, counter int, keys binary, counts binary")
-    answers = by_block(questions, "counter", blocks).applyInArrow(
-        _answer, "asker int, counter int, grades binary"
-    )
-    return texts.cogroup(by_block(answers, "asker", blocks)).applyInArrow(conclude, schema)
+    texts = dealt_in_turn(thinned.withColumn("block", block), "block", blocks)
+    by_block = texts.dropDuplicates(["block", "digest"]).groupBy("block")
+    questions = by_block.applyInArrow(ask, "asker int, counter int, keys binary, counts binary")
+    by_counter = dealt_in_turn(questions, "counter", blocks).groupBy("counter")
+    answers = by_counter.applyInArrow(_answer, "asker int, counter int, grades binary")
+    by_asker = dealt_in_turn(answers, "asker", blocks).groupBy("asker")
+    return by_block.cogroup(by_asker).applyInArrow(conclude, schema)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -96,8 +103,3 @@ def _without_recent_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         rows = {d: i for i, d in enumerate(batch["digest"].to_pylist()) if d not in seen}
         seen.update(rows)
         yield batch.take(pa.array(rows.values(), pa.int64()))
-
-
-def _distinct_rows(table: pa.Table) -> pa.Table:
-    rows = {digest: index for index, digest in enumerate(table["digest"].to_pylist())}
-    return table.take(list(rows.values())) if len(rows) < len(table) else table

@@ -7,14 +7,14 @@ from collections.abc import Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.folders import Location
 from lakemarts.session import materialized, scratch_folder
 from lakemarts.settings import overridden
 
 _PACKAGE = "lakemarts"
-_ARCHIVE = f"{_PACKAGE}.zip"
+_ARCHIVE = f"{_PACKAGE}-workers.zip"
 _DEFAULTS = {
     # Spark cuts Arrow batches by rows first, and a row may be a whole book.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -56,10 +56,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def by_block(rows: DataFrame, number: str, blocks: int) -> GroupedData:
-    """Group by a block number. Blocks are dealt to tasks in turn, as hashing would be uneven."""
-    width = min(blocks, shuffle_partitions(rows.sparkSession))
-    return rows.repartitionById(width, number).groupBy(number)
+def dealt_in_turn(rows: DataFrame, number: str, blocks: int) -> DataFrame:
+    """Shuffle by a block number so that all tasks get as many blocks, which hashing would not."""
+    return rows.repartitionById(min(blocks, shuffle_partitions(rows.sparkSession)), number)
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:

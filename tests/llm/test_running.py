@@ -1,15 +1,20 @@
-"""The command line, and results that stay whole when tasks die and are run again."""
+"""How the operators run: retried tasks, shuffles and the command line."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from lakemarts.llm import queries, toxicity, warc
 from lakemarts.llm.__main__ import main
+from lakemarts.llm.arrays import mix
 from lakemarts.llm.jaccard import with_jaccard_components
+from lakemarts.llm.key_counts import map_with_key_counts
 from lakemarts.llm.packing import pack_by_retrieval
 from lakemarts.llm.passages import remove_repeated_passages
+from lakemarts.llm.runtime import prepare_workers
 from tests.llm.support import tokenizers
-from tests.support import assert_same_table
+from tests.support import assert_same_table, plan_of
 
 
 def unreliable(rows):
@@ -49,3 +54,18 @@ def test_retried_tasks_archive_each_page_once(spark, data_sets, tmp_path):
 def test_the_command_line_stores_a_result(spark, data_sets, tmp_path):
     main(["token_counts", "--inputs", data_sets["sf0.001"], "--to", str(tmp_path / "counts")])
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 200
+
+
+def test_texts_are_shuffled_once_although_two_steps_read_them(spark):
+    def finish(block, grades_of):
+        return pa.table({"id": block["id"], "is_shared": grades_of(keys_of(block)) > 0})
+
+    def keys_of(block):
+        return mix(np.minimum(block["id"].to_numpy(), 97).astype(np.uint64))
+
+    prepare_workers(spark)
+    rows = spark.range(1000).selectExpr("id % 100 AS id", "string(id % 100) AS digest")
+    graded = map_with_key_counts(rows, 0, keys_of, finish, "id long, is_shared boolean")
+    assert sorted(graded.collect()) == [(number, number >= 97) for number in range(100)]
+    final_plan = plan_of(graded).partition("== Initial Plan ==")[0]
+    assert (final_plan.count("- Exchange"), final_plan.count("- ReusedExchange")) == (3, 1)
