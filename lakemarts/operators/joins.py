@@ -22,10 +22,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     side of the join before finding out. Measuring first saves that shuffle. A lookup beyond the
     limit is left to a shuffle join, in which adaptive execution splits the hot keys.
     """
-    limit = BROADCAST_LIMIT_BYTES.of(lookup.sparkSession)
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the table, as measured now, is within the limit for a broadcast."""
     row_bytes = sum(map(_field_bytes, lookup.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
     (total_bytes,) = lookup.agg(F.sum(row_bytes)).first()
-    return F.broadcast(lookup) if (total_bytes or 0) <= limit else lookup
+    return (total_bytes or 0) <= BROADCAST_LIMIT_BYTES.of(lookup.sparkSession)
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from lakemarts.folders import Location
 from lakemarts.functions.clock import wall_clock
 from lakemarts.operators.dedupe import deduplicate
-from lakemarts.operators.joins import broadcast_if_small, join_null_safe
+from lakemarts.operators.joins import broadcast_if_small, is_small, join_null_safe
 from lakemarts.schemas import LOAD_TIME, require_columns
+from lakemarts.session import persisted
 
 logger = logging.getLogger(__name__)
 
@@ -151,17 +152,7 @@ class PublishedTable:
         schema = self._schema()
         require_columns(batch.schema, schema, self.location.uri)
         arrived = self._stage(self._gathered(batch.select(*schema.names)))
-        staged, outdated = [arrived], []
-        if periods := sorted({*self._periods(arrived)} & {*self._periods(self.location)}):
-            keys = broadcast_if_small(self._scan(arrived, schema, periods).select(*key).distinct())
-            outdated = self._files_with(keys, self._scan(self.location, schema, periods))
-        if outdated:
-            stored = self._scan(self.location, schema, outdated)
-            if prefer:
-                rivals = join_null_safe(stored, keys, key, "left_semi")
-                winners = deduplicate(rivals.union(self._scan(arrived, schema)), key, prefer)
-                staged = [self._stage(self._gathered(winners))]
-            staged.append(self._stage(join_null_safe(stored, keys, key, "left_anti")))
+        outdated, staged = self._reconcile(arrived, schema, key, prefer)
         self._commit(self._file_moves(outdated, staged))
         for folder in {arrived, *staged}:
             folder.remove()
@@ -190,11 +181,31 @@ class PublishedTable:
         reader = root.spark.read.schema(schema).option("basePath", root.uri)
         return reader.parquet(*((root / part).uri for part in parts))
 
-    def _files_with(self, keys: DataFrame, stored: DataFrame) -> list[str]:
-        located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("__file"))
-        files = join_null_safe(located, keys, keys.columns, "left_semi").select("__file").distinct()
-        depth = 2 if self.partitioning else 1
-        return [unquote("/".join(uri.split("/")[-depth:])) for (uri,) in files.collect()]
+    def _reconcile(
+        self, arrived: Location, schema: StructType, key: Sequence[str], prefer: Sequence[Column]
+    ) -> tuple[list[str], list[Location]]:
+        """The stored files that hold an arrived key, and the staged folders that go in instead."""
+        periods = sorted({*self._periods(arrived)} & {*self._periods(self.location)})
+        if not periods:
+            return [], [arrived]
+        new_keys = broadcast_if_small(self._scan(arrived, schema, periods).select(*key).distinct())
+        located = self._scan(self.location, schema, periods).select(*key, "_metadata.file_path")
+        with persisted(join_null_safe(located, new_keys, key, "left_semi").distinct()) as matches:
+            uris = matches.select("file_path").distinct().collect()
+            depth = 2 if self.partitioning else 1
+            outdated = [unquote("/".join(uri.split("/")[-depth:])) for (uri,) in uris]
+            if not outdated:
+                return [], [arrived]
+            stored, keys = self._scan(self.location, schema, outdated), matches.select(*key)
+            if few := is_small(keys):
+                keys = F.broadcast(keys)
+            if prefer:
+                rivals = join_null_safe(stored, keys, key, "left_semi")
+                winners = deduplicate(rivals.union(self._scan(arrived, schema)), key, prefer)
+                arrived = self._stage(self._gathered(winners))
+            # Beside a broadcast the other rows stay in their task; a shuffle would scatter them.
+            others = join_null_safe(stored, keys, key, "left_anti")
+            return outdated, [arrived, self._stage(others if few else self._gathered(others))]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Give each period few files, yet split one that is large."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakemarts.folders import Location
 from lakemarts.plans.domains import publish_zone_seed
 from lakemarts.schemas import SchemaMismatch
+from lakemarts.settings import BROADCAST_LIMIT_BYTES, overridden
 from lakemarts.sources.exports import export_chunks
 from lakemarts.sources.tables import AppendOnlyTable, Partitioning, PublishedTable
 from tests.support import assert_same_table, at, files_opened, frame, tuples
@@ -71,6 +72,15 @@ def test_merge_replaces_all_rows_of_a_key_and_inserts_the_rest(table, batch):
         assert tuples(table.read(), "v") == [(4,), (5,), (6,), (7,), (7,)]
 
 
+def test_a_batch_too_large_to_broadcast_merges_alike(spark, daily, batch):
+    daily.replace(batch(*((MONDAY, key, 0) for key in range(40))))
+    settings = {BROADCAST_LIMIT_BYTES.key: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, settings):
+        daily.merge(batch((MONDAY, 0, 1), (MONDAY, 40, 1)), ["t", "k"])
+    assert tuples(daily.read(), "k", "v") == [(key, int(key % 40 == 0)) for key in range(41)]
+    assert len(daily.read().inputFiles()) == 2
+
+
 def test_merge_keeps_the_preferred_row_whenever_it_arrives(table, batch):
     table.merge(batch((MONDAY, 1, 5), (MONDAY, 1, 4), (MONDAY, 2, 1)), ["t", "k"], [F.desc("v")])
     table.merge(batch((MONDAY, 1, 3), (MONDAY, 2, 2)), ["t", "k"], [F.desc("v")])
