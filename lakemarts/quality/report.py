@@ -134,7 +134,7 @@ class Check:
         return F.when(self.condition(), True if rule.counts_bad_rows else F.col(self.column))
 
     def status(self, failures: Column) -> Column:
-        """The verdict on a number of failures."""
+        """The grade for a number of failures."""
         limits = {"error": self.error_above, "warn": self.warn_above}
         limits = {name: limit for name, limit in limits.items() if limit is not None}
         status = F.when(failures.isNull(), "broken")
