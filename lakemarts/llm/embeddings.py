@@ -17,7 +17,10 @@ _TREES = (
     "space binary, tree long, centre array<double>, radius double,"
     " points binary, nodes binary, members binary, copies binary"
 )
-_ORTHANT_AXES = 24
+# Vectors are ordered by their cells in ever finer grids over their first axes.
+_GRID_AXES = 16
+_GRID_STEPS = [1, 2, 4, 8, 16]
+_ROOT_SALTS = 32
 
 
 def with_cosine_components(
@@ -66,10 +69,8 @@ def with_cosine_components(
             F.first("vector").alias("vector"),
         )
     )
-    orthant = F.transform(F.slice("vector", 1, _ORTHANT_AXES), lambda x: x > 0)
-    order = ["space", "orthant", "digest"]
-    classes = with_position(distinct.withColumn("orthant", orthant), order, "node")
-    links = _links(classes, min_cosine, vectors_per_tree)
+    classes = with_position(_with_cell(distinct), ["space", "cell", "digest"], "node")
+    links = _links(_trees(classes, vectors_per_tree), min_cosine)
     found = with_components(classes.select("node", "digest", "first_id", "copies"), links)
     found = stored(found.select(F.struct("digest", "n_links", "component_id").alias("__class")))
 
@@ -87,29 +88,45 @@ def _digest(group: Column, value: Column) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(group.alias("group"), value.alias("value")))))
 
 
-def _links(classes: DataFrame, min_cosine: float, vectors_per_tree: int) -> DataFrame:
-    width = shuffle_partitions(classes.sparkSession)
-    trees = stored(
+def _with_cell(vectors: DataFrame) -> DataFrame:
+    def cell(steps: Column) -> Column:
+        axes = F.slice("vector", 1, _GRID_AXES)
+        return F.transform(axes, lambda x: F.floor(x / F.col("scale") * steps).cast("byte"))
+
+    scaled = vectors.withColumn("scale", F.greatest(F.array_max("vector"), -F.array_min("vector")))
+    return scaled.withColumn("cell", F.flatten(F.transform(F.lit(_GRID_STEPS), cell))).drop("scale")
+
+
+def _trees(classes: DataFrame, vectors_per_tree: int) -> DataFrame:
+    return stored(
         classes.select("space", "node", "copies", "vector")
         .withColumn("run", F.expr(f"node DIV {vectors_per_tree}"))
-        .repartition(width, "space", "run")
+        .repartition(shuffle_partitions(classes.sparkSession), "space", "run")
         .groupBy("space", "run")
         .applyInArrow(_build_tree, _TREES)
     )
+
+
+def _tree_pairs(trees: DataFrame, min_cosine: float) -> DataFrame:
+    """The trees that may hold a link. Salting spreads the roots of a large space over tasks."""
     roots = trees.select("space", F.struct("tree", "centre", "radius"))
+    lower = roots.toDF("space", "a").withColumn("salt", F.pmod(F.hash("a.tree"), _ROOT_SALTS))
+    upper = roots.toDF("space", "b").withColumn("salt", F.explode(F.lit([*range(_ROOT_SALTS)])))
     squares = F.zip_with("a.centre", "b.centre", lambda x, y: (x - y) * (x - y))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    visits = (
-        roots.toDF("space", "a")
-        .join(roots.toDF("space", "b"), "space")
+    return (
+        lower.join(upper, ["space", "salt"])
         .where("a.tree <= b.tree")
         .where(distance - F.col("a.radius") - F.col("b.radius") <= float(chord(min_cosine)) + SLACK)
         .select(F.col("a.tree").alias("low"), F.col("b.tree").alias("high"))
-        .withColumn("tree", F.explode(F.array_distinct(F.array("low", "high"))))
     )
+
+
+def _links(trees: DataFrame, min_cosine: float) -> DataFrame:
+    either = F.explode(F.array_distinct(F.array("low", "high")))
     return (
-        trees.join(visits, "tree")
-        .repartition(width, "low", "high")
+        trees.join(_tree_pairs(trees, min_cosine).withColumn("tree", either), "tree")
+        .repartition(shuffle_partitions(trees.sparkSession), "low", "high")
         .groupBy("low", "high")
         .applyInArrow(lambda pair: _traverse(pair, min_cosine), LINKS)
     )

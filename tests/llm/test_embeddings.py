@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from lakemarts.llm import queries
+from lakemarts.llm import embeddings, queries
 from lakemarts.llm.cover_tree import CoverTree, close_pairs
 from lakemarts.llm.embeddings import with_cosine_components
 from tests.llm.support import degrees, smallest_reachable, with_clashing_columns
@@ -59,6 +59,22 @@ def test_links_and_components_equal_those_of_all_pairs(spark, vectors_per_tree):
     assert tuples(found, *RESULT) == expected
 
 
+def test_trees_that_lie_apart_never_meet(spark, monkeypatch):
+    pair_trees, counts = embeddings._tree_pairs, []
+
+    def counting(trees, min_cosine):
+        pairs = pair_trees(trees, min_cosine)
+        counts.extend([trees.count(), pairs.count()])
+        return pairs
+
+    monkeypatch.setattr(embeddings, "_tree_pairs", counting)
+    circle = [(n, [math.cos(n / 100), math.sin(n / 100)], 1) for n in range(628)]
+    found = with_cosine_components(frame(spark, COLUMNS, circle), 0.9999, vectors_per_tree=16)
+    assert set(tuples(found, "n_links", "component_id")) == {(2, 0)}
+    trees, pairs = counts
+    assert pairs < trees * (trees + 1) / 2 / 2
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
