@@ -186,7 +186,7 @@ def _prepare(rows: DataFrame, tokenizer: str) -> str:
 
 
 def _encode(definition: str, texts: pa.Array) -> pa.ListArray:
-    ids, offsets = _cached_encoder(definition)(texts).ids()
+    ids, offsets = _cached_encoder(definition).ids(texts)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
 
 
@@ -216,7 +216,7 @@ def _cached_encoder(definition: str) -> FragmentCache:
                 ids += encoder.feed(word) + encoder.end_word()
         return array("I", ids).tobytes()
 
-    return FragmentCache(vocabulary, lambda fragments: map(encode, fragments))
+    return FragmentCache(vocabulary, lambda some: pa.array(map(encode, some), pa.binary()))
 
 
 @lru_cache(maxsize=1)

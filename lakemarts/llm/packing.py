@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemarts.llm.arrays import offsets_of, ranges, rebatched, to_binary
+from lakemarts.llm.arrays import joined, offsets_of, rebatched, to_binary
 from lakemarts.llm.bm25 import Postings, ShardIndex, corpus_statistics
 from lakemarts.llm.runtime import prepare_workers, shuffle_partitions
 from lakemarts.llm.vocabulary import FragmentCache, Vocabulary, read_definition
@@ -62,7 +61,7 @@ def pack_by_retrieval(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filler = _Filler(TaskContext.get().partitionId() << 32, sequence_tokens)
         for shard in rebatched(batches, "text", shard_bytes):
-            ids, offsets = _cached_tokenizer(definition)(shard["text"]).ids()
+            ids, offsets = _cached_tokenizer(definition).ids(shard["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             index = ShardIndex(shard["text"], statistics.value)
             yield _piece_rows(shard["doc_id"], ids, offsets, filler.fill(index, np.diff(offsets)))
@@ -153,7 +152,8 @@ def _piece_rows(
 ) -> pa.RecordBatch:
     *numbers, scores = zip(*pieces)
     documents, starts, lengths, sequences, places = np.array(numbers, np.int64)
-    in_order = ids[ranges(offsets[documents] + starts, lengths)].astype("<u4", copy=False)
+    firsts = offsets[documents] + starts
+    in_order = joined((ids[first:stop] for first, stop in zip(firsts, firsts + lengths)), "<u4")
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(documents),
@@ -171,14 +171,12 @@ def _piece_rows(
 @lru_cache(maxsize=1)
 def _cached_tokenizer(definition: str) -> FragmentCache:
     vocabulary = Vocabulary(definition)
-    tokenizer = vocabulary.tokenizer
-
-    def encode(fragments: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[at : at + _FRAGMENTS_PER_CALL]
-            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(found.ids, np.uint32).tobytes()
-            edges = 4 * np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            yield from (packed[start:stop] for start, stop in pairwise(edges.tolist()))
+
+    def encode(fragments: list[str]) -> pa.Array:
+        found = vocabulary.tokenizer.encode(
+            fragments, is_pretokenized=True, add_special_tokens=False
+        )
+        edges = np.searchsorted(found.word_ids, np.arange(len(fragments) + 1))
+        return to_binary(np.array(found.ids, np.uint32), edges)
 
     return FragmentCache(vocabulary, encode)

@@ -30,9 +30,8 @@ def with_token_count(
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        found = _counter(definition)(texts)
-        running = offsets_of(np.array(found.values, np.int64)[found.indices])
-        return pa.array(np.diff(running[found.bounds]))
+        counts, bounds = _counter(definition).values(texts)
+        return pa.array(np.diff(offsets_of(counts.to_numpy())[bounds]))
 
     return documents.withColumn(out, count_tokens(text))
 
@@ -79,4 +78,4 @@ def _counter(definition: str) -> FragmentCache:
             total += 1 if is_special else len(word) - count_merges(symbols, vocabulary.ranks)
         return total
 
-    return FragmentCache(vocabulary, lambda fragments: map(count, fragments))
+    return FragmentCache(vocabulary, lambda some: pa.array(map(count, some), pa.int32()))

@@ -5,19 +5,21 @@ import os
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakemarts.llm.arrays import from_binary, to_binary
+from lakemarts.llm.arrays import from_binary, positions_in, to_binary
+from lakemarts.llm.words import hash_values
 
-# The cache starts afresh at this many entries, which is about 100 MB.
-CACHED_FRAGMENTS = 690_000
-_CACHED_FRAGMENT_BYTES = 48
+# A worker keeps this much of fragments and their values, which is about a million of them.
+CACHE_BYTES = 32 << 20
+_EVICTIONS_PER_RESTART = 32
+_FRAGMENTS_PER_CALL = 1024
 
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -43,12 +45,9 @@ class Vocabulary:
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         _check_supported(spec)
-        model = spec["model"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self.ranks: dict[tuple[str, str], int] = {tuple(pair): i for i, pair in enumerate(pairs)}
-        self.word_end: str = model.get("end_of_word_suffix") or ""
+        self._definition = definition
+        self.word_end: str = spec.pop("model").get("end_of_word_suffix") or ""
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.ids: dict[str, int] = model["vocab"] | self.added
         self.decodes_bytes = spec["decoder"] is not None
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -64,6 +63,18 @@ class Vocabulary:
         if [word for part in parts for word in self.words(part)] != list(self.words(_PROBE)):
             raise ValueError("the tokenizer must end its words at white space and punctuation")
 
+    @cached_property
+    def ranks(self) -> dict[tuple[str, str], int]:
+        """The pairs that merge, in the order in which they do."""
+        merges = json.loads(self._definition)["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
+        return {tuple(pair): rank for rank, pair in enumerate(pairs)}
+
+    @cached_property
+    def ids(self) -> dict[str, int]:
+        """The id of every token."""
+        return self.tokenizer.get_vocab(with_added_tokens=True)
+
     def words(self, text: str) -> Iterator[tuple[str, bool]]:
         """Each word, spelt with one symbol per byte, and whether it is a special token instead."""
         for index, part in enumerate(self._around_added.split(text)):
@@ -91,43 +102,70 @@ class Vocabulary:
         return to_binary(data, edges), np.searchsorted(edges, offsets)
 
 
-@dataclass(frozen=True)
-class FragmentValues:
-    """Text ``i`` stands for the ``values`` picked by ``indices[bounds[i]:bounds[i + 1]]``."""
-
-    values: list
-    indices: np.ndarray
-    bounds: np.ndarray
-
-    def ids(self) -> tuple[np.ndarray, np.ndarray]:
-        """For values that are packed 32-bit ids: all ids end to end, and each text's offsets."""
-        in_order = pa.array(self.values, pa.large_binary()).take(self.indices)
-        ids, offsets = from_binary(in_order, np.uint32)
-        return ids, offsets[self.bounds]
-
-
 class FragmentCache:
-    """Remembers what ``compute`` gave for the fragments of earlier texts, in bounded memory."""
+    """Remembers what ``compute`` gave for the fragments of earlier texts, in bounded memory.
 
-    def __init__(self, vocabulary: Vocabulary, compute: Callable[[list[str]], Iterable]) -> None:
+    The entries lie in Arrow arrays in the order of their arrival, behind a sorted index of hashes.
+    That takes a quarter of the memory of a dictionary, and a batch is looked up all at once.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, compute: Callable[[list[str]], pa.Array]) -> None:
         self._vocabulary = vocabulary
         self._compute = compute
-        self._known: dict[bytes, Any] = {}
+        self._entries = self._computed(pa.array([], pa.binary()))
+        self._hashes, self._slots = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._evictions = 0
 
-    def __call__(self, texts: pa.Array) -> FragmentValues:
+    def values(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The value of every fragment in order, and the offsets of each text's fragments."""
         fragments, bounds = self._vocabulary.fragments(texts)
         coded = fragments.dictionary_encode()
-        keys = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, keys))
-        missing = [index for index, value in enumerate(values) if value is None]
-        fresh = self._compute([keys[index].decode(errors="replace") for index in missing])
-        for index, value in zip(missing, fresh, strict=True):
-            values[index] = value
-            if len(keys[index]) <= _CACHED_FRAGMENT_BYTES:
-                if len(self._known) >= CACHED_FRAGMENTS:
-                    self._known.clear()
-                self._known[keys[index]] = value
-        return FragmentValues(values, coded.indices.to_numpy(), bounds)
+        slots = self._slots_of(coded.dictionary)
+        values = self._entries["value"].take(slots).take(coded.indices)
+        if self._entries.nbytes > CACHE_BYTES:
+            self._make_room()
+        pa.default_memory_pool().release_unused()
+        return values, bounds
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For values that are packed 32-bit ids: all ids end to end, and each text's offsets."""
+        values, bounds = self.values(texts)
+        ids, offsets = from_binary(values, np.uint32)
+        return ids, offsets[bounds]
+
+    def _slots_of(self, keys: pa.Array) -> np.ndarray:
+        """Where the entries of distinct keys lie, after adding those that are missing."""
+        hashes = hash_values(keys)
+        slots = positions_in(self._hashes, hashes)
+        hits = np.flatnonzero(slots >= 0)
+        slots[hits] = self._slots[slots[hits]]
+        differs = pc.not_equal(self._entries["key"].take(slots[hits]), keys.take(hits))
+        slots[hits[differs.to_numpy(zero_copy_only=False)]] = -1
+
+        missing = np.flatnonzero(slots < 0)
+        missing = missing[np.argsort(hashes[missing])]
+        slots[missing] = len(self._entries) + np.arange(len(missing))
+        steps = np.array_split(missing, 1 + len(missing) // _FRAGMENTS_PER_CALL)
+        added = [self._computed(keys.take(step)) for step in steps]
+        self._entries = pa.concat_batches([self._entries, *added])
+        places = np.searchsorted(self._hashes, hashes[missing])
+        self._hashes = np.insert(self._hashes, places, hashes[missing])
+        self._slots = np.insert(self._slots, places, slots[missing])
+        return slots
+
+    def _computed(self, keys: pa.Array) -> pa.RecordBatch:
+        fragments = [key.decode(errors="replace") for key in keys.to_numpy(zero_copy_only=False)]
+        return pa.record_batch({"key": keys, "value": self._compute(fragments)})
+
+    def _make_room(self) -> None:
+        """Common words come early, so the newest go. At times all go, as topics change."""
+        self._evictions += 1
+        kept = len(self._entries) if self._evictions % _EVICTIONS_PER_RESTART else 0
+        while kept and self._entries[:kept].nbytes > CACHE_BYTES * 4 // 5:
+            kept = kept * 9 // 10
+        stays = self._slots < kept
+        self._entries = self._entries[:kept]
+        self._hashes, self._slots = self._hashes[stays], self._slots[stays]
 
 
 def _byte_classes(added: Iterable[str]) -> bytes:

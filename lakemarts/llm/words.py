@@ -68,6 +68,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray, folding: bytes = AT_WHITESPAC
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A hash of each short binary value as it is."""
+    data, offsets = from_binary(values)
+    return _hash_words(data.tobytes() + bytes(8), offsets[:-1], np.diff(offsets))
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive words, by the position of the first."""
     covered = 1

@@ -19,7 +19,7 @@ from lakemarts.llm import bpe_stream, queries
 from lakemarts.llm.bpe_stream import Decoder, Encoder
 from lakemarts.llm.token_counts import count_merges, with_token_count
 from lakemarts.llm.vocabulary import FragmentCache, Vocabulary, read_definition
-from tests.llm.support import ODD_TEXTS, documents, tokenizers, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, prose, tokenizers, with_clashing_columns
 from tests.support import frame, plan_of, tuples
 
 PARTS = [*" \n\t.,!'<stA1é  ́\x1c", "<|endoftext|>", "'ll"]
@@ -84,12 +84,18 @@ def test_cutting_into_fragments_never_changes_the_ids(texts):
             assert [number for part in parts for number in ids_of(path, part)] == ids_of(path, text)
 
 
-def test_a_full_cache_starts_afresh_without_changing_results(monkeypatch, path):
-    monkeypatch.setattr("lakemarts.llm.vocabulary.CACHED_FRAGMENTS", 2)
-    lookup = FragmentCache(vocabulary_at(path), lambda fragments: fragments)
-    for text in ("a b c d a", "d c e", ""):
-        found = lookup(pa.array([text]))
-        assert "".join(found.values[index] for index in found.indices) == text
+def test_a_full_cache_makes_room_without_changing_results(monkeypatch, path):
+    monkeypatch.setattr("lakemarts.llm.vocabulary.CACHE_BYTES", 100)
+    lookup = FragmentCache(vocabulary_at(path), lambda some: pa.array(some, pa.string()))
+    for text in [" ".join(prose(seed, seed % 20, vocabulary=30)) for seed in range(100)]:
+        assert "".join(lookup.values(pa.array([text]))[0].to_pylist()) == text
+
+
+def test_fragments_with_the_same_hash_are_told_apart(monkeypatch, path):
+    monkeypatch.setattr("lakemarts.llm.vocabulary.hash_values", lambda x: np.zeros(len(x), "u8"))
+    lookup = FragmentCache(vocabulary_at(path), lambda some: pa.array(some, pa.string()))
+    for text in ("a b", "c b a"):
+        assert "".join(lookup.values(pa.array([text]))[0].to_pylist()) == text
 
 
 @pytest.mark.parametrize("alphabet", ["a", "ab", "thein", "abcdefghijklmnopqrstuvwxyz", "-=.*"])
