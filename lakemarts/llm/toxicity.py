@@ -171,28 +171,36 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
 def _fit_shard(
     batches: Iterator[pa.RecordBatch], training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    rows, labels = [], []
+    parts, labels = [], []
     for batch in rebatched(batches, "text", _BATCH_BYTES):
         owners, features = _features(batch["text"])
-        rows += np.split(features, np.searchsorted(owners, np.arange(1, len(batch))))
+        parts.append((features, np.searchsorted(owners, np.arange(1, len(batch)))))
         labels += batch["label"].to_pylist()
-    known = _learnable(joined(rows, np.uint32), training.l1)
-    positions = (positions_in(known, row) for row in rows)
-    rows = [found[found >= 0].astype(np.int32) for found in positions]
-    values = np.where(known & 1, 1.0, _PAIR_VALUE)
-    weights = ftrl_proximal(rows, values, labels, training) * values
+    known, rows = _learnable([features for features, _ in parts], training.l1), []
+    while parts:
+        features, edges = parts.pop(0)
+        positions = positions_in(known, features).astype(np.int32)
+        rows += [found[found >= 0] for found in np.split(positions, edges)]
+    weights = ftrl_proximal(rows, _values(known), labels, training) * _values(known)
     return known[weights != 0], weights[weights != 0]
 
 
-def _learnable(uses: np.ndarray, l1: float) -> np.ndarray:
-    """The features in enough examples for their gradients to ever outweigh the L1 penalty."""
-    uses.sort()
-    kinds = []
-    for is_word, value in ((1, 1.0), (0, _PAIR_VALUE)):
-        gap = int(l1 / value)
-        frequent = distinct(uses[gap:][uses[gap:] == uses[: max(len(uses) - gap, 0)]])
-        kinds.append(frequent[frequent & 1 == is_word])
-    return distinct(np.concatenate(kinds))
+def _values(features: np.ndarray) -> np.ndarray:
+    return np.where(features & 1, 1.0, _PAIR_VALUE)
+
+
+def _learnable(uses: list[np.ndarray], l1: float) -> np.ndarray:
+    """The features in enough examples for their gradients to outweigh the L1 penalty.
+
+    They are counted by their four leading bits, which avoids a second copy of all uses.
+    """
+
+    def starting_with(bits: int) -> np.ndarray:
+        some = joined((part[part >> 28 == bits] for part in uses), np.uint32)
+        features, counts = np.unique(some, return_counts=True)
+        return features[counts * _values(features) > l1]
+
+    return joined(map(starting_with, range(16)), np.uint32)
 
 
 def ftrl_proximal(
