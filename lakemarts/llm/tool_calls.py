@@ -20,7 +20,7 @@ MESSAGES = {
     "tool_call_id": "string",
 }
 # A call uses the result of another by naming its id in an argument, as in "${call_1}".
-REFERENCE = r"\$\{([^}]+)\}"
+DEPENDENCY = r"\$\{([^}]+)\}"
 
 
 def format_tool_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -41,14 +41,17 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
     """
     rows = messages.select(*(F.col(name).cast(kind) for name, kind in MESSAGES.items()))
     rows = rows.withColumn("key", F.unhex(F.md5(F.to_json(F.struct(*MESSAGES)))))
-    content = (F.first(name).alias(name) for name in MESSAGES)
-    rows = stored(rows.groupBy("key").agg(F.count("*").alias("copies"), *content))
     calls = rows.select("key", "conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
-    calls = calls.select("key", "conv_id", "turn", "place", "call.*")
+    calls = stored(calls.select("key", "conv_id", "turn", "place", "call.*").distinct())
     links = stored(_links(rows, calls))
     answered = links.select(F.col("result.key").alias("key")).dropna()
-    with_calls = rows.join(answered, "key", "left_anti").join(
-        _calls_by_message(calls, links, tools), "key", "left"
+    # One shuffle of the texts serves to merge repeats and for both joins.
+    content = (F.first(name).alias(name) for name in MESSAGES)
+    with_calls = (
+        rows.groupBy("key")
+        .agg(F.count("*").alias("copies"), *content)
+        .join(answered, "key", "left_anti")
+        .join(_calls_by_message(calls, links, tools), "key", "left")
     )
 
     call_problems = F.flatten(F.transform("calls", lambda call: call.problems))
@@ -93,8 +96,8 @@ def _links(rows: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _calls_by_message(calls: DataFrame, links: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """The ``id``, ``json`` and ``problems`` of each message's calls, in topological order."""
-    references = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE))
-    calls = calls.withColumn("needs", F.array_distinct(references))
+    named = F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(DEPENDENCY))
+    calls = calls.withColumn("needs", F.array_distinct(named))
     unmet = (
         calls.select("key", "place", "conv_id", "turn", F.explode("needs").alias("id"))
         .join(links, ["conv_id", "id"], "left")
