@@ -6,12 +6,15 @@ They go through the session's Hadoop file systems, so every location that Spark
 import posixpath
 import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# No path holds this character.
+_SEPARATOR = "\0"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -49,7 +52,11 @@ class Location:
         """The visible entries of a folder; none if the folder does not exist."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        # Fetching the paths as one text saves several calls into the JVM for each.
+        entries = self._file_system.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        names = (posixpath.basename(path) for path in listing.split(_SEPARATOR) if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
@@ -107,7 +114,7 @@ class Location:
         return child
 
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
 
     @cached_property
     def _path(self):
@@ -116,3 +123,8 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

@@ -11,6 +11,7 @@ import logging
 import time
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
@@ -23,7 +24,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from lakemarts.folders import Location
 from lakemarts.functions.clock import wall_clock
 from lakemarts.operators.dedupe import deduplicate
-from lakemarts.operators.joins import broadcast_if_small, is_small, join_null_safe
+from lakemarts.operators.joins import is_small, join_null_safe
 from lakemarts.schemas import LOAD_TIME, require_columns
 from lakemarts.session import persisted
 
@@ -162,7 +163,7 @@ class PublishedTable:
         note, root = self._commit_note, self.location.parent
         if note.exists():
             for source, target in json.loads(note.read_text()):
-                if not (root / target).exists():
+                with suppress(FileExistsError):
                     (root / source).move_to(root / target)
             note.move_to(self._beside("_replaced"))
 
@@ -188,7 +189,8 @@ class PublishedTable:
         periods = sorted({*self._periods(arrived)} & {*self._periods(self.location)})
         if not periods:
             return [], [arrived]
-        new_keys = broadcast_if_small(self._scan(arrived, schema, periods).select(*key).distinct())
+        new_keys = self._scan(arrived, schema, periods).select(*key)
+        new_keys = F.broadcast(new_keys) if is_small(new_keys) else new_keys.distinct()
         located = self._scan(self.location, schema, periods).select(*key, "_metadata.file_path")
         with persisted(join_null_safe(located, new_keys, key, "left_semi").distinct()) as matches:
             uris = matches.select("file_path").distinct().collect()
