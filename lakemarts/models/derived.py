@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakemarts import schemas
 from lakemarts.functions.clock import iso_weekday
 from lakemarts.functions.weather import DEFAULT_CATEGORY, daily_category, hourly_category
-from lakemarts.models.pickups import pickup_date, pickup_hour_of_day, starts_in_hour
+from lakemarts.models.pickups import per_hour, pickup_date, pickup_hour_of_day, starts_in_hour
 from lakemarts.models.trips import hourly_demand, tip_rate
 from lakemarts.operators.counted import COPIES
 from lakemarts.operators.joins import broadcast_if_small
@@ -55,6 +55,16 @@ def counted_trip_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFra
     return _described(counted).select(*names, COPIES)
 
 
+def counted_payments(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+    """The ``payment_type`` and ``weather_category`` of the trip-level mart, as a counted table.
+
+    Trips are counted per hour first, so only those counts meet the readings.
+    """
+    hours = per_hour(trips, F.count("*").alias(COPIES), by=[F.col("payment_type")])
+    paired = hours.join(hourly_weather, F.col("trip_hour") == F.col("observation_hour"), "left")
+    return paired.select("payment_type", _category(), COPIES)
+
+
 def with_hourly_weather(trips: DataFrame, hourly_weather: DataFrame) -> DataFrame:
     """Add the measures and ``weather_category`` of each trip's pickup hour.
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.analytics import daily_panels, hourly_panels
+from lakemarts.models.derived import counted_payments
 from lakemarts.plans.views import MartViews
 
 
@@ -125,8 +126,9 @@ def rain_effect_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card and cash shares of trips under the weather of the pickup hour."""
-    views = MartViews.over(spark, data_dir).sharing("fct_weather_hourly")
-    return hourly_panels.payment_mix_by_weather(views.counted_trip_weather)
+    views = MartViews.over(spark, data_dir)
+    payments = counted_payments(views.valid_trips, views.fct_weather_hourly)
+    return hourly_panels.payment_mix_by_weather(payments)
 
 
 def _daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
