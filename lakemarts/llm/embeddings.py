@@ -18,8 +18,8 @@ _TREES = (
     " points binary, nodes binary, members binary, copies binary"
 )
 # Vectors are ordered by their cells in ever finer grids over their first axes.
-_GRID_AXES = 16
-_GRID_STEPS = [1, 2, 4, 8, 16]
+_GRID_AXES = 12
+_GRID_BITS = 5
 _ROOT_SALTS = 32
 
 
@@ -89,12 +89,15 @@ def _digest(group: Column, value: Column) -> Column:
 
 
 def _with_cell(vectors: DataFrame) -> DataFrame:
-    def cell(steps: Column) -> Column:
-        axes = F.slice("vector", 1, _GRID_AXES)
-        return F.transform(axes, lambda x: F.floor(x / F.col("scale") * steps).cast("byte"))
-
+    """Add the place on a Z-order curve, which interleaves the bits of the first coordinates."""
+    half, steps, bits = 2 ** (_GRID_BITS - 1), {}, []
+    for axis in range(_GRID_AXES):
+        step = f"floor((coalesce(get(vector, {axis}), 0) / scale + 1) * {half})"
+        steps[f"step{axis}"] = F.expr(f"least({step}, {2 * half - 1})")
+        for bit in range(_GRID_BITS):
+            bits.append(f"shiftleft(bigint(getbit(step{axis}, {bit})), {bit * _GRID_AXES + axis})")
     scaled = vectors.withColumn("scale", F.greatest(F.array_max("vector"), -F.array_min("vector")))
-    return scaled.withColumn("cell", F.flatten(F.transform(F.lit(_GRID_STEPS), cell))).drop("scale")
+    return scaled.withColumns(steps).select(*vectors.columns, F.expr("|".join(bits)).alias("cell"))
 
 
 def _trees(classes: DataFrame, vectors_per_tree: int) -> DataFrame:
