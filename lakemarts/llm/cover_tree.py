@@ -19,7 +19,7 @@ NODE = np.dtype(
 SLACK = 1e-6
 
 _CANDIDATES_PER_STEP = 128
-_NODES_PER_STRIP = 256
+_NODES_PER_STRIP = 32
 
 
 def chord(cosine: float | np.ndarray) -> float | np.ndarray:
@@ -68,8 +68,9 @@ class CoverTree:
 def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np.ndarray:
     """Whether each point of ``left`` reaches ``min_cosine`` with each point of ``right``.
 
-    Both trees are descended together. Two nodes are dropped if even their nearest possible points
-    are too far apart, and accepted whole if even their furthest are close enough.
+    Both trees are descended together, a strip of neighbouring nodes at a time. Two nodes are
+    dropped if even their nearest possible points are too far apart, and accepted whole if even
+    their furthest are close enough.
     """
     limit = chord(min_cosine)
     linked = np.zeros((len(left.points), len(right.points)), bool)
@@ -82,18 +83,16 @@ def close_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np.ndar
         cosines = left.points[queries["start"]] @ right.points[others["start"]].T
         reach = queries["radius"][:, None] + others["radius"] + SLACK
         distances = chord(cosines)
-        may_link = distances - reach <= limit
-        for row in np.flatnonzero(may_link.any(axis=1)):
-            near = np.flatnonzero(may_link[row])
-            query, partners = queries[row], others[near]
-            sizes = partners["stop"] - partners["start"]
-            are_points = (sizes == 1) & (query["stop"] - query["start"] == 1)
-            within = distances[row, near] + reach[row, near] <= limit
-            accepted = np.where(are_points, cosines[row, near] >= min_cosine, within)
-            columns = ranges(partners["start"][accepted], sizes[accepted])
-            linked[query["start"] : query["stop"], columns] = True
-            if len(undecided := partners[~accepted & ~are_points]):
-                pending.append((left.children(queries[row : row + 1]), right.children(undecided)))
+        sizes = others["stop"] - others["start"]
+        are_points = np.outer(queries["stop"] - queries["start"] == 1, sizes == 1)
+        accepted = np.where(are_points, cosines >= min_cosine, distances + reach <= limit)
+        for row in np.flatnonzero(accepted.any(axis=1)):
+            columns = ranges(others["start"][accepted[row]], sizes[accepted[row]])
+            linked[queries["start"][row] : queries["stop"][row], columns] = True
+        undecided = (distances - reach <= limit) & ~accepted & ~are_points
+        if undecided.any():
+            queries, others = queries[undecided.any(axis=1)], others[undecided.any(axis=0)]
+            pending.append((left.children(queries), right.children(others)))
     return linked
 
 
