@@ -28,7 +28,7 @@ def format_tool_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
 
     ``messages`` has the columns of :data:`MESSAGES`, and ``tools`` gives each tool's JSON Schema.
     Calls and results are hash-joined by conversation and id. The calls of a message are put in
-    topological order: each follows those that it refers to, and otherwise they keep their order.
+    topological order: by the length of their longest chain of dependencies, and then as given.
     ``json`` has sorted keys, no spaces, no null fields and normalised numbers, in the arguments as
     well. The rows of a conversation, ordered by ``turn``, are its transcript; they are never
     gathered into one value, so a conversation may have any length.
@@ -143,14 +143,13 @@ def _calls_by_message(calls: DataFrame, links: DataFrame, tools: Mapping[str, Sc
 
 
 def _ordered(calls: str, unmet: str) -> Column:
-    """Kahn's algorithm: take the first call that waits for no other, until only cycles are left."""
+    """Kahn's algorithm: take all calls that wait for no other, until only cycles are left."""
 
-    def take_one(state: Column, _: Column) -> Column:
+    def take_ready(state: Column, _: Column) -> Column:
         waiting, open_ids = state.waiting, F.array_compact(state.waiting.id)
         ready = F.filter(waiting, lambda call: ~F.arrays_overlap(call.needs, open_ids))
-        first = F.slice(ready, 1, 1)
-        rest = F.array_except(waiting, first)
-        return F.struct(F.concat(state.done, first).alias("done"), rest.alias("waiting"))
+        rest = F.array_except(waiting, ready)
+        return F.struct(F.concat(state.done, ready).alias("done"), rest.alias("waiting"))
 
     def described(some: Column, *more: str) -> Column:
         def describe(call: Column) -> Column:
@@ -165,7 +164,7 @@ def _ordered(calls: str, unmet: str) -> Column:
     return F.aggregate(
         calls,
         start,
-        take_one,
+        take_ready,
         lambda end: F.concat(described(end.done), described(end.waiting, "cyclic dependency")),
     )
 
