@@ -36,14 +36,16 @@ class Training:
     """How a model is fitted.
 
     ``alpha`` and ``beta`` shape the per-coordinate learning rates; ``l1`` and ``l2`` are the
-    penalties per epoch. Each task learns from ``shard_bytes`` of text. Should L1 leave more than
-    ``max_weights`` weights, the largest stay, which bounds the broadcast at 12 bytes for each.
+    penalties per epoch. Toxic examples are few, so each counts ``toxic_weight`` times. Each task
+    learns from ``shard_bytes`` of text. Should L1 leave more than ``max_weights`` weights, the
+    largest stay, which bounds the broadcast at 12 bytes for each.
     """
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 1.0
     l2: float = 0.0
+    toxic_weight: float = 2.0
     epochs: int = 8
     shard_bytes: int = 24 << 20
     max_weights: int = 1_000_000
@@ -220,7 +222,8 @@ def ftrl_proximal(
             inputs, pulls, before = values[present], pull[present], squares[present]
             roots = np.sqrt(before)
             current = weights(pulls, roots, max(1, epoch + step / len(rows)))
-            gradient = ((1 + math.tanh(current @ inputs / 2)) / 2 - labels[index]) * inputs
+            score = (1 + math.tanh(current @ inputs / 2)) / 2
+            gradient = ((score - 1) * training.toxic_weight if labels[index] else score) * inputs
             after = squares[present] = before + gradient * gradient
             pull[present] = pulls + gradient - (np.sqrt(after) - roots) / training.alpha * current
     return weights(pull, np.sqrt(squares), training.epochs)

@@ -70,7 +70,7 @@ def test_unusable_labels_are_ignored_and_conflicts_count_as_toxic(spark):
 
 
 def test_one_step_follows_the_closed_form():
-    training = Training(alpha=0.5, beta=1.0, l1=0.2, l2=0.1, epochs=1)
+    training = Training(alpha=0.5, beta=1.0, l1=0.2, l2=0.1, toxic_weight=1.0, epochs=1)
     weights = toxicity.ftrl_proximal([np.array([0, 1])], np.array([1, 0.25, 1]), [True], training)
     learnt = (0.5 - 0.2) / ((1 + math.sqrt(0.25)) / 0.5 + 0.1)
     assert weights.tolist() == pytest.approx([learnt, 0, 0])
