@@ -26,7 +26,7 @@ from lakemarts.llm.components import with_components
 from lakemarts.llm.key_counts import BLOCK_BYTES, map_with_key_counts
 from lakemarts.llm.minhash import Banding, window_minima
 from lakemarts.llm.overlaps import SETS_PER_BLOCK, as_fraction, spanning_links
-from lakemarts.llm.runtime import block_count, prepare_workers, stored
+from lakemarts.llm.runtime import block_count, dealt_in_turn, prepare_workers, stored
 from lakemarts.llm.words import SHINGLE_WORDS, SIMILARITY, run_hashes, shingle_sets, split_words
 from lakemarts.operators.joins import broadcast_if_small
 
@@ -222,12 +222,10 @@ def _equal_windows(candidates: DataFrame, length: int) -> DataFrame:
         ids = {name: owners[name][firsts] for name in ("doc_id", "version")}
         return pa.table(ids | {"start": starts[firsts], "stop": starts[lasts] + length})
 
-    return (
-        candidates.select("doc_id", "version", "windows")
-        .mapInArrow(partial(_deal_windows, tasks=tasks), "task long, windows binary, owners binary")
-        .groupBy("task")
-        .applyInArrow(spans, _SPANS)
+    dealt = candidates.select("doc_id", "version", "windows").mapInArrow(
+        partial(_deal_windows, tasks=tasks), "task int, windows binary, owners binary"
     )
+    return dealt_in_turn(dealt, "task", tasks).groupBy("task").applyInArrow(spans, _SPANS)
 
 
 def _deal_windows(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
@@ -244,7 +242,7 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.
         edges = run_offsets(targets[order])
         yield pa.record_batch(
             {
-                "task": targets[order[edges[:-1]]].view(np.int64),
+                "task": targets[order[edges[:-1]]].astype(np.int32),
                 "windows": to_binary(windows[order], edges),
                 "owners": to_binary(owners[order], edges),
             }
