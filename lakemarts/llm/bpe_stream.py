@@ -7,7 +7,6 @@ import codecs
 import math
 from array import array
 from collections import defaultdict
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemarts.llm.runtime import prepare_workers
+from lakemarts.llm.runtime import kept_by_worker, prepare_workers
 from lakemarts.llm.vocabulary import FragmentCache, Vocabulary, read_definition
 
 _IDS_PER_STEP = 4096
@@ -202,7 +201,7 @@ def _decode(definition: str, lists: pa.ListArray, readable: bool = False) -> pa.
     return pa.array([text_of(all_ids[start:stop]) for start, stop in spans], pa.string())
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _cached_encoder(definition: str) -> FragmentCache:
     vocabulary = Vocabulary(definition)
     encoder = Encoder(vocabulary)
@@ -219,6 +218,6 @@ def _cached_encoder(definition: str) -> FragmentCache:
     return FragmentCache(vocabulary, lambda some: pa.array(map(encode, some), pa.binary()))
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _decoder(definition: str, readable: bool) -> Decoder:
     return Decoder(Vocabulary(definition), readable)

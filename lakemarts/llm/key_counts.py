@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.llm.arrays import from_binary, run_offsets, to_binary
-from lakemarts.llm.runtime import block_count, dealt_in_turn
+from lakemarts.llm.runtime import block_count, dealt_in_turn, release_worker_memory
 
 BLOCK_BYTES = 6 << 20
 
@@ -45,6 +45,7 @@ def map_with_key_counts(
     blocks = block_count(rows.sparkSession, text_bytes, max(block_bytes, grown))
 
     def ask(table: pa.Table) -> pa.Table:
+        release_worker_memory()
         keys = np.sort(keys_of(table))
         runs = run_offsets(keys)
         keys = keys[runs[:-1]]
@@ -68,6 +69,7 @@ def map_with_key_counts(
             grades[order] = np.repeat(ascending, np.diff(run_offsets(keys[order])))
             return grades
 
+        release_worker_memory()
         return finish(table, grades_of)
 
     block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int")
@@ -96,6 +98,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 def _without_recent_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out copies before the shuffle, so that a huge group of them does not meet in a block."""
+    release_worker_memory()
     seen: set[bytes] = set()
     for batch in batches:
         if len(seen) > _REMEMBERED_DIGESTS:

@@ -21,7 +21,7 @@ from lakemarts.llm.components import (
     link_batch,
     summarise_links,
 )
-from lakemarts.llm.runtime import shuffle_partitions, stored
+from lakemarts.llm.runtime import release_worker_memory, shuffle_partitions, stored
 from lakemarts.operators.joins import broadcast_if_small
 
 SETS_PER_BLOCK = 512
@@ -197,6 +197,7 @@ def _multiply(visitors: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    release_worker_memory()
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     summaries = (
         _link_tile(sides[0], sides[-1], threshold)

@@ -1,7 +1,6 @@
 """Pack documents into training sequences so that lexically related ones share a context."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemarts.llm.arrays import joined, offsets_of, rebatched, to_binary
 from lakemarts.llm.bm25 import Postings, ShardIndex, corpus_statistics
-from lakemarts.llm.runtime import prepare_workers, shuffle_partitions
+from lakemarts.llm.runtime import kept_by_worker, prepare_workers, shuffle_partitions
 from lakemarts.llm.vocabulary import FragmentCache, Vocabulary, read_definition
 
 SEQUENCE_TOKENS = 2048
@@ -168,7 +167,7 @@ def _piece_rows(
     )
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _cached_tokenizer(definition: str) -> FragmentCache:
     vocabulary = Vocabulary(definition)
 

@@ -3,10 +3,12 @@
 import io
 import math
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.folders import Location
@@ -21,6 +23,7 @@ _DEFAULTS = {
     "spark.sql.python.filterPushdown.enabled": "true",
 }
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WORKER_CACHES = []
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -40,6 +43,20 @@ def prepare_workers(spark: SparkSession) -> None:
     context.addPyFile(target.full_uri())
 
 
+def kept_by_worker(build: Callable) -> Callable:
+    """Keep a function's latest result between tasks, until :func:`release_worker_memory`."""
+    _WORKER_CACHES.append(lru_cache(maxsize=1)(build))
+    return _WORKER_CACHES[-1]
+
+
+def release_worker_memory() -> None:
+    """Give back what earlier work left in this worker, since Spark reuses it for other jobs."""
+    for cache in _WORKER_CACHES:
+        cache.cache_clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a shared scratch table, and free the shuffle files that led to it."""
     with overridden(rows.sparkSession, _FREE_SHUFFLES):

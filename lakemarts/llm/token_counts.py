@@ -1,7 +1,6 @@
 """Count BPE tokens without producing them."""
 
 from collections.abc import Mapping
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemarts.llm.arrays import offsets_of
-from lakemarts.llm.runtime import prepare_workers
+from lakemarts.llm.runtime import kept_by_worker, prepare_workers
 from lakemarts.llm.vocabulary import FragmentCache, Vocabulary, read_definition
 
 
@@ -66,7 +65,7 @@ def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]
     return merges
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _counter(definition: str) -> FragmentCache:
     vocabulary = Vocabulary(definition)
 

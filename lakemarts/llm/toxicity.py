@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.llm.arrays import distinct, joined, mix, positions_in, rebatched
-from lakemarts.llm.runtime import prepare_workers, stored
+from lakemarts.llm.runtime import prepare_workers, release_worker_memory, stored
 from lakemarts.llm.words import AT_PUNCTUATION, split_words
 from lakemarts.operators.joins import broadcast_if_small
 
@@ -173,6 +173,7 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
 def _fit_shard(
     batches: Iterator[pa.RecordBatch], training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
+    release_worker_memory()
     parts, labels = [], []
     for batch in rebatched(batches, "text", _BATCH_BYTES):
         owners, features = _features(batch["text"])
