@@ -60,7 +60,10 @@ def remove_repeated_passages(
     found = stored(spans.toDF("__id", "__version", "__spans"))
     matches = (F.col(doc_id) == F.col("__id")) & (F.xxhash64(text) == F.col("__version"))
     is_cut = F.col("__spans").isNotNull()
-    cut = F.arrow_udf(_without_spans, "string")(F.when(is_cut, F.col(text)), "__spans")
+    # Spark would copy a deterministic function into any later filter on the text. That cuts twice,
+    # and doubles the number of Python workers, which the executor then keeps.
+    cut_once = F.arrow_udf(_without_spans, "string").asNondeterministic()
+    cut = cut_once(F.when(is_cut, F.col(text)), "__spans")
     removed = F.coalesce("__spans", F.array())
     total = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
     changed = {text: F.coalesce(cut, text), "removed_words": total, "removed_spans": removed}

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import edited, prose, tokenizers, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE = " ".join(prose(999, 60))
@@ -48,6 +48,12 @@ def test_filtering_stages_keep_the_columns_and_correct_the_length(spark, tmp_pat
     assert set(tuples(docs, "row", "removed_words")) == {("my row", "my removed_words")}
 
 
+def test_passages_are_cut_by_one_worker_although_the_result_is_filtered(spark, tmp_path):
+    docs = write_inputs(spark, tmp_path, [(1, PASSAGE), (2, PASSAGE)], [])
+    left = corpus_pipeline.without_repeated_passages(spark, docs, tmp_path)
+    assert plan_of(left).count(") ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("texts", [[], [(1, None)]], ids=["no_rows", "no_text"])
 def test_a_corpus_without_text(spark, tmp_path, texts):
     write_inputs(spark, tmp_path, texts, [])
