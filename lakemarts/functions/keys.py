@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lakemarts.functions import ColumnOrName, as_column
 
+# The text that SQL warehouses commonly hash in place of a null, so that their keys equal ours.
+NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 
-def surrogate_key(columns: Sequence[ColumnOrName], null_text: str = "<null>") -> Column:
+
+def surrogate_key(columns: Sequence[ColumnOrName], null_text: str = NULL_MARKER) -> Column:
     """The lower-case hex MD5 of the columns' text, joined by ``-``.
 
     ``null_text`` stands in for null. Pass ``""`` to treat null like empty text, or the marker of

@@ -34,26 +34,26 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return raw.where(F.col(RAW_DROPOFF) > F.col(RAW_PICKUP))
 
 
-def annotated_trips(raw: DataFrame) -> DataFrame:
+def annotated_trips(raw: DataFrame, null_text: str = "") -> DataFrame:
     """Valid trips with every staged column added beside the raw ones.
 
     ``trip_id`` stands for the vendor and both times. Copies, refunds and corrections of a trip
     share it, and they all stay: finding them is left to the checks. ``trip_duration_minutes``
-    counts the minute boundaries that a trip crosses.
+    counts the minute boundaries that a trip crosses. A null vendor is hashed as ``null_text``.
     """
     staged = {
         name: from_epoch_micros(source) if source in (RAW_PICKUP, RAW_DROPOFF) else F.col(source)
         for source, name in STAGED_NAMES.items()
     }
-    staged["trip_id"] = surrogate_key(RAW_TRIP_KEY, null_text="")
+    staged["trip_id"] = surrogate_key(RAW_TRIP_KEY, null_text)
     staged["trip_duration_minutes"] = minute_boundaries(RAW_PICKUP, RAW_DROPOFF)
     return valid_trips(raw).withColumns(staged)
 
 
-def stg_trips(raw: DataFrame) -> DataFrame:
+def stg_trips(raw: DataFrame, null_text: str = "") -> DataFrame:
     """Valid trips with real timestamps, readable names and a surrogate ``trip_id``."""
     names = [STAGED_NAMES.get(name, name) for name in schemas.RAW_TRIPS.names]
-    return annotated_trips(raw).select("trip_id", *names)
+    return annotated_trips(raw, null_text).select("trip_id", *names)
 
 
 def fct_trips(raw: DataFrame) -> DataFrame:

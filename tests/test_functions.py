@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemarts.functions import arithmetic, clock, parsing, urls, weather
 from lakemarts.functions.delimited import DelimitedLayout
 from lakemarts.functions.geo import haversine_distance
-from lakemarts.functions.keys import surrogate_key
+from lakemarts.functions.keys import NULL_MARKER, surrogate_key
 from lakemarts.settings import overridden
 from tests.support import at, frame, micros, values
 
@@ -152,7 +152,8 @@ def test_surrogate_key_tells_null_from_empty_unless_asked_not_to(evaluate):
         return [hashlib.md5(text.encode()).hexdigest() for text in texts]
 
     schema, rows = "a string, b int", [("é", 1), (None, 1), ("", 1)]
-    assert evaluate(surrogate_key(["a", "b"]), schema, rows) == md5("é-1", "<null>-1", "-1")
+    keys = evaluate(surrogate_key(["a", "b"]), schema, rows)
+    assert keys == md5("é-1", f"{NULL_MARKER}-1", "-1")
     assert evaluate(surrogate_key(["a", "b"], ""), schema, rows) == md5("é-1", "-1", "-1")
     with pytest.raises(ValueError):
         surrogate_key("a")
