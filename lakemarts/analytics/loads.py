@@ -68,3 +68,16 @@ def _per_raw_table(
     loads = history.where(is_recent & (F.col("status") == LOADED))
     domains = constant_rows(history.sparkSession, source=RAW_TABLES, table_name=RAW_TABLES.values())
     return domains.join(loads.groupBy("table_name").agg(measure), "table_name", "left")
+
+
+def trip_file_report(load_history: DataFrame, raw_trips: DataFrame) -> DataFrame:
+    """Each logged trip file's outcome, with figures of the rows that it left in the raw table."""
+    stored = raw_trips.groupBy("file_name").agg(
+        F.count("passenger_count").alias("with_passengers"),
+        F.min("tpep_pickup_datetime").alias("first_pickup"),
+        F.max("tpep_pickup_datetime").alias("last_pickup"),
+        F.sum("total_amount").alias("total_revenue"),
+    )
+    logged = load_history.where(F.col("table_name") == RAW_TABLES["trips"])
+    outcomes = logged.select("file_name", "status", "row_count", "error_count")
+    return outcomes.join(stored, "file_name", "left").fillna(0, "with_passengers")

@@ -133,14 +133,14 @@ class Feed:
     ) -> DataFrame:
         """The rows for the load history, one per file that has records or is ``listed``.
 
-        A listed file that ``is_unreadable`` has failed; one that merely has no records is loaded.
+        A listed file that ``is_unreadable`` has failed with one error; an empty one is loaded.
         """
         file, facts = ("file_name", "file_last_modified", LOAD_TIME), []
         if inspected is not None:
             fact = F.when(_is_accepted(inspected), "good").when(F.isnotnull("rejection"), "bad")
             facts.append(inspected.select(*file, fact.alias("fact")))
         if listed is not None:
-            fact = F.when(F.col("is_unreadable"), "unreadable")
+            fact = F.when(F.col("is_unreadable"), "bad")
             facts.append(listed.select(*file, fact.alias("fact")))
         by_file, fact = reduce(DataFrame.union, facts).groupBy("file_name"), F.col("fact")
         files = by_file.agg(
@@ -148,11 +148,9 @@ class Feed:
             F.max(LOAD_TIME).alias("load_time"),
             F.count_if(fact == "good").alias("row_count"),
             F.count_if(fact == "bad").alias("error_count"),
-            F.bool_or(fact == "unreadable").alias("is_unreadable"),
         )
         status = (
-            F.when(F.col("is_unreadable"), LOAD_FAILED)
-            .when(F.col("error_count") == 0, LOADED)
+            F.when(F.col("error_count") == 0, LOADED)
             .when(F.col("row_count") == 0, LOAD_FAILED)
             .otherwise(PARTIALLY_LOADED)
         )
