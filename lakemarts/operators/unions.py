@@ -1,7 +1,7 @@
 """Stack tables whose columns differ."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -62,8 +62,14 @@ def union_by_pattern(
     the matching tables are looked up. They go to :func:`union_relations` in alphabetical order,
     together with the ``options``.
     """
-    names = [name for name in tables if _is_selected(name, pattern, exclude_pattern)]
-    return union_relations({name: tables[name] for name in sorted(names, key=str.lower)}, **options)
+    names = matching_names(tables, pattern, exclude_pattern)
+    return union_relations({name: tables[name] for name in names}, **options)
+
+
+def matching_names(names: Iterable[str], pattern: str, exclude_pattern: str = "") -> list[str]:
+    """The names that :func:`union_by_pattern` would pick, in alphabetical order."""
+    selected = (name for name in names if _is_selected(name, pattern, exclude_pattern))
+    return sorted(selected, key=str.lower)
 
 
 def union_catalog_tables(
