@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemarts.analytics import loads
+from lakemarts.analytics.reconciliation import reconcile_days
 from lakemarts.models.weather import CITY_STATION, Station
-from lakemarts.plans import domains, refresh
+from lakemarts.plans import checked_trips, domains, refresh, restatement, trip_versions
 from lakemarts.plans.dashboards import refresh_extracts
 from lakemarts.plans.deployment import Deployment
 from lakemarts.plans.suites import SUITES
@@ -91,6 +92,36 @@ def merge_trips(spark: SparkSession, options: Options) -> None:
     merge_trip_facts(site.warehouse, site.loaded_since("raw_trips", options.loaded_since))
 
 
+def publish_checked(spark: SparkSession, options: Options) -> DataFrame:
+    """Replace fct_trips with the sound trips if they pass its checks, and quarantine the rest."""
+    site = _deployment(spark, options)
+    raw_trips, zones = site["raw_trips"], site["taxi_zones"]
+    return checked_trips.publish_checked_trips(site.warehouse, raw_trips, zones)
+
+
+def restate(spark: SparkSession, options: Options) -> None:
+    """Recompute the days of restated_demand_weather that recent loads touch, or first build it."""
+    site = _deployment(spark, options)
+    table = site.warehouse.published(restatement.TABLE)
+    table.finish_commit()
+    if table.exists():
+        restatement.restate_mart(site.warehouse, site, options.loaded_since, site.station)
+    else:
+        restatement.build_mart(site.warehouse, site, site.station)
+
+
+def record_versions(spark: SparkSession, options: Options) -> None:
+    """Add the corrections of charges since the last run to trip_versions."""
+    site = _deployment(spark, options)
+    trip_versions.record_trip_versions(site.warehouse, site["raw_trips"])
+
+
+def reconcile(spark: SparkSession, options: Options) -> DataFrame:
+    """Show each day's trips and revenue according to each published table."""
+    published = Warehouse(spark, options.warehouse).published_folder
+    return reconcile_days(spark, published.uri, options.day)
+
+
 def scheduled_run(spark: SparkSession, options: Options) -> DataFrame:
     """Build the domains that had a recent load, then the cross-domain marts."""
     site = _deployment(spark, options)
@@ -225,8 +256,13 @@ def _parser() -> argparse.ArgumentParser:
     each = add(build, stored, sourced)
     each.add_argument("domain", choices=[*domains.DOMAIN_TABLES, "all"])
     each.add_argument("--full-refresh", action="store_true", help="rebuild fct_trips from scratch")
-    each = add(merge_trips, stored, sourced)
-    each.add_argument("--loaded-since", required=True, type=datetime.fromisoformat, metavar="TIME")
+    for command in (merge_trips, restate):
+        add(command, stored, sourced).add_argument(
+            "--loaded-since", required=True, type=datetime.fromisoformat, metavar="TIME"
+        )
+    add(publish_checked, stored, sourced)
+    add(record_versions, stored, sourced)
+    add(reconcile, stored).add_argument("--day", type=date.fromisoformat, help="just this day")
     add(scheduled_run, stored, sourced, timed)
     add(extracts, stored)
     add(stream, stored, sourced, repeated).add_argument("table", choices=live.TABLES)

@@ -11,6 +11,8 @@ PERIOD_START = date(2026, 1, 1)
 PERIOD_END = date(2026, 7, 1)
 # When the fact table was updated before the end of the period.
 EARLIER_RUNS = (datetime(2026, 3, 1), datetime(2026, 5, 1))
+# Loads from this time on are applied to a mart that was built without them.
+RESTATED_FROM = datetime(2026, 6, 1)
 # The month that models are not trained on starts here.
 HOLDOUT_START = date(2026, 6, 1)
 # The scheduled run after the period, and the moment at which its reports are read.

@@ -1,26 +1,30 @@
 """Staging, the published tables and the runs that build them."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemarts.analytics.reconciliation import reconcile_days
 from lakemarts.functions.clock import wall_clock
-from lakemarts.models import weather
-from lakemarts.plans import domains, refresh, trip_facts
+from lakemarts.functions.keys import NULL_MARKER
+from lakemarts.models import trips, weather
+from lakemarts.plans import checked_trips, domains, refresh, restatement, trip_facts, trip_versions
 from lakemarts.plans.dashboards import refresh_extracts
 from lakemarts.plans.views import MartViews
-from lakemarts.queries import EARLIER_RUNS, SCHEDULED_RUN
+from lakemarts.queries import EARLIER_RUNS, RESTATED_FROM, SCHEDULED_RUN
 from lakemarts.schemas import LOAD_TIME
 from lakemarts.sources.inputs import InputTables
 from lakemarts.sources.landing import landed_table
 from lakemarts.sources.warehouse import Warehouse
 
+_BUILD_INPUTS = ("raw_trips", "raw_weather", "taxi_zones")
 
-def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stage_trips(spark: SparkSession, data_dir: str, null_text: str = NULL_MARKER) -> DataFrame:
     """The valid trips with timestamps, readable names and a surrogate key."""
-    return MartViews.over(spark, data_dir).stg_trips
+    return trips.stg_trips(InputTables(spark, data_dir)["raw_trips"], null_text)
 
 
 def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +139,49 @@ def trips_merge_upsert(
         waiting = waiting.where(~is_loaded)
     trip_facts.merge_trip_facts(warehouse, waiting)
     return warehouse["fct_trips"]
+
+
+def publish_checked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sound trips, quarantine the rest, and account for all rows by load day."""
+    warehouse, inputs = Warehouse.temporary(spark), InputTables(spark, data_dir)
+    checked_trips.publish_checked_trips(warehouse, inputs["raw_trips"], inputs["taxi_zones"])
+    return checked_trips.outcomes_by_load_day(warehouse)
+
+
+def reconcile_published_marts(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> DataFrame:
+    """Publish all tables twice, then compare their daily figures as a plain Parquet reader."""
+    warehouse, inputs = Warehouse.temporary(spark), InputTables(spark, data_dir)
+    for tables in (_loaded_before(inputs, EARLIER_RUNS[-1]), inputs):
+        refresh.build_marts(warehouse, tables, full_refresh=True)
+    return reconcile_days(spark, warehouse.published_folder.uri, day)
+
+
+def restate_demand_weather(
+    spark: SparkSession, data_dir: str, since: datetime = RESTATED_FROM
+) -> DataFrame:
+    """Apply the latest loads to a stored daily mart, and show its rows before and after."""
+    warehouse, inputs = Warehouse.temporary(spark), InputTables(spark, data_dir)
+    restatement.build_mart(warehouse, _loaded_before(inputs, since))
+    return restatement.restate_mart(warehouse, inputs, since)
+
+
+def snapshot_trip_versions(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = EARLIER_RUNS
+) -> DataFrame:
+    """The history of each trip's charges, recorded at each of ``run_times`` and at the end."""
+    warehouse, inputs = Warehouse.temporary(spark), InputTables(spark, data_dir)
+    for tables in (*(_loaded_before(inputs, time) for time in sorted(run_times)), inputs):
+        trip_versions.record_trip_versions(warehouse, tables["raw_trips"])
+    return warehouse[trip_versions.TABLE].drop("pickup_datetime")
+
+
+def _loaded_before(inputs: InputTables, time: datetime) -> dict[str, DataFrame]:
+    """The inputs of a build as they stood at a time."""
+    is_loaded = F.col(LOAD_TIME) < wall_clock(time)
+    present = {name: inputs[name] for name in _BUILD_INPUTS if name in inputs}
+    return {
+        name: rows.where(is_loaded) if LOAD_TIME in rows.columns else rows
+        for name, rows in present.items()
+    }

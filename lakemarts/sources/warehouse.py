@@ -14,6 +14,8 @@ from lakemarts.sources.tables import AppendOnlyTable, Partitioning, PublishedTab
 # file by file from the fact table, so Parquet statistics on its ``trip_date`` skip most files.
 PARTITIONING = {
     "fct_trips": Partitioning("trip_date", "pickup_datetime", cluster_by=(schemas.LOAD_TIME,)),
+    "restated_demand_weather": Partitioning("trip_day", "trip_date"),
+    "trip_versions": Partitioning("trip_month", "pickup_datetime", "month", ("valid_from",)),
     "live_station_hours": Partitioning("observation_date", "observation_hour"),
     "live_daily_revenue_by_zone": Partitioning("trip_month", "trip_date", "month"),
 }
@@ -25,6 +27,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = Location(spark, str(root))
+        self.published_folder = self._root / "published"
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -37,7 +40,7 @@ class Warehouse:
 
     def published(self, name: str) -> PublishedTable:
         """A fact table, dimension, aggregate or mart."""
-        return PublishedTable(self._root / "published" / name, PARTITIONING.get(name))
+        return PublishedTable(self.published_folder / name, PARTITIONING.get(name))
 
     def extract(self, panel: str) -> PublishedTable:
         """The rows behind one dashboard panel."""

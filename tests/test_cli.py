@@ -130,3 +130,15 @@ def test_a_drilldown_takes_its_day(spark, tmp_path):
     assert [str(row[0]) for row in rows] == [days[1]]
     with pytest.raises(SystemExit, match="takes no --day"):
         main(["query", "trip_kpis", "--inputs", str(tmp_path), "--day", days[1]])
+
+
+def test_corrections_are_followed_by_commands(site, stored, capsys):
+    for _ in range(2):
+        assert run(site, "restate", "--loaded-since", "2000-01-01") == 0
+    assert tuples(stored["restated_demand_weather"], "weather_category") == [("freezing",)]
+    assert run(site, "record-versions") == 0
+    assert run(site, "publish-checked") == 0
+    assert stored["trip_versions"].where("valid_to IS NULL").count() == stored["fct_trips"].count()
+    capsys.readouterr()
+    assert run(site, "reconcile", "--day", "2026-01-05") == 0
+    assert "2026-01-05" in capsys.readouterr().out
