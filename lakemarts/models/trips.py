publish_checked_trips: judge and rank the raw trips in one scan

Symptom: publish_checked_trips scanned raw_trips three times, and shuffled all sound rows and all chosen rows once more only to learn which rows had been superseded.
Evidence: On 3 million raw trips it read 22,572,017 rows in 14 scans and shuffled 832 MB; the subtraction of the chosen rows alone read 5,642,733 rows and shuffled 329 MB.
Fix: latest_deliveries and deduplicate can now flag the chosen row instead of dropping the others, so one stored result, split by that flag, feeds the data checks, the fact table and the quarantine. Rows are ranked per input partition first, so a trip with very many copies still spreads over tasks, and over twice the session's shuffle partitions, since the faulty rows are now sorted too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 852 -> 694 s, shuffle 8.65 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.30 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4099 -> 2852 s, shuffle 51.99 -> 46.04 GB, spill 6.63 -> 0.00 GB, read 25.91 -> 14.19 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 1007 -> 839 MB; with hot keys, at 1 GB of input CPU 1495 -> 896 s, shuffle 8.63 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.30 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -61,13 +61,20 @@ def fct_trips(raw: DataFrame) -> DataFrame:
     return annotated_trips(raw).select(*schemas.FCT_TRIPS.names)
 
 
-def latest_deliveries(raw: DataFrame) -> DataFrame:
+def latest_deliveries(raw: DataFrame, among: str = "true", flag: str | None = None) -> DataFrame:
     """One raw row per valid trip: the last one loaded, and of those the one that charges most.
 
-    This drops exact copies, refunds and the versions that a later load corrected.
+    This drops exact copies, refunds and the versions that a later load corrected. Only rows that
+    pass the filter ``among`` compete. With ``flag`` no row is dropped, and that column says whether
+    it was chosen.
     """
     best_first = [F.desc(LOAD_TIME), F.desc_nulls_last("total_amount")]
-    return deduplicate(valid_trips(raw), RAW_TRIP_KEY, best_first)
+    if flag is None:
+        return deduplicate(valid_trips(raw).where(among), RAW_TRIP_KEY, best_first)
+    competes = F.coalesce((F.col(RAW_DROPOFF) > F.col(RAW_PICKUP)) & F.expr(among), F.lit(False))
+    # A sort is fastest when its first column tells most rows apart, which the vendor does not.
+    ranked = deduplicate(raw, [*reversed(RAW_TRIP_KEY), competes], best_first, flag)
+    return ranked.withColumn(flag, F.col(flag) & competes)
 
 
 def zone_labels(taxi_zones: DataFrame) -> DataFrame:

@@ -2,19 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemarts.functions import ColumnOrName
 
 
 def deduplicate(
-    rows: DataFrame, partition_by: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]
+    rows: DataFrame,
+    partition_by: Sequence[ColumnOrName],
+    order_by: Sequence[ColumnOrName],
+    flag: str | None = None,
 ) -> DataFrame:
     """Keep the first whole row of each key. Nulls in a key are equal to each other.
 
     Spark plans this filter as a group limit that also runs before the shuffle, so a key with very
     many copies sends only one row from each input partition.
+
+    With ``flag`` every row stays, and that column says whether it is the first. No group limit
+    applies then, so each input partition's rows are ranked apart, and only their best meet.
     """
-    rank = F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))
-    return rows.withColumn("__rank", rank).where(F.col("__rank") == 1).drop("__rank")
+
+    def rank(*apart_by: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*partition_by, *apart_by).orderBy(*order_by))
+
+    if flag is None:
+        return rows.withColumn("__rank", rank()).where(F.col("__rank") == 1).drop("__rank")
+    return (
+        rows.withColumn("__part", F.spark_partition_id())
+        .withColumn("__lost_in", F.when(rank("__part") > 1, F.col("__part")))
+        .withColumn(flag, F.isnull("__lost_in") & (rank("__lost_in") == 1))
+        .drop("__part", "__lost_in")
+    )

@@ -11,11 +11,14 @@ from lakemarts.plans.suites import TRIP_CHECKS
 from lakemarts.quality.report import Check, quality_report
 from lakemarts.schemas import LOAD_TIME, RAW_DROPOFF, RAW_PICKUP
 from lakemarts.session import materialized
+from lakemarts.settings import overridden
 from lakemarts.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantined_trips"
 FACT_CHECKS = tuple(check for check in TRIP_CHECKS if check.table == "fct_trips")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def publish_checked_trips(
     warehouse: Warehouse,
@@ -30,17 +33,18 @@ def publish_checked_trips(
     both tables stay as they were.
     """
     judged = _with_fault(raw_trips, taxi_zones)
-    sound = judged.where(F.isnull("outcome")).drop("outcome")
-    # Ties are broken freely, so the choice is stored before the two tables are derived from it.
-    chosen = materialized(trips.latest_deliveries(sound))
-    facts = trips.fct_trips(chosen)
+    ranked = trips.latest_deliveries(judged, among="outcome IS NULL", flag="is_chosen")
+    # The ranking sorts every raw row whole, faulty or not, so it is dealt out in smaller shares.
+    partitions = 2 * int(warehouse.spark.conf.get(_SHUFFLE_PARTITIONS))
+    with overridden(warehouse.spark, {_SHUFFLE_PARTITIONS: partitions}):
+        # Ties are broken freely, so the choice is stored before the two tables are derived from it.
+        decided = materialized(ranked, split_by="is_chosen")
+    facts = trips.fct_trips(decided.where("is_chosen"))
     tables = {"fct_trips": facts, "dim_pickup_zones": trips.dim_pickup_zones(taxi_zones)}
     report = quality_report(warehouse.spark, tables, checks)
     if report.where(~F.col("status").isin("pass", "warn")).isEmpty():
-        # Unlike a ranking of all rows, this counts a trip's copies before it shuffles them.
-        superseded = sound.exceptAll(chosen).withColumn("outcome", F.lit("superseded"))
-        faulty = judged.where(F.isnotnull("outcome"))
-        warehouse.published(QUARANTINE).replace(faulty.unionByName(superseded))
+        others = decided.where("NOT is_chosen").drop("is_chosen")
+        warehouse.published(QUARANTINE).replace(others.fillna({"outcome": "superseded"}))
         warehouse.publish(fct_trips=facts)
     return report
 

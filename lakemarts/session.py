@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemarts.folders import Location
-from lakemarts.settings import SHARED_FOLDER
+from lakemarts.settings import SHARED_FOLDER, overridden
 
 CONCURRENT_JOBS = 8
 # How a failure to plan or to run a job reaches Python.
@@ -53,11 +53,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, shared).temporary_child(f"lakemarts-{purpose}").uri
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that survives the loss of any executor."""
+def materialized(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table that survives the loss of any executor.
+
+    A filter on the boolean column ``split_by`` then opens only the files of its side.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    if split_by is None:
+        rows.write.parquet(path)
+    else:
+        # A task that may keep a file open for each side need not sort its rows by side first.
+        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+            rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,17 @@ from lakemarts.plans import checked_trips, refresh, restatement, trip_versions
 from lakemarts.quality.report import Check
 from lakemarts.queries.marts import stage_trips
 from lakemarts.sources.inputs import InputTables
-from tests.support import at, frame, raw_trips, raw_weather, reading, trip, tuples, write_parquet
+from tests.support import (
+    assert_same_table,
+    at,
+    frame,
+    raw_trips,
+    raw_weather,
+    reading,
+    trip,
+    tuples,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -56,6 +66,29 @@ def test_neither_a_faulty_row_nor_a_failed_check_displaces_good_trips(spark, war
     assert tuples(checked_trips.outcomes_by_load_day(warehouse)) == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_every_unpublished_row_is_quarantined_whole(spark, warehouse, zones, partitions):
+    unnamed = trip(vendorid=None, pulocationid=None, payment_type=None, fare_amount=None)
+    corrected = trip(loaded="2026-01-07", total_amount=11.0)
+    no_times = trip(tpep_pickup_datetime=None, tpep_dropoff_datetime=None)
+    left_out = {
+        "superseded": [unnamed, unnamed, corrected, trip(), corrected | {"total_amount": 3.0}],
+        "bad_times": [no_times, no_times, trip(minutes=0)],
+        "null_total": [trip(loaded="2026-01-08", total_amount=None)],
+        "bad_payment_type": [trip(vendorid=2, payment_type=0)],
+        "unknown_zone": [trip(loaded="2026-01-09", pulocationid=9, cbd_congestion_fee=0.75)],
+    }
+    expected = [row | {"outcome": outcome} for outcome, rows in left_out.items() for row in rows]
+    delivered = raw_trips(spark, unnamed, corrected, *expected).repartition(partitions)
+    checked_trips.publish_checked_trips(warehouse, delivered, zones)
+    assert tuples(warehouse["fct_trips"], "vendor_id", "total_amount") == [(1, 11.0), (None, 12.0)]
+    columns = f"{schemas.RAW_TRIPS.toDDL()}, outcome string"
+    assert_same_table(warehouse[checked_trips.QUARANTINE], frame(spark, columns, expected))
+
+    checked_trips.publish_checked_trips(warehouse, raw_trips(spark), zones)
+    assert tuples(checked_trips.outcomes_by_load_day(warehouse)) == []
+
+
 def test_restating_keeps_the_files_of_other_days_and_can_be_repeated(warehouse, inputs):
     trips = [trip("2026-01-04 10:00"), trip(), trip("2026-01-03 10:00")]
     readings = [reading("2026-01-04T10:00:00"), reading()]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemarts import schemas
 from lakemarts.models.trips import fct_trips
+from lakemarts.operators.dedupe import deduplicate
 from lakemarts.operators.joins import broadcast_if_small, rows_without_keys
 from lakemarts.operators.ordering import with_position
 from lakemarts.plans.trip_facts import incremental_rows
@@ -20,6 +21,7 @@ from lakemarts.settings import BROADCAST_LIMIT_BYTES, overridden
 from lakemarts.sources.inputs import InputTables
 from tests.support import (
     assert_same_table,
+    files_opened,
     micros,
     plan_of,
     raw_trips,
@@ -70,6 +72,7 @@ def test_the_incremental_limit_reaches_the_scan(spark, data_sets):
     [
         ("check_with_thresholds", "raw_trips", 1),
         ("trip_check_suite", "raw_trips", 2),
+        ("publish_checked_trips", "raw_trips", 1),
         ("check_hourly_sequence", "raw_weather", 1),
         ("trip_weather_detail", "raw_weather", 1),
         ("rain_effect_by_hour", "raw_weather", 1),
@@ -94,6 +97,22 @@ def test_deduplication_drops_copies_before_the_shuffle(plan):
     assert (nodes(text, "WindowGroupLimit"), nodes(text, "Exchange")) == (2, 1)
 
 
+def test_the_copies_of_a_hot_key_are_flagged_by_many_tasks(spark):
+    rows = spark.range(64_000, numPartitions=64).select(F.lit(1).alias("k"), F.lit(1).alias("v"))
+    with overridden(spark, LARGE_TABLES):
+        flagged = deduplicate(rows, ["k"], ["v"], flag="is_first")
+        tasks = flagged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("is_first"))
+        _, sizes, firsts = zip(*tasks.collect())
+    assert (sum(sizes), sum(firsts)) == (64_000, 1) and max(sizes) <= 16_000
+
+
+def test_each_side_of_a_split_scratch_table_is_read_alone(spark):
+    rows = spark.range(10, numPartitions=1).withColumn("is_low", F.col("id") < 3)
+    stored = materialized(rows, split_by="is_low")
+    assert_same_table(stored, rows)
+    assert len(stored.inputFiles()) == 2 and files_opened(stored.where("is_low")) == 1
+
+
 def test_trips_are_not_shuffled_to_meet_small_weather(spark, plan):
     with overridden(spark, LARGE_TABLES):
         text = plan("trip_weather_detail")
