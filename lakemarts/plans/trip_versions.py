snapshot_trip_versions: look up stored versions once, for stored days only

Symptom: Each later run of snapshot_trip_versions read its deliveries three times and shuffled the history to look up trips that were mostly new; the merge then searched the history for the same rows again.
Evidence: On 3 million raw trips it read 30,439,051 rows and shuffled 438 MB; the lookups shuffled 134 MB, and the merge's second search read 2,932,790 stored rows and had the largest task, 101 MB.
Fix: Only deliveries from pickup days that the history holds are looked up. The versions that they close are handed to PublishedTable.merge with their files, so it rewrites those files without searching for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 644 s, shuffle 5.60 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.61 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 587 -> 338 MB; at 6 GB of input CPU 3618 -> 2775 s, shuffle 33.45 -> 25.82 GB, spill 0.00 -> 0.00 GB, read 25.66 -> 22.77 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 847 -> 847 MB; with hot keys, at 1 GB of input CPU 827 -> 711 s, shuffle 5.60 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.61 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 587 -> 338 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemarts.functions.clock import from_epoch_micros, to_epoch_micros
+from lakemarts.models.pickups import pickup_date
 from lakemarts.models.trips import valid_trips
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.operators.joins import broadcast_if_small, join_null_safe
@@ -29,15 +30,21 @@ def record_trip_versions(warehouse: Warehouse, raw_trips: DataFrame) -> None:
     if not table.exists():
         table.replace(_changed_versions(_deliveries(raw_trips)))
         return
-    history = table.read()
-    (last_change,) = history.agg(to_epoch_micros(F.max("valid_from"))).first()
+    history = table.read_with_files()
+    day = F.unix_date(pickup_date(history))
+    stored_days = dict(history.groupBy(day).agg(to_epoch_micros(F.max("valid_from"))).collect())
+    last_change = max((time for time in stored_days.values() if time is not None), default=None)
     if last_change is not None:
         raw_trips = raw_trips.where(F.col(LOAD_TIME) >= from_epoch_micros(F.lit(last_change)))
-    delivered = materialized(_deliveries(raw_trips))
-    keys = broadcast_if_small(delivered.select(*RAW_TRIP_KEY))
-    current = join_null_safe(history.where(F.isnull("valid_to")), keys, RAW_TRIP_KEY, "left_semi")
-    changes = _changed_versions(delivered.union(current.select(*delivered.columns)))
-    table.merge(changes, key=[*RAW_TRIP_KEY, "version"])
+    # Only a trip from a pickup day that the history holds can have a version to look up.
+    marked = _deliveries(raw_trips).withColumn("day_is_stored", day.isin(*stored_days))
+    delivered = materialized(marked, split_by="day_is_stored")
+    of_stored_days = delivered.where("day_is_stored").drop("day_is_stored")
+    of_new_days = delivered.where("NOT day_is_stored").drop("day_is_stored")
+    revised = materialized(_changed_versions(_with_current_versions(of_stored_days, history)))
+    changes = revised.drop("file_path").unionByName(_changed_versions(of_new_days))
+    closed = revised.where(F.isnotnull("file_path"))
+    table.merge(changes, key=[*RAW_TRIP_KEY, "version"], replaced=closed)
 
 
 def _deliveries(raw_trips: DataFrame) -> DataFrame:
@@ -52,6 +59,14 @@ def _deliveries(raw_trips: DataFrame) -> DataFrame:
     return deduplicate(rows, [*RAW_TRIP_KEY, "valid_from"], [*map(F.desc_nulls_last, _TRACKED)])
 
 
+def _with_current_versions(delivered: DataFrame, history: DataFrame) -> DataFrame:
+    """The deliveries and their trips' current versions. Only the latter have a ``file_path``."""
+    keys = broadcast_if_small(delivered.select(*RAW_TRIP_KEY))
+    current = join_null_safe(history.where(F.isnull("valid_to")), keys, RAW_TRIP_KEY, "left_semi")
+    stored = current.select(*delivered.columns, "file_path")
+    return delivered.unionByName(stored, allowMissingColumns=True)
+
+
 def _changed_versions(rows: DataFrame) -> DataFrame:
     """From deliveries and their trips' current versions: the versions that open or close."""
     trip = Window.partitionBy(*RAW_TRIP_KEY)

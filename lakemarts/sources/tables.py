@@ -120,6 +120,11 @@ class PublishedTable:
         schema = self._schema()
         return self._scan(self.location, schema).select(*schema.names)
 
+    def read_with_files(self) -> DataFrame:
+        """The rows, each with its ``file_path`` in the table, which holds until the next write."""
+        path = F.substring_index("_metadata.file_path", "/", -self._file_depth)
+        return self.read().withColumn("file_path", path)
+
     def read_newest_period(self) -> DataFrame:
         """The rows of the latest day or month only."""
         schema = self._schema()
@@ -137,12 +142,21 @@ class PublishedTable:
             rows.limit(0).write.parquet(placeholder.uri)
         self._commit([*outdated, (staged, self.location)])
 
-    def merge(self, batch: DataFrame, key: Sequence[str], prefer: Sequence[Column] = ()) -> None:
+    def merge(
+        self,
+        batch: DataFrame,
+        key: Sequence[str],
+        prefer: Sequence[Column] = (),
+        replaced: DataFrame | None = None,
+    ) -> None:
         """Insert the batch's new keys, and let its rows replace all stored rows of the others.
 
         With ``prefer``, a key keeps only its first row in that order, be it stored or new. The key
         must determine a row's period. Stored keys are read in the batch's periods only, and only
         files that hold one of its keys are written anew. A batch with other columns is refused.
+
+        A caller that has already found, in :meth:`read_with_files`, exactly the stored rows with
+        the batch's keys gives those as ``replaced``, and the table is not searched again.
         """
         self.finish_commit()
         if prefer:
@@ -153,7 +167,7 @@ class PublishedTable:
         schema = self._schema()
         require_columns(batch.schema, schema, self.location.uri)
         arrived = self._stage(self._gathered(batch.select(*schema.names)))
-        outdated, staged = self._reconcile(arrived, schema, key, prefer)
+        outdated, staged = self._reconcile(arrived, schema, key, prefer, replaced)
         self._commit(self._file_moves(outdated, staged))
         for folder in {arrived, *staged}:
             folder.remove()
@@ -183,19 +197,25 @@ class PublishedTable:
         return reader.parquet(*((root / part).uri for part in parts))
 
     def _reconcile(
-        self, arrived: Location, schema: StructType, key: Sequence[str], prefer: Sequence[Column]
+        self,
+        arrived: Location,
+        schema: StructType,
+        key: Sequence[str],
+        prefer: Sequence[Column],
+        replaced: DataFrame | None,
     ) -> tuple[list[str], list[Location]]:
         """The stored files that hold an arrived key, and the staged folders that go in instead."""
         periods = sorted({*self._periods(arrived)} & {*self._periods(self.location)})
         if not periods:
             return [], [arrived]
-        new_keys = self._scan(arrived, schema, periods).select(*key)
-        new_keys = F.broadcast(new_keys) if is_small(new_keys) else new_keys.distinct()
-        located = self._scan(self.location, schema, periods).select(*key, "_metadata.file_path")
-        with persisted(join_null_safe(located, new_keys, key, "left_semi").distinct()) as matches:
+        if replaced is None:
+            new_keys = self._scan(arrived, schema, periods).select(*key)
+            new_keys = F.broadcast(new_keys) if is_small(new_keys) else new_keys.distinct()
+            located = self._scan(self.location, schema, periods).select(*key, "_metadata.file_path")
+            replaced = join_null_safe(located, new_keys, key, "left_semi").distinct()
+        with persisted(replaced.select(*key, "file_path")) as matches:
             uris = matches.select("file_path").distinct().collect()
-            depth = 2 if self.partitioning else 1
-            outdated = [unquote("/".join(uri.split("/")[-depth:])) for (uri,) in uris]
+            outdated = [unquote("/".join(uri.split("/")[-self._file_depth :])) for (uri,) in uris]
             if not outdated:
                 return [], [arrived]
             stored, keys = self._scan(self.location, schema, outdated), matches.select(*key)
@@ -241,6 +261,10 @@ class PublishedTable:
         self.finish_commit()
         logger.info("published %s", self.location.uri)
 
+    @property
+    def _file_depth(self) -> int:
+        return 2 if self.partitioning else 1
+
     @property
     def _commit_note(self) -> Location:
         return self.location.parent / "_staged" / f"{self.location.name}.json"

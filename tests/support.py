@@ -5,6 +5,7 @@ import io
 import math
 import re
 import time
+import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -158,6 +159,21 @@ def scans_during(spark, table, job):
     return scans
 
 
+def stages_during(spark, job):
+    """Spark's records of the stages that ``job`` runs, with their counts of rows and tasks."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for each in jobs for number in each.stageIds}
+    return [store.lastStageAttempt(number) for number in numbers]
+
+
 def _sorted_rows(table):
     """Float noise decides the order only between rows that are otherwise equal."""
     rows = zip(*(column.to_pylist() for column in table.columns))

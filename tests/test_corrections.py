@@ -12,6 +12,7 @@ from lakemarts.functions.keys import NULL_MARKER
 from lakemarts.plans import checked_trips, refresh, restatement, trip_versions
 from lakemarts.quality.report import Check
 from lakemarts.queries.marts import stage_trips
+from lakemarts.settings import BROADCAST_LIMIT_BYTES, overridden
 from lakemarts.sources.inputs import InputTables
 from tests.support import (
     assert_same_table,
@@ -119,6 +120,32 @@ def test_versions_ignore_noise_and_reruns_but_not_a_return_to_old_values(spark,
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [1, BROADCAST_LIMIT_BYTES.default])
+def test_versions_of_odd_late_and_new_trips_are_recorded(spark, warehouse, broadcast_limit):
+    unnamed, stray = trip(vendorid=None, tip_amount=None), trip("1969-12-31 23:55", vendorid=2)
+    first = [unnamed, unnamed, stray, trip(vendorid=3), trip(tpep_pickup_datetime=None)]
+    resent = [unnamed | {"tip_amount": 1.0}, stray | {"tip_amount": None}, trip(vendorid=3)]
+    unseen = [trip(vendorid=4), trip("2026-01-20 10:00", vendorid=5)]
+    second = [row | {"_load_timestamp": at("2026-01-21")} for row in (resent + unseen) * 2]
+    with overridden(spark, {BROADCAST_LIMIT_BYTES.key: broadcast_limit}):
+        for rows in ([], first, first + second):
+            trip_versions.record_trip_versions(warehouse, raw_trips(spark, *rows))
+        files = set(warehouse[trip_versions.TABLE].inputFiles())
+        for rows in (first + second, []):
+            trip_versions.record_trip_versions(warehouse, raw_trips(spark, *rows))
+    history = warehouse[trip_versions.TABLE]
+    assert set(history.inputFiles()) == files
+    assert tuples(history, "vendorid", "version", "tip_amount", "valid_to") == [
+        (2, 1, 2.0, at("2026-01-21")),
+        (2, 2, None, None),
+        (3, 1, 2.0, None),
+        (4, 1, 2.0, None),
+        (5, 1, 2.0, None),
+        (None, 1, None, at("2026-01-21")),
+        (None, 2, 1.0, None),
+    ]
+
+
 def test_one_day_is_reconciled_across_the_tables(spark, warehouse, inputs):
     trips = [trip(), trip("2026-01-05 12:00"), trip("2026-01-04 10:00")]
     refresh.build_marts(warehouse, inputs(trips, [reading()] * 3))

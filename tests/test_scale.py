@@ -14,6 +14,7 @@ from lakemarts.operators.dedupe import deduplicate
 from lakemarts.operators.joins import broadcast_if_small, rows_without_keys
 from lakemarts.operators.ordering import with_position
 from lakemarts.plans.trip_facts import incremental_rows
+from lakemarts.plans.trip_versions import record_trip_versions
 from lakemarts.quality.sequences import sequential_values
 from lakemarts.queries.catalog import all_queries
 from lakemarts.session import materialized, run_together, scratch_folder
@@ -27,6 +28,7 @@ from tests.support import (
     raw_trips,
     reading,
     scans_during,
+    stages_during,
     trip,
     tuples,
     write_parquet,
@@ -113,6 +115,20 @@ def test_each_side_of_a_split_scratch_table_is_read_alone(spark):
     assert len(stored.inputFiles()) == 2 and files_opened(stored.where("is_low")) == 1
 
 
+def test_stored_versions_are_searched_once_and_not_for_trips_of_new_days(spark, warehouse):
+    size = 1000
+    record_trip_versions(warehouse, raw_trips(spark, *(trip(vendorid=n) for n in range(size))))
+    new = [trip("2026-02-05 10:00", loaded="2026-02-06", vendorid=n) for n in range(size)]
+    load = raw_trips(spark, *new, trip(loaded="2026-02-06", tip_amount=3.0))
+    with overridden(spark, LARGE_TABLES | {BROADCAST_LIMIT_BYTES.key: "1000"}):
+        stages = stages_during(spark, lambda: record_trip_versions(warehouse, load))
+    # The history for its last change, to search it and to rewrite its file; the deliveries once.
+    assert sum(stage.inputRecords() for stage in stages) < 4.5 * size
+    # Only the deliveries move: to pick one per load, to number them and to store them by month.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3.5 * size
+    assert tuples(warehouse["trip_versions"].groupBy("version").count()) == [(1, 2 * size), (2, 1)]
+
+
 def test_trips_are_not_shuffled_to_meet_small_weather(spark, plan):
     with overridden(spark, LARGE_TABLES):
         text = plan("trip_weather_detail")

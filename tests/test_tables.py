@@ -87,6 +87,13 @@ def test_merge_keeps_the_preferred_row_whenever_it_arrives(table, batch):
     assert tuples(table.read(), "k", "v") == [(1, 5), (2, 2)]
 
 
+def test_merge_takes_the_replaced_rows_from_a_caller_that_has_found_them(table, batch):
+    table.replace(batch((MONDAY, None, 1), (MONDAY, None, 2), (MONDAY, 2, 3), (None, None, 4)))
+    update = batch((MONDAY, None, 5), (None, None, 6), (TUESDAY, 1, 7))
+    table.merge(update, ["t", "k"], replaced=table.read_with_files().where("k IS NULL"))
+    assert tuples(table.read(), "v") == [(3,), (5,), (6,), (7,)]
+
+
 def test_merge_refuses_other_columns(table, batch):
     rows = batch((MONDAY, 1, 1))
     table.replace(rows)
