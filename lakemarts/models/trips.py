@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakemarts import schemas
 from lakemarts.functions.clock import from_epoch_micros, minute_boundaries
 from lakemarts.functions.keys import surrogate_key
-from lakemarts.models.pickups import per_day, per_hour, pickup_zone
+from lakemarts.models.pickups import per_day, per_hour, pickup_date, pickup_hour_number, pickup_zone
 from lakemarts.operators.columns import nullcheck_table
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.schemas import LOAD_TIME, RAW_DROPOFF, RAW_PICKUP, RAW_TRIP_KEY
@@ -28,6 +28,8 @@ STAGED_NAMES = {
     "dolocationid": "dropoff_location_id",
 }
 
+_SUBTOTAL_TRIPS = "_subtotal_trips"
+
 
 def valid_trips(raw: DataFrame) -> DataFrame:
     """The raw rows that have both times and end after they start. Repeats stay."""
@@ -94,16 +96,35 @@ def tip_rate() -> Column:
     return F.when(fare > 0, F.col("tip_amount") / fare)
 
 
+def subtotals(trips: DataFrame) -> DataFrame:
+    """From one pass, sums and counts per pickup day and zone and, where ``is_hourly``, per hour.
+
+    The former can stand in for the trips in :func:`zone_day_totals`, and the latter in
+    :func:`hourly_demand`.
+    """
+    averaged = ("fare_amount", "tip_amount", "trip_distance", "trip_duration_minutes")
+    daily, hourly = ["day", "pickup_location_id"], ["hour"]
+    timed = trips.withColumns({"day": pickup_date(trips), "hour": pickup_hour_number(trips)})
+    return timed.groupingSets([daily, hourly], *daily, *hourly).agg(
+        (F.grouping("hour") == 0).alias("is_hourly"),
+        F.min("pickup_datetime").alias("pickup_datetime"),
+        F.count("*").alias(_SUBTOTAL_TRIPS),
+        F.sum("total_amount").alias("total_amount"),
+        *(F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in averaged),
+        *(F.count(name).alias(f"{name}_count") for name in averaged),
+    )
+
+
 def zone_day_totals(trips: DataFrame) -> DataFrame:
     """Volume, revenue and means per pickup day and zone id. Works on streams too."""
     return per_day(
         trips,
-        F.count("*").alias("trip_count"),
+        _trip_count(trips).alias("trip_count"),
         F.sum("total_amount").alias("total_revenue"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("tip_amount").alias("avg_tip"),
-        F.avg("trip_distance").alias("avg_distance_miles"),
-        F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+        _mean(trips, "fare_amount").alias("avg_fare"),
+        _mean(trips, "tip_amount").alias("avg_tip"),
+        _mean(trips, "trip_distance").alias("avg_distance_miles"),
+        _mean(trips, "trip_duration_minutes").alias("avg_duration_minutes"),
         by=[pickup_zone()],
     )
 
@@ -127,7 +148,19 @@ def hourly_demand(trips: DataFrame) -> DataFrame:
     """City-wide volume, mean fare and mean distance per clock hour. Works on streams too."""
     return per_hour(
         trips,
-        F.count("*").alias("trip_count"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("trip_distance").alias("avg_distance_miles"),
+        _trip_count(trips).alias("trip_count"),
+        _mean(trips, "fare_amount").alias("avg_fare"),
+        _mean(trips, "trip_distance").alias("avg_distance_miles"),
     )
+
+
+def _trip_count(trips: DataFrame) -> Column:
+    """The aggregate that counts trips, be they single rows or :func:`subtotals`."""
+    return F.sum(_SUBTOTAL_TRIPS) if _SUBTOTAL_TRIPS in trips.columns else F.count("*")
+
+
+def _mean(trips: DataFrame, name: str) -> Column:
+    """The aggregate that averages a column over trips, be they single rows or :func:`subtotals`."""
+    if _SUBTOTAL_TRIPS in trips.columns:
+        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+    return F.avg(name)

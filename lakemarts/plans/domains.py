@@ -1,10 +1,13 @@
 """Build and publish the tables of one domain. Each build can run alone, and can be run again."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from lakemarts import schemas
 from lakemarts.models import derived, trips, weather
 from lakemarts.plans.trip_facts import load_new_trip_facts, rebuild_trip_facts
+from lakemarts.session import materialized
 from lakemarts.sources.csv_files import load_seed
 from lakemarts.sources.warehouse import Warehouse
 
@@ -19,6 +22,14 @@ DOMAIN_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class BuiltTrips:
+    """The ``fct_trips`` just published, and the rows to compute its hourly demand from."""
+
+    facts: DataFrame
+    hours: DataFrame
+
+
 def publish_zone_seed(warehouse: Warehouse, csv_path: str) -> None:
     """Replace ``dim_pickup_zones`` with the zone lookup in a headed CSV file."""
     taxi_zones = load_seed(warehouse.spark, csv_path, schemas.TAXI_ZONES)
@@ -26,16 +37,29 @@ def publish_zone_seed(warehouse: Warehouse, csv_path: str) -> None:
 
 
 def build_trips(
-    warehouse: Warehouse, raw_trips: DataFrame, taxi_zones: DataFrame, full_refresh: bool = False
-) -> None:
-    """Add new trips to the fact table, or rebuild it, and replace the domain's other tables."""
+    warehouse: Warehouse,
+    raw_trips: DataFrame,
+    taxi_zones: DataFrame,
+    full_refresh: bool = False,
+    with_hours: bool = False,
+) -> BuiltTrips:
+    """Add new trips to the fact table, or rebuild it, and replace the domain's other tables.
+
+    ``with_hours`` lets the pass that totals the days total the hours too, which saves a scan of the
+    fact table if :func:`build_derived` follows.
+    """
     update_facts = rebuild_trip_facts if full_refresh else load_new_trip_facts
     update_facts(warehouse, raw_trips)
+    facts = days = hours = warehouse["fct_trips"]
+    if with_hours:
+        totals = materialized(trips.subtotals(facts), split_by="is_hourly")
+        days, hours = totals.where("NOT is_hourly"), totals.where("is_hourly")
     labels = trips.zone_labels(taxi_zones)
-    zone_days = trips.agg_daily_revenue_by_zone(warehouse["fct_trips"], labels)
+    zone_days = trips.agg_daily_revenue_by_zone(days, labels)
     warehouse.publish(agg_daily_revenue_by_zone=zone_days)
     # This comes last because the zones may have been read from the table that it replaces.
     warehouse.publish(dim_pickup_zones=trips.dim_pickup_zones(taxi_zones))
+    return BuiltTrips(facts, hours)
 
 
 def publish_hourly_weather(
@@ -59,12 +83,17 @@ def build_weather(
     )
 
 
-def build_derived(warehouse: Warehouse) -> None:
-    """Replace the cross-domain marts, reading nothing but the two domains' published tables."""
-    hourly = (warehouse["fct_trips"], warehouse["fct_weather_hourly"])
+def build_derived(warehouse: Warehouse, built: BuiltTrips | None = None) -> None:
+    """Replace the cross-domain marts, from nothing but the two domains' published tables.
+
+    Straight after :func:`build_trips`, give its result to reuse what it has read of ``fct_trips``.
+    """
+    facts = built.facts if built else warehouse["fct_trips"]
+    readings = warehouse["fct_weather_hourly"]
+    hourly = (built.hours if built else facts, readings)
     daily = (warehouse["agg_daily_revenue_by_zone"], warehouse["agg_daily_weather"])
     warehouse.publish(
         mart_trip_demand_weather=derived.mart_trip_demand_weather(*daily),
         mart_hourly_demand_vs_temperature=derived.mart_hourly_demand_vs_temperature(*hourly),
-        mart_trip_weather_detail=derived.mart_trip_weather_detail(*hourly),
+        mart_trip_weather_detail=derived.mart_trip_weather_detail(facts, readings),
     )

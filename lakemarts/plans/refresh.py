@@ -12,7 +12,13 @@ from lakemarts.analytics.loads import RAW_TABLES, recent_loads
 from lakemarts.models.weather import CITY_STATION, Station
 from lakemarts.operators.series import constant_rows
 from lakemarts.operators.unions import row_counts
-from lakemarts.plans.domains import DOMAIN_TABLES, build_derived, build_trips, build_weather
+from lakemarts.plans.domains import (
+    DOMAIN_TABLES,
+    BuiltTrips,
+    build_derived,
+    build_trips,
+    build_weather,
+)
 from lakemarts.session import run_together
 from lakemarts.sources import Tables
 from lakemarts.sources.feeds import TRIP_FEED, WEATHER_FEED
@@ -34,8 +40,9 @@ def build_marts(
     full_refresh: bool = False,
 ) -> None:
     """Build both domains side by side from the raw tables and ``taxi_zones``, then combine them."""
-    run_together(*_domain_builds(warehouse, inputs, station, full_refresh).values())
-    build_derived(warehouse)
+    builds = _domain_builds(warehouse, inputs, station, full_refresh, with_hours=True)
+    built_trips, _ = run_together(builds["trips"], builds["weather"])
+    build_derived(warehouse, built_trips)
 
 
 def refresh_marts(
@@ -88,12 +95,18 @@ def files_to_daily_demand(
 
 
 def _domain_builds(
-    warehouse: Warehouse, inputs: Tables, station: Station, full_refresh: bool = False
-) -> dict[str, Callable[[], None]]:
+    warehouse: Warehouse,
+    inputs: Tables,
+    station: Station,
+    full_refresh: bool = False,
+    with_hours: bool = False,
+) -> dict[str, Callable[[], BuiltTrips | None]]:
     """The two independent builds. A missing input fails only the build that needs it."""
 
-    def trips() -> None:
-        build_trips(warehouse, inputs["raw_trips"], inputs["taxi_zones"], full_refresh)
+    def trips() -> BuiltTrips:
+        return build_trips(
+            warehouse, inputs["raw_trips"], inputs["taxi_zones"], full_refresh, with_hours
+        )
 
     def weather() -> None:
         build_weather(warehouse, inputs["raw_weather"], station)
@@ -101,7 +114,7 @@ def _domain_builds(
     return {"trips": trips, "weather": weather}
 
 
-def _attempt(domain: str, build: Callable[[], None]) -> str:
+def _attempt(domain: str, build: Callable[[], object]) -> str:
     try:
         build()
     except Exception:

@@ -9,6 +9,8 @@ from lakemarts import schemas
 from lakemarts.analytics.reconciliation import reconcile_days
 from lakemarts.analytics.yearly import year_over_year_demand
 from lakemarts.functions.keys import NULL_MARKER
+from lakemarts.models.derived import mart_hourly_demand_vs_temperature
+from lakemarts.models.trips import agg_daily_revenue_by_zone
 from lakemarts.plans import checked_trips, refresh, restatement, trip_versions
 from lakemarts.quality.report import Check
 from lakemarts.queries.marts import stage_trips
@@ -153,6 +155,28 @@ def test_one_day_is_reconciled_across_the_tables(spark, warehouse, inputs):
     assert tuples(figures) == [(date(2026, 1, 5), 2, 2, 2, 3, 4, 24.0, 48.0)]
 
 
+def test_totals_from_a_shared_scan_equal_those_of_the_single_trips(warehouse, inputs):
+    blank = dict.fromkeys(["fare_amount", "tip_amount", "trip_distance", "total_amount"])
+    trips = [
+        *(trip(), trip(), trip(fare_amount=40.0), trip(**blank), trip(pulocationid=None)),
+        trip("2026-01-05 11:00", pulocationid=9, **blank),
+        trip("1969-12-31 23:59", fare_amount=float("nan")),
+        trip(tpep_pickup_datetime=None),
+    ]
+    hours = ["2026-01-05T10", "2026-01-05T10", "2026-01-05T11", "1969-12-31T23"]
+    tables = inputs(trips, [reading(f"{hour}:00:00") for hour in hours])
+    refresh.build_marts(warehouse, tables)
+    facts, readings = warehouse["fct_trips"], warehouse["fct_weather_hourly"]
+    labels = warehouse["dim_pickup_zones"]
+    expected = {
+        "agg_daily_revenue_by_zone": agg_daily_revenue_by_zone(facts, labels),
+        "mart_hourly_demand_vs_temperature": mart_hourly_demand_vs_temperature(facts, readings),
+    }
+    for name, rows in expected.items():
+        assert warehouse[name].count() == 4
+        assert_same_table(warehouse[name], rows)
+
+
 def test_a_table_added_to_the_archive_joins_the_comparison(spark, tmp_path):
     archive = InputTables(spark, tmp_path)
     write_parquet(tmp_path / "Trips_2026.parquet", schemas.RAW_TRIPS, [trip()] * 3)

@@ -13,6 +13,7 @@ from lakemarts.models.trips import fct_trips
 from lakemarts.operators.dedupe import deduplicate
 from lakemarts.operators.joins import broadcast_if_small, rows_without_keys
 from lakemarts.operators.ordering import with_position
+from lakemarts.plans.refresh import build_marts
 from lakemarts.plans.trip_facts import incremental_rows
 from lakemarts.plans.trip_versions import record_trip_versions
 from lakemarts.quality.sequences import sequential_values
@@ -23,9 +24,11 @@ from lakemarts.sources.inputs import InputTables
 from tests.support import (
     assert_same_table,
     files_opened,
+    frame,
     micros,
     plan_of,
     raw_trips,
+    raw_weather,
     reading,
     scans_during,
     stages_during,
@@ -129,6 +132,18 @@ def test_stored_versions_are_searched_once_and_not_for_trips_of_new_days(spark,
     assert tuples(warehouse["trip_versions"].groupBy("version").count()) == [(1, 2 * size), (2, 1)]
 
 
+def test_the_daily_and_hourly_totals_of_a_build_share_a_scan(spark, warehouse):
+    size = 1000
+    inputs = {
+        "raw_trips": raw_trips(spark, *[trip()] * size),
+        "raw_weather": raw_weather(spark, reading()),
+        "taxi_zones": frame(spark, schemas.TAXI_ZONES, [(1, "North", "Dock", "EWR")]),
+    }
+    stages = stages_during(spark, lambda: build_marts(warehouse, inputs, full_refresh=True))
+    # The other scan of the fact table writes the trip-level mart.
+    assert sum(stage.inputRecords() for stage in stages) // size == 2
+
+
 def test_trips_are_not_shuffled_to_meet_small_weather(spark, plan):
     with overridden(spark, LARGE_TABLES):
         text = plan("trip_weather_detail")
